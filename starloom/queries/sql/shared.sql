@@ -18,9 +18,9 @@ state_customers AS (
 ),
 state_sales AS (
     SELECT o.*, c.customer_key, c.region, c.valid_from
-    FROM state_orders o ASOF JOIN state_customers c
-      ON o.state = c.state AND o.customer_id = c.customer_id AND o.order_date >= c.valid_from
-    WHERE o.order_date < DATE '9999-12-31'
+    FROM state_orders o JOIN state_customers c
+      ON o.state = c.state AND o.customer_id = c.customer_id
+     AND c.valid_from <= o.order_date AND o.order_date < c.valid_to
 ),
 state_facts AS (
     SELECT state, order_id, order_date AS date_key, customer_key, product_id, store_id,
