@@ -23,12 +23,14 @@ _COMPACT_CLOCK = (r"\A(.{11}[0-9]{2})([0-9]{2})([0-9]{2})", "$1:$2:$3")
 
 def parse_date(text: Column) -> Column:
     """A real day of the years 1 to 9999, written ``YYYY-MM-DD`` or ``YYYYMMDD``."""
-    return F.when(text.rlike(_DATE), F.regexp_replace(text, *_COMPACT_DAY).try_cast("date"))
+    separated = F.when(text.contains("-"), text).otherwise(F.regexp_replace(text, *_COMPACT_DAY))
+    return F.when(text.rlike(_DATE), separated.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """A date with an optional time of day and no zone; digits beyond microseconds are cut."""
-    separated = F.regexp_replace(F.regexp_replace(text, *_COMPACT_DAY), *_COMPACT_CLOCK)
+    rewritten = F.regexp_replace(F.regexp_replace(text, *_COMPACT_DAY), *_COMPACT_CLOCK)
+    separated = F.when(text.contains("-") & text.contains(":"), text).otherwise(rewritten)
     return F.when(text.rlike(_TIMESTAMP), separated.try_cast("timestamp_ntz"))
 
 

@@ -26,22 +26,19 @@ _PARSERS = {
 }
 
 
-def _accepted_value(name: str, text: Column) -> Column:
-    """The typed value of a field, or null if the text is malformed or out of range."""
-    value = _PARSERS[name](text)
-    return F.when(value.between(*LIMITS[name]), value) if name in LIMITS else value
+def _is_accepted(name: str) -> str:
+    """The SQL condition that one field of a judged row is sound."""
+    if name in LIMITS:
+        return f"coalesce(parsed_{name} BETWEEN {LIMITS[name][0]} AND {LIMITS[name][1]}, false)"
+    return f"parsed_{name} IS NOT NULL" if name in _PARSERS else f"coalesce({name}, '') != ''"
 
 
 def judge_sales(text: DataFrame) -> DataFrame:
     """Keep the text, and add ``is_valid`` and a ``parsed_<field>`` for each field with a type."""
-    parsed = [_accepted_value(name, F.col(name)).alias(f"parsed_{name}") for name in _PARSERS]
-    sound = [
-        f"parsed_{name} IS NOT NULL" if name in _PARSERS else f"coalesce({name}, '') != ''"
-        for name in SALES_FIELDS
-    ]
+    parsed = [parse(F.expr(name)).alias(f"parsed_{name}") for name, parse in _PARSERS.items()]
     # Filters are not pushed through a generator, so later ones do not parse the text again.
-    return text.select("*", F.inline(F.array(F.struct(*parsed)))).withColumn(
-        "is_valid", F.expr(" AND ".join(sound))
+    return text.select("*", F.inline(F.array(F.struct(*parsed)))).selectExpr(
+        "*", f"{' AND '.join(map(_is_accepted, SALES_FIELDS))} AS is_valid"
     )
 
 
@@ -116,9 +113,12 @@ def column_profile(text: DataFrame, batch: str) -> DataFrame:
     value, field = F.col("value"), F.col("column_name")
     fault = F.when(F.expr("coalesce(value, '') = ''"), "missing")
     fault = fault.when(field.isin(*LIMITS) & ~is_integer(value), "malformed")
-    for name in _PARSERS:
-        refused = (field == name) & _accepted_value(name, value).isNull()
-        fault = fault.when(refused, "out_of_range" if name in LIMITS else "malformed")
+    for name, parse in _PARSERS.items():
+        if name in LIMITS:
+            in_range = parse(value).between(*LIMITS[name]).eqNullSafe(True)
+            fault = fault.when((field == name) & ~in_range, "out_of_range")
+        else:
+            fault = fault.when((field == name) & parse(value).isNull(), "malformed")
     return (
         values.withColumn("fault", fault)
         .groupBy(batch, "column_name")
