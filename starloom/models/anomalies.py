@@ -54,7 +54,7 @@ class OrderProfiles:
         """
         known = lookup_join(rows, self.prices, "product_id", "left")
         for scope, profiles in self.quantities.items():
-            known = lookup_join(known, profiles, scope, "left", skewed_like=rows)
+            known = lookup_join(known, profiles, scope, "left", like=rows)
         excess = ", ".join(f"({_LOG_QUANTITY} - by_{s}.centre) / by_{s}.spread" for s in self.quantities)
         return (
             known.selectExpr(

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import colocate, find_hot_keys, lookup_join
+from starloom.operators.skew import lookup_join
 from starloom.operators.windows import following, over_key, previous
+from starloom.plans.order_history import distinct_versions
 from starloom.schemas import VERSION_KEY
 from starloom.sources.scratch import materialize
 
@@ -30,15 +31,13 @@ _PRIOR_ORDERS = 40
 
 def first_versions(versions: DataFrame) -> DataFrame:
     """Each order's first version, and whether it was ``corrected`` within the window."""
-    hot = find_hot_keys(versions, "order_id")
-    content = F.max_by(F.struct("store_id", "quantity", "unit_price_cents"), "batch_hash")
-    distinct = colocate(versions, "order_id", hot).groupBy(*VERSION_KEY).agg(content.alias("content"))
     neighbours = {"earlier": previous("updated_at"), "later": following("updated_at")}
     soon = f"later - updated_at <= INTERVAL {CORRECTION_WINDOW_DAYS} DAYS"
     return (
-        over_key(distinct, "order_id", ["updated_at"], hot, **neighbours)
+        over_key(versions, "order_id", ["updated_at"], neighbours, collapse=distinct_versions)
         .where("earlier IS NULL")
-        .selectExpr(*VERSION_KEY, "content.*", f"coalesce({soon}, false) AS corrected")
+        .selectExpr(*VERSION_KEY, "now.*", f"coalesce({soon}, false) AS corrected")
+        .drop("order_date", "customer_id", "product_id")
     )
 
 
@@ -74,7 +73,7 @@ class Scorecard:
                 self.weights.where(f"trait = '{name}'"),
                 "value",
                 "left",
-                skewed_like=orders.withColumn("value", value),
+                like=orders.withColumn("value", value),
             ).selectExpr(*orders.columns, "evidence + coalesce(weight, 0) AS evidence")
         return scored.selectExpr(*orders.columns, "1 / (1 + exp(-evidence)) AS risk")
 

@@ -56,7 +56,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     merged = edges
     for end in ("a", "b"):
-        merged = lookup_join(merged, leaders.toDF(end, f"leader_{end}"), end, skewed_like=edges)
+        merged = lookup_join(merged, leaders.toDF(end, f"leader_{end}"), end, like=edges)
     return _simple(merged.selectExpr("leader_a AS a", "leader_b AS b"))
 
 

@@ -1,45 +1,42 @@
-"""Effective-dated records: validity intervals, unbroken runs and as-of joins.
+"""Effective-dated records: validity intervals, unbroken runs and as-of joins."""
 
-A key has at most one record per day, so the calendar bounds the windows used here, however many
-events the key has.
-"""
-
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import HotKeys, Key, as_list, salted_join
+from starloom.operators.skew import Key, as_list, lookup_join
+from starloom.operators.windows import following, over_key, overall, position, previous
 from starloom.session import tuning
+from starloom.sources.literals import literal_frame
 
 _RECORDS_PER_CELL = 8
+# A history counts as long if a sample that should hold this many of its records holds more.
+_SAMPLED_RECORDS = 32
 # Bounds the broadcast of the calendar grids. Keys beyond it are matched without cells.
-_MAX_GRIDS = 200_000
+_MAX_GRIDS = 50_000
 
 
-def interval_end(key: Key, start: str, open_end: date | None = None) -> Column:
-    """Where a record stops holding: at its key's next ``start``, or at ``open_end``."""
-    return F.lead(start, 1, open_end).over(Window.partitionBy(*as_list(key)).orderBy(start))
+def with_interval_end(records: DataFrame, key: Key, start: str, end: str) -> DataFrame:
+    """Add ``end``, where a record stops holding: its key's next ``start``, or null for the last."""
+    return over_key(records, key, [start], {end: following(start)})
 
 
-def unbroken_runs(
-    records: DataFrame, key: Key, start: str, value: str, open_end: date | None = None
-) -> DataFrame:
-    """The first record of each run of equal ``value``, with ``run_end``, ``run_length`` and
-    ``previous_value``. It takes one shuffle and one sort."""
-    in_time = Window.partitionBy(*as_list(key)).orderBy(start)
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = records.withColumns(
-        {
-            "previous_value": F.lag(value).over(in_time),
-            "_place": F.row_number().over(in_time),
-            "_records": F.count("*").over(whole),
-        }
-    ).where(f"_place = 1 OR NOT ({value} <=> previous_value)")
-    next_place = F.coalesce(F.lead("_place").over(in_time), F.expr("_records + 1"))
-    return starts.withColumns(
-        {"run_end": interval_end(key, start, open_end), "run_length": next_place - F.col("_place")}
-    ).drop("_place", "_records")
+def unbroken_runs(records: DataFrame, key: Key, start: str, value: str) -> DataFrame:
+    """The first record of each run of equal ``value``, which must never be null.
+
+    Adds ``previous_value``, ``run_length`` and ``run_end``, which is null for a key's last run.
+    """
+    placed = {
+        "previous_value": previous(value),
+        "_place": position(),
+        "_records": overall(F.sum, F.lit(1)),
+    }
+    starts = over_key(records, key, [start], placed).where(f"NOT ({value} <=> previous_value)")
+    ahead = {"run_end": following(start), "_next_place": following("_place")}
+    return (
+        over_key(starts, key, [start], ahead, like=records)
+        .withColumn("run_length", F.expr("coalesce(_next_place, _records + 1) - _place"))
+        .drop("_place", "_next_place", "_records")
+    )
 
 
 def as_of_join(
@@ -48,13 +45,16 @@ def as_of_join(
     key: Key,
     at: str,
     start: str,
-    how: str,
-    hot: HotKeys,
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
     condition: str = "true",
 ) -> DataFrame:
     """Give each event the record of its key with the latest ``start`` on or before day ``at``."""
-    intervals = records.withColumn("_end", interval_end(key, start))
-    return interval_join(events, intervals, key, at, start, "_end", how, hot, condition).drop("_end")
+    intervals = with_interval_end(records, key, start, "_end")
+    return interval_join(
+        events, intervals, key, at, (start, "_end"), how, like=like, condition=condition, starts=records
+    ).drop("_end")
 
 
 def interval_join(
@@ -62,60 +62,65 @@ def interval_join(
     intervals: DataFrame,
     key: Key,
     at: str,
-    start: str,
-    end: str,
-    how: str,
-    hot: HotKeys,
+    bounds: tuple[str, str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
     condition: str = "true",
     starts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join events to their key's intervals with ``start <= at < end``; a null end is open.
+    """Join events to their key's half-open intervals that hold day ``at``; a null end is open.
 
-    Two kinds of skew are handled. Keys with many events are salted, as listed in ``hot``. Keys
-    with many intervals get a grid of calendar cells that becomes part of the join key, so an event
-    meets the few intervals of its cell instead of the key's whole history. The grids are taken
-    from ``starts``, a table of the keys and start days, if the intervals are costly to compute.
+    Two kinds of skew are handled. A key with many intervals gets a grid of calendar cells that
+    becomes part of the join key, so an event meets the few intervals of its cell instead of the
+    key's whole history. A key or cell with many events is then salted, as in ``lookup_join``.
+    If the intervals are costly to compute, give a table of their keys and ``starts``.
     """
     key = as_list(key)
+    start, end = bounds
     holds = f"{at} >= {start} AND ({end} IS NULL OR {at} < {end}) AND ({condition})"
     grids = _calendar_grids(intervals if starts is None else starts, key, start)
     if grids is None:
-        return salted_join(events, intervals, key, how, hot, F.expr(holds))
+        return lookup_join(events, intervals, key, how, like=like, condition=holds)
 
     def cell(day: str) -> str:
-        inside = f"greatest(least({day}, _grid.last_day), _grid.first_day)"
-        return f"coalesce(datediff({inside}, _grid.first_day) div _grid.cell_days, 0)"
+        inside = f"greatest(least({day}, _last_day), _first_day)"
+        return f"coalesce(datediff({inside}, _first_day) div _cell_days, 0)"
 
-    def with_cells(rows: DataFrame, name: str, cells: str) -> DataFrame:
-        return rows.join(grids, key, "left").withColumn(name, F.expr(cells)).drop("_grid")
+    def with_cells(rows: DataFrame, cells: str) -> DataFrame:
+        return rows.join(grids, key, "left").selectExpr(*rows.columns, f"{cells} AS _cell")
 
     covered = f"explode(sequence({cell(start)}, {cell(f'date_sub({end}, 1)')}))"
-    return salted_join(
-        with_cells(events, "_event_cell", cell(at)),
-        with_cells(intervals, "_interval_cell", covered),
-        key,
+    return lookup_join(
+        with_cells(events, cell(at)),
+        with_cells(intervals, covered),
+        [*key, "_cell"],
         how,
-        hot,
-        F.expr(f"_event_cell = _interval_cell AND {holds}"),
-    ).drop("_event_cell", "_interval_cell")
+        like=with_cells(events if like is None else like, cell(at)),
+        condition=holds,
+    ).drop("_cell")
+
 
+def _calendar_grids(records: DataFrame, key: list[str], start: str) -> DataFrame | None:
+    """For each key with a long history, its span and cell width; None if there is no such key.
 
-def _calendar_grids(intervals: DataFrame, key: list[str], start: str) -> DataFrame | None:
-    """For each key with a long history, its span and cell width; None if there is no such key."""
-    long_histories = (
-        intervals.groupBy(*key)
+    Any grid gives the right result, so a sample is enough to choose them.
+    """
+    spark = records.sparkSession
+    threshold = tuning(spark, "longHistoryRecords")
+    share = min(1.0, _SAMPLED_RECORDS / threshold)
+    cell_days = f"(datediff(_last_day, _first_day) + 1) / sampled * {share * _RECORDS_PER_CELL}D"
+    longest = (
+        records.sample(share, seed=0)
+        .groupBy(*key)
         .agg(
-            F.expr("count(*) AS records"),
-            F.expr(f"min({start}) AS first_day"),
-            F.expr(f"max({start}) AS last_day"),
+            F.expr("count(*) AS sampled"),
+            F.expr(f"min({start}) AS _first_day"),
+            F.expr(f"max({start}) AS _last_day"),
         )
-        .where(f"records > {tuning(intervals.sparkSession, 'longHistoryRecords')}")
-    )
-    if long_histories.isEmpty():
-        return None
-    cell_days = f"ceil((datediff(last_day, first_day) + 1) / records * {_RECORDS_PER_CELL})"
-    return F.broadcast(
-        long_histories.orderBy(F.desc("records"), *key)
-        .limit(_MAX_GRIDS)
-        .selectExpr(*key, f"struct(first_day, last_day, {cell_days} AS cell_days) AS _grid")
+        .where(f"sampled > {threshold * share}")
+        .orderBy(F.desc("sampled"))
+        .selectExpr(*key, "_first_day", "_last_day", f"ceil({cell_days}) AS _cell_days")
     )
+    grids = longest.take(_MAX_GRIDS)
+    return F.broadcast(literal_frame(spark, grids, longest.schema)) if grids else None

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and groupings that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
 side that was just aggregated on the join key does not, and that is the usual case here. So hot
@@ -6,17 +6,18 @@ keys are found beforehand and salted. A sample decides only where rows go, never
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import tuning
-from starloom.sources.sizes import fits_broadcast, is_small
+from starloom.session import shuffle_partitions, tuning
+from starloom.sources.sizes import fits_broadcast, is_small, join_hint
 
 Key = str | Sequence[str]
 # The number of slices for each hot key, by the key's hash.
 HotKeys = dict[int, int]
+Plan = Callable[[DataFrame], DataFrame]
 
 SAMPLED_ROWS_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
@@ -49,9 +50,7 @@ def find_hot_keys(rows: DataFrame, key: Key) -> HotKeys:
         .take(_MAX_SLICES // 2 + 1)
     )
     total = counts.pop(None, 0)
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
+    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     per_slice = max(min_slice, total / min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
     return {
         key_hash: math.floor(count / per_slice)
@@ -64,72 +63,77 @@ def is_hot(key: Key, hot: HotKeys) -> Column:
     return F.expr(f"xxhash64({', '.join(as_list(key))}) IN ({', '.join(f'{h}L' for h in hot)})")
 
 
-def slice_count(key: Key, hot: HotKeys) -> Column:
-    """The number of slices of a row's key: 1 unless it is hot."""
+def _slice_count(key: list[str], hot: HotKeys) -> Column:
     slices = F.expr(f"map({', '.join(f'{h}L, {count}' for h, count in hot.items())})")
-    return F.when(is_hot(key, hot), slices[F.xxhash64(*as_list(key))]).otherwise(1)
-
-
-def salt(rows: DataFrame, key: Key, hot: HotKeys) -> Column:
-    """A row's slice. It follows from the row's content, so a retried task repeats the choice."""
-    return F.pmod(F.xxhash64(*rows.columns), slice_count(key, hot)).cast("int")
+    return F.when(is_hot(key, hot), slices[F.xxhash64(*key)]).otherwise(1)
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: Key,
-    how: str,
-    hot: HotKeys,
-    condition: Column | None = None,
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    condition: str | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` that has few rows per key, spreading the ``hot`` keys.
+    """Join many ``rows`` to a ``lookup`` that has few rows per key, or any number for a semi join.
+
+    A lookup that is known to be small is broadcast. Otherwise the rows of each hot key are dealt
+    out over its slices, and its lookup rows are copied to each. Hot keys are searched for in
+    ``rows``, or, if those are costly to compute, in a stored table that is skewed ``like`` them.
 
-    The rows of a hot key are dealt out over its slices, and its lookup rows are copied to each.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key columns must have the
-    same names and types on both sides. ``condition`` restricts the matches further.
+    same names and types on both sides. A SQL ``condition`` restricts the matches further.
     """
     on = as_list(key)
-    if hot:
-        every_slice = F.explode(F.sequence(F.lit(0), slice_count(key, hot) - 1))
-        rows = rows.withColumn("_salt", salt(rows, key, hot))
-        lookup = lookup.withColumn("_salt", every_slice)
-        on.append("_salt")
-    if condition is None:
+    only_tests_keys = how in ("left_semi", "left_anti") and not condition
+    if only_tests_keys:
+        lookup = lookup.selectExpr(*on)
+    hint = join_hint(lookup)
+    if hint != "broadcast":
+        lookup = lookup.distinct() if only_tests_keys else lookup
+        if hot := find_hot_keys(rows if like is None else like, on):
+            # The salt follows from a row's content, so a retried task makes the same choice.
+            slices = _slice_count(on, hot)
+            rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+            on = [*on, "_salt"]
+    if hint:
+        lookup = lookup.hint(hint)
+    if not condition:
         return rows.join(lookup, on, how).drop("_salt")
     renamed = {name: f"_lookup_{name}" for name in on}
-    same_key = F.expr(" AND ".join(f"{name} = {other}" for name, other in renamed.items()))
-    joined = rows.join(lookup.withColumnsRenamed(renamed), same_key & condition, how)
+    matches = " AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), f"({condition})"])
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop("_salt", *renamed.values())
 
 
-def lookup_join(
+def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
+    """Drop the rows of a large ``table`` whose key is not in ``batch``, if that needs no shuffle."""
+    keys = batch.selectExpr(*as_list(key))
+    if is_small(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), as_list(key), "left_semi")
+
+
+def per_key(
     rows: DataFrame,
-    lookup: DataFrame,
     key: Key,
-    how: str = "inner",
+    plan: Plan,
     *,
-    skewed_like: DataFrame | None = None,
+    like: DataFrame | None = None,
+    hot_plan: Callable[[DataFrame, HotKeys], DataFrame] | None = None,
 ) -> DataFrame:
-    """Broadcast ``lookup`` if it is known to be small; otherwise shuffle and salt the hot keys.
-
-    ``skewed_like`` is where to search for hot keys when ``rows`` is costly to compute.
-    """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), as_list(key), how)
-    hot = find_hot_keys(rows if skewed_like is None else skewed_like, key)
-    return salted_join(rows, lookup, key, how, hot)
-
-
-def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
-    """Drop rows of ``table`` whose key is not in ``batch``, if that can be done without a shuffle."""
-    keys = batch.select(*as_list(key))
-    return table.join(F.broadcast(keys), as_list(key), "left_semi") if fits_broadcast(keys) else table
-
-
-def colocate(rows: DataFrame, key: Key, hot: HotKeys) -> DataFrame:
-    """Shuffle once by ``key`` for a chain of groupings and windows that all include it.
+    """Run a ``plan`` of several groupings that all include ``key``, with as few shuffles as is safe.
 
-    With hot keys the rows are left alone, and each grouping combines them before its own shuffle.
+    The rows of ordinary keys are shuffled once, by ``key``, and every grouping then runs in place.
+    Those of hot keys are not, so that each grouping combines them before its own shuffle; they
+    follow ``hot_plan`` if there is one. ``like`` is as for ``lookup_join``.
     """
-    return rows if hot else rows.repartition(*as_list(key))
+    hot = find_hot_keys(rows if like is None else like, key)
+    if not hot:
+        return plan(rows.repartition(*as_list(key)))
+    hot_rows = rows.where(is_hot(key, hot))
+    ordinary = plan(rows.where(~is_hot(key, hot)).repartition(*as_list(key)))
+    return ordinary.unionByName(hot_plan(hot_rows, hot) if hot_plan else plan(hot_rows))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import Key, as_list, colocate, find_hot_keys
+from starloom.operators.skew import Key, as_list, per_key
 
 
 def latest_rows(rows: DataFrame, key: Key, order_by: Sequence[str]) -> DataFrame:
@@ -29,26 +29,21 @@ def version_summary(rows: DataFrame, key: Key, stamp: str, payload: Sequence[str
     Payloads compare as groups do, so null equals null and NaN equals NaN.
     """
     key = as_list(key)
-    rows = colocate(rows.select(*key, stamp, *payload), key, find_hot_keys(rows, key))
-    return (
-        rows.groupBy(*key, stamp)
-        .agg(
+
+    def summarise(part: DataFrame) -> DataFrame:
+        stamps = part.groupBy(*key, stamp).agg(
             F.expr("count(*) AS row_count"),
             F.min(F.struct(*payload)).alias("least"),
             F.max(F.struct(*payload)).alias("greatest"),
         )
-        .groupBy(*key)
-        .agg(
+        return stamps.groupBy(*key).agg(
             F.expr("sum(row_count) AS row_count"),
             F.expr("count(*) AS versions"),
             F.expr("bool_or(least != greatest) AS conflicted"),
             F.max_by("greatest", stamp).alias("newest"),
         )
-        .selectExpr(
-            *key,
-            "row_count",
-            "versions",
-            "conflicted",
-            *[f"if(conflicted, NULL, newest.{name}) AS {name}" for name in payload],
-        )
+
+    newest = [f"if(conflicted, NULL, newest.{name}) AS {name}" for name in payload]
+    return per_key(rows, key, summarise).selectExpr(
+        *key, "row_count", "versions", "conflicted", *newest
     )

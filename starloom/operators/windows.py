@@ -2,10 +2,10 @@
 
 A plain window sends all the rows of a key to one task. Here a hot key is cut into slices of
 consecutive rows. Each slice gets its own window, and what it needs from the other slices is
-worked out from one summary row per slice. Without hot keys the plan is the plain window.
+worked out from one summary row per slice. All other keys take the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starloom.operators import skew
-from starloom.operators.skew import HotKeys, Key, as_list
-from starloom.sources.scratch import materialize
+from starloom.operators.skew import HotKeys, Key, Plan, as_list
+from starloom.sources.scratch import Scratch
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -33,12 +33,12 @@ class Measure:
     combine: Callable[[Column, Column], Column]
 
 
-def _running(aggregate: Aggregate, value: Column | str, combine) -> Measure:
+def _running(aggregate: Aggregate, value: Column | str, combine, own_row: bool = True) -> Measure:
     def up_to(window: WindowSpec, last: int) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, last)
 
     return Measure(
-        within_slice=lambda rows: aggregate(value).over(up_to(rows, 0)),
+        within_slice=lambda rows: aggregate(value).over(up_to(rows, 0 if own_row else -1)),
         summary=lambda place: aggregate(value),
         carry=lambda summary, slices: aggregate(summary).over(up_to(slices, -1)),
         combine=combine,
@@ -59,8 +59,8 @@ def running_max(value: Column | str) -> Measure:
     return _running(F.max, value, F.greatest)
 
 
-def running_min(value: Column | str) -> Measure:
-    return _running(F.min, value, F.least)
+def running_min(value: Column | str, own_row: bool = True) -> Measure:
+    return _running(F.min, value, F.least, own_row)
 
 
 def previous(value: Column | str) -> Measure:
@@ -98,26 +98,46 @@ def overall(aggregate: Aggregate, value: Column | str) -> Measure:
 
 
 def over_key(
-    rows: DataFrame, key: Key, order_by: Sequence[str], hot: HotKeys, **measures: Measure
+    rows: DataFrame,
+    key: Key,
+    order_by: Sequence[str],
+    measures: Mapping[str, Measure],
+    *,
+    collapse: Plan = lambda rows: rows,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``measures`` over the rows of each ``key``, taken in ascending ``order_by``.
 
-    Rows that tie in ``order_by`` stay in one slice, so collapse large groups of copies first.
-    The key must never be null.
+    Rows that tie in ``order_by`` stay in one slice, so large groups of copies should be grouped
+    first. Pass that grouping as ``collapse``, and it shares the window's shuffle. The key must
+    never be null. ``like`` is as for ``skew.lookup_join``.
     """
     key = as_list(key)
-    if not hot:
-        window = Window.partitionBy(*key).orderBy(*order_by)
-        return rows.withColumns({name: m.within_slice(window) for name, m in measures.items()})
+    window = Window.partitionBy(*key).orderBy(*order_by)
+    plain = {name: measure.within_slice(window) for name, measure in measures.items()}
+    return skew.per_key(
+        rows,
+        key,
+        lambda ordinary: collapse(ordinary).withColumns(plain),
+        like=like,
+        hot_plan=lambda many, hot: _over_slices(collapse(many), key, order_by, measures, hot),
+    )
+
 
+def _over_slices(
+    rows: DataFrame,
+    key: list[str],
+    order_by: Sequence[str],
+    measures: Mapping[str, Measure],
+    hot: HotKeys,
+) -> DataFrame:
     # The rows are read three times: to choose the cuts, to summarise and to answer.
-    rows = materialize(rows)
-    sliced = rows.withColumn("_slice", _slice_number(rows, key, order_by, hot))
+    rows, count = Scratch().keep_counted(rows)
+    sliced = rows.withColumn("_slice", _slice_number(rows, count, key, order_by, sum(hot.values())))
     place = F.struct(*order_by)
     slices = Window.partitionBy(*key).orderBy("_slice")
     carries = (
-        sliced.where(skew.is_hot(key, hot))
-        .groupBy(*key, "_slice")
+        sliced.groupBy(*key, "_slice")
         .agg(*[m.summary(place).alias(name) for name, m in measures.items()])
         .select(
             *key,
@@ -140,17 +160,19 @@ def over_key(
     )
 
 
-def _slice_number(rows: DataFrame, key: list[str], order_by: Sequence[str], hot: HotKeys) -> Column:
-    """A number that never falls along a key's ordering and parts the hot keys evenly.
+def _slice_number(
+    rows: DataFrame, count: int, key: list[str], order_by: Sequence[str], slices: int
+) -> Column:
+    """A number that never falls along a key's ordering and parts the ``count`` rows evenly.
 
-    The cuts are chosen once and written into the plan, so retried tasks see the same ones.
+    It is found by binary search among cuts that are chosen once and written into the plan, so
+    retried tasks see the same ones.
     """
     point = F.struct(F.xxhash64(*key).alias("_key_hash"), *order_by)
-    points = rows.where(skew.is_hot(key, hot)).select(point.alias("point"))
-    slices = sum(hot.values())
+    points = rows.select(point.alias("point"))
     wanted = slices * skew.SAMPLED_ROWS_PER_SLICE
     sample = (
-        points.sample(min(1.0, wanted / max(points.count(), 1)), seed=0)
+        points.sample(min(1.0, wanted / max(count, 1)), seed=0)
         .orderBy("point")
         .select(F.to_json("point", _EXACT_JSON))
         .take(2 * wanted)
@@ -163,4 +185,4 @@ def _slice_number(rows: DataFrame, key: list[str], order_by: Sequence[str], hot:
         return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
 
     halving = F.lit([1 << bit for bit in range(len(chosen).bit_length(), -1, -1)])
-    return F.when(skew.is_hot(key, hot), F.aggregate(halving, F.lit(0), advance)).otherwise(0)
+    return F.aggregate(halving, F.lit(0), advance)

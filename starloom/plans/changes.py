@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import loaded_before, names_where, revenue_cents, wide_sum
 from starloom.operators.intervals import as_of_join
 from starloom.operators.merge import with_prefix
+from starloom.operators.skew import lookup_join
 from starloom.plans.quality import flag_references, resolves, with_customer_since
-from starloom.plans.star import busy_customers, current_orders, with_customer
+from starloom.plans.star import current_orders, with_customer
 from starloom.schemas import PAYLOAD, VERSION_ORDER
+from starloom.sources.scratch import reusable
 
 # What it takes to attribute an order's revenue to a region.
 REVENUE_FIELDS = ["order_date", "customer_id", "quantity", "unit_price_cents"]
@@ -40,10 +42,9 @@ def facts_around(
     versions: DataFrame, history: DataFrame, cutoff: date, fields: Sequence[str] = PAYLOAD
 ) -> DataFrame:
     """Each order's fact and region in both states; ``*_present`` says whether it is a fact there."""
-    hot = busy_customers(versions)
     pairs = orders_around(versions, cutoff, fields)
     for side, known in (("old_", history.where(loaded_before(cutoff))), ("new_", history)):
-        pairs = with_customer(pairs, known, "left", hot, side).selectExpr(
+        pairs = with_customer(pairs, known, "left", like=versions, prefix=side).selectExpr(
             "*",
             f"{side}order_date AS {side}date_key",
             f"{side}valid_from IS NOT NULL AS {side}present",
@@ -56,7 +57,7 @@ def _with_published_cents(
 ) -> DataFrame:
     """Add ``published_cents``, the revenue of the order's fact before ``cutoff`` if it had one."""
     known = history.where(loaded_before(cutoff))
-    return with_customer_since(pairs, known, busy_customers(versions), "old_").selectExpr(
+    return with_customer_since(pairs, known, like=versions, prefix="old_").selectExpr(
         "*", f"if({resolves('old_')}, old_revenue_cents, NULL) AS published_cents"
     )
 
@@ -72,7 +73,7 @@ def entries_after_upsert(
     orders = pairs.selectExpr(
         "order_id", "published_cents", *[f"new_{name} AS {name}" for name in PAYLOAD]
     )
-    orders = with_customer_since(orders, history, busy_customers(versions))
+    orders = with_customer_since(orders, history, like=versions)
     return flag_references(orders, products, stores).selectExpr(
         "*", "if(missing_customer, published_cents, staged_cents) AS fact_cents"
     )
@@ -99,14 +100,13 @@ def corrections(versions: DataFrame, cutoff: date) -> DataFrame:
 def restatements(versions: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
     """The facts of ``cutoff`` that customer records loaded since give another customer version."""
     early = loaded_before(cutoff)
-    hot = busy_customers(versions)
-    orders = current_orders(versions.where(early)).withColumn("revenue_cents", revenue_cents())
-    changed = history.join(history.where(~early).select("customer_id"), "customer_id", "left_semi")
-    restated = with_customer(orders, changed, "inner", hot).selectExpr(
-        "*", "customer_id AS old_customer_id", "order_date AS old_order_date"
+    orders = current_orders(versions.where(early))
+    changed = reusable(lookup_join(history, history.where(~early), "customer_id", "left_semi"), history)
+    restated = with_customer(orders, changed, like=versions).selectExpr(
+        "*", *[f"{name} AS old_{name}" for name in REVENUE_FIELDS]
     )
     return (
-        with_customer(restated, changed.where(early), "inner", hot, "old_")
+        with_customer(restated, changed.where(early), like=versions, prefix="old_")
         .where("old_valid_from != valid_from")
         .selectExpr(
             "order_id",
@@ -122,7 +122,6 @@ def restatements(versions: DataFrame, history: DataFrame, cutoff: date) -> DataF
 
 def late_arrivals(versions: DataFrame, history: DataFrame, grace_days: int) -> DataFrame:
     """Facts first seen over ``grace_days`` after their date, with the region on both days."""
-    hot = busy_customers(versions)
     late = (
         versions.groupBy("order_id")
         .agg(
@@ -133,10 +132,11 @@ def late_arrivals(versions: DataFrame, history: DataFrame, grace_days: int) -> D
         .withColumn("days_late", F.datediff("arrival_day", "order_date"))
         .where(F.col("days_late") > grace_days)
     )
-    facts = with_customer(late, history, "inner", hot)
+    facts = with_customer(late, history, like=versions)
     on_arrival = with_prefix(history, "arrival_", keep=["customer_id"])
+    arrivals = versions.withColumn("arrival_day", F.expr("date(loaded_at)"))
     return as_of_join(
-        facts, on_arrival, "customer_id", "arrival_day", "arrival_valid_from", "left", hot
+        facts, on_arrival, "customer_id", "arrival_day", "arrival_valid_from", "left", like=arrivals
     ).select(
         "order_id",
         "order_date",
@@ -144,7 +144,7 @@ def late_arrivals(versions: DataFrame, history: DataFrame, grace_days: int) -> D
         "region",
         F.expr("arrival_region AS region_on_arrival"),
         F.expr("arrival_region != region AS moved"),
-        revenue_cents().alias("revenue_cents"),
+        "revenue_cents",
     )
 
 

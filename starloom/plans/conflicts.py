@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import names_where, revenue_cents
 from starloom.functions.parsing import parse_date, parse_timestamp
 from starloom.operators.admission import refused_claimants
-from starloom.operators.skew import HotKeys, colocate, find_hot_keys, lookup_join, salted_join
+from starloom.operators.skew import lookup_join, per_key
 from starloom.operators.windows import over_key, overall
 from starloom.plans.uploads import ARRIVAL, has_sales_header, sales_records
 from starloom.plans.validation import judge_sales, typed_sales, valid_changes, valid_sales
@@ -20,31 +20,26 @@ from starloom.sources.scratch import materialize, reusable
 
 def stored_versions(versions: DataFrame, mentioning: DataFrame) -> DataFrame:
     """Every stored row of the orders whose ``order_id`` occurs in ``mentioning``."""
-    wanted = mentioning.select("order_id").distinct()
-    return lookup_join(versions.select(*RAW_SALES.fieldNames()), wanted, "order_id", "left_semi")
+    return lookup_join(versions.selectExpr(*RAW_SALES.names), mentioning, "order_id", "left_semi")
 
 
-def hot_feed_versions(feed: DataFrame) -> HotKeys:
-    """The versions that a feed of sales text repeats very often."""
-    stamped = feed.withColumn("updated_at", parse_timestamp(F.col("updated_at")))
-    return find_hot_keys(stamped, VERSION_KEY)
+def _stamped(feed: DataFrame) -> DataFrame:
+    """Sales text with only its stamps parsed: a cheap stand-in when searching for hot versions."""
+    return feed.withColumn("updated_at", parse_timestamp(F.expr("updated_at")))
 
 
 def in_batch_conflicts(feed: DataFrame) -> DataFrame:
     """The versions that one delivery sends with more than one payload."""
     key = ["delivery_id", *VERSION_KEY]
-    return (
-        colocate(valid_sales(feed), key, hot_feed_versions(feed))
-        .groupBy(*key, *PAYLOAD)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(line_no) AS line_no"))
-        .groupBy(*key)
-        .agg(
-            F.expr("count(*) AS payloads"),
-            F.expr("sum(copies) AS row_count"),
+
+    def count_payloads(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(
+            F.count_distinct(*PAYLOAD).alias("payloads"),
+            F.expr("count(*) AS row_count"),
             F.expr("min(line_no) AS first_line_no"),
         )
-        .where("payloads > 1")
-    )
+
+    return per_key(valid_sales(feed), key, count_payloads, like=_stamped(feed)).where("payloads > 1")
 
 
 def contradicted_rows(versions: DataFrame, batch: DataFrame) -> DataFrame:
@@ -54,20 +49,23 @@ def contradicted_rows(versions: DataFrame, batch: DataFrame) -> DataFrame:
     return matched.where(F.struct(*PAYLOAD) != F.col("offered"))
 
 
-def _beside_stored(feed: DataFrame, stored: DataFrame, hot_orders: HotKeys) -> DataFrame:
+def _beside_stored(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The valid feed rows whose version is stored, with ``differing_columns`` and ``superseded``.
 
     A value differs from some stored one exactly if it differs from the least or the greatest. So
     each stored version shrinks to one row, and no pairs of rows are formed.
     """
     bounds = [F.expr(f"{end}({name}) AS {end}_{name}") for name in PAYLOAD for end in ("min", "max")]
-    per_version = colocate(stored, "order_id", hot_orders).groupBy(*VERSION_KEY).agg(*bounds)
     per_version = over_key(
-        per_version, "order_id", ["updated_at"], hot_orders, newest=overall(F.max, "updated_at")
+        stored,
+        "order_id",
+        ["updated_at"],
+        {"newest": overall(F.max, "updated_at")},
+        collapse=lambda rows: rows.groupBy(*VERSION_KEY).agg(*bounds),
     )
     incoming = valid_sales(feed)
     differs = {name: f"{name} != min_{name} OR {name} != max_{name}" for name in PAYLOAD}
-    return salted_join(incoming, per_version, VERSION_KEY, "inner", hot_feed_versions(feed)).select(
+    return lookup_join(incoming, per_version, VERSION_KEY, like=_stamped(feed)).select(
         *incoming.columns,
         names_where(differs).alias("differing_columns"),
         F.expr("newest > updated_at AS superseded"),
@@ -76,9 +74,8 @@ def _beside_stored(feed: DataFrame, stored: DataFrame, hot_orders: HotKeys) -> D
 
 def cross_batch_conflicts(feed: DataFrame, versions: DataFrame) -> DataFrame:
     """The feed rows that contradict a stored version, and the columns in which they do."""
-    stored = stored_versions(versions, feed)
     return (
-        _beside_stored(feed, stored, find_hot_keys(versions, "order_id"))
+        _beside_stored(feed, reusable(stored_versions(versions, feed), versions))
         .where("differing_columns != ''")
         .select("delivery_id", "line_no", *VERSION_KEY, "differing_columns", "superseded")
     )
@@ -87,7 +84,7 @@ def cross_batch_conflicts(feed: DataFrame, versions: DataFrame) -> DataFrame:
 def redelivery_effect(feed: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the feed rows that only repeat stored versions, and describe their orders afterwards."""
     stored = reusable(stored_versions(versions, feed), versions)
-    matched = _beside_stored(feed, stored, find_hot_keys(stored, "order_id"))
+    matched = _beside_stored(feed, stored)
     redelivered = matched.where("differing_columns = ''").select(*VERSION_KEY, *PAYLOAD)
     current = F.struct(*VERSION_ORDER, revenue_cents().alias("revenue_cents"))
     return (
@@ -108,11 +105,11 @@ def redelivery_effect(feed: DataFrame, versions: DataFrame) -> DataFrame:
 def duplicate_history(feed: DataFrame, history: DataFrame) -> DataFrame:
     """The customer-days that a delivery's changes would record twice, even with equal regions."""
     day = ["customer_id", "valid_from"]
-    hot = find_hot_keys(feed.withColumn("valid_from", parse_date(F.col("valid_from"))), day)
-    incoming = colocate(valid_changes(feed), day, hot).groupBy("delivery_id", *day, "region").count()
+    dated = feed.withColumn("valid_from", parse_date(F.expr("valid_from")))
+    incoming = valid_changes(feed).groupBy("delivery_id", *day, "region").count()
     stored = history.selectExpr(*day, "region AS stored_region")
     return (
-        salted_join(incoming, stored, day, "left", hot)
+        lookup_join(incoming, stored, day, "left", like=dated)
         .groupBy("delivery_id", *day)
         .agg(
             F.expr("sum(count) AS incoming_rows"),

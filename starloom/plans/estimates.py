@@ -65,12 +65,11 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("count(*) AS total_rows"),
         *[F.expr(f"approx_top_k_accumulate({name}, {size}) AS {name}") for name in columns],
     )
-    merged = groups.selectExpr(
-        "sum(total_rows) AS total_rows",
-        *[f"approx_top_k_estimate(approx_top_k_combine({name}, {size}), 200) AS {name}" for name in columns],
-    )
+    top = [f"approx_top_k_estimate(approx_top_k_combine({n}, {size}), 200) AS {n}" for n in columns]
+    # Grouped by a constant, an empty table gives no row, where combining no sketches would fail.
     return (
-        merged.where("total_rows > 0")
+        groups.groupBy(F.lit("all"))
+        .agg(F.expr("sum(total_rows) AS total_rows"), *map(F.expr, top))
         .unpivot("total_rows", list(columns), "column_name", "top")
         .selectExpr("column_name", "inline(top) AS (key_value, estimated_rows)", "total_rows")
         .where("estimated_rows >= 0.0075 * total_rows")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.digests import surrogate_key
 from starloom.functions.measures import OPEN_END, revenue_cents
-from starloom.operators.intervals import interval_end
-from starloom.operators.skew import lookup_join, salted_join
-from starloom.plans.star import as_facts, busy_customers, with_customer
+from starloom.operators.skew import lookup_join
+from starloom.operators.windows import following, over_key
+from starloom.plans.star import as_facts, with_customer
 from starloom.schemas import CHANGE_FIELDS, PAYLOAD, RAW_SALES, VERSION_ORDER
 from starloom.sources.scratch import materialize
 from starloom.sources.sizes import fits_broadcast
@@ -26,12 +26,12 @@ def touched_versions(
     Orders are chosen first and their versions second, as a correction may change the customer.
     ``is_new`` marks the increment's own rows.
     """
-    changed = new_history.select("customer_id").distinct()
-    of_changed = lookup_join(stored.select("customer_id", "order_id"), changed, "customer_id", "left_semi")
-    orders = new_versions.select("order_id").union(of_changed.select("order_id")).distinct()
+    holders = stored.selectExpr("customer_id", "order_id")
+    of_changed = lookup_join(holders, new_history, "customer_id", "left_semi")
+    orders = new_versions.selectExpr("order_id").union(of_changed.selectExpr("order_id"))
     if not fits_broadcast(orders):
         # Once saved, their true size is known, and a small increment never shuffles the raw layer.
-        orders = save(orders)
+        orders = save(orders.distinct())
     old = lookup_join(stored.selectExpr(*RAW_SALES.names), orders, "order_id", "left_semi")
     return old.selectExpr("*", "false AS is_new").unionByName(
         new_versions.selectExpr(*RAW_SALES.names, "true AS is_new")
@@ -45,7 +45,7 @@ def affected_facts(
 
     ``history`` includes ``new_history``. An order that does not resolve has no ``customer_key``.
     """
-    hot = busy_customers(stored.unionByName(new_versions))
+    versions = stored.unionByName(new_versions)
     orders = (
         touched_versions(stored, new_versions, new_history)
         .groupBy("order_id")
@@ -58,11 +58,11 @@ def affected_facts(
              WHEN is_new THEN 'order'
              WHEN customer_changed THEN 'customer' END"""
     affected = (
-        salted_join(orders, changed, "customer_id", "left", hot)
+        lookup_join(orders, changed, "customer_id", "left", like=versions)
         .withColumn("cause", F.expr(cause))
         .where("cause IS NOT NULL")
     )
-    return as_facts(with_customer(affected, history, "left", hot), "cause")
+    return as_facts(with_customer(affected, history, "left", like=versions), "cause")
 
 
 def dimension_changes(dimension: DataFrame, records: DataFrame) -> DataFrame:
@@ -70,17 +70,14 @@ def dimension_changes(dimension: DataFrame, records: DataFrame) -> DataFrame:
 
     Only the changed customers are shuffled. A second record for a customer's day fails the job.
     """
-    changed = records.select("customer_id").distinct()
-    stored = lookup_join(dimension, changed, "customer_id", "left_semi")
+    stored = dimension.selectExpr(*CHANGE_FIELDS, "valid_to AS old_valid_to")
+    added = records.selectExpr(*CHANGE_FIELDS, "date(NULL) AS old_valid_to")
+    merged = lookup_join(stored, added, "customer_id", "left_semi").union(added)
+    ends = {"next_from": following("valid_from")}
     repeated = "concat('Two history records for ', customer_id, ' on ', string(valid_from))"
     return (
-        stored.selectExpr(*CHANGE_FIELDS, "valid_to AS old_valid_to")
-        .unionByName(records.select(*CHANGE_FIELDS), allowMissingColumns=True)
-        .select(
-            "*",
-            surrogate_key("customer_id", "valid_from").alias("customer_key"),
-            interval_end("customer_id", "valid_from").alias("next_from"),
-        )
+        over_key(merged, "customer_id", ["valid_from"], ends, like=stored.union(added))
+        .withColumn("customer_key", surrogate_key("customer_id", "valid_from"))
         .selectExpr(
             "customer_key",
             *CHANGE_FIELDS,

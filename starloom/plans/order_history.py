@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import names_where, newest_first, revenue_cents, wide_sum
 from starloom.operators.components import connected_components
-from starloom.operators.skew import colocate, find_hot_keys, lookup_join
+from starloom.operators.skew import lookup_join, per_key
 from starloom.operators.windows import (
     following,
     over_key,
@@ -21,27 +21,24 @@ from starloom.schemas import PAYLOAD, VERSION_KEY, VERSION_ORDER
 from starloom.sources.scratch import materialize, reusable
 
 
+def distinct_versions(versions: DataFrame) -> DataFrame:
+    """One row per order and stamp: its ``first_loaded_at``, and its winning payload as ``now``."""
+    return versions.groupBy(*VERSION_KEY).agg(
+        F.max_by(F.struct(*PAYLOAD), "batch_hash").alias("now"),
+        F.expr("min(loaded_at) AS first_loaded_at"),
+    )
+
+
 def audit_trail(versions: DataFrame) -> DataFrame:
     """One row per version: its number, when it was superseded, and what it changed."""
-    hot = find_hot_keys(versions, "order_id")
-    distinct = (
-        colocate(versions, "order_id", hot)
-        .groupBy(*VERSION_KEY)
-        .agg(
-            F.max_by(F.struct(*PAYLOAD), "batch_hash").alias("now"),
-            F.expr("min(loaded_at) AS first_loaded_at"),
-        )
-    )
+    measures = {
+        "version_no": position(),
+        "superseded_at": following("updated_at"),
+        "was": previous("now"),
+    }
+    trail = over_key(versions, "order_id", ["updated_at"], measures, collapse=distinct_versions)
     changed = names_where({name: f"now.{name} != was.{name}" for name in PAYLOAD})
-    return over_key(
-        distinct,
-        "order_id",
-        ["updated_at"],
-        hot,
-        version_no=position(),
-        superseded_at=following("updated_at"),
-        was=previous("now"),
-    ).select(
+    return trail.select(
         *VERSION_KEY,
         "version_no",
         "superseded_at",
@@ -53,18 +50,15 @@ def audit_trail(versions: DataFrame) -> DataFrame:
 
 def stale_updates(versions: DataFrame) -> DataFrame:
     """The rows that arrived strictly after a newer version, beside the order's current version."""
-    hot = find_hot_keys(versions, "order_id")
     rows = versions.select("order_id", "loaded_at", *VERSION_ORDER, "quantity")
     # Rows that arrive together are taken oldest first, so none of them makes another stale.
+    arrival = ["loaded_at", *VERSION_ORDER]
+    measures = {
+        "newest_so_far": running_max("updated_at"),
+        "current": overall(F.max, F.struct(*VERSION_ORDER, "quantity")),
+    }
     return (
-        over_key(
-            colocate(rows, "order_id", hot).distinct(),
-            "order_id",
-            ["loaded_at", *VERSION_ORDER],
-            hot,
-            newest_so_far=running_max("updated_at"),
-            current=overall(F.max, F.struct(*VERSION_ORDER, "quantity")),
-        )
+        over_key(rows, "order_id", arrival, measures, collapse=lambda part: part.distinct())
         .where("newest_so_far > updated_at")
         .selectExpr(
             "order_id",
@@ -78,22 +72,18 @@ def stale_updates(versions: DataFrame) -> DataFrame:
 
 def batch_summary(versions: DataFrame) -> DataFrame:
     """What each batch brought, judged against the rows that had arrived strictly before."""
-    hot = find_hot_keys(versions, "order_id")
-    arrivals = (
-        colocate(versions, "order_id", hot)
-        .groupBy("order_id", *VERSION_ORDER, "loaded_at")
-        .count()
-        .withColumn("age", newest_first("updated_at"))
-    )
     # Walking from the newest version to the oldest answers all three questions with one sort.
+    walk = ["age", "loaded_at", "batch_hash"]
     compared = over_key(
-        arrivals,
+        versions.withColumn("age", newest_first("updated_at")),
         "order_id",
-        ["age", "loaded_at", "batch_hash"],
-        hot,
-        first_of_order=overall(F.min, "loaded_at"),
-        first_of_version=running_min(F.struct("updated_at", "loaded_at")),
-        first_as_new_or_newer=running_min("loaded_at"),
+        walk,
+        {
+            "first_of_order": overall(F.min, "loaded_at"),
+            "first_of_version": running_min(F.struct("updated_at", "loaded_at")),
+            "first_as_new_or_newer": running_min("loaded_at"),
+        },
+        collapse=lambda rows: rows.groupBy("order_id", *walk, "updated_at").count(),
     )
     kind = """
         CASE WHEN first_of_order = loaded_at THEN 'first_seen'
@@ -116,21 +106,26 @@ def batch_summary(versions: DataFrame) -> DataFrame:
 
 def duplicated_orders(versions: DataFrame) -> DataFrame:
     """The orders with several rows, and the revenue that counting every row would overstate."""
-    hot = find_hot_keys(versions, "order_id")
-    # Packed in a struct, the rows look the same to both branches, which then share one shuffle.
-    row = F.struct(*VERSION_ORDER, revenue_cents().alias("cents")).alias("row")
-    rows = colocate(versions.select("order_id", row), "order_id", hot).groupBy("order_id")
-    by_version = rows.agg(
+    kinds = {"versions": "updated_at", "batches": "batch_hash"}
+    totals = [
         F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT row.updated_at) AS versions"),
-        F.expr("max(row).cents AS current_cents"),
-    ).where("row_count > 1")
-    by_batch = rows.agg(
-        F.expr("count(*) AS copies"),
-        F.expr("count(DISTINCT row.batch_hash) AS batches"),
-        wide_sum(F.col("row.cents")).alias("all_cents"),
-    ).where("copies > 1")
-    return by_version.join(by_batch, "order_id").selectExpr(
+        F.max_by("cents", F.struct(*VERSION_ORDER)).alias("current_cents"),
+        wide_sum(F.col("cents")).alias("all_cents"),
+    ]
+
+    def by_ranking(rows: DataFrame) -> DataFrame:
+        # The highest dense rank is a distinct count that needs no further shuffle.
+        ranks = [f"dense_rank() OVER (PARTITION BY order_id ORDER BY {c}) AS {n}" for n, c in kinds.items()]
+        repeated = rows.selectExpr("*", "count(*) OVER (PARTITION BY order_id) > 1 AS repeated")
+        counts = [F.expr(f"bigint(max({name})) AS {name}") for name in kinds]
+        return repeated.where("repeated").selectExpr("*", *ranks).groupBy("order_id").agg(*totals, *counts)
+
+    def by_grouping(rows: DataFrame, _hot) -> DataFrame:
+        counts = [F.count_distinct(column).alias(name) for name, column in kinds.items()]
+        return rows.groupBy("order_id").agg(*totals, *counts).where("row_count > 1")
+
+    rows = versions.withColumn("cents", revenue_cents())
+    return per_key(rows, "order_id", by_ranking, hot_plan=by_grouping).selectExpr(
         "order_id",
         "row_count",
         "versions",
@@ -168,13 +163,16 @@ def arrival_completeness(versions: DataFrame, horizons: Sequence[int]) -> DataFr
 
 def rebuild_groups(versions: DataFrame) -> DataFrame:
     """Customers grouped so that all the versions of any order lie within one group."""
-    hot = find_hot_keys(versions, "order_id")
-    holders = colocate(versions.select("order_id", "customer_id"), "order_id", hot).distinct()
     # An order links each of its customers to the least of them, who also counts the order.
+    holders = over_key(
+        versions,
+        "order_id",
+        ["customer_id"],
+        {"hub": running_min("customer_id")},
+        collapse=lambda rows: rows.select("order_id", "customer_id").distinct(),
+    )
     links = materialize(
-        over_key(holders, "order_id", ["customer_id"], hot, hub=running_min("customer_id"))
-        .groupBy("customer_id", "hub")
-        .agg(F.expr("count_if(customer_id = hub) AS orders"))
+        holders.groupBy("customer_id", "hub").agg(F.expr("count_if(customer_id = hub) AS orders"))
     )
     components = connected_components(links.select("customer_id", "hub"))
     customers = reusable(

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import OPEN_END, revenue_cents, wide_sum
 from starloom.operators.merge import with_prefix
-from starloom.operators.skew import HotKeys, find_hot_keys, lookup_join, salted_join
+from starloom.operators.skew import lookup_join
 from starloom.operators.versions import latest_rows
-from starloom.plans.star import busy_customers, current_orders
+from starloom.plans.star import current_orders
 from starloom.plans.validation import valid_changes, valid_sales
 
 REFERENCE_CHECKS = ["missing_customer", "missing_product", "missing_store"]
@@ -39,14 +39,15 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
 
 
 def with_customer_since(
-    orders: DataFrame, history: DataFrame, hot: HotKeys, prefix: str = ""
+    orders: DataFrame, history: DataFrame, *, like: DataFrame | None = None, prefix: str = ""
 ) -> DataFrame:
     """Add ``customer_since``, the first day of the customer's history; null if there is none.
 
     A history has no gaps, so this decides whether an order resolves without an interval join.
     """
     since = history.groupBy("customer_id").agg(F.expr("min(valid_from) AS customer_since"))
-    return salted_join(orders, with_prefix(since, prefix), f"{prefix}customer_id", "left", hot)
+    like = None if like is None else with_prefix(like, prefix)
+    return lookup_join(orders, with_prefix(since, prefix), f"{prefix}customer_id", "left", like=like)
 
 
 def resolves(prefix: str = "") -> str:
@@ -69,7 +70,7 @@ def staged_entries(
     versions: DataFrame, history: DataFrame, products: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """The current version of every order, with its revenue and the references it lacks."""
-    orders = with_customer_since(current_orders(versions), history, busy_customers(versions))
+    orders = with_customer_since(current_orders(versions), history, like=versions)
     return flag_references(orders, products, stores)
 
 
@@ -132,8 +133,8 @@ def gate_deliveries(
         valid_sales(order_feed), ["delivery_id", "order_id"], ["updated_at", "line_no"]
     )
     changed = valid_changes(region_feed).groupBy(*own).agg(F.expr("min(valid_from) AS changed_from"))
-    orders = with_customer_since(orders, history, busy_customers(order_feed))
-    orders = salted_join(orders, changed, own, "left", find_hot_keys(order_feed, own))
+    orders = with_customer_since(orders, history, like=order_feed)
+    orders = lookup_join(orders, changed, own, "left", like=order_feed)
     orders = orders.withColumn("customer_since", F.least("customer_since", "changed_from"))
     entries = against_rebuild(flag_references(orders, products, stores))
     return (

@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import find_hot_keys, lookup_join
+from starloom.operators.skew import lookup_join
 from starloom.operators.windows import over_key, overall, running_sum
 from starloom.plans.star import current_orders
 from starloom.sources.scratch import reusable
@@ -55,15 +55,9 @@ def price_outliers(versions: DataFrame, factor: int = 10, min_orders: int = 5) -
     orders = current_orders(versions).where("unit_price_cents > 0")
     orders = reusable(orders.select("order_id", "product_id", "unit_price_cents"), versions)
     prices = reusable(orders.groupBy("product_id", "unit_price_cents").count(), orders)
+    counts = {"so_far": running_sum("count"), "total": overall(F.sum, "count")}
     medians = (
-        over_key(
-            prices,
-            "product_id",
-            ["unit_price_cents"],
-            find_hot_keys(prices, "product_id"),
-            so_far=running_sum("count"),
-            total=overall(F.sum, "count"),
-        )
+        over_key(prices, "product_id", ["unit_price_cents"], counts)
         .where(f"total >= {min_orders} AND (total + 1) div 2 BETWEEN so_far - count + 1 AND so_far")
         .selectExpr("product_id", "unit_price_cents AS median_price_cents")
     )

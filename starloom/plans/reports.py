@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import OPEN_END, revenue_cents
 from starloom.operators.intervals import interval_join
-from starloom.operators.skew import colocate, find_hot_keys, lookup_join
-from starloom.operators.windows import over_key, position, previous, running_sum
+from starloom.operators.skew import lookup_join, narrow_to, per_key
+from starloom.operators.windows import over_key, position, previous, running_min, running_sum
 from starloom.plans.conflicts import stored_versions
-from starloom.plans.star import busy_customers, current_orders, with_customer
+from starloom.plans.star import current_orders, with_customer
 from starloom.schemas import CHANGE_FIELDS, VERSION_ORDER
+from starloom.sources.scratch import reusable
 
 
 def _totals() -> list[Column]:
@@ -119,16 +120,13 @@ def customer_statements(versions: DataFrame) -> DataFrame:
     orders = current_orders(versions).select(
         "order_id", "customer_id", "order_date", revenue_cents().alias("cents")
     )
+    measures = {
+        "order_seq": position(),
+        "running_revenue_cents": running_sum("cents"),
+        "previous_date": previous("order_date"),
+    }
     return (
-        over_key(
-            orders,
-            "customer_id",
-            ["order_date", "order_id"],
-            busy_customers(versions),
-            order_seq=position(),
-            running_revenue_cents=running_sum("cents"),
-            previous_date=previous("order_date"),
-        )
+        over_key(reusable(orders, versions), "customer_id", ["order_date", "order_id"], measures)
         .withColumn("days_since_previous", F.datediff("order_date", "previous_date"))
         .drop("cents", "previous_date")
     )
@@ -138,11 +136,12 @@ def look_up_orders(versions: DataFrame, history: DataFrame, wanted: str | DataFr
     """The date, quantity and region of one order id, or of those in a table's ``order_id``."""
     if isinstance(wanted, str):
         ids = versions.sparkSession.sql("SELECT :id AS order_id", {"id": wanted})
-        stored, hot = versions.where(F.col("order_id") == wanted), {}
+        stored = versions.where(F.col("order_id") == wanted)
     else:
         ids = wanted.select("order_id").where("order_id IS NOT NULL").distinct()
-        stored, hot = stored_versions(versions, ids), busy_customers(versions)
-    facts = with_customer(current_orders(stored), history, "inner", hot)
+        stored = stored_versions(versions, wanted)
+    orders = reusable(current_orders(stored), versions)
+    facts = with_customer(orders, narrow_to(history, orders, "customer_id"))
     return ids.join(facts, "order_id", "left").selectExpr(
         "order_id", "region IS NOT NULL AS found", "order_date", "quantity", "region"
     )
@@ -168,10 +167,8 @@ def as_reported(versions: DataFrame, history: DataFrame, first: date, last: date
         _intervals_by_report(history, reports),
         key="customer_id",
         at="order_date",
-        start="valid_from",
-        end="valid_to",
-        how="inner",
-        hot=busy_customers(versions),
+        bounds=("valid_from", "valid_to"),
+        like=versions,
         condition="current_from <= known_to AND known_from <= current_to",
         starts=history,
     )
@@ -194,26 +191,20 @@ def _orders_by_report(versions: DataFrame, reports: int) -> DataFrame:
     version = F.struct(
         *VERSION_ORDER, "customer_id", "order_date", revenue_cents().alias("revenue_cents")
     )
-    # After the grouping an order has at most one row per report, which bounds the window.
     in_time = "OVER (PARTITION BY order_id ORDER BY report)"
-    return (
-        colocate(versions, "order_id", find_hot_keys(versions, "order_id"))
-        .groupBy("order_id", "report")
-        .agg(F.max(version).alias("version"))
-        .selectExpr(
+
+    def in_force(rows: DataFrame) -> DataFrame:
+        # After the grouping an order has at most one row per report, which bounds the window.
+        best = rows.groupBy("order_id", "report").agg(F.max(version).alias("version"))
+        return best.selectExpr(
+            "order_id",
             f"max(version) {in_time} AS version",
             "report AS current_from",
             f"lead(report, 1, {reports}) {in_time} - 1 AS current_to",
         )
-        .select(
-            "version.customer_id",
-            "version.order_date",
-            "version.updated_at",
-            "version.revenue_cents",
-            "current_from",
-            "current_to",
-        )
-    )
+
+    orders = per_key(versions, "order_id", in_force)
+    return orders.select("*", "version.*").drop("version", *VERSION_ORDER)
 
 
 def _intervals_by_report(history: DataFrame, reports: int) -> DataFrame:
@@ -221,14 +212,15 @@ def _intervals_by_report(history: DataFrame, reports: int) -> DataFrame:
 
     A record's end can only move earlier as reports go by, so each end holds for one range of them.
     """
-    later_records = """OVER (PARTITION BY customer_id ORDER BY valid_from DESC
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    ends = ", ".join(
-        f"least(min(if(report <= {n}, valid_from, NULL)) {later_records}, DATE '{OPEN_END}')"
+    next_known = {
+        f"end_{n}": running_min(F.expr(f"if(report <= {n}, valid_from, NULL)"), own_row=False)
         for n in range(reports)
-    )
+    }
+    ends = ", ".join(f"least({name}, DATE '{OPEN_END}')" for name in next_known)
+    latest_first = history.withColumn("age", F.expr("-unix_date(valid_from)"))
     return (
-        history.selectExpr(*CHANGE_FIELDS, "report", f"array({ends}) AS ends")
+        over_key(latest_first, "customer_id", ["age"], next_known)
+        .selectExpr(*CHANGE_FIELDS, "report", f"array({ends}) AS ends")
         .selectExpr("*", f"explode(array_distinct(slice(ends, report + 1, {reports}))) AS valid_to")
         .selectExpr(
             *CHANGE_FIELDS,

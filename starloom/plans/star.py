@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.digests import surrogate_key
 from starloom.functions.measures import OPEN_END, revenue_cents
-from starloom.operators.intervals import as_of_join, interval_end, unbroken_runs
+from starloom.operators.intervals import as_of_join, unbroken_runs, with_interval_end
 from starloom.operators.merge import with_prefix
-from starloom.operators.skew import HotKeys, find_hot_keys, lookup_join
+from starloom.operators.skew import lookup_join
 from starloom.operators.versions import latest_rows
 from starloom.schemas import CHANGE_FIELDS, FACT_FIELDS, SALES_FIELDS, VERSION_ORDER
 
@@ -26,19 +26,19 @@ def customer_dimension(history: DataFrame) -> DataFrame:
 
     Neighbouring records with the same region stay apart, so a surrogate key never disappears.
     """
-    return history.select(
+    return with_interval_end(history, "customer_id", "valid_from", "next_from").select(
         surrogate_key("customer_id", "valid_from").alias("customer_key"),
         *CHANGE_FIELDS,
-        interval_end("customer_id", "valid_from", OPEN_END).alias("valid_to"),
+        F.expr(f"coalesce(next_from, DATE '{OPEN_END}') AS valid_to"),
     )
 
 
 def region_stays(history: DataFrame) -> DataFrame:
     """Customers' unbroken stays in a region, without the records that only repeat it."""
-    return unbroken_runs(history, "customer_id", "valid_from", "region", OPEN_END).selectExpr(
+    return unbroken_runs(history, "customer_id", "valid_from", "region").selectExpr(
         "customer_id",
         "valid_from",
-        "run_end AS valid_to",
+        f"coalesce(run_end, DATE '{OPEN_END}') AS valid_to",
         "region",
         "previous_value AS previous_region",
         "run_length AS records",
@@ -59,38 +59,37 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     )
 
 
-def busy_customers(versions: DataFrame) -> HotKeys:
-    """Accounts, such as the one for walk-in sales, whose orders must be spread over many tasks."""
-    return find_hot_keys(versions, "customer_id")
-
-
 def with_customer(
-    orders: DataFrame, history: DataFrame, how: str, hot: HotKeys, prefix: str = ""
+    orders: DataFrame,
+    history: DataFrame,
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    prefix: str = "",
 ) -> DataFrame:
-    """Add ``customer_key``, ``region`` and ``valid_from`` as they stood on the order date.
+    """Add ``revenue_cents``, and the ``customer_key``, ``region`` and ``valid_from`` of the order date.
 
-    ``prefix`` goes before the names that are read and added, for rows that hold several states.
+    ``inner`` leaves out the orders that have no customer version, and ``left`` keeps them. Unless
+    the orders are stored, give the versions that they come from as ``like``. ``prefix`` goes before
+    the names that are read and added, for rows that hold several states of an order.
     """
+    customer, day, start = (prefix + name for name in ("customer_id", "order_date", "valid_from"))
     key = surrogate_key("customer_id", "valid_from").alias("customer_key")
     return as_of_join(
-        orders,
+        orders.withColumn(f"{prefix}revenue_cents", revenue_cents(prefix)),
         with_prefix(history.select(key, *CHANGE_FIELDS), prefix),
-        key=f"{prefix}customer_id",
-        at=f"{prefix}order_date",
-        start=f"{prefix}valid_from",
-        how=how,
-        hot=hot,
-        condition=f"{prefix}order_date < DATE '{OPEN_END}'",
+        customer,
+        day,
+        start,
+        how,
+        like=None if like is None else with_prefix(like, prefix),
+        condition=f"{day} < DATE '{OPEN_END}'",
     )
 
 
 def attributed_orders(versions: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
-    """Current orders with their revenue and the customer version of their date.
-
-    ``inner`` leaves out the orders that have no such version, and ``left`` keeps them.
-    """
-    orders = current_orders(versions).withColumn("revenue_cents", revenue_cents())
-    return with_customer(orders, history, how, busy_customers(versions))
+    """Current orders with their revenue and the customer version of their date."""
+    return with_customer(current_orders(versions), history, how, like=versions)
 
 
 def as_facts(attributed: DataFrame, *extra: str) -> DataFrame:

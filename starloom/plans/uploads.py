@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.csv_text import data_records, header_line, last_position, split_fields
 from starloom.functions.digests import file_pair_digest
-from starloom.operators.skew import find_hot_keys
 from starloom.operators.windows import over_key, running_min
 from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
 from starloom.sources.scratch import reusable
@@ -78,9 +77,8 @@ def with_batch_hash(uploads: DataFrame) -> DataFrame:
 
 def with_first_upload(hashed: DataFrame) -> DataFrame:
     """Add ``first_upload_id``, the earliest upload with the same ``batch_hash``, and ``is_replay``."""
-    hot = find_hot_keys(hashed, "batch_hash")
-    earliest = running_min(F.struct(*ARRIVAL))
-    return over_key(hashed, "batch_hash", ARRIVAL, hot, earliest=earliest).selectExpr(
+    earliest = {"earliest": running_min(F.struct(*ARRIVAL))}
+    return over_key(hashed, "batch_hash", ARRIVAL, earliest).selectExpr(
         *hashed.columns,
         "earliest.upload_id AS first_upload_id",
         "earliest.upload_id != upload_id AS is_replay",

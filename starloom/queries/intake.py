@@ -14,11 +14,11 @@ from starloom.warehouse.intake import UploadIntake
 
 log = logging.getLogger(__name__)
 
-_FINDINGS = {
+FINDINGS = {
     "invalid_rows": Table(schema(FEED_POSITION, order_id=TEXT, reason=TEXT)),
     "counts": Table(schema(delivery_id=LONG, reason=TEXT, count=LONG)),
 }
-_PARSED_FEED = {"raw.sales": Table(schema(FEED_POSITION, schemas.SALES))}
+PARSED_FEED = {"raw.sales": Table(schema(FEED_POSITION, schemas.SALES))}
 
 
 def sales_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def delivery_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_row_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every invalid sales row and the first rule it breaks, stored with counts per delivery."""
-    findings = TableSet(spark, output_root(spark, root), _FINDINGS)
+    findings = TableSet(spark, output_root(spark, root), FINDINGS)
     feed = read_table(spark, data_dir, "order_feed")
     with findings.draft() as draft:
         invalid = draft.replace("invalid_rows", validation.invalid_sales(feed))
@@ -85,5 +85,5 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_sales_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the valid feed rows, typed and tagged, to a raw table; return them as read back."""
     rows = validation.valid_sales(read_table(spark, data_dir, "order_feed"))
-    with TableSet(spark, output_root(spark, root), _PARSED_FEED).draft() as draft:
+    with TableSet(spark, output_root(spark, root), PARSED_FEED).draft() as draft:
         return draft.append("raw.sales", rows)

@@ -7,8 +7,14 @@ read the input tables by name, and may use the relations defined in ``shared.sql
 from importlib.resources import files
 
 
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")
+
+
+def with_shared_relations(query: str) -> str:
+    return f"{_read('shared')}\nSELECT * FROM (\n{query})"
+
+
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, ready to run."""
-    folder = files(__name__)
-    shared, query = (folder.joinpath(f"{part}.sql").read_text("utf-8") for part in ("shared", name))
-    return f"{shared}\nSELECT * FROM (\n{query})"
+    return with_shared_relations(_read(name))

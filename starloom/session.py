@@ -47,6 +47,12 @@ def tuning(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.starloom.{name}", str(TUNING_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 

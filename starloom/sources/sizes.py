@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.session import tuning
+from starloom.session import shuffle_partitions, tuning
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,3 +17,12 @@ def is_small(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < tuning(rows.sparkSession, "broadcastBytes")
+
+
+def join_hint(lookup: DataFrame) -> str | None:
+    """The cheapest join that the size of ``lookup`` allows: held whole, by partition, or neither."""
+    spark = lookup.sparkSession
+    size, limit = estimated_bytes(lookup), tuning(spark, "broadcastBytes")
+    if size < limit:
+        return "broadcast"
+    return "shuffle_hash" if size < limit * shuffle_partitions(spark) else None

@@ -130,13 +130,9 @@ class LiveFacts(TableSet):
             lambda: _advance_orders(draft, rows.where("is_order")).drop("was"),
             lambda: draft.append(HISTORY, rows.where("NOT is_order")),
         )
-        changed = records.select("customer_id").distinct()
-        restated = lookup_join(earlier, changed, "customer_id", "left_semi")
+        restated = lookup_join(earlier, records, "customer_id", "left_semi")
         orders = advanced.unionByName(restated.join(advanced, "order_id", "left_anti"))
-        attributed = star.with_customer(
-            orders.withColumn("revenue_cents", revenue_cents()),
-            draft.read(HISTORY),
-            "left",
-            star.busy_customers(advanced.unionByName(restated)),
-        )
+        like = advanced.unionByName(restated)
+        history = narrow_to(draft.read(HISTORY), advanced.unionByName(records, True), "customer_id")
+        attributed = star.with_customer(orders, history, "left", like=like)
         draft.upsert(FACTS, star.as_facts(attributed), delete_where="customer_key IS NULL")

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.session import shuffle_partitions
+
 # Spark numbers the files of a write with five digits, and more would not sort by name.
 _MAX_FILES = 100_000
 
 
 def write_snapshot(rows: DataFrame, path: str, order_by: str) -> None:
     """Write a new folder whose files, taken in name order, hold ``rows`` in order."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+    if shuffle_partitions(rows.sparkSession) > _MAX_FILES:
         ordered = rows.repartitionByRange(_MAX_FILES, order_by).sortWithinPartitions(order_by)
     else:
         ordered = rows.orderBy(order_by)

@@ -75,7 +75,7 @@ def _outcomes(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
     known = ledger.selectExpr("batch_hash", "true AS in_ledger")
     outcome = "coalesce(fault, if(is_replay OR in_ledger, 'replayed', 'staged'))"
     return (
-        lookup_join(with_first_upload(screened), known, "batch_hash", "left", skewed_like=screened)
+        lookup_join(with_first_upload(screened), known, "batch_hash", "left", like=screened)
         .withColumn("outcome", F.expr(outcome))
         .selectExpr(
             "upload_id",

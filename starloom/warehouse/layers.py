@@ -1,5 +1,6 @@
 """The warehouse: its raw, staging and marts layers, how they are first filled, and SQL over them."""
 
+import itertools
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -60,7 +61,8 @@ LOG_TABLES = {
 # Columns that trace a stored row to its load. SQL users see the tables without them.
 _LINEAGE = {LEDGER: ["delivery_id"], HISTORY: ["batch_hash"]}
 _NAMES = "|".join(map(re.escape, [*MODEL_TABLES, *VIEWS, *LOG_TABLES]))
-_TEXT_OR_RELATION = re.compile(rf"'(?:[^'\\]|\\.)*'|\b({_NAMES})\b", re.IGNORECASE)
+_TEXT_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_MENTION = re.compile(rf"(?is){_TEXT_OR_COMMENT}|\b(?P<relation>{_NAMES})\b|(?P<marker>\?)")
 
 
 def relation(state: Snapshot, name: str) -> DataFrame:
@@ -98,18 +100,24 @@ class Warehouse(TableSet):
         """
         state = self.snapshot()
         views = {}
-
-        def bind(match: re.Match) -> str:
-            if not match[1]:
-                return match[0]
-            name = match[1].lower()
+        places = itertools.count()
+        if not isinstance(args, Mapping):
+            # Spark 4.1 mixes up long lists of positional arguments, so they are bound by name.
+            args = {f"_{place}": value for place, value in enumerate(args or ())}
+
+        def bind(mention: re.Match) -> str:
+            if mention["marker"]:
+                return f":_{next(places)}"
+            if not mention["relation"]:
+                return mention[0]
+            name = mention[0].lower()
             if name not in views:
                 views[name] = f"starloom_{uuid.uuid4().hex}"
                 relation(state, name).createTempView(views[name])
             return views[name]
 
         try:
-            return self.spark.sql(_TEXT_OR_RELATION.sub(bind, query), args)
+            return self.spark.sql(_MENTION.sub(bind, query), dict(args))
         finally:
             for view in views.values():
                 self.spark.catalog.dropTempView(view)

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import revenue_cents
 from starloom.operators.skew import narrow_to
 from starloom.operators.versions import repeated_keys
 from starloom.plans import quality, star
@@ -23,6 +22,7 @@ from starloom.session import run_together
 from starloom.sources.literals import empty_frame, literal_frame
 from starloom.sources.published import Draft
 from starloom.sources.scratch import Scratch
+from starloom.sources.sizes import is_small
 from starloom.warehouse.batches import Batch, csv_batch
 from starloom.warehouse.layers import (
     FACTS,
@@ -157,15 +157,16 @@ class Loader:
         sales, changes, _ = run_together(spark, add_sales, add_changes, lambda: _register(draft, batch))
 
         history = draft.read(HISTORY)
-        hot = star.busy_customers(draft.read(RAW_SALES))
         orders = star.current_orders(touched_versions(stored, sales, changes, scratch.keep))
-        priced = orders.withColumn("revenue_cents", revenue_cents())
-        facts = draft.upsert(FACTS, star.as_facts(star.with_customer(priced, history, "inner", hot)))
+        if not is_small(stored):
+            orders = scratch.keep(orders)
+            history = narrow_to(history, orders, "customer_id")
+        facts = draft.upsert(FACTS, star.as_facts(star.with_customer(orders, history)))
 
         if self.audit_all:
             entries = audit_entries(draft)
         else:
-            orders = quality.with_customer_since(orders, history, hot)
+            orders = quality.with_customer_since(orders, history)
             staged = quality.flag_references(orders, draft.read(PRODUCTS), draft.read(STORES))
             kept = draft.read(FACTS).join(staged.where("missing_customer"), "order_id", "left_semi")
             entries = quality.against_table(staged, facts.unionByName(kept))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
-from starloom.functions.measures import revenue_cents
 from starloom.operators.merge import merge_rows
 from starloom.plans import quality, star
 from starloom.plans.increments import affected_facts, dimension_changes
@@ -43,13 +42,10 @@ class StarSchema(TableSet):
                 lambda: draft.replace(PRODUCTS, products),
                 lambda: draft.replace(STORES, stores),
             )
-            hot = star.busy_customers(orders)
 
             def write_facts() -> None:
-                priced = orders.withColumn("revenue_cents", revenue_cents())
-                attributed = star.with_customer(priced, history, "inner", hot)
-                facts = draft.replace(FACTS, star.as_facts(attributed))
-                since = quality.with_customer_since(orders, history, hot)
+                facts = draft.replace(FACTS, star.as_facts(star.with_customer(orders, history)))
+                since = quality.with_customer_since(orders, history)
                 staged = quality.flag_references(since, products, stores)
                 draft.replace(CHECKS, quality.quality_report(quality.against_table(staged, facts)))
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.digests import rows_digest
-from starloom.functions.measures import revenue_cents
-from starloom.operators.skew import colocate, find_hot_keys, narrow_to, salted_join
+from starloom.operators.skew import lookup_join, narrow_to
 from starloom.operators.windows import over_key, overall
 from starloom.plans import quality, star
 from starloom.plans.validation import first_broken_rule, judge_sales, typed_sales
@@ -54,12 +53,12 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, source_name: str
 
 def _store(draft: Draft, rows: DataFrame) -> None:
     reason = F.when(F.col("is_valid"), F.col("disposition")).otherwise(first_broken_rule())
-    typed = typed_sales(rows).withColumn("revenue_cents", revenue_cents())
+    typed = typed_sales(rows)
 
     def upsert_facts() -> None:
         applied = typed.where("disposition = 'applied'")
-        attributed = star.with_customer(applied, draft.read(HISTORY), "inner", star.busy_customers(applied))
-        draft.upsert(FACTS, star.as_facts(attributed))
+        history = narrow_to(draft.read(HISTORY), applied, "customer_id")
+        draft.upsert(FACTS, star.as_facts(star.with_customer(applied, history)))
 
     run_together(
         draft.spark,
@@ -84,7 +83,7 @@ def _with_disposition(feed: DataFrame, state: Snapshot, scratch: Scratch) -> Dat
              WHEN newest > parsed_updated_at THEN 'stale'
              ELSE 'applied' END"""
     return (
-        salted_join(valid, verdicts, key, "inner", find_hot_keys(valid, key))
+        lookup_join(valid, verdicts, key)
         .selectExpr(*judged.columns, f"{disposition} AS disposition")
         .union(judged.where("NOT is_valid").selectExpr("*", "'invalid'"))
     )
@@ -93,9 +92,8 @@ def _with_disposition(feed: DataFrame, state: Snapshot, scratch: Scratch) -> Dat
 def _version_verdicts(offered: DataFrame, state: Snapshot) -> DataFrame:
     """One row per offered version, with all that its rows' dispositions depend on."""
     stored = narrow_to(state.read(RAW_SALES), offered, "order_id")
-    hot = find_hot_keys(quality.union_by_name(offered, state.read(RAW_SALES)), "order_id")
-    offered = quality.with_customer_since(offered, state.read(HISTORY), star.busy_customers(offered))
-    flagged = quality.flag_references(offered, state.read(PRODUCTS), state.read(STORES))
+    dated = quality.with_customer_since(offered, state.read(HISTORY))
+    flagged = quality.flag_references(dated, state.read(PRODUCTS), state.read(STORES))
     payload = f"struct({', '.join(PAYLOAD)}) AS payload"
     rows = quality.union_by_name(
         flagged.selectExpr(
@@ -106,17 +104,18 @@ def _version_verdicts(offered: DataFrame, state: Snapshot) -> DataFrame:
         ),
         stored.selectExpr(*VERSION_KEY, payload),
     )
-    versions = (
-        colocate(rows, "order_id", hot)
-        .groupBy(*VERSION_KEY)
-        .agg(
-            F.expr("min(payload) != max(payload) AS conflicted"),
-            F.expr("bool_or(unresolved) AS unresolved"),
-            F.expr("bool_or(place IS NULL) AS is_stored"),
-            F.expr("min(place) AS first_place"),
-        )
-    )
+    findings = [
+        F.expr("min(payload) != max(payload) AS conflicted"),
+        F.expr("bool_or(unresolved) AS unresolved"),
+        F.expr("bool_or(place IS NULL) AS is_stored"),
+        F.expr("min(place) AS first_place"),
+    ]
     accepted = F.expr("if(is_stored OR NOT (conflicted OR unresolved), updated_at, NULL)")
     return over_key(
-        versions, "order_id", ["updated_at"], hot, newest=overall(F.max, accepted)
+        rows,
+        "order_id",
+        ["updated_at"],
+        {"newest": overall(F.max, accepted)},
+        collapse=lambda part: part.groupBy(*VERSION_KEY).agg(*findings),
+        like=quality.union_by_name(offered, state.read(RAW_SALES)),
     ).where("first_place IS NOT NULL")
