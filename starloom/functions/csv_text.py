@@ -33,7 +33,10 @@ def header_line(text: Column) -> Column:
 def data_records(text: Column) -> Column:
     """The records after the header, still unsplit, without empty lines."""
     body = F.regexp_replace(text, rf"\A{_RECORD}", "")
-    return F.array_remove(F.regexp_extract_all(body, F.lit(rf"\n({_RECORD})")), "")
+    quoted = F.regexp_extract_all(body, F.lit(rf"\n({_RECORD})"))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    plain = F.slice(lines, 2, F.octet_length(text))
+    return F.array_remove(F.when(text.contains('"'), quoted).otherwise(plain), "")
 
 
 def last_position(header: Column, name: str) -> Column:

@@ -7,14 +7,12 @@ it is large for the product, the store and the customer alike, since any one of
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import lookup_join
-from starloom.session import run_together
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import Scratch
 
 ALARM_SCORE = 4.0
 
@@ -42,9 +40,7 @@ class OrderProfiles:
         """Learn from current orders, which are read several times."""
         profiles = [_price_profiles(orders, products)]
         profiles += [_quantity_profiles(orders, scope) for scope in _QUANTITY_SCOPES]
-        prices, *quantities = run_together(
-            orders.sparkSession, *[partial(materialize, profile) for profile in profiles]
-        )
+        prices, *quantities = Scratch().keep_all(*profiles)
         return cls(prices, dict(zip(_QUANTITY_SCOPES, quantities)))
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_partitions, tuning
-from starloom.sources.sizes import fits_broadcast, is_small, join_hint
+from starloom.sources.sizes import fits_broadcast, fits_hash_join, is_small
 
 Key = str | Sequence[str]
 # The number of slices for each hot key, by the key's hash.
@@ -90,17 +90,19 @@ def lookup_join(
     only_tests_keys = how in ("left_semi", "left_anti") and not condition
     if only_tests_keys:
         lookup = lookup.selectExpr(*on)
-    hint = join_hint(lookup)
-    if hint != "broadcast":
+    like = rows if like is None else like
+    if fits_broadcast(lookup, like):
+        lookup = F.broadcast(lookup)
+    else:
+        hashed = fits_hash_join(lookup)
         lookup = lookup.distinct() if only_tests_keys else lookup
-        if hot := find_hot_keys(rows if like is None else like, on):
+        if hot := find_hot_keys(like, on):
             # The salt follows from a row's content, so a retried task makes the same choice.
             slices = _slice_count(on, hot)
             rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
             on = [*on, "_salt"]
-    if hint:
-        lookup = lookup.hint(hint)
+        lookup = lookup.hint("shuffle_hash") if hashed else lookup
     if not condition:
         return rows.join(lookup, on, how).drop("_salt")
     renamed = {name: f"_lookup_{name}" for name in on}
@@ -112,7 +114,7 @@ def lookup_join(
 def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """Drop the rows of a large ``table`` whose key is not in ``batch``, if that needs no shuffle."""
     keys = batch.selectExpr(*as_list(key))
-    if is_small(table) or not fits_broadcast(keys):
+    if is_small(table) or not fits_broadcast(keys, table):
         return table
     return table.join(F.broadcast(keys), as_list(key), "left_semi")
 

@@ -13,7 +13,7 @@ from starloom.operators.admission import refused_claimants
 from starloom.operators.skew import lookup_join, per_key
 from starloom.operators.windows import over_key, overall
 from starloom.plans.uploads import ARRIVAL, has_sales_header, sales_records
-from starloom.plans.validation import judge_sales, typed_sales, valid_changes, valid_sales
+from starloom.plans.validation import parse_sales, valid_changes, valid_sales
 from starloom.schemas import PAYLOAD, RAW_SALES, VERSION_KEY, VERSION_ORDER
 from starloom.sources.scratch import materialize, reusable
 
@@ -129,7 +129,7 @@ def admit_uploads(uploads: DataFrame) -> DataFrame:
     """
     payload = F.to_json(F.struct(*PAYLOAD))
     versions = materialize(
-        typed_sales(judge_sales(sales_records(uploads, *ARRIVAL)))
+        parse_sales(sales_records(uploads, *ARRIVAL))
         .groupBy(*ARRIVAL, F.expr("concat(string(updated_at), '|', order_id) AS slot"))
         .agg(
             F.min(payload).alias("value"),

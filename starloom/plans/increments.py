@@ -12,7 +12,7 @@ from starloom.operators.windows import following, over_key
 from starloom.plans.star import as_facts, with_customer
 from starloom.schemas import CHANGE_FIELDS, PAYLOAD, RAW_SALES, VERSION_ORDER
 from starloom.sources.scratch import materialize
-from starloom.sources.sizes import fits_broadcast
+from starloom.sources.sizes import fits_broadcast, is_small
 
 
 def touched_versions(
@@ -29,7 +29,7 @@ def touched_versions(
     holders = stored.selectExpr("customer_id", "order_id")
     of_changed = lookup_join(holders, new_history, "customer_id", "left_semi")
     orders = new_versions.selectExpr("order_id").union(of_changed.selectExpr("order_id"))
-    if not fits_broadcast(orders):
+    if not is_small(stored) and not fits_broadcast(orders, stored):
         # Once saved, their true size is known, and a small increment never shuffles the raw layer.
         orders = save(orders.distinct())
     old = lookup_join(stored.selectExpr(*RAW_SALES.names), orders, "order_id", "left_semi")

@@ -1,23 +1,23 @@
 """The six checks that guard every publication, and the reports that explain them.
 
-The checks read *entries*. An entry is about one order and carries its staged side
-(``staged_cents`` and the three ``missing_*`` flags), its fact side (``fact_cents``), or both. So
-one pass over entries audits stored tables, an upsert that was never written, or many batches.
+The checks read *entries*. An entry has a staged side (``staged_orders``, ``staged_cents`` and the
+three ``missing_*`` flags), a fact side (``order_id`` and ``fact_cents``), or both. So one pass over
+entries audits stored tables, an upsert that was never written, or many batches.
 """
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import OPEN_END, revenue_cents, wide_sum
-from starloom.operators.merge import with_prefix
+from starloom.operators.merge import union_by_name, with_prefix
 from starloom.operators.skew import lookup_join
 from starloom.operators.versions import latest_rows
 from starloom.plans.star import current_orders
 from starloom.plans.validation import valid_changes, valid_sales
+from starloom.sources.literals import literal_frame
 
 REFERENCE_CHECKS = ["missing_customer", "missing_product", "missing_store"]
 CHECKS = [*REFERENCE_CHECKS, "fact_count", "revenue_reconciliation", "duplicate_fact"]
@@ -33,11 +33,6 @@ class QualityGateFailed(ValueError):
         self.failures = dict(failures)
 
 
-def union_by_name(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames; a column that a frame lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def with_customer_since(
     orders: DataFrame, history: DataFrame, *, like: DataFrame | None = None, prefix: str = ""
 ) -> DataFrame:
@@ -62,7 +57,11 @@ def flag_references(orders: DataFrame, products: DataFrame, stores: DataFrame) -
         known = members.selectExpr(f"{name}_id", f"false AS missing_{name}")
         orders = lookup_join(orders, known, f"{name}_id", "left")
     return orders.fillna(True, ["missing_product", "missing_store"]).withColumns(
-        {"missing_customer": F.expr(f"NOT {resolves()}"), "staged_cents": revenue_cents()}
+        {
+            "missing_customer": F.expr(f"NOT {resolves()}"),
+            "staged_orders": F.lit(1),
+            "staged_cents": revenue_cents(),
+        }
     )
 
 
@@ -74,6 +73,15 @@ def staged_entries(
     return flag_references(orders, products, stores)
 
 
+def condensed(staged: DataFrame) -> DataFrame:
+    """Staged entries added up at once into one for each of the eight combinations of flags."""
+    sums = staged.groupBy(*REFERENCE_CHECKS).agg(
+        F.expr("sum(staged_orders) AS staged_orders"),
+        wide_sum(F.expr("staged_cents")).alias("staged_cents"),
+    )
+    return literal_frame(staged.sparkSession, sums.collect(), sums.schema)
+
+
 def against_table(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Entries that compare staged orders with a stored fact table."""
     return union_by_name(staged, facts.selectExpr("order_id", "revenue_cents AS fact_cents"))
@@ -88,8 +96,8 @@ def measure(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The six checks, ``fact_rows`` and ``revenue_cents`` as columns, in one row per ``by``."""
     # Only facts are counted per order. Other entries share a null key and merge before the shuffle.
     per_order = entries.groupBy(*by, F.expr("if(fact_cents IS NULL, NULL, order_id)")).agg(
-        *[F.expr(f"count_if({name}) AS {name}") for name in REFERENCE_CHECKS],
-        F.expr("count(staged_cents) AS staged"),
+        *[F.expr(f"sum(if({name}, staged_orders, 0)) AS {name}") for name in REFERENCE_CHECKS],
+        F.expr("sum(coalesce(staged_orders, 0)) AS staged"),
         F.expr("count(fact_cents) AS facts"),
         wide_sum(F.expr("coalesce(staged_cents, 0)")).alias("staged_cents"),
         wide_sum(F.expr("coalesce(fact_cents, 0)")).alias("fact_cents"),

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.digests import combined_digest, rows_digest
-from starloom.plans.validation import judge_changes, judge_sales, typed_sales
 from starloom.schemas import CHANGE_FIELDS, PAYLOAD, SALES_FIELDS, VERSION_KEY
 
 SALES_HEADER = ",".join(SALES_FIELDS)
 
 
-def screen_batches(
-    batches: DataFrame, sales_text: DataFrame, changes_text: DataFrame, batch: str
-) -> DataFrame:
+def screen_batches(batches: DataFrame, sales: DataFrame, changes: DataFrame, batch: str) -> DataFrame:
     """Add each batch's ``sales_rows``, ``change_rows`` and first ``fault``, which is null if none.
 
+    ``sales`` and ``changes`` come from ``validation.parse_sales`` and ``parse_changes``.
     ``batches`` has one row per value of the column ``batch``, and says if its ``header_ok``. The
     faults are ``bad_header``, ``invalid_sales``, ``batch_conflict`` and ``invalid_changes``; the
     last three also come as columns that count their occurrences.
@@ -22,8 +20,7 @@ def screen_batches(
     # Comparing hashes of the payloads keeps the shuffle narrow and the aggregation free of sorts.
     payload = f"xxhash64({', '.join(PAYLOAD)})"
     sales = (
-        typed_sales(judge_sales(sales_text))
-        .groupBy(batch, *VERSION_KEY)
+        sales.groupBy(batch, *VERSION_KEY)
         .agg(
             F.expr("count(*) AS sales_rows"),
             F.expr("count_if(NOT is_valid) AS invalid_sales"),
@@ -31,7 +28,7 @@ def screen_batches(
         )
         .drop(*VERSION_KEY)
     )
-    changes = judge_changes(changes_text).selectExpr(
+    changes = changes.selectExpr(
         batch, "1L AS change_rows", "bigint(NOT is_valid) AS invalid_changes"
     )
     figures = ["sales_rows", "change_rows", "invalid_sales", "batch_conflict", "invalid_changes"]

@@ -53,9 +53,14 @@ def typed_sales(judged: DataFrame) -> DataFrame:
     )
 
 
+def parse_sales(text: DataFrame) -> DataFrame:
+    """Every row, typed, with ``is_valid``."""
+    return typed_sales(judge_sales(text))
+
+
 def valid_sales(text: DataFrame) -> DataFrame:
     """The valid rows, typed."""
-    return typed_sales(judge_sales(text)).where("is_valid").drop("is_valid")
+    return parse_sales(text).where("is_valid").drop("is_valid")
 
 
 def first_broken_rule() -> Column:
@@ -89,15 +94,15 @@ def judge_changes(text: DataFrame) -> DataFrame:
     )
 
 
-def typed_changes(judged: DataFrame) -> DataFrame:
-    """Judged changes with ``valid_from`` as a date, which is null in an invalid row."""
-    typed = judged.withColumn("valid_from", F.expr("if(is_valid, parsed_valid_from, NULL)"))
-    return typed.drop("parsed_valid_from")
+def parse_changes(text: DataFrame) -> DataFrame:
+    """Every change with ``verdict`` and ``is_valid``; ``valid_from`` is a date, or null if invalid."""
+    typed = F.expr("if(is_valid, parsed_valid_from, NULL)")
+    return judge_changes(text).withColumn("valid_from", typed).drop("parsed_valid_from")
 
 
 def valid_changes(text: DataFrame) -> DataFrame:
     """The valid changes, typed."""
-    return typed_changes(judge_changes(text)).where("is_valid").select(*text.columns)
+    return parse_changes(text).where("is_valid").drop("verdict", "is_valid")
 
 
 def column_profile(text: DataFrame, batch: str) -> DataFrame:

@@ -73,8 +73,7 @@ def sales_row_validation(spark: SparkSession, data_dir: str, root: str | None =
 
 def change_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer change, typed, with the verdict on whether it may join the history."""
-    judged = validation.judge_changes(read_table(spark, data_dir, "region_feed"))
-    return validation.typed_changes(judged).drop("is_valid")
+    return validation.parse_changes(read_table(spark, data_dir, "region_feed")).drop("is_valid")
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

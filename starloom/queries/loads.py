@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.quality import TOTALS, union_by_name
+from starloom.operators.merge import union_by_name
+from starloom.plans.quality import TOTALS
 from starloom.queries.common import output_root
 from starloom.schemas import FLAG, INT, LONG, TEXT, schema
 from starloom.session import run_together

@@ -14,12 +14,13 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from starloom.functions.digests import rows_digest
 from starloom.schemas import TEXT, schema
 from starloom.session import tuning
 from starloom.sources.files import Location
-from starloom.sources.literals import literal_frame
+from starloom.sources.literals import empty_frame, literal_frame
 
 # Quotes are escaped by doubling them, and nothing is trimmed.
 CSV_DIALECT = {
@@ -112,18 +113,27 @@ def read_by_position(
     return reader.csv([_escaped(str(path)) for path in paths])
 
 
-class LargeCsvFiles:
-    """The CSV files at or below a path that are too large to be held in one value."""
+class CsvFiles:
+    """The CSV files at or below a path, or none if the path is None.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``small`` holds the files that one task can take whole. The ``large`` ones are read in pieces.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None):
         self._spark = spark
-        files = _binary_files(spark, str(root))
-        large = files.where(F.col("length") > tuning(spark, "wholeFileBytes"))
-        self.paths = [path for (path,) in large.select("path").collect()]
+        self.count = 0
+        self.small = empty_frame(spark, schema(content=BinaryType()))
+        self.large: list[str] = []
+        if path is not None:
+            limit = tuning(spark, "wholeFileBytes")
+            files = _binary_files(spark, str(path))
+            self.count = len(files.inputFiles())
+            self.small = read_files(spark, path, limit).select("content")
+            self.large = [row.path for row in files.where(f"length > {limit}").select("path").collect()]
 
     @cached_property
-    def by_header(self) -> dict[tuple[str, ...], list[str]]:
-        """The paths, grouped by their headers. Only the start of each file is read."""
+    def large_by_header(self) -> dict[tuple[str, ...], list[str]]:
+        """The large files, grouped by their headers. Only the start of each file is read."""
 
         def header(path: str) -> tuple[str, ...]:
             start = Location(self._spark, path).read_bytes(_HEADER_BYTES).decode(errors="replace")
@@ -131,24 +141,24 @@ class LargeCsvFiles:
 
         groups = {}
         with ThreadPoolExecutor(16) as pool:
-            for path, names in zip(self.paths, pool.map(header, self.paths)):
+            for path, names in zip(self.large, pool.map(header, self.large)):
                 groups.setdefault(names, []).append(path)
         return groups
 
     @cached_property
     def _lines(self):
         unbalanced = F.expr("""bool_or(regexp_count(value, '"') % 2 = 1) AS quoted_line_ends""")
-        lines = self._spark.read.text([_escaped(path) for path in self.paths], lineSep="\n")
+        lines = self._spark.read.text([_escaped(path) for path in self.large], lineSep="\n")
         return lines.agg(rows_digest(["value"]).alias("digest"), unbalanced).first()
 
-    def digest(self) -> str:
-        """A digest of the files' lines. It is computed in parallel and ignores their order."""
-        return self._lines.digest if self.paths else ""
+    def large_digest(self) -> str:
+        """A digest of the large files' lines, computed in parallel, that ignores their order."""
+        return self._lines.digest if self.large else ""
 
-    def records(self, names: Sequence[str]) -> list[DataFrame]:
-        """The columns called ``names`` in each file's own header, as one frame per header."""
+    def large_records(self, names: Sequence[str]) -> list[DataFrame]:
+        """The columns called ``names`` in each large file's own header; a frame per header."""
         frames = []
-        for header, paths in self.by_header.items():
+        for header, paths in self.large_by_header.items():
             slots = [f"field_{index}" for index in range(max(len(header), 1))]
             slot_of = dict(zip(header, slots))
             fields = read_by_position(self._spark, paths, slots, self._lines.quoted_line_ends)

@@ -2,10 +2,12 @@
 
 import re
 import tempfile
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import run_together
 from starloom.sources.files import FreshFolder
 from starloom.sources.sizes import is_small
 
@@ -41,13 +43,20 @@ class Scratch:
         while self._folders:
             self._folders.pop().remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and read them back, with a short lineage and a known size."""
+    def keep(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once and read them back, with a short lineage and a known size.
+
+        A filter on the column ``by`` then reads only the files of the values that it wants.
+        """
         folder = scratch_folder(rows.sparkSession)
         self._folders.append(folder)
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=by)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
+    def keep_all(self, *frames: DataFrame) -> list[DataFrame]:
+        """As ``keep``, for several frames side by side."""
+        return run_together(frames[0].sparkSession, *[partial(self.keep, rows) for rows in frames])
+
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """As ``keep``, counting the rows while they are written."""
         written = Observation()

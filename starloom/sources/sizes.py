@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from starloom.session import shuffle_partitions, tuning
 
+_FAR_LARGER = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It takes filters to keep everything."""
@@ -15,14 +17,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < tuning(rows.sparkSession, "smallInputBytes")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) < tuning(rows.sparkSession, "broadcastBytes")
+def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
+    """Whether to copy ``lookup`` to every executor in order to spare ``rows`` a shuffle.
+
+    Estimates are of compressed bytes, which swell tenfold or more in memory. So a lookup near the
+    limit is broadcast only if the rows are far larger still.
+    """
+    size, limit = estimated_bytes(lookup), tuning(lookup.sparkSession, "broadcastBytes")
+    return size < limit and (size * _FAR_LARGER < limit or size * _FAR_LARGER < estimated_bytes(rows))
 
 
-def join_hint(lookup: DataFrame) -> str | None:
-    """The cheapest join that the size of ``lookup`` allows: held whole, by partition, or neither."""
+def fits_hash_join(lookup: DataFrame) -> bool:
+    """Whether each partition of ``lookup`` fits a hash table, so that neither side needs sorting."""
     spark = lookup.sparkSession
-    size, limit = estimated_bytes(lookup), tuning(spark, "broadcastBytes")
-    if size < limit:
-        return "broadcast"
-    return "shuffle_hash" if size < limit * shuffle_partitions(spark) else None
+    return estimated_bytes(lookup) / shuffle_partitions(spark) < tuning(spark, "broadcastBytes") / 4

@@ -1,18 +1,22 @@
-"""Batches as the loader takes them: fingerprinted and screened, from feed tables or CSV files."""
+"""Batches as the loader takes them: parsed, screened and fingerprinted, from feeds or CSV files."""
 
 import hashlib
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import schemas
 from starloom.functions.digests import file_pair_digest, rows_digest
+from starloom.operators.merge import union_by_name
 from starloom.plans.screening import SALES_HEADER, delivery_digests, screen_batches
 from starloom.plans.uploads import change_records, has_sales_header, sales_records
+from starloom.plans.validation import parse_changes, parse_sales
 from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
-from starloom.session import run_together, tuning
-from starloom.sources.csv_files import LargeCsvFiles, read_files
+from starloom.session import run_together
+from starloom.sources.csv_files import CsvFiles
+from starloom.sources.literals import empty_frame
+from starloom.sources.scratch import Scratch
 
 _FAULT_DETAILS = {
     "bad_header": f"the sales header must be {SALES_HEADER}",
@@ -24,25 +28,29 @@ _FAULT_DETAILS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """Sales rows and customer changes, still as text, that load together or not at all.
+    """Typed sales rows and customer changes that load together or not at all.
 
-    ``fault`` names what is wrong with the batch on its own, if anything. Pass ``sales_text`` to
-    ``validation.invalid_sales`` to list the rows behind it.
+    ``fault`` names what is wrong with the batch on its own, if anything.
     """
 
     source_name: str
     batch_hash: str
-    sales_text: DataFrame
-    changes_text: DataFrame
+    sales: DataFrame
+    changes: DataFrame
     sales_rows: int
     change_rows: int
-    fault: str | None
-    fault_detail: str
+    fault: str | None = None
+    fault_detail: str = ""
     delivery_id: int | None = None
 
 
-def _screened(findings: Row, **identity) -> Batch:
+def _screened(findings: Row, sales: DataFrame, changes: DataFrame, **identity) -> Batch:
+    def typed(rows: DataFrame, count: int, columns) -> DataFrame:
+        return rows.selectExpr(*columns.names) if count else empty_frame(rows.sparkSession, columns)
+
     return Batch(
+        sales=typed(sales, findings.sales_rows, schemas.SALES),
+        changes=typed(changes, findings.change_rows, schemas.HISTORY),
         sales_rows=findings.sales_rows,
         change_rows=findings.change_rows,
         fault=findings.fault,
@@ -56,76 +64,69 @@ def delivery_batches(
 ) -> list[Batch]:
     """The deliveries in order of arrival.
 
-    All are screened in one pass over the feeds. Only one row of findings per delivery is
-    collected, since each delivery is then a commit of its own.
+    The feeds are parsed once and saved by delivery, so a load reads only its own rows however
+    many deliveries there are. One row of findings per delivery is collected, since each delivery
+    is then a commit of its own.
     """
-    headers = deliveries.select("delivery_id", F.expr(f"header_line <=> '{SALES_HEADER}' AS header_ok"))
-    findings, digests = run_together(
+    header_ok = f"header_line <=> '{SALES_HEADER}' AS header_ok"
+    digests = delivery_digests(deliveries, order_feed, region_feed)
+    scratch = Scratch()
+    sales, changes, headers = run_together(
         deliveries.sparkSession,
-        lambda: screen_batches(headers, order_feed, region_feed, "delivery_id").collect(),
-        lambda: delivery_digests(deliveries, order_feed, region_feed)
-        .select("delivery_id", "source_name", "fingerprint")
-        .collect(),
+        lambda: scratch.keep(parse_sales(order_feed), by="delivery_id"),
+        lambda: scratch.keep(parse_changes(region_feed), by="delivery_id"),
+        lambda: scratch.keep(digests.selectExpr("delivery_id", "source_name", "fingerprint", header_ok)),
     )
-    findings = {row.delivery_id: row for row in findings}
     return [
         _screened(
-            findings[delivery_id],
-            source_name=source_name,
-            batch_hash=fingerprint,
-            sales_text=order_feed.where(f"delivery_id = {delivery_id}"),
-            changes_text=region_feed.where(f"delivery_id = {delivery_id}"),
-            delivery_id=delivery_id,
+            findings,
+            sales.where(f"delivery_id = {findings.delivery_id}"),
+            changes.where(f"delivery_id = {findings.delivery_id}"),
+            source_name=findings.source_name,
+            batch_hash=findings.fingerprint,
+            delivery_id=findings.delivery_id,
         )
-        for delivery_id, source_name, fingerprint in sorted(digests)
+        for findings in sorted(screen_batches(headers, sales, changes, "delivery_id").collect())
     ]
 
 
-def csv_batch(spark: SparkSession, sales: str, changes: str | None = None) -> Batch:
-    """One batch from a sales CSV file or folder, and optionally a changes file or folder.
-
-    A pair of files of modest size is fingerprinted by the SHA-256 of its bytes, like an upload.
-    Anything larger is fingerprinted in parallel, by digests of its files or lines.
-    """
-    limit = tuning(spark, "wholeFileBytes")
-    small_sales = read_files(spark, sales, limit).withColumn("sales_csv", F.expr("string(content)"))
-    small_changes = read_files(spark, changes, limit) if changes else small_sales.limit(0)
-    small_changes = small_changes.selectExpr("content", "string(content) AS changes_csv")
-    large = [LargeCsvFiles(spark, path) for path in (sales, changes) if path]
-
-    files = (
-        small_sales.select(F.col("content").alias("sales"), has_sales_header().alias("header_ok"))
-        .unionByName(small_changes.selectExpr("content AS changes"), allowMissingColumns=True)
-        .where("sales IS NOT NULL OR length(changes) > 0")
+def csv_batch(spark: SparkSession, sales_path: str, changes_path: str | None = None) -> Batch:
+    """One batch from a sales CSV file or folder, and optionally a changes file or folder."""
+    sales_files, change_files = CsvFiles(spark, sales_path), CsvFiles(spark, changes_path)
+    if not sales_files.count:
+        raise FileNotFoundError(f"There is no sales file at {sales_path}")
+    whole_sales = sales_files.small.selectExpr("string(content) AS sales_csv")
+    whole_changes = change_files.small.selectExpr("string(content) AS changes_csv")
+    sales_text = union_by_name(sales_records(whole_sales), *sales_files.large_records(SALES_FIELDS))
+    changes_text = union_by_name(
+        change_records(whole_changes), *change_files.large_records(CHANGE_FIELDS)
     )
-    small = files.agg(
-        F.expr("count(sales) AS sales_files"),
-        F.expr("count(changes) AS change_files"),
-        F.expr("count_if(NOT header_ok) AS bad_headers"),
-        rows_digest(["sha2(sales, 256)", "sha2(changes, 256)"]).alias("digest"),
-    ).first()
-    if not small.sales_files and not large[0].paths:
-        raise FileNotFoundError(f"There is no sales file at {sales}")
-    if small.sales_files == 1 and small.change_files <= 1 and not any(f.paths for f in large):
-        batch_hash = files.agg(file_pair_digest("max(sales)", "max(changes)")).first()[0]
-    else:
-        parts = [small.digest, large[0].digest(), large[1].digest() if changes else ""]
-        batch_hash = hashlib.sha256("|".join(parts).encode()).hexdigest()
-
-    header_ok = not small.bad_headers and set(large[0].by_header) <= {tuple(SALES_FIELDS)}
-    sales_text = reduce(DataFrame.union, large[0].records(SALES_FIELDS), sales_records(small_sales))
-    large_changes = large[1].records(CHANGE_FIELDS) if changes else []
-    changes_text = reduce(DataFrame.union, large_changes, change_records(small_changes))
-    findings = screen_batches(
-        spark.sql(f"SELECT 0 AS batch, {header_ok} AS header_ok"),
-        sales_text.withColumn("batch", F.lit(0)),
-        changes_text.withColumn("batch", F.lit(0)),
-        "batch",
-    ).first()
+    sales, changes = Scratch().keep_all(parse_sales(sales_text), parse_changes(changes_text))
+
+    large_ok = set(sales_files.large_by_header) <= {tuple(SALES_FIELDS)}
+    header = whole_sales.agg(((F.count_if(~has_sales_header()) == 0) & large_ok).alias("header_ok"))
+    parts = [part.withColumn("batch", F.lit(0)) for part in (header, sales, changes)]
     return _screened(
-        findings,
-        source_name=str(sales).rstrip("/").rpartition("/")[2],
-        batch_hash=batch_hash,
-        sales_text=sales_text,
-        changes_text=changes_text,
+        screen_batches(*parts, "batch").first(),
+        sales,
+        changes,
+        source_name=str(sales_path).rstrip("/").rpartition("/")[2],
+        batch_hash=_fingerprint(sales_files, change_files),
     )
+
+
+def _fingerprint(sales: CsvFiles, changes: CsvFiles) -> str:
+    """The SHA-256 of a modest pair of files, as for an upload.
+
+    That hash is sequential, so anything larger is identified by digests of its files or lines.
+    """
+    if sales.count == 1 and changes.count <= 1 and not (sales.large or changes.large):
+        pair = union_by_name(
+            sales.small.selectExpr("content AS sales"), changes.small.selectExpr("content AS changes")
+        )
+        return pair.agg(file_pair_digest("max(sales)", "max(changes)")).first()[0]
+    digests = [
+        (files.small.agg(rows_digest(["sha2(content, 256)"])).first()[0], files.large_digest())
+        for files in (sales, changes)
+    ]
+    return hashlib.sha256(repr(digests).encode()).hexdigest()

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import loaded_before
-from starloom.operators.merge import differing_rows, pair_states
+from starloom.operators.merge import differing_rows, pair_states, union_by_name
 from starloom.plans.changes import facts_around
-from starloom.plans.quality import TABLE_COUNTS, table_counts, union_by_name
+from starloom.plans.quality import TABLE_COUNTS, table_counts
 from starloom.schemas import FACT_FIELDS
 from starloom.sources.published import Snapshot
 from starloom.warehouse.layers import FACTS, HISTORY, LEDGER, RAW_SALES

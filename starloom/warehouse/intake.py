@@ -14,11 +14,11 @@ from starloom.plans.uploads import (
     with_batch_hash,
     with_first_upload,
 )
-from starloom.plans.validation import valid_changes, valid_sales
+from starloom.plans.validation import parse_changes, parse_sales
 from starloom.schemas import TEXT, schema
 from starloom.session import run_together
 from starloom.sources.published import Table, TableSet
-from starloom.sources.scratch import materialize, reusable
+from starloom.sources.scratch import Scratch, materialize, reusable
 
 SALES = "sales"
 CHANGES = "changes"
@@ -44,33 +44,28 @@ class UploadIntake(TableSet):
 
         ``csv_files.read_uploads`` makes ``uploads`` from folders of files.
         """
-        with self.draft() as draft:
-            outcomes = materialize(_outcomes(uploads, draft.read(LEDGER)))
+        with Scratch() as scratch, self.draft() as draft:
+            files, sales, changes = scratch.keep_all(
+                with_batch_hash(uploads).select(
+                    *ARRIVAL, "source_name", "batch_hash", has_sales_header().alias("header_ok")
+                ),
+                parse_sales(sales_records(uploads, "upload_id")),
+                parse_changes(change_records(uploads, "upload_id")),
+            )
+            screened = reusable(screen_batches(files, sales, changes, "upload_id"), uploads)
+            outcomes = materialize(_outcomes(screened, draft.read(LEDGER)))
             staged = outcomes.where("outcome = 'staged'")
-
-            def files(column: str) -> DataFrame:
-                hashes = staged.select("upload_id", "batch_hash")
-                return uploads.select("upload_id", column).join(hashes, "upload_id")
-
-            sales = valid_sales(sales_records(files("sales_csv"), "batch_hash"))
-            changes = valid_changes(change_records(files("changes_csv"), "batch_hash"))
+            hashes = staged.select("upload_id", "batch_hash")
             run_together(
                 self.spark,
-                lambda: draft.append(SALES, sales),
-                lambda: draft.append(CHANGES, changes),
+                lambda: draft.append(SALES, lookup_join(sales, hashes, "upload_id")),
+                lambda: draft.append(CHANGES, lookup_join(changes, hashes, "upload_id")),
                 lambda: draft.append(LEDGER, staged.withColumnRenamed("sales_rows", "row_count")),
             )
         return outcomes
 
 
-def _outcomes(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
-    files = with_batch_hash(uploads).select(
-        *ARRIVAL, "source_name", "batch_hash", has_sales_header().alias("header_ok")
-    )
-    screened = screen_batches(
-        files, sales_records(uploads, "upload_id"), change_records(uploads, "upload_id"), "upload_id"
-    )
-    screened = reusable(screened, uploads)
+def _outcomes(screened: DataFrame, ledger: DataFrame) -> DataFrame:
     # Equal bytes have equal faults, so the first of several sound copies is the one staged.
     known = ledger.selectExpr("batch_hash", "true AS in_ledger")
     outcome = "coalesce(fault, if(is_replay OR in_ledger, 'replayed', 'staged'))"

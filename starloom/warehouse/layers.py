@@ -12,6 +12,7 @@ from pyspark.sql.types import VariantType
 
 from starloom import schemas
 from starloom.functions.parsing import parse_date
+from starloom.operators.merge import union_by_name
 from starloom.plans import quality, star
 from starloom.schemas import LONG, TEXT, TIME, schema
 from starloom.session import run_together
@@ -70,10 +71,13 @@ def relation(state: Snapshot, name: str) -> DataFrame:
     return VIEWS[name](state) if name in VIEWS else state.read(name).drop(*_LINEAGE.get(name, []))
 
 
+def staged_entries(state: Snapshot) -> DataFrame:
+    return quality.staged_entries(*map(state.read, (RAW_SALES, HISTORY, PRODUCTS, STORES)))
+
+
 def audit_entries(state: Snapshot) -> DataFrame:
     """What the six checks read to audit a whole state."""
-    staged = quality.staged_entries(*map(state.read, (RAW_SALES, HISTORY, PRODUCTS, STORES)))
-    return quality.against_table(staged, state.read(FACTS))
+    return quality.against_table(staged_entries(state), state.read(FACTS))
 
 
 def totals(state: Snapshot) -> DataFrame:
@@ -190,11 +194,12 @@ def _require_sound_keys(state: Snapshot) -> None:
         )
         for name, key in keys.items()
     ]
-    unsound = (
-        quality.union_by_name(*members)
+    (unsound,) = (
+        union_by_name(*members)
         .groupBy("relation", "key")
         .count()
         .where("count > 1 OR size(array_compact(key)) < size(key)")
+        .selectExpr("min(struct(relation, key))")
         .first()
     )
     if unsound:

@@ -12,15 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import narrow_to
+from starloom.operators.skew import lookup_join, narrow_to
 from starloom.operators.versions import repeated_keys
 from starloom.plans import quality, star
 from starloom.plans.conflicts import contradicted_rows
 from starloom.plans.increments import touched_versions
-from starloom.plans.validation import valid_changes, valid_sales
 from starloom.session import run_together
-from starloom.sources.literals import empty_frame, literal_frame
-from starloom.sources.published import Draft
+from starloom.sources.literals import literal_frame
+from starloom.sources.published import Draft, Snapshot
 from starloom.sources.scratch import Scratch
 from starloom.sources.sizes import is_small
 from starloom.warehouse.batches import Batch, csv_batch
@@ -33,7 +32,7 @@ from starloom.warehouse.layers import (
     RAW_SALES,
     STORES,
     Warehouse,
-    audit_entries,
+    staged_entries,
 )
 
 log = logging.getLogger(__name__)
@@ -126,8 +125,13 @@ class Loader:
         if draft.read(LEDGER).where(F.col("batch_hash") == batch.batch_hash).collect():
             return Attempt(result(REPLAYED))
         try:
+            run_together(
+                draft.spark,
+                lambda: _refuse_stored_conflicts(draft, batch),
+                lambda: _refuse_duplicate_history(draft, batch),
+            )
             with Scratch() as scratch:
-                self._write_and_audit(draft, batch, scratch)
+                _pass_gate(self._write(draft, batch, scratch))
         except BatchRefused as refusal:
             draft.discard()
             return Attempt(result(refusal.status, detail=refusal.detail))
@@ -136,52 +140,41 @@ class Loader:
             raise
         return Attempt(result(LOADED, batch.sales_rows), draft)
 
-    def _write_and_audit(self, draft: Draft, batch: Batch, scratch: Scratch) -> None:
-        spark = draft.spark
+    def _write(self, draft: Draft, batch: Batch, scratch: Scratch) -> DataFrame:
+        """Write a batch's share of all four tables, and return the entries that audit the result."""
+        tag = F.lit(batch.batch_hash)
+        sales, changes = (rows.withColumn("batch_hash", tag) for rows in (batch.sales, batch.changes))
         stored = draft.read(RAW_SALES)
-
-        def add_sales() -> DataFrame:
-            if not batch.sales_rows:
-                return empty_frame(spark, stored.schema)
-            sales = draft.append(RAW_SALES, _tagged(valid_sales(batch.sales_text), batch))
-            _refuse_stored_conflicts(stored, sales)
-            return sales
-
-        def add_changes() -> DataFrame:
-            if not batch.change_rows:
-                return empty_frame(spark, MODEL_TABLES[HISTORY].schema)
-            changes = draft.append(HISTORY, _tagged(valid_changes(batch.changes_text), batch))
-            _refuse_duplicate_history(draft.read(HISTORY), changes)
-            return changes
-
-        sales, changes, _ = run_together(spark, add_sales, add_changes, lambda: _register(draft, batch))
-
-        history = draft.read(HISTORY)
-        orders = star.current_orders(touched_versions(stored, sales, changes, scratch.keep))
-        if not is_small(stored):
-            orders = scratch.keep(orders)
-            history = narrow_to(history, orders, "customer_id")
-        facts = draft.upsert(FACTS, star.as_facts(star.with_customer(orders, history)))
-
-        if self.audit_all:
-            entries = audit_entries(draft)
-        else:
-            orders = quality.with_customer_since(orders, history)
-            staged = quality.flag_references(orders, draft.read(PRODUCTS), draft.read(STORES))
-            kept = draft.read(FACTS).join(staged.where("missing_customer"), "order_id", "left_semi")
-            entries = quality.against_table(staged, facts.unionByName(kept))
-        try:
-            quality.enforce_gate(quality.quality_report(entries))
-        except quality.QualityGateFailed as failure:
-            raise BatchRefused("quality_gate", str(failure)) from failure
-
-
-def _tagged(rows: DataFrame, batch: Batch) -> DataFrame:
-    return rows.withColumn("batch_hash", F.lit(batch.batch_hash))
-
-
-def _register(draft: Draft, batch: Batch) -> None:
-    register_batch(draft, batch.batch_hash, batch.source_name, batch.sales_rows, batch.delivery_id)
+        history = draft.read(HISTORY).union(changes)
+
+        def write_raw_layer() -> DataFrame | None:
+            run_together(
+                draft.spark,
+                lambda: batch.sales_rows and draft.append(RAW_SALES, sales),
+                lambda: batch.change_rows and draft.append(HISTORY, changes),
+                lambda: register_batch(
+                    draft, batch.batch_hash, batch.source_name, batch.sales_rows, batch.delivery_id
+                ),
+            )
+            return quality.condensed(staged_entries(draft)) if self.audit_all else None
+
+        def write_facts() -> DataFrame:
+            orders = star.current_orders(touched_versions(stored, sales, changes, scratch.keep))
+            if is_small(stored):
+                attributed = star.with_customer(orders, history, like=sales)
+            else:
+                orders = scratch.keep(orders)
+                attributed = star.with_customer(orders, narrow_to(history, orders, "customer_id"))
+            draft.upsert(FACTS, star.as_facts(attributed))
+            return orders
+
+        staged, orders = run_together(draft.spark, write_raw_layer, write_facts)
+        facts = draft.read(FACTS)
+        if not self.audit_all:
+            dated = quality.with_customer_since(orders, narrow_to(history, orders, "customer_id"))
+            staged = quality.flag_references(dated, draft.read(PRODUCTS), draft.read(STORES))
+            facts = lookup_join(facts, orders, "order_id", "left_semi")
+        return quality.against_table(staged, facts)
 
 
 def register_batch(
@@ -194,15 +187,26 @@ def register_batch(
         draft.compact(LEDGER)
 
 
-def _refuse_stored_conflicts(stored: DataFrame, sales: DataFrame) -> None:
-    rows, example = contradicted_rows(stored, sales).selectExpr("count(*)", "min(order_id)").first()
+def _refuse_stored_conflicts(state: Snapshot, batch: Batch) -> None:
+    contradicted = contradicted_rows(state.read(RAW_SALES), batch.sales)
+    rows, example = contradicted.selectExpr("count(*)", "min(order_id)").first()
     if rows:
-        raise BatchRefused("stored_conflict", f"{rows} stored rows differ, such as of order {example}")
+        raise BatchRefused("stored_conflict", f"{rows} stored rows differ, as for order {example}")
 
 
-def _refuse_duplicate_history(history: DataFrame, changes: DataFrame) -> None:
+def _refuse_duplicate_history(state: Snapshot, batch: Batch) -> None:
+    if not batch.change_rows:
+        return
     day = ["customer_id", "valid_from"]
-    repeated = repeated_keys(narrow_to(history, changes, day), day)
+    stored = narrow_to(state.read(HISTORY), batch.changes, day)
+    repeated = repeated_keys(stored.selectExpr(*day).union(batch.changes.selectExpr(*day)), day)
     days, example = repeated.selectExpr("count(*)", "min(customer_id)").first()
     if days:
-        raise BatchRefused("duplicate_history", f"{days} days repeat, such as for customer {example}")
+        raise BatchRefused("duplicate_history", f"{days} days repeat, as for customer {example}")
+
+
+def _pass_gate(entries: DataFrame) -> None:
+    try:
+        quality.enforce_gate(quality.quality_report(entries))
+    except quality.QualityGateFailed as failure:
+        raise BatchRefused("quality_gate", str(failure)) from failure

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.digests import rows_digest
+from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join, narrow_to
 from starloom.operators.windows import over_key, overall
 from starloom.plans import quality, star
@@ -95,7 +96,7 @@ def _version_verdicts(offered: DataFrame, state: Snapshot) -> DataFrame:
     dated = quality.with_customer_since(offered, state.read(HISTORY))
     flagged = quality.flag_references(dated, state.read(PRODUCTS), state.read(STORES))
     payload = f"struct({', '.join(PAYLOAD)}) AS payload"
-    rows = quality.union_by_name(
+    rows = union_by_name(
         flagged.selectExpr(
             *VERSION_KEY,
             payload,
@@ -117,5 +118,5 @@ def _version_verdicts(offered: DataFrame, state: Snapshot) -> DataFrame:
         ["updated_at"],
         {"newest": overall(F.max, accepted)},
         collapse=lambda part: part.groupBy(*VERSION_KEY).agg(*findings),
-        like=quality.union_by_name(offered, state.read(RAW_SALES)),
+        like=union_by_name(offered, state.read(RAW_SALES)),
     ).where("first_place IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.plans.quality import union_by_name
+from starloom.operators.merge import union_by_name
 from starloom.schemas import VERSION_KEY
 from starloom.sources.published import Snapshot
 from starloom.warehouse.batches import Batch, delivery_batches
