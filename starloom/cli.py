@@ -12,6 +12,7 @@ from starloom.plans import quality, uploads
 from starloom.queries import checks, estimates, intake, late_data, loads, model, revenue, streams
 from starloom.session import build_session
 from starloom.sources.csv_files import read_files, read_uploads
+from starloom.sources.scratch import behind_results
 from starloom.sources.tables import read_tables
 from starloom.warehouse import Loader, Warehouse, csv_batch, delivery_batches, layers, run_reports
 from starloom.warehouse.intake import UploadIntake
@@ -70,10 +71,12 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rewrite tables that many loads have left in many small folders."""
-    with Warehouse(spark, options.warehouse).draft() as draft:
+    """Rewrite tables that lie in many small folders, and list the folders no longer needed."""
+    warehouse = Warehouse(spark, options.warehouse)
+    with warehouse.draft() as draft:
         for name in options.tables:
             draft.compact(name)
+    print(*warehouse.unused_folders(), sep="\n")
     return 0
 
 
@@ -141,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("values", nargs="*", help="values for the query's ? markers")
 
     own = command(compact, located)
-    own.add_argument("tables", nargs="+", choices=[*layers.MODEL_TABLES, *layers.LOG_TABLES])
+    own.add_argument("tables", nargs="+", choices=[*layers.MODEL_TABLES, *layers.SIDE_TABLES])
 
     own = command(stage, showing)
     own.add_argument("area", help="the folder of the staged tables")
@@ -170,4 +173,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("--expect needs --verify")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    return options.run(build_session(), options)
+    with behind_results:
+        return options.run(build_session(), options)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import lookup_join
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import behind_results
 
 ALARM_SCORE = 4.0
 
@@ -40,7 +40,7 @@ class OrderProfiles:
         """Learn from current orders, which are read several times."""
         profiles = [_price_profiles(orders, products)]
         profiles += [_quantity_profiles(orders, scope) for scope in _QUANTITY_SCOPES]
-        prices, *quantities = Scratch().keep_all(*profiles)
+        prices, *quantities = behind_results.keep_all(*profiles)
         return cls(prices, dict(zip(_QUANTITY_SCOPES, quantities)))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -51,7 +51,10 @@ class OrderProfiles:
         known = lookup_join(rows, self.prices, "product_id", "left")
         for scope, profiles in self.quantities.items():
             known = lookup_join(known, profiles, scope, "left", like=rows)
-        excess = ", ".join(f"({_LOG_QUANTITY} - by_{s}.centre) / by_{s}.spread" for s in self.quantities)
+        excess = ", ".join(
+            f"({_LOG_QUANTITY} - by_{scope}.centre) / by_{scope}.spread"
+            for scope in self.quantities
+        )
         return (
             known.selectExpr(
                 *rows.columns,
@@ -82,7 +85,7 @@ def _price_profiles(orders: DataFrame, products: DataFrame) -> DataFrame:
             sold.groupBy(scope)
             .agg(
                 F.expr("count(*) AS orders"),
-                F.expr(f"approx_percentile({_LOG_PRICE}, array(0.25, 0.5, 0.75), 200) AS quartiles"),
+                F.approx_percentile(F.expr(_LOG_PRICE), [0.25, 0.5, 0.75], 200).alias("quartiles"),
             )
             .where(f"orders >= {_MIN_ORDERS}")
             .selectExpr(scope, f"struct(quartiles[1] AS centre, {spread} AS spread) AS by_{scope}")

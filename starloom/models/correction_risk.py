@@ -51,7 +51,8 @@ class Scorecard:
     @classmethod
     def fit(cls, orders: DataFrame) -> "Scorecard":
         """Learn from first versions whose window has closed."""
-        traits = orders.selectExpr("corrected", *[f"string({sql}) AS {n}" for n, sql in TRAITS.items()])
+        values = [f"string({sql}) AS {name}" for name, sql in TRAITS.items()]
+        traits = orders.selectExpr("corrected", *values)
         counts = materialize(
             traits.unpivot("corrected", list(TRAITS), "trait", "value")
             .groupBy("trait", "value")
@@ -92,7 +93,8 @@ def evaluate(scored: DataFrame) -> DataFrame:
         F.expr("double(count_if(NOT corrected)) AS misses"),
         F.expr("sum(risk) AS risk"),
     )
-    return bins.selectExpr("*", "sum(misses) OVER (ORDER BY bin) - misses / 2 AS beaten").selectExpr(
+    ranked = bins.selectExpr("*", "sum(misses) OVER (ORDER BY bin) - misses / 2 AS beaten")
+    return ranked.selectExpr(
         "bigint(sum(hits + misses)) AS orders",
         "try_divide(sum(hits * beaten), sum(hits) * sum(misses)) AS area_under_roc",
         "sum(risk) / sum(hits + misses) AS mean_risk",

@@ -39,7 +39,8 @@ def forecast_regions(sales: DataFrame, start: date, days: int) -> DataFrame:
         orders_between(-_YEAR_DAYS, min(days - _YEAR_DAYS, 0)),
         *[orders_between(-_YEAR_DAYS, 0, f"pmod(day, 7) = {n}") for n in range(7)],
     ).first()
-    season = (year_after * _LEVEL_DAYS / min(days, _YEAR_DAYS) + _PRIOR_ORDERS) / (year_before + _PRIOR_ORDERS)
+    year_after *= _LEVEL_DAYS / min(days, _YEAR_DAYS)
+    season = (year_after + _PRIOR_ORDERS) / (year_before + _PRIOR_ORDERS)
     # A business that was just opening a year ago says nothing about the season.
     season = season if 2 / 3 <= season <= 3 / 2 else 1.0
     usual = sum(by_weekday) / 7 + _PRIOR_ORDERS
@@ -103,7 +104,8 @@ def nowcast_stores(versions: DataFrame, month: date) -> DataFrame:
     )
     all_orders, all_days = stores.groupBy().sum("past_orders", "past_days_known").first()
     overall = ((all_days or 0) / length + 1) / ((all_orders or 0) + 1)
-    share = f"(past_days_known / {length} + {_PRIOR_ORDERS * overall}D) / (past_orders + {_PRIOR_ORDERS})"
+    known = f"past_days_known / {length} + {_PRIOR_ORDERS * overall}D"
+    share = f"({known}) / (past_orders + {_PRIOR_ORDERS})"
     return stores.where("known_orders > 0").selectExpr(
         "store_id",
         "known_orders",

@@ -30,9 +30,8 @@ def segment(customers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame
     The habits are put on a logarithmic scale and standardised, so that none outweighs the others.
     """
     logs = [f"ln(1D + greatest({name}, 0))" for name in HABITS]
-    count, *scales = customers.selectExpr(
-        "count(*)", *[f"array(avg({x}), if(min({x}) = max({x}), 0, 1 / stddev_pop({x})))" for x in logs]
-    ).first()
+    moments = [f"array(avg({x}), if(min({x}) = max({x}), 0, 1 / stddev_pop({x})))" for x in logs]
+    count, *scales = customers.selectExpr("count(*)", *moments).first()
     if not count:
         return customers.withColumn("segment", F.lit(0))
     point = ", ".join(f"({x} - {mean}D) * {scale}D" for x, (mean, scale) in zip(logs, scales))

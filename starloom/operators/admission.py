@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
-from starloom.operators.skew import find_hot_keys, lookup_join
+from starloom.operators.skew import lookup_join
 from starloom.operators.windows import over_key, position
 from starloom.schemas import schema
 from starloom.session import tuning
@@ -68,8 +68,7 @@ def _earliest_claimants(
     claims: DataFrame, claimant: str, turn: Sequence[str], limit: int
 ) -> DataFrame:
     """The claimants who make the first ``limit`` claims of their group."""
-    hot = find_hot_keys(claims, "group")
-    numbered = over_key(claims.select("group", *turn), "group", turn, hot, place=position())
+    numbered = over_key(claims.select("group", *turn), "group", turn, {"place": position()})
     return numbered.where(F.col("place") <= limit).select(claimant).distinct()
 
 

@@ -21,8 +21,8 @@ def _word(key: str, words: int) -> Column:
 
 
 def _mask(key: str) -> Column:
-    bits = [f"shiftleft(1L, int(shiftright(xxhash64(1, {key}), {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
-    return F.expr(" | ".join(bits))
+    places = [f"int(shiftright(xxhash64(1, {key}), {6 * n}) & 63)" for n in range(_BITS_PER_KEY)]
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
 
 
 def build_filter(rows: DataFrame, key: str, words: int) -> DataFrame:

@@ -46,8 +46,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(node: str) -> str:
         return f"struct(xxhash64({seed}, {node}) AS lot, {node} AS node)"
 
+    best = f"least({drawn('a')}, {drawn('b')})"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({drawn('a')}, {drawn('b')}) AS best")
+        edges.selectExpr("explode(array(a, b)) AS node", f"{best} AS best")
         .groupBy("node")
         .agg(F.expr("min(best).node AS leader"))
     )

@@ -52,8 +52,9 @@ def as_of_join(
 ) -> DataFrame:
     """Give each event the record of its key with the latest ``start`` on or before day ``at``."""
     intervals = with_interval_end(records, key, start, "_end")
+    bounds = (start, "_end")
     return interval_join(
-        events, intervals, key, at, (start, "_end"), how, like=like, condition=condition, starts=records
+        events, intervals, key, at, bounds, how, like=like, condition=condition, starts=records
     ).drop("_end")
 
 

@@ -48,9 +48,10 @@ def differing_rows(pairs: DataFrame, key: Key, columns: Sequence[str]) -> DataFr
         values = ", ".join(f"{prefix}{column} AS {column}" for column in ["present", *columns])
         return f"struct('{name}' AS side, {values})"
 
+    both_sides = f"inline(array({side('before', 'old_')}, {side('after', 'new_')}))"
     return (
         pairs.where(f"NOT ({_unchanged(columns)})")
-        .selectExpr(*as_list(key), f"inline(array({side('before', 'old_')}, {side('after', 'new_')}))")
+        .selectExpr(*as_list(key), both_sides)
         .where("present")
         .select("side", *as_list(key), *columns)
     )

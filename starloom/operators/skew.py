@@ -97,9 +97,10 @@ def lookup_join(
         hashed = fits_hash_join(lookup)
         lookup = lookup.distinct() if only_tests_keys else lookup
         if hot := find_hot_keys(like, on):
-            # The salt follows from a row's content, so a retried task makes the same choice.
+            # Salting by input partition also spreads identical copies. Unlike a random salt it
+            # survives a lost executor, since a partition is recomputed with the same rows.
             slices = _slice_count(on, hot)
-            rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+            rows = rows.withColumn("_salt", F.spark_partition_id() % slices)
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
             on = [*on, "_salt"]
         lookup = lookup.hint("shuffle_hash") if hashed else lookup
@@ -112,7 +113,7 @@ def lookup_join(
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
-    """Drop the rows of a large ``table`` whose key is not in ``batch``, if that needs no shuffle."""
+    """Drop the rows of a large ``table`` whose key is not in ``batch``, if a broadcast can."""
     keys = batch.selectExpr(*as_list(key))
     if is_small(table) or not fits_broadcast(keys, table):
         return table
@@ -127,7 +128,7 @@ def per_key(
     like: DataFrame | None = None,
     hot_plan: Callable[[DataFrame, HotKeys], DataFrame] | None = None,
 ) -> DataFrame:
-    """Run a ``plan`` of several groupings that all include ``key``, with as few shuffles as is safe.
+    """Run a ``plan`` of several groupings that all include ``key``, with one shuffle where safe.
 
     The rows of ordinary keys are shuffled once, by ``key``, and every grouping then runs in place.
     Those of hot keys are not, so that each grouping combines them before its own shuffle; they

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from starloom.operators import skew
 from starloom.operators.skew import HotKeys, Key, Plan, as_list
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import behind_results
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -132,7 +132,7 @@ def _over_slices(
     hot: HotKeys,
 ) -> DataFrame:
     # The rows are read three times: to choose the cuts, to summarise and to answer.
-    rows, count = Scratch().keep_counted(rows)
+    rows, count = behind_results.keep_counted(rows)
     sliced = rows.withColumn("_slice", _slice_number(rows, count, key, order_by, sum(hot.values())))
     place = F.struct(*order_by)
     slices = Window.partitionBy(*key).orderBy("_slice")
@@ -171,13 +171,13 @@ def _slice_number(
     point = F.struct(F.xxhash64(*key).alias("_key_hash"), *order_by)
     points = rows.select(point.alias("point"))
     wanted = slices * skew.SAMPLED_ROWS_PER_SLICE
-    sample = (
-        points.sample(min(1.0, wanted / max(count, 1)), seed=0)
-        .orderBy("point")
-        .select(F.to_json("point", _EXACT_JSON))
-        .take(2 * wanted)
+    sample = points.sample(min(1.0, wanted / max(count, 1)), seed=0)
+    firsts = (
+        sample.withColumn("part", F.ntile(slices).over(Window.orderBy("point")))
+        .groupBy("part")
+        .agg(F.to_json(F.min("point"), _EXACT_JSON))
     )
-    chosen = [text for (text,) in sample[:: max(1, len(sample) // slices)]]
+    chosen = [text for _, text in sorted(firsts.collect())]
     cuts_type = ArrayType(points.schema["point"].dataType)
     cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), cuts_type, _EXACT_JSON)
 

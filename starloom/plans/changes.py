@@ -24,7 +24,7 @@ REVENUE_FIELDS = ["order_date", "customer_id", "quantity", "unit_price_cents"]
 
 
 def orders_around(versions: DataFrame, cutoff: date, fields: Sequence[str] = PAYLOAD) -> DataFrame:
-    """Each order's current version before ``cutoff``, if it had one, and its current version now."""
+    """Each order's current version now, and before ``cutoff`` if it had one by then."""
     version = F.struct(*VERSION_ORDER, *fields)
     return (
         versions.select("order_id", *VERSION_ORDER, *fields, loaded_before(cutoff).alias("early"))
@@ -32,7 +32,8 @@ def orders_around(versions: DataFrame, cutoff: date, fields: Sequence[str] = PAY
         .agg(F.max(F.when(F.col("early"), version)).alias("old"), F.max(version).alias("new"))
         .selectExpr(
             "order_id",
-            *[f"{s}.{name} AS {s}_{name}" for s in ("old", "new") for name in ["updated_at", *fields]],
+            *[f"old.{name} AS old_{name}" for name in ["updated_at", *fields]],
+            *[f"new.{name} AS new_{name}" for name in ["updated_at", *fields]],
         )
         .withColumns({f"{side}revenue_cents": revenue_cents(side) for side in ("old_", "new_")})
     )
@@ -41,7 +42,7 @@ def orders_around(versions: DataFrame, cutoff: date, fields: Sequence[str] = PAY
 def facts_around(
     versions: DataFrame, history: DataFrame, cutoff: date, fields: Sequence[str] = PAYLOAD
 ) -> DataFrame:
-    """Each order's fact and region in both states; ``*_present`` says whether it is a fact there."""
+    """Each order's fact and region in both states; ``*_present`` says if it is a fact there."""
     pairs = orders_around(versions, cutoff, fields)
     for side, known in (("old_", history.where(loaded_before(cutoff))), ("new_", history)):
         pairs = with_customer(pairs, known, "left", like=versions, prefix=side).selectExpr(
@@ -101,7 +102,8 @@ def restatements(versions: DataFrame, history: DataFrame, cutoff: date) -> DataF
     """The facts of ``cutoff`` that customer records loaded since give another customer version."""
     early = loaded_before(cutoff)
     orders = current_orders(versions.where(early))
-    changed = reusable(lookup_join(history, history.where(~early), "customer_id", "left_semi"), history)
+    changed = lookup_join(history, history.where(~early), "customer_id", "left_semi")
+    changed = reusable(changed, history)
     restated = with_customer(orders, changed, like=versions).selectExpr(
         "*", *[f"{name} AS old_{name}" for name in REVENUE_FIELDS]
     )

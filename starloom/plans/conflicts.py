@@ -39,7 +39,8 @@ def in_batch_conflicts(feed: DataFrame) -> DataFrame:
             F.expr("min(line_no) AS first_line_no"),
         )
 
-    return per_key(valid_sales(feed), key, count_payloads, like=_stamped(feed)).where("payloads > 1")
+    versions = per_key(valid_sales(feed), key, count_payloads, like=_stamped(feed))
+    return versions.where("payloads > 1")
 
 
 def contradicted_rows(versions: DataFrame, batch: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def _beside_stored(feed: DataFrame, stored: DataFrame) -> DataFrame:
     A value differs from some stored one exactly if it differs from the least or the greatest. So
     each stored version shrinks to one row, and no pairs of rows are formed.
     """
-    bounds = [F.expr(f"{end}({name}) AS {end}_{name}") for name in PAYLOAD for end in ("min", "max")]
+    bounds = [F.expr(f"{end}({n}) AS {end}_{n}") for n in PAYLOAD for end in ("min", "max")]
     per_version = over_key(
         stored,
         "order_id",

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which are all that is shuffled, however many rows there are."""
+"""Estimates from mergeable sketches, so that what is shuffled does not grow with the rows."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,7 @@ _MERGE_GROUPS = 256
 
 
 def active_customers(sales: DataFrame) -> DataFrame:
-    """Distinct buyers per region and month, and per region overall, where ``month_start`` is null."""
+    """Distinct buyers per region and month, and per region overall with a null ``month_start``."""
     months = sales.groupBy("region", F.expr("trunc(order_date, 'month') AS month")).agg(
         F.expr("count(*) AS orders"),
         F.hll_sketch_agg(F.xxhash64("customer_id"), _HLL_BUCKET_BITS).alias("buyers"),
@@ -33,25 +33,18 @@ def active_customers(sales: DataFrame) -> DataFrame:
 
 def order_value_quantiles(sales: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Percentiles of order value per region. Each is the exact value of some order."""
+    readings = ", ".join(
+        f"struct({p} AS percentile, kll_sketch_get_quantile_bigint(sketch, {p / 100}D) AS cents)"
+        for p in percentiles
+    )
     return (
         sales.groupBy("region")
         .agg(
             F.expr("count(*) AS orders"),
             F.expr(f"kll_sketch_agg_bigint(revenue_cents, {_KLL_SIZE}) AS sketch"),
         )
-        .select(
-            "region",
-            "orders",
-            F.stack(
-                F.lit(len(percentiles)),
-                *[
-                    part
-                    for p in percentiles
-                    for part in (F.lit(p), F.expr(f"kll_sketch_get_quantile_bigint(sketch, {p / 100}D)"))
-                ],
-            ).alias("percentile", "revenue_cents"),
-        )
-        .select("region", "percentile", "orders", "revenue_cents")
+        .selectExpr("region", "orders", f"inline(array({readings}))")
+        .selectExpr("region", "percentile", "orders", "cents AS revenue_cents")
     )
 
 

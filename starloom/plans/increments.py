@@ -49,7 +49,10 @@ def affected_facts(
     orders = (
         touched_versions(stored, new_versions, new_history)
         .groupBy("order_id")
-        .agg(F.max(F.struct(*VERSION_ORDER, *PAYLOAD)).alias("now"), F.expr("bool_or(is_new) AS is_new"))
+        .agg(
+            F.max(F.struct(*VERSION_ORDER, *PAYLOAD)).alias("now"),
+            F.bool_or("is_new").alias("is_new"),
+        )
         .select("order_id", "now.*", "is_new", revenue_cents("now.").alias("revenue_cents"))
     )
     changed = new_history.selectExpr("customer_id", "true AS customer_changed").distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import names_where, newest_first, revenue_cents, wide_sum
@@ -115,10 +115,14 @@ def duplicated_orders(versions: DataFrame) -> DataFrame:
 
     def by_ranking(rows: DataFrame) -> DataFrame:
         # The highest dense rank is a distinct count that needs no further shuffle.
-        ranks = [f"dense_rank() OVER (PARTITION BY order_id ORDER BY {c}) AS {n}" for n, c in kinds.items()]
-        repeated = rows.selectExpr("*", "count(*) OVER (PARTITION BY order_id) > 1 AS repeated")
-        counts = [F.expr(f"bigint(max({name})) AS {name}") for name in kinds]
-        return repeated.where("repeated").selectExpr("*", *ranks).groupBy("order_id").agg(*totals, *counts)
+        order = Window.partitionBy("order_id")
+        return (
+            rows.withColumn("copies", F.count("*").over(order))
+            .where("copies > 1")
+            .withColumns({n: F.dense_rank().over(order.orderBy(by)) for n, by in kinds.items()})
+            .groupBy("order_id")
+            .agg(*totals, *[F.max(name).cast("long").alias(name) for name in kinds])
+        )
 
     def by_grouping(rows: DataFrame, _hot) -> DataFrame:
         counts = [F.count_distinct(column).alias(name) for name, column in kinds.items()]
@@ -135,7 +139,7 @@ def duplicated_orders(versions: DataFrame) -> DataFrame:
 
 
 def arrival_completeness(versions: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Per month, the orders that had arrived, and reached their last version, within each horizon."""
+    """Per month and horizon in days: the orders that had arrived, and those that had settled."""
     last_version = F.struct(newest_first("updated_at"), "loaded_at")
     delays = (
         versions.groupBy("order_id")

@@ -42,7 +42,8 @@ def with_customer_since(
     """
     since = history.groupBy("customer_id").agg(F.expr("min(valid_from) AS customer_since"))
     like = None if like is None else with_prefix(like, prefix)
-    return lookup_join(orders, with_prefix(since, prefix), f"{prefix}customer_id", "left", like=like)
+    customer = f"{prefix}customer_id"
+    return lookup_join(orders, with_prefix(since, prefix), customer, "left", like=like)
 
 
 def resolves(prefix: str = "") -> str:
@@ -121,7 +122,7 @@ def quality_report(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def enforce_gate(report: DataFrame) -> None:
-    """Raise ``QualityGateFailed`` unless every check in the report of one batch or state is zero."""
+    """Raise ``QualityGateFailed`` unless every check of one batch or state is zero."""
     failures = dict(report.where("failures != 0").select("check_name", "failures").collect())
     if failures:
         raise QualityGateFailed(failures)
@@ -140,7 +141,8 @@ def gate_deliveries(
     orders = latest_rows(
         valid_sales(order_feed), ["delivery_id", "order_id"], ["updated_at", "line_no"]
     )
-    changed = valid_changes(region_feed).groupBy(*own).agg(F.expr("min(valid_from) AS changed_from"))
+    changes = valid_changes(region_feed)
+    changed = changes.groupBy(*own).agg(F.expr("min(valid_from) AS changed_from"))
     orders = with_customer_since(orders, history, like=order_feed)
     orders = lookup_join(orders, changed, own, "left", like=order_feed)
     orders = orders.withColumn("customer_since", F.least("customer_since", "changed_from"))
@@ -169,7 +171,7 @@ def table_counts(
 def expectation_report(
     entries: DataFrame, counts: DataFrame, expected: Mapping[str, int]
 ) -> DataFrame:
-    """The ``expected`` totals and the six checks, each with its actual value and whether it passed."""
+    """The ``expected`` totals and the six checks, each with its actual value and a verdict."""
     unknown = sorted(set(expected) - set(TOTALS))
     if unknown:
         raise ValueError(f"Unknown totals {unknown}; choose from {TOTALS}")

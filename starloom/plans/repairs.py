@@ -1,11 +1,11 @@
 """Finding values that pass validation but were probably mistyped."""
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join
 from starloom.operators.windows import over_key, overall, running_sum
 from starloom.plans.star import current_orders
@@ -14,18 +14,17 @@ from starloom.sources.scratch import reusable
 
 def _plain_form(name: str) -> Column:
     """An id reduced to its ASCII letters and digits, in upper case."""
-    return F.translate(F.regexp_replace(name, "[^A-Za-z0-9]+", ""), ascii_lowercase, ascii_uppercase)
+    bare = F.regexp_replace(name, "[^A-Za-z0-9]+", "")
+    return F.translate(bare, ascii_lowercase, ascii_uppercase)
 
 
 def key_suggestions(
     versions: DataFrame, history: DataFrame, products: DataFrame, stores: DataFrame
 ) -> DataFrame:
-    """Each unknown id, with the known id that differs only in case and punctuation if just one does."""
+    """Each unknown id, with the known id that differs only in case and punctuation, if unique."""
     dimensions = {"customer_id": history, "product_id": products, "store_id": stores}
-    known = reduce(
-        DataFrame.union,
-        [d.selectExpr(f"'{name}' AS column_name", f"{name} AS id") for name, d in dimensions.items()],
-    ).distinct()
+    members = [rows.unpivot([], name, "column_name", "id") for name, rows in dimensions.items()]
+    known = union_by_name(*members).distinct()
     unknown = reusable(
         versions.unpivot([], list(dimensions), "column_name", "id")
         .groupBy("column_name", "id")

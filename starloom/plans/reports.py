@@ -87,7 +87,8 @@ def top_products(sales: DataFrame, products: DataFrame, ranks: int) -> DataFrame
 
 def attribution_shift(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Revenue by the region on the order date against the customer's latest region."""
-    latest = history.groupBy("customer_id").agg(F.expr("max_by(region, valid_from) AS latest_region"))
+    latest_region = F.max_by("region", "valid_from").alias("latest_region")
+    latest = history.groupBy("customer_id").agg(latest_region)
     return (
         sales.groupBy("customer_id", F.expr("region AS order_region"))
         .agg(*_totals())

@@ -9,7 +9,9 @@ from starloom.schemas import CHANGE_FIELDS, PAYLOAD, SALES_FIELDS, VERSION_KEY
 SALES_HEADER = ",".join(SALES_FIELDS)
 
 
-def screen_batches(batches: DataFrame, sales: DataFrame, changes: DataFrame, batch: str) -> DataFrame:
+def screen_batches(
+    batches: DataFrame, sales: DataFrame, changes: DataFrame, batch: str
+) -> DataFrame:
     """Add each batch's ``sales_rows``, ``change_rows`` and first ``fault``, which is null if none.
 
     ``sales`` and ``changes`` come from ``validation.parse_sales`` and ``parse_changes``.
@@ -59,20 +61,17 @@ def delivery_digests(
             rows_digest(fields).alias(f"_{name}_values"),
         )
         deliveries = deliveries.join(digests, "delivery_id", "left")
+    lines, values = ["_order_lines", "_change_lines"], ["_order_values", "_change_values"]
     return (
         deliveries.fillna(0, ["order_rows", "change_rows"])
-        .withColumns(
-            {
-                "fingerprint": combined_digest("header_line", "_order_lines", "_change_lines"),
-                "rows_fingerprint": combined_digest("header_line", "_order_values", "_change_values"),
-            }
-        )
-        .drop("_order_lines", "_change_lines", "_order_values", "_change_values")
+        .withColumn("fingerprint", combined_digest("header_line", *lines))
+        .withColumn("rows_fingerprint", combined_digest("header_line", *values))
+        .drop(*lines, *values)
     )
 
 
 def resent_deliveries(digests: DataFrame) -> DataFrame:
-    """For each delivery, the first one with its content, and the first with its rows in any order."""
+    """For each delivery, the first with its content, and the first with its rows in any order."""
     first = F.min("delivery_id")
     return digests.select(
         "delivery_id",

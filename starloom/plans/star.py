@@ -67,7 +67,7 @@ def with_customer(
     like: DataFrame | None = None,
     prefix: str = "",
 ) -> DataFrame:
-    """Add ``revenue_cents``, and the ``customer_key``, ``region`` and ``valid_from`` of the order date.
+    """Add ``revenue_cents``, and the order date's ``customer_key``, ``region`` and ``valid_from``.
 
     ``inner`` leaves out the orders that have no customer version, and ``left`` keeps them. Unless
     the orders are stored, give the versions that they come from as ``like``. ``prefix`` goes before

@@ -1,4 +1,4 @@
-"""Uploads: many small batches, one per row, with whole files in ``sales_csv`` and ``changes_csv``."""
+"""Uploads: small batches, one per row, with whole files in ``sales_csv`` and ``changes_csv``."""
 
 from collections.abc import Sequence
 
@@ -76,7 +76,7 @@ def with_batch_hash(uploads: DataFrame) -> DataFrame:
 
 
 def with_first_upload(hashed: DataFrame) -> DataFrame:
-    """Add ``first_upload_id``, the earliest upload with the same ``batch_hash``, and ``is_replay``."""
+    """Add ``first_upload_id``, the earliest upload with this ``batch_hash``, and ``is_replay``."""
     earliest = {"earliest": running_min(F.struct(*ARRIVAL))}
     return over_key(hashed, "batch_hash", ARRIVAL, earliest).selectExpr(
         *hashed.columns,

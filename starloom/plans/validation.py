@@ -95,7 +95,7 @@ def judge_changes(text: DataFrame) -> DataFrame:
 
 
 def parse_changes(text: DataFrame) -> DataFrame:
-    """Every change with ``verdict`` and ``is_valid``; ``valid_from`` is a date, or null if invalid."""
+    """Every change, typed, with ``verdict`` and ``is_valid``. An invalid one has no date."""
     typed = F.expr("if(is_valid, parsed_valid_from, NULL)")
     return judge_changes(text).withColumn("valid_from", typed).drop("parsed_valid_from")
 

@@ -1,5 +1,5 @@
 """Ready-to-run jobs over a folder of input tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. One that stores tables also takes ``root``,
-the folder for them; without it they go to a new folder under ``spark.checkpoint.dir``.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. One that stores tables also takes
+``root``, the folder for them; without it they go to a new folder under ``spark.checkpoint.dir``.
 """

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import changes, conflicts, order_history, quality, repairs
+from starloom.plans import changes, conflicts, order_history, quality, repairs, star
 from starloom.queries.common import CUTOFF, read_model_inputs, read_raw
 from starloom.sources.tables import read_table, read_tables
 from starloom.warehouse.comparison import compare_since
@@ -66,6 +66,13 @@ def expectation_report(
     return quality.expectation_report(entries, counts, expected)
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of a state: raw rows, customer versions, batches, facts and revenue."""
+    versions, history = read_raw(spark, data_dir)
+    ledger = read_table(spark, data_dir, "batch_ledger")
+    return quality.table_counts(versions, history, ledger, star.sales_facts(versions, history))
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that each delivery would fail, with their values. Nothing is published.
 
@@ -77,7 +84,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders that lack a customer, product or store, with the revenue at stake."""
-    return quality.unresolved_references(quality.staged_entries(*read_model_inputs(spark, data_dir)))
+    staged = quality.staged_entries(*read_model_inputs(spark, data_dir))
+    return quality.unresolved_references(staged)
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -88,7 +96,7 @@ def daily_reconciliation(spark: SparkSession, data_dir: str, cutoff: date = CUTO
 def state_diff(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The facts that differ between the state at ``cutoff`` and today's."""
     difference = compare_since(*read_raw(spark, data_dir), cutoff)
-    log.info("The states of %s and today %s", cutoff, "are equal" if difference.equal() else "differ")
+    log.info("Equal to %s: %s; counts: %s", cutoff, difference.equal(), difference.counts)
     return difference.facts
 
 

@@ -45,9 +45,10 @@ def approx_known_order_screen(
 def correction_risk_model(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """The chance of a correction for orders from ``cutoff`` on, learnt from what was known by then."""
+    """The chance of a correction for orders from ``cutoff`` on, learnt from earlier ones."""
     learn_before = cutoff - timedelta(correction_risk.CORRECTION_WINDOW_DAYS)
-    orders = materialize(correction_risk.first_versions(read_table(spark, data_dir, "order_versions")))
+    versions = read_table(spark, data_dir, "order_versions")
+    orders = materialize(correction_risk.first_versions(versions))
     model = correction_risk.Scorecard.fit(orders.where(f"date(updated_at) < DATE '{learn_before}'"))
     scored = model.score(orders.where(f"date(updated_at) >= DATE '{cutoff}'"))
     log.info("On the held-out orders: %s", correction_risk.evaluate(scored).first().asDict())
@@ -81,7 +82,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every valid feed row, high where its price or quantity is unlike past orders."""
-    versions, feed, products = read_tables(spark, data_dir, "order_versions", "order_feed", "products")
+    versions, products = read_tables(spark, data_dir, "order_versions", "products")
+    feed = read_table(spark, data_dir, "order_feed")
     with Scratch() as scratch:
         orders = scratch.keep(current_orders(versions).drop("order_id", "order_date", "updated_at"))
         profiles = anomalies.OrderProfiles.fit(orders, products)

@@ -8,6 +8,7 @@ from starloom import schemas
 from starloom.plans import screening, uploads, validation
 from starloom.queries.common import output_root
 from starloom.schemas import FEED_POSITION, LONG, TEXT, schema
+from starloom.sources.csv_files import read_files, read_uploads
 from starloom.sources.published import Table, TableSet
 from starloom.sources.tables import read_table, read_tables
 from starloom.warehouse.intake import UploadIntake
@@ -18,18 +19,28 @@ FINDINGS = {
     "invalid_rows": Table(schema(FEED_POSITION, order_id=TEXT, reason=TEXT)),
     "counts": Table(schema(delivery_id=LONG, reason=TEXT, count=LONG)),
 }
-PARSED_FEED = {"raw.sales": Table(schema(FEED_POSITION, schemas.SALES))}
+PARSED_FEED = {
+    "raw.sales": Table(schema(FEED_POSITION, schemas.SALES)),
+    "raw.customer_changes": Table(schema(FEED_POSITION, schemas.HISTORY)),
+}
+
+
+def _uploads(spark: SparkSession, data_dir: str, **folders: str | None) -> DataFrame:
+    """The files in the given folders or, if none is given, the table of uploads."""
+    if any(folders.values()):
+        return read_uploads(spark, **folders)
+    return read_table(spark, data_dir, "store_uploads")
 
 
-def sales_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every record in the uploaded sales files whose own header is sound."""
-    records = uploads.sales_records(read_table(spark, data_dir, "store_uploads"), "upload_id")
+def sales_csv_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The text of every record in the sales files, uploaded or in a folder, with a sound header."""
+    records = uploads.sales_records(_uploads(spark, data_dir, sales_dir=folder), "upload_id")
     return validation.judge_sales(records).select(*records.columns, "is_valid")
 
 
-def change_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every uploaded customer change, whatever the column order of its file."""
-    records = uploads.change_records(read_table(spark, data_dir, "store_uploads"), "upload_id")
+def change_csv_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The text of every customer change, uploaded or in a folder, whatever its column order."""
+    records = uploads.change_records(_uploads(spark, data_dir, changes_dir=folder), "upload_id")
     return validation.judge_changes(records).select(*records.columns, "is_valid")
 
 
@@ -43,15 +54,23 @@ def replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.replays(read_table(spark, data_dir, "store_uploads"))
 
 
-def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and SHA-256 of every uploaded input file, as evidence of what was read."""
+def input_manifest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The size and SHA-256 of every input file, uploaded or below a folder."""
+    if folder:
+        return uploads.manifest(read_files(spark, folder))
     return uploads.manifest(uploads.upload_files(read_table(spark, data_dir, "store_uploads")))
 
 
-def csv_upload_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def csv_upload_intake(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    sales_dir: str | None = None,
+    changes_dir: str | None = None,
+) -> DataFrame:
     """Stage all sound, new uploads with their ledger entries, and give each upload's outcome."""
-    intake = UploadIntake(spark, output_root(spark, root))
-    return intake.take_in(read_table(spark, data_dir, "store_uploads"))
+    files = _uploads(spark, data_dir, sales_dir=sales_dir, changes_dir=changes_dir)
+    return UploadIntake(spark, output_root(spark, root)).take_in(files)
 
 
 def delivery_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +105,10 @@ def raw_sales_append(spark: SparkSession, data_dir: str, root: str | None = None
     rows = validation.valid_sales(read_table(spark, data_dir, "order_feed"))
     with TableSet(spark, output_root(spark, root), PARSED_FEED).draft() as draft:
         return draft.append("raw.sales", rows)
+
+
+def history_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the valid customer changes, typed and tagged, to a raw table; return them as read."""
+    rows = validation.valid_changes(read_table(spark, data_dir, "region_feed"))
+    with TableSet(spark, output_root(spark, root), PARSED_FEED).draft() as draft:
+        return draft.append("raw.customer_changes", rows)

@@ -33,13 +33,14 @@ def history_restatement(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
 
 def idempotent_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose stored versions the feed resends: more raw rows, the same revenue."""
-    return conflicts.redelivery_effect(*read_tables(spark, data_dir, "order_feed", "order_versions"))
+    feed, versions = read_tables(spark, data_dir, "order_feed", "order_versions")
+    return conflicts.redelivery_effect(feed, versions)
 
 
 def affected_key_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Store the facts of ``cutoff``, then refresh and return only the orders that later rows touch."""
+    """Store the facts of ``cutoff``, then refresh and return the orders that later rows touch."""
     versions, history = read_raw(spark, data_dir)
     early = loaded_before(cutoff)
     table = marts.FactTable(spark, output_root(spark, root))
@@ -55,7 +56,7 @@ def affected_key_refresh(
 def scd2_incremental_merge(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Store the customer dimension of ``cutoff``, merge later records in, and return the changes."""
+    """Store the customer dimension of ``cutoff``, merge later records, and return the changes."""
     history = read_table(spark, data_dir, "customer_history")
     dimension = marts.CustomerDimension(spark, output_root(spark, root))
     dimension.rebuild(history.where(loaded_before(cutoff)))

@@ -17,6 +17,15 @@ from starloom.warehouse.quarantine import load_with_quarantine
 SEED_TABLES = ["products", "stores", "customer_history"]
 DELIVERY_TABLES = ["deliveries", "order_feed", "region_feed"]
 
+_REVENUE_BY_PERIOD = """
+    SELECT trunc(date_key, :period) AS period_start, region, category,
+           count(*) AS orders, sum(revenue_cents) AS revenue_cents
+    FROM marts.fact_sales
+    JOIN marts.dim_customer USING (customer_key)
+    LEFT JOIN marts.dim_product USING (product_id)
+    GROUP BY ALL
+"""
+
 
 def _set_up(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Loader, list[Batch]]:
     """A loader for the warehouse at ``root``, seeded if it is new, and the deliveries to offer."""
@@ -99,10 +108,23 @@ def verified_run_evidence(spark: SparkSession, data_dir: str, root: str | None =
     return runs.orderBy("verified_at", ascending=False).limit(1)
 
 
-def quarantine_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the whole feed on top of the stored orders, setting bad rows aside; say where each went."""
+def _on_stored_orders(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
+    """The warehouse at ``root``, which starts from the stored raw layer if it is new."""
     warehouse = Warehouse(spark, output_root(spark, root))
-    if not warehouse.is_seeded():
+    if not warehouse.snapshot().number:
         names = ["order_versions", "customer_history", "products", "stores"]
         warehouse.take_over(*[table_path(data_dir, name) for name in names])
-    return load_with_quarantine(warehouse, read_table(spark, data_dir, "order_feed"), "order_feed")
+    return warehouse
+
+
+def quarantine_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the feed on top of the stored orders, setting bad rows aside; say where each went."""
+    feed = read_table(spark, data_dir, "order_feed")
+    return load_with_quarantine(_on_stored_orders(spark, data_dir, root), feed, "order_feed")
+
+
+def table_query(
+    spark: SparkSession, data_dir: str, root: str | None = None, period: str = "quarter"
+) -> DataFrame:
+    """Revenue per ``period``, region and category, asked of the stored marts in plain SQL."""
+    return _on_stored_orders(spark, data_dir, root).sql(_REVENUE_BY_PERIOD, {"period": period})

@@ -21,7 +21,8 @@ def monthly_regional_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue by year, region, category and store, with every subtotal."""
-    return reports.revenue_cube(read_sales(spark, data_dir), read_table(spark, data_dir, "products"))
+    products = read_table(spark, data_dir, "products")
+    return reports.revenue_cube(read_sales(spark, data_dir), products)
 
 
 def top_products_per_region(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:
@@ -47,7 +48,7 @@ def revenue_as_reported(
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Each region's change since ``cutoff``, split into new, dropped, corrected and moved orders."""
+    """Each region's change since ``cutoff``, by new, dropped, corrected and moved orders."""
     pairs = changes.facts_around(*read_raw(spark, data_dir), cutoff, changes.REVENUE_FIELDS)
     return changes.revenue_bridge(pairs)
 

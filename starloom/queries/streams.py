@@ -7,14 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.reports import daily_totals
 from starloom.queries.common import dates_as_text, output_root
 from starloom.queries.loads import SEED_TABLES
 from starloom.sources.tables import read_table, read_tables, stream_table
 from starloom.streaming import monitoring, orders
 from starloom.streaming.deliveries import follow_deliveries
 from starloom.warehouse import Loader, Warehouse
-from starloom.warehouse.layers import regional_sales
+from starloom.warehouse.layers import REGION_DAYS
 
 
 def stream_delivery_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -24,7 +23,7 @@ def stream_delivery_load(spark: SparkSession, data_dir: str, root: str | None =
     read_feeds = partial(read_tables, spark, data_dir, "order_feed", "region_feed")
     landing = stream_table(spark, data_dir, "deliveries")
     follow_deliveries(Loader(warehouse), landing, read_feeds).awaitTermination()
-    return daily_totals(regional_sales(warehouse.snapshot()), "region")
+    return warehouse.read(REGION_DAYS)
 
 
 def stream_latest_version(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -60,7 +59,9 @@ def stream_daily_store_revenue(
     return live.totals()
 
 
-def stream_conflict_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_conflict_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Alerts for streamed sales rows that contradict each other or a stored version."""
     live = monitoring.ConflictAlerts(spark, output_root(spark, root))
     stored = read_table(spark, data_dir, "order_versions")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these. They apply only where the cluster has made no choice.
@@ -12,6 +12,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A series of loads repeats a few hundred small plans, which should not be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state holds every order, so it belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Each can be overridden in the session as ``spark.starloom.<name>``. They choose between
@@ -33,13 +40,14 @@ TUNING_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with ``settings``, filling in the recommended ones."""
-    spark = SparkSession.builder.appName("starloom").config(map=dict(settings or {})).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if not chosen.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    """Get the running session, or start one with ``settings``, filling in the recommended ones."""
+    if running := SparkSession.getActiveSession():
+        return running
+    wanted = SparkConf().setAppName("starloom").setAll(list((settings or {}).items()))
+    context = SparkContext.getOrCreate(wanted)
+    chosen = context.getConf()
+    filled_in = {k: value for k, value in RECOMMENDED_SETTINGS.items() if not chosen.contains(k)}
+    return SparkSession.builder.config(map=filled_in).getOrCreate()
 
 
 def tuning(spark: SparkSession, name: str) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType
 from starloom.functions.digests import rows_digest
 from starloom.schemas import TEXT, schema
 from starloom.session import tuning
-from starloom.sources.files import Location
+from starloom.sources.files import Location, exact_path
 from starloom.sources.literals import empty_frame, literal_frame
 
 # Quotes are escaped by doubling them, and nothing is trimmed.
@@ -34,13 +34,8 @@ _HEADER_BYTES = 1 << 16
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
 
-def _escaped(path: str) -> str:
-    """The path with the characters that Spark would take for a pattern made plain."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _binary_files(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_escaped(root))
+    return spark.read.load(exact_path(root), format="binaryFile", recursiveFileLookup=True)
 
 
 def read_files(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
@@ -60,8 +55,9 @@ def read_files(spark: SparkSession, root: str, max_bytes: int | None = None) ->
         .join(files.select(location), "location", "left_anti")
         .selectExpr("location", "0L AS modified_micros", "X'' AS content")
     )
+    modified = F.unix_micros("modificationTime").alias("modified_micros")
     return (
-        wanted.select(location, F.unix_micros("modificationTime").alias("modified_micros"), "content")
+        wanted.select(location, modified, "content")
         .unionByName(empty)
         .selectExpr(
             f"substr(location, {root_length + 2}) AS path",
@@ -110,7 +106,7 @@ def read_by_position(
     """
     columns = schema(**dict.fromkeys(names, TEXT))
     reader = spark.read.schema(columns).options(**CSV_DIALECT, multiLine=quoted_line_ends)
-    return reader.csv([_escaped(str(path)) for path in paths])
+    return reader.csv([exact_path(str(path)) for path in paths])
 
 
 class CsvFiles:
@@ -129,7 +125,8 @@ class CsvFiles:
             files = _binary_files(spark, str(path))
             self.count = len(files.inputFiles())
             self.small = read_files(spark, path, limit).select("content")
-            self.large = [row.path for row in files.where(f"length > {limit}").select("path").collect()]
+            large = files.where(F.col("length") > limit).select("path")
+            self.large = [row.path for row in large.collect()]
 
     @cached_property
     def large_by_header(self) -> dict[tuple[str, ...], list[str]]:
@@ -148,7 +145,7 @@ class CsvFiles:
     @cached_property
     def _lines(self):
         unbalanced = F.expr("""bool_or(regexp_count(value, '"') % 2 = 1) AS quoted_line_ends""")
-        lines = self._spark.read.text([_escaped(path) for path in self.large], lineSep="\n")
+        lines = self._spark.read.text([exact_path(path) for path in self.large], lineSep="\n")
         return lines.agg(rows_digest(["value"]).alias("digest"), unbalanced).first()
 
     def large_digest(self) -> str:
@@ -162,7 +159,6 @@ class CsvFiles:
             slots = [f"field_{index}" for index in range(max(len(header), 1))]
             slot_of = dict(zip(header, slots))
             fields = read_by_position(self._spark, paths, slots, self._lines.quoted_line_ends)
-            frames.append(
-                fields.selectExpr(*[f"{slot_of.get(name, 'string(NULL)')} AS {name}" for name in names])
-            )
+            named = [f"{slot_of.get(name, 'string(NULL)')} AS {name}" for name in names]
+            frames.append(fields.selectExpr(*named))
         return frames

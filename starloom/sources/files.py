@@ -1,10 +1,16 @@
 """Small-file operations on any file system that the cluster's Hadoop configuration can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def exact_path(path: str) -> str:
+    """The path with the characters that Spark's readers would take for a pattern made plain."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, named by a path or URI."""
 
@@ -21,6 +27,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def child_names(self) -> list[str]:
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def read_bytes(self, count: int | None = None) -> bytes:
         """The file's content, or its first ``count`` bytes."""
         stream = self._files.open(self._path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.schemas import FLAG, INT, schema
-from starloom.sources.files import FreshFolder, Location
+from starloom.sources.files import FreshFolder, Location, exact_path
 from starloom.sources.literals import empty_frame
 
 # A keyed table is rewritten in full once it has this many change sets.
@@ -23,6 +23,10 @@ _MAX_CHANGE_SETS = 16
 _CHANGE_MARKS = schema(_change_set=INT, _deleted=FLAG)
 
 
+def _home(table_name: str) -> str:
+    return table_name.replace(".", "/")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's declared columns and, if it takes upserts, its key."""
@@ -57,6 +61,19 @@ class TableSet:
         latest = self.snapshot()
         return Draft(self, latest.number + 1, latest.folders, latest.marks)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the latest commit does not need: superseded, or left by a crash.
+
+        They are only listed. Whoever knows that no job still reads or writes them may remove them.
+        """
+        used = {folder for folders in self.snapshot().folders.values() for folder in folders}
+        present = {
+            f"{home}/{child}"
+            for home in map(_home, self.tables)
+            for child in Location(self.spark, f"{self.root}/{home}").child_names()
+        }
+        return [f"{self.root}/{folder}" for folder in sorted(present - used)]
+
     def _latest_number(self) -> int:
         # Commits are numbered without gaps, so a few probes replace listing a long history.
         number, stride = 0, 1
@@ -104,7 +121,7 @@ class Snapshot:
         if not folders:
             return empty_frame(self.spark, columns)
         paths = [name if ":" in name else f"{self.table_set.root}/{name}" for name in folders]
-        return self.spark.read.schema(columns).parquet(*paths)
+        return self.spark.read.schema(columns).parquet(*map(exact_path, paths))
 
 
 class Draft(Snapshot):
@@ -153,7 +170,9 @@ class Draft(Snapshot):
         table = self.table_set.tables[name]
         folders = self.folders.get(name, [])
         notes = StructType([field for field in rows.schema if field.name not in table.schema.names])
-        changes = rows.selectExpr("*", f"{len(folders)} AS _change_set", f"{delete_where} AS _deleted")
+        changes = rows.selectExpr(
+            "*", f"{len(folders)} AS _change_set", f"{delete_where} AS _deleted"
+        )
         folder = self._write(name, changes, schema(table.schema, notes, _CHANGE_MARKS))
         self.folders[name] = [*folders, folder]
         if len(folders) >= _MAX_CHANGE_SETS:
@@ -179,7 +198,7 @@ class Draft(Snapshot):
         missing = set(columns.names) - set(rows.columns)
         if missing:
             raise ValueError(f"The rows for {name} lack {sorted(missing)}")
-        folder = FreshFolder(self.spark, f"{self.table_set.root}/{name.replace('.', '/')}")
+        folder = FreshFolder(self.spark, f"{self.table_set.root}/{_home(name)}")
         self._written.append(folder)
         rows.to(columns).write.parquet(folder.path)
         return folder.path.removeprefix(f"{self.table_set.root}/")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.session import run_together
-from starloom.sources.files import FreshFolder
+from starloom.sources.files import FreshFolder, exact_path
 from starloom.sources.sizes import is_small
 
 SETTING = "spark.checkpoint.dir"
@@ -27,11 +27,7 @@ def scratch_folder(spark: SparkSession) -> FreshFolder:
 
 
 class Scratch:
-    """Intermediate tables of one job.
-
-    As a context manager it removes them on leaving. A job whose result still reads from them
-    uses it without ``with``, and they stay for the cluster's own clean-up.
-    """
+    """Intermediate tables that are removed together, as a context manager on leaving."""
 
     def __init__(self) -> None:
         self._folders: list[FreshFolder] = []
@@ -40,6 +36,9 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
+        self.clear()
+
+    def clear(self) -> None:
         while self._folders:
             self._folders.pop().remove()
 
@@ -51,7 +50,7 @@ class Scratch:
         folder = scratch_folder(rows.sparkSession)
         self._folders.append(folder)
         rows.write.parquet(folder.path, partitionBy=by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(exact_path(folder.path))
 
     def keep_all(self, *frames: DataFrame) -> list[DataFrame]:
         """As ``keep``, for several frames side by side."""
@@ -64,9 +63,14 @@ class Scratch:
         return kept, written.get["rows"]
 
 
+# The tables that results handed to the caller still read from. An application clears them once it
+# is done with those results; otherwise they stay behind, like Spark's own checkpoints.
+behind_results = Scratch()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that stays for as long as a result may read it."""
-    return Scratch().keep(rows)
+    """Compute ``rows`` once, into a table that a result may go on reading."""
+    return behind_results.keep(rows)
 
 
 def reusable(rows: DataFrame, source: DataFrame) -> DataFrame:

@@ -24,10 +24,12 @@ def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
     limit is broadcast only if the rows are far larger still.
     """
     size, limit = estimated_bytes(lookup), tuning(lookup.sparkSession, "broadcastBytes")
-    return size < limit and (size * _FAR_LARGER < limit or size * _FAR_LARGER < estimated_bytes(rows))
+    if size * _FAR_LARGER < limit:
+        return True
+    return size < limit and size * _FAR_LARGER < estimated_bytes(rows)
 
 
 def fits_hash_join(lookup: DataFrame) -> bool:
-    """Whether each partition of ``lookup`` fits a hash table, so that neither side needs sorting."""
+    """Whether each partition of ``lookup`` fits a hash table, so that neither side is sorted."""
     spark = lookup.sparkSession
     return estimated_bytes(lookup) / shuffle_partitions(spark) < tuning(spark, "broadcastBytes") / 4

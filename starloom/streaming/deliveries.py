@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.plans.reports import daily_totals
 from starloom.sources.literals import literal_frame
 from starloom.sources.published import Draft
 from starloom.streaming.runner import start
-from starloom.warehouse.batches import delivery_batches
-from starloom.warehouse.layers import LOG_TABLES, REFUSALS
+from starloom.warehouse.batches import Batch, delivery_batches
+from starloom.warehouse.layers import REFUSALS, REGION_DAYS, SIDE_TABLES, regional_sales
 from starloom.warehouse.loader import Loader
 
 _MARK = "stream_position"
@@ -21,7 +22,7 @@ def follow_deliveries(
     read_feeds: Callable[[], list[DataFrame]],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Offer each delivery of a stream to ``loader``, and record the refused ones.
+    """Offer each delivery of a stream to ``loader``, record the refused ones, and keep totals.
 
     A row of ``deliveries`` announces that the delivery's rows are complete in the order feed and
     the region feed, which ``read_feeds`` opens afresh for every micro-batch.
@@ -29,35 +30,40 @@ def follow_deliveries(
     The stream's position is committed with each delivery. So a restart in mid-batch cannot give a
     refused delivery a second chance against a state that later deliveries have changed.
     """
-    warehouse = loader.warehouse
 
     def on_batch(landed: DataFrame, number: int) -> None:
-        done = warehouse.snapshot().marks.get(_MARK)
+        done = loader.warehouse.snapshot().marks.get(_MARK)
         if done and done[0] == number:
             landed = landed.where(f"delivery_id > {done[1]}")
         first, last = landed.selectExpr("min(delivery_id)", "max(delivery_id)").first()
-        if first is None:
-            return
-        feeds = [feed.where(f"delivery_id BETWEEN {first} AND {last}") for feed in read_feeds()]
-        refusals = []
-
-        def record_progress(draft: Draft, delivery_id: int) -> None:
-            if refusals:
-                draft.append(REFUSALS, literal_frame(draft.spark, refusals, LOG_TABLES[REFUSALS].schema))
-                refusals.clear()
-            draft.marks[_MARK] = [number, delivery_id]
-
-        for batch in delivery_batches(landed, *feeds):
-            attempt = loader.attempt(batch)
-            if attempt.draft:
-                record_progress(attempt.draft, batch.delivery_id)
-            result = attempt.commit()
-            if result.refused:
-                refusals.append(
-                    (batch.delivery_id, result.source, result.batch_hash, result.status, result.detail)
-                )
-        if not attempt.draft:
-            with warehouse.draft() as draft:
-                record_progress(draft, last)
-
-    return start(warehouse, deliveries, on_batch, every)
+        batches = []
+        if first is not None:
+            wanted = f"delivery_id BETWEEN {first} AND {last}"
+            batches = delivery_batches(landed, *[feed.where(wanted) for feed in read_feeds()])
+        _load_micro_batch(loader, batches, number)
+
+    return start(loader.warehouse, deliveries, on_batch, every)
+
+
+def _load_micro_batch(loader: Loader, batches: list[Batch], number: int) -> None:
+    refusals = []
+
+    def record_progress(draft: Draft, last: Batch) -> None:
+        if refusals:
+            columns = SIDE_TABLES[REFUSALS].schema
+            draft.append(REFUSALS, literal_frame(draft.spark, refusals, columns))
+            refusals.clear()
+        draft.marks[_MARK] = [number, last.delivery_id]
+
+    for batch in batches:
+        attempt = loader.attempt(batch)
+        if attempt.draft:
+            record_progress(attempt.draft, batch)
+        result = attempt.commit()
+        if result.refused:
+            identity = (batch.delivery_id, batch.source_name, batch.batch_hash)
+            refusals.append((*identity, result.status, result.detail))
+    with loader.warehouse.draft() as draft:
+        if batches:
+            record_progress(draft, batches[-1])
+        draft.replace(REGION_DAYS, daily_totals(regional_sales(draft), "region"))

@@ -24,7 +24,9 @@ class ConflictAlerts(TableSet):
     """The streamed versions that have several payloads, however far apart these arrive."""
 
     def __init__(self, spark: SparkSession, root: str):
-        alert = schema(order_id=TEXT, updated_at=TIME, payloads=LONG, feed_rows=LONG, is_stored=FLAG)
+        alert = schema(
+            order_id=TEXT, updated_at=TIME, payloads=LONG, feed_rows=LONG, is_stored=FLAG
+        )
         tables = {
             PAYLOADS: Table(schema(SALES, feed_rows=LONG)),
             ALERTS: Table(alert, key=tuple(VERSION_KEY)),
@@ -34,7 +36,9 @@ class ConflictAlerts(TableSet):
     def alerts(self) -> DataFrame:
         return self.read(ALERTS)
 
-    def follow(self, feed: DataFrame, stored: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, feed: DataFrame, stored: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Compare the valid rows of a stream of sales text with each other and with ``stored``."""
         rows = valid_sales(feed.select(*SALES_FIELDS))
         return maintain(self, rows, partial(self._apply, stored), every)

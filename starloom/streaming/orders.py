@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom import schemas
 from starloom.functions.measures import revenue_cents
+from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join, narrow_to
 from starloom.operators.versions import latest_rows
 from starloom.plans import star
@@ -117,8 +118,9 @@ class LiveFacts(TableSet):
         self, versions: DataFrame, records: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         # One query reads both streams, so the tables have a single writer.
-        both = versions.selectExpr(*schemas.RAW_SALES.names, "true AS is_order").unionByName(
-            records.selectExpr(*schemas.CHANGE_FIELDS, "false AS is_order"), allowMissingColumns=True
+        both = union_by_name(
+            versions.selectExpr(*schemas.RAW_SALES.names, "true AS is_order"),
+            records.selectExpr(*schemas.CHANGE_FIELDS, "false AS is_order"),
         )
         return maintain(self, both, self._apply, every)
 
@@ -133,6 +135,6 @@ class LiveFacts(TableSet):
         restated = lookup_join(earlier, records, "customer_id", "left_semi")
         orders = advanced.unionByName(restated.join(advanced, "order_id", "left_anti"))
         like = advanced.unionByName(restated)
-        history = narrow_to(draft.read(HISTORY), advanced.unionByName(records, True), "customer_id")
+        history = narrow_to(draft.read(HISTORY), union_by_name(advanced, records), "customer_id")
         attributed = star.with_customer(orders, history, "left", like=like)
         draft.upsert(FACTS, star.as_facts(attributed), delete_where="customer_key IS NULL")

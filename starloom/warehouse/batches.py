@@ -16,7 +16,7 @@ from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
 from starloom.session import run_together
 from starloom.sources.csv_files import CsvFiles
 from starloom.sources.literals import empty_frame
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import behind_results
 
 _FAULT_DETAILS = {
     "bad_header": f"the sales header must be {SALES_HEADER}",
@@ -69,13 +69,14 @@ def delivery_batches(
     is then a commit of its own.
     """
     header_ok = f"header_line <=> '{SALES_HEADER}' AS header_ok"
-    digests = delivery_digests(deliveries, order_feed, region_feed)
-    scratch = Scratch()
+    identities = delivery_digests(deliveries, order_feed, region_feed).selectExpr(
+        "delivery_id", "source_name", "fingerprint", header_ok
+    )
     sales, changes, headers = run_together(
         deliveries.sparkSession,
-        lambda: scratch.keep(parse_sales(order_feed), by="delivery_id"),
-        lambda: scratch.keep(parse_changes(region_feed), by="delivery_id"),
-        lambda: scratch.keep(digests.selectExpr("delivery_id", "source_name", "fingerprint", header_ok)),
+        lambda: behind_results.keep(parse_sales(order_feed), by="delivery_id"),
+        lambda: behind_results.keep(parse_changes(region_feed), by="delivery_id"),
+        lambda: behind_results.keep(identities),
     )
     return [
         _screened(
@@ -101,7 +102,7 @@ def csv_batch(spark: SparkSession, sales_path: str, changes_path: str | None = N
     changes_text = union_by_name(
         change_records(whole_changes), *change_files.large_records(CHANGE_FIELDS)
     )
-    sales, changes = Scratch().keep_all(parse_sales(sales_text), parse_changes(changes_text))
+    sales, changes = behind_results.keep_all(parse_sales(sales_text), parse_changes(changes_text))
 
     large_ok = set(sales_files.large_by_header) <= {tuple(SALES_FIELDS)}
     header = whole_sales.agg(((F.count_if(~has_sales_header()) == 0) & large_ok).alias("header_ok"))
@@ -122,7 +123,8 @@ def _fingerprint(sales: CsvFiles, changes: CsvFiles) -> str:
     """
     if sales.count == 1 and changes.count <= 1 and not (sales.large or changes.large):
         pair = union_by_name(
-            sales.small.selectExpr("content AS sales"), changes.small.selectExpr("content AS changes")
+            sales.small.selectExpr("content AS sales"),
+            changes.small.selectExpr("content AS changes"),
         )
         return pair.agg(file_pair_digest("max(sales)", "max(changes)")).first()[0]
     digests = [

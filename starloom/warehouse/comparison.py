@@ -4,53 +4,55 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.measures import loaded_before
-from starloom.operators.merge import differing_rows, pair_states, union_by_name
+from starloom.operators.merge import differing_rows, pair_states
 from starloom.plans.changes import facts_around
 from starloom.plans.quality import TABLE_COUNTS, table_counts
 from starloom.schemas import FACT_FIELDS
+from starloom.session import run_together
 from starloom.sources.published import Snapshot
 from starloom.warehouse.layers import FACTS, HISTORY, LEDGER, RAW_SALES
 
 
 @dataclass(frozen=True)
 class StateDifference:
-    """``facts`` has the facts without an equal on the other side; ``counts`` has both sides' sizes."""
+    """The ``facts`` without an equal on the other side, and each table count before and after."""
 
     facts: DataFrame
-    counts: DataFrame
+    counts: dict[str, tuple[int, int]]
 
     def equal(self) -> bool:
-        return all(row.before == row.after for row in self.counts.collect()) and self.facts.isEmpty()
+        return all(old == new for old, new in self.counts.values()) and self.facts.isEmpty()
 
 
-def _difference(pairs: DataFrame, counts_before: DataFrame, counts_after: DataFrame):
-    counts = union_by_name(
-        counts_before.unpivot([], TABLE_COUNTS, "measure", "before"),
-        counts_after.unpivot([], TABLE_COUNTS, "measure", "after"),
-    )
+def _difference(pairs: DataFrame, before: DataFrame, after: DataFrame) -> StateDifference:
+    old, new = run_together(pairs.sparkSession, before.first, after.first)
     return StateDifference(
-        differing_rows(pairs, "order_id", FACT_FIELDS[1:]),
-        counts.groupBy("measure").agg(F.expr("max(before) AS before"), F.expr("max(after) AS after")),
+        facts=differing_rows(pairs, "order_id", FACT_FIELDS[1:]),
+        counts={name: (old[name], new[name]) for name in TABLE_COUNTS},
     )
 
 
 def compare_snapshots(before: Snapshot, after: Snapshot) -> StateDifference:
     """Compare two published states, of one warehouse or of two."""
+
+    def counts(state: Snapshot) -> DataFrame:
+        return table_counts(*map(state.read, (RAW_SALES, HISTORY, LEDGER)))
+
     pairs = pair_states(before.read(FACTS), after.read(FACTS), "order_id")
-    counts = [table_counts(*map(state.read, (RAW_SALES, HISTORY, LEDGER))) for state in (before, after)]
-    return _difference(pairs, *counts)
+    return _difference(pairs, counts(before), counts(after))
 
 
 def compare_since(versions: DataFrame, history: DataFrame, cutoff: date) -> StateDifference:
     """Compare the state that a raw layer had at ``cutoff`` with the one it has now."""
-    counts = [
-        table_counts(raw, records, raw.select("batch_hash").distinct())
-        for raw, records in (
-            (versions.where(loaded_before(cutoff)), history.where(loaded_before(cutoff))),
-            (versions, history),
-        )
-    ]
-    return _difference(facts_around(versions, history, cutoff), *counts)
+
+    def counts(raw: DataFrame, records: DataFrame) -> DataFrame:
+        return table_counts(raw, records, raw.select("batch_hash").distinct())
+
+    early = loaded_before(cutoff)
+    return _difference(
+        facts_around(versions, history, cutoff),
+        before=counts(versions.where(early), history.where(early)),
+        after=counts(versions, history),
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.session import shuffle_partitions
+from starloom.sources.files import exact_path
 
 # Spark numbers the files of a write with five digits, and more would not sort by name.
 _MAX_FILES = 100_000
@@ -25,7 +26,8 @@ def read_snapshot(spark: SparkSession, path: str, columns: StructType) -> DataFr
     A row's number is its index in its file plus the rows of the files before. So only one count
     per file is ever brought together, and the rows are numbered where they are read.
     """
-    rows = spark.read.schema(columns).parquet(path).select("*", "_metadata.file_name", "_metadata.row_index")
+    stored = spark.read.schema(columns).parquet(exact_path(path))
+    rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")
     up_to_here = F.sum("count").over(Window.orderBy("file_name"))
     offsets = rows.groupBy("file_name").count().withColumn("before", up_to_here - F.col("count"))
     return rows.join(F.broadcast(offsets), "file_name").selectExpr(

@@ -32,7 +32,8 @@ class KnownOrders(TableSet):
         """Each order id of a feed, its rows there, and ``maybe_stored``; false means surely new."""
         state = self.snapshot()
         ids = feed.where("order_id != ''").groupBy("order_id").agg(F.expr("count(*) AS feed_rows"))
-        return bloom.probe_filter(ids, "order_id", state.read(FILTER), _word_count(state), "maybe_stored")
+        words = _word_count(state)
+        return bloom.probe_filter(ids, "order_id", state.read(FILTER), words, "maybe_stored")
 
 
 def _word_count(state: Snapshot) -> int:

@@ -1,4 +1,4 @@
-"""The warehouse: its raw, staging and marts layers, how they are first filled, and SQL over them."""
+"""The warehouse: its raw, staging and marts layers, their first filling, and SQL over them."""
 
 import itertools
 import re
@@ -14,7 +14,7 @@ from starloom import schemas
 from starloom.functions.parsing import parse_date
 from starloom.operators.merge import union_by_name
 from starloom.plans import quality, star
-from starloom.schemas import LONG, TEXT, TIME, schema
+from starloom.schemas import DATE, LONG, TEXT, TIME, schema
 from starloom.session import run_together
 from starloom.sources.csv_files import read_by_position
 from starloom.sources.published import Snapshot, Table, TableSet
@@ -33,6 +33,7 @@ REFUSALS = "raw.refused_deliveries"
 QUARANTINE = "raw.quarantine"
 DISPOSITIONS = "raw.row_dispositions"
 EVIDENCE = "marts.run_evidence"
+REGION_DAYS = "marts.region_days"
 
 MODEL_TABLES = {
     LEDGER: Table(schema(schemas.LEDGER, delivery_id=LONG)),
@@ -47,21 +48,24 @@ VIEWS = {
     CUSTOMERS: lambda state: star.customer_dimension(state.read(HISTORY)),
     DATES: lambda state: star.date_dimension(star.current_orders(state.read(RAW_SALES))),
 }
-# Records of how loads went. They are no part of the model.
-LOG_TABLES = {
+# What particular jobs keep beside the model.
+SIDE_TABLES = {
     REFUSALS: Table(
         schema(delivery_id=LONG, source_name=TEXT, batch_hash=TEXT, status=TEXT, detail=TEXT)
     ),
-    QUARANTINE: Table(schema(schemas.FEED_POSITION, schemas.SALES_TEXT, reason=TEXT, batch_hash=TEXT)),
+    QUARANTINE: Table(
+        schema(schemas.FEED_POSITION, schemas.SALES_TEXT, reason=TEXT, batch_hash=TEXT)
+    ),
     DISPOSITIONS: Table(
         schema(schemas.FEED_POSITION, order_id=TEXT, disposition=TEXT, batch_hash=TEXT)
     ),
     EVIDENCE: Table(schema(verified_at=TIME, report=VariantType())),
+    REGION_DAYS: Table(schema(region=TEXT, order_date=DATE, orders=LONG, revenue_cents=LONG)),
 }
 
 # Columns that trace a stored row to its load. SQL users see the tables without them.
 _LINEAGE = {LEDGER: ["delivery_id"], HISTORY: ["batch_hash"]}
-_NAMES = "|".join(map(re.escape, [*MODEL_TABLES, *VIEWS, *LOG_TABLES]))
+_NAMES = "|".join(map(re.escape, [*MODEL_TABLES, *VIEWS, *SIDE_TABLES]))
 _TEXT_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
 _MENTION = re.compile(rf"(?is){_TEXT_OR_COMMENT}|\b(?P<relation>{_NAMES})\b|(?P<marker>\?)")
 
@@ -94,7 +98,7 @@ class Warehouse(TableSet):
     """The warehouse under ``root``. Opening one writes nothing, and a new one reads as empty."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, MODEL_TABLES | LOG_TABLES)
+        super().__init__(spark, root, MODEL_TABLES | SIDE_TABLES)
 
     def sql(self, query: str, args: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
         """Run Spark SQL that names relations such as ``marts.fact_sales``, all in one state.
@@ -129,12 +133,9 @@ class Warehouse(TableSet):
     def inventory(self) -> DataFrame:
         """Each relation of the model, whether it is a table or a view, and its number of rows."""
         kinds = dict.fromkeys(MODEL_TABLES, "table") | dict.fromkeys(VIEWS, "view")
-        return self.sql(
-            " UNION ALL ".join(
-                f"SELECT ? AS relation, ? AS kind, count(*) AS row_count FROM {name}" for name in kinds
-            ),
-            [value for pair in kinds.items() for value in pair],
-        )
+        count = "SELECT ? AS relation, ? AS kind, count(*) AS row_count FROM"
+        query = " UNION ALL ".join(f"{count} {name}" for name in kinds)
+        return self.sql(query, [value for pair in kinds.items() for value in pair])
 
     def is_seeded(self) -> bool:
         return not self.read(PRODUCTS).isEmpty()
@@ -203,4 +204,4 @@ def _require_sound_keys(state: Snapshot) -> None:
         .first()
     )
     if unsound:
-        raise ValueError(f"{unsound.relation} has a missing, invalid or repeated key: {unsound.key}")
+        raise ValueError(f"{unsound.relation} has an invalid or repeated key: {unsound.key}")

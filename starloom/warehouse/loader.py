@@ -141,9 +141,9 @@ class Loader:
         return Attempt(result(LOADED, batch.sales_rows), draft)
 
     def _write(self, draft: Draft, batch: Batch, scratch: Scratch) -> DataFrame:
-        """Write a batch's share of all four tables, and return the entries that audit the result."""
-        tag = F.lit(batch.batch_hash)
-        sales, changes = (rows.withColumn("batch_hash", tag) for rows in (batch.sales, batch.changes))
+        """Write a batch's share of the four tables; return the entries that audit the result."""
+        sales = batch.sales.withColumn("batch_hash", F.lit(batch.batch_hash))
+        changes = batch.changes.withColumn("batch_hash", F.lit(batch.batch_hash))
         stored = draft.read(RAW_SALES)
         history = draft.read(HISTORY).union(changes)
 

@@ -49,7 +49,8 @@ class StarSchema(TableSet):
                 staged = quality.flag_references(since, products, stores)
                 draft.replace(CHECKS, quality.quality_report(quality.against_table(staged, facts)))
 
-            run_together(self.spark, write_facts, lambda: draft.replace(DATES, star.date_dimension(orders)))
+            dates = star.date_dimension(orders)
+            run_together(self.spark, write_facts, lambda: draft.replace(DATES, dates))
 
 
 class FactTable(TableSet):

@@ -19,7 +19,7 @@ def outstanding_deliveries(
     """
     last = warehouse.read(LEDGER).agg(F.max("delivery_id")).first()[0]
     later = "true" if last is None else f"delivery_id > {last}"
-    return delivery_batches(*(table.where(later) for table in (deliveries, order_feed, region_feed)))
+    return delivery_batches(*(rows.where(later) for rows in (deliveries, order_feed, region_feed)))
 
 
 def delivery_accounts(state: Snapshot) -> DataFrame:

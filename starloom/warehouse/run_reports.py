@@ -20,7 +20,8 @@ from starloom.warehouse.layers import EVIDENCE, Warehouse, audit_entries, region
 from starloom.warehouse.loader import LOADED, REPLAYED, Loader, LoadResult
 
 REPORT_SCHEMA = """
-    batches array<struct<source string, status string, rows bigint, batch_hash string, detail string>>,
+    batches array<struct<
+        source string, status string, rows bigint, batch_hash string, detail string>>,
     fact_rows bigint,
     revenue_cents bigint,
     quality map<string, bigint>,
@@ -34,10 +35,9 @@ class VerificationFailed(ValueError):
 
 def build_report(state: Snapshot, results: Sequence[LoadResult]) -> dict:
     """The statuses of a run's batches, with the totals, checks and ranking of the state it left."""
+    regions = regional_ranking(regional_sales(state)).withColumnRenamed("revenue_rank", "rank")
     figures, ranking = run_together(
-        state.spark,
-        lambda: quality.measure(audit_entries(state)).first(),
-        lambda: regional_ranking(regional_sales(state)).withColumnRenamed("revenue_rank", "rank").collect(),
+        state.spark, lambda: quality.measure(audit_entries(state)).first(), regions.collect
     )
     return {
         "batches": [asdict(result) for result in results],

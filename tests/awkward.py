@@ -14,7 +14,7 @@ HEADER = ",".join(SALES_FIELDS)
 
 PRODUCTS = [("P1", "Tools"), ("P2", None), ("p-2", ""), ("P3", 'Tea, "fine"'), ("P 4", "Tools")]
 STORES = [("S1", "Depot"), ("S2", "Depot"), ("S3", None), ("S4", " two\nlines\\ ")]
-REGIONS = ["North", "north", "North ", "Süd", "Süd", 'Old "Fen", Upper', "\U0001f30d", "Ａ"]
+REGIONS = ["North", "north", "North ", "Süd", "Su\u0308d", 'A "B", C', "\U0001f30d", "\uff21"]
 DAYS = [date(2025, 3, 1) + timedelta(n) for n in (0, 1, 2, 8, 9, 30, 31, 61, 190, 213, 214)]
 FAR_DAYS = [date(1, 1, 1), date(1582, 10, 10), date(2014, 2, 28), date(9999, 12, 31)]
 STAMPS = [
@@ -36,7 +36,7 @@ ARRIVALS = [
 ]
 BROKEN = {
     1: ["2025", "2025-3-1", "2025-02-30", " 2025-03-01", "2025-03-01\n", "0000-01-01", "2025-0301"],
-    5: ["0", "-1", "1000001", "2.0", "1_0", "\t2", " ", "+", "٢", "9" * 40, "NULL"],
+    5: ["0", "-1", "1000001", "2.0", "1_0", "\t2", " ", "+", "\u0662", "9" * 40, "NULL"],
     6: ["-1", "1000000001", "4294967297", "1e3", "€5", "- 1"],
     7: [
         "2025-03-09T02:30:00Z",
@@ -107,11 +107,10 @@ def _sale(draw, order_id: str) -> tuple:
 
 def _versions(draw) -> list[tuple]:
     sales = [_sale(draw, f"{draw.choice('OOo')}{draw.randrange(120)}") for _ in range(330)]
-    sales += [_sale(draw, name) for name in ("O1 ", "\U0001f30d", "Ａ")]
-    sales += [
-        (*_sale(draw, "HOT")[:2], "STEADY", *_sale(draw, "")[3:7], STAMPS[1] + timedelta(0, 0, n // 2))
-        for n in range(160)
-    ]
+    sales += [_sale(draw, name) for name in ("O1 ", "\U0001f30d", "\uff21")]
+    for step in range(160):
+        sale, stamp = _sale(draw, "HOT"), STAMPS[1] + timedelta(microseconds=step // 2)
+        sales.append((*sale[:2], "STEADY", *sale[3:7], stamp))
     rows = {}
     for sale in sales + draw.sample(sales, 60):
         batch = f"b{draw.randrange(6)}"
@@ -193,7 +192,8 @@ def _deliveries(draw, versions: list[tuple]) -> tuple[list, list, list]:
 
 def _uploads(draw) -> list[tuple]:
     def claim(order_id: str, quantity: int) -> list:
-        return _spelt(draw, (order_id, DAYS[0], 'a,"b"\r\nc\\', "P1", "NULL", quantity, 5, STAMPS[2]))
+        customer = 'a,"b"\r\nc\\'
+        return _spelt(draw, (order_id, DAYS[0], customer, "P1", "NULL", quantity, 5, STAMPS[2]))
 
     def file(records, header=SALES_FIELDS) -> str:
         style = draw.choice(["\n", "\r\n"]), draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -203,9 +203,11 @@ def _uploads(draw) -> list[tuple]:
     chain = [file([claim(f"K{n}", 1), claim(f"K{n + 1}", 2)]) for n in range(15)]
     crowd = [file([claim(f"R{draw.randrange(4)}", draw.randint(1, 3))] * 2) for _ in range(20)]
     sales_files = chain + crowd + [file([one])] * 15
-    sales_files += ["", "\n" + HEADER, HEADER, HEADER + "\r\n\r\n\n", "﻿" + HEADER, HEADER + " "]
+    sales_files += ["", "\n" + HEADER, HEADER, HEADER + "\r\n\r\n\n"]
+    sales_files += ["\ufeff" + HEADER, HEADER + " "]
     sales_files += [HEADER + "\n \n", HEADER + '\n""', HEADER + ",", '""\n', file([one]).rstrip()]
-    sales_files += [file([one], h) for h in (SALES_FIELDS[::-1], SALES_FIELDS[:7], SALES_FIELDS * 2)]
+    wrong_headers = [SALES_FIELDS[::-1], SALES_FIELDS[:7], SALES_FIELDS * 2]
+    sales_files += [file([one], header) for header in wrong_headers]
     sales_files += [file([one[:5], [], one]), file([one + ["x" * 100_000, '"' * 20_001]])]
     sales_files += [file([one, claim("U", 2)]), file([[*one[:5], "0", *one[6:]]])]
     move = ["C1", 'Old "Fen",\nUpper', "2025-03-01"]

@@ -121,10 +121,12 @@ class State:
         for record in sorted(self.history, key=lambda r: r.valid_from, reverse=True):
             records[record.customer_id].append(record)
         newest = {s.order_id: s for s in sorted(self.sales, key=lambda s: s.updated_at)}
-        return [
-            (s, next((r for r in records[s.customer_id] if r.valid_from <= s.order_date < date.max), None))
-            for s in newest.values()
-        ]
+
+        def record_of(sale):
+            own = records[sale.customer_id]
+            return next((r for r in own if r.valid_from <= sale.order_date < date.max), None)
+
+        return [(sale, record_of(sale)) for sale in newest.values()]
 
     def facts(self) -> list[tuple]:
         return [

@@ -29,8 +29,6 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

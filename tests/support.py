@@ -53,9 +53,13 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str, ordered: bool = False) -> None:
     """The result has the names, types and rows of the SQL statement called ``name``."""
+    assert_matches_text(result, statement(name), data_dir, ordered)
+
+
+def assert_matches_text(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
     db = database(data_dir)
     db.register("actual", result.toArrow())
-    db.execute(f"CREATE TABLE expected AS {statement(name)}")
+    db.execute(f"CREATE TABLE expected AS {sql}")
     actual_columns, expected_columns = (
         [column[:2] for column in db.sql(f"DESCRIBE {table}").fetchall()]
         for table in ("actual", "expected")

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.queries import intake, loads, streams
 from starloom.warehouse import Warehouse
-from starloom.warehouse.layers import FACTS, RAW_SALES, REFUSALS
+from starloom.warehouse.layers import FACTS, REFUSALS
 from tests.brute_force import load_deliveries
 from tests.support import bag, table_rows
 
@@ -45,8 +45,9 @@ def test_a_restart_neither_loses_nor_doubles(spark, sample_tables, steps, tmp_pa
         if s.outcome == "loaded"
     ]
     assert bag(loads.load_restart(spark, sample_tables, str(tmp_path))) == bag(expected)
-    published = Warehouse(spark, tmp_path).snapshot().folders[RAW_SALES]
-    assert len(list((tmp_path / "raw" / "sales").iterdir())) == len(published) + 1
+    abandoned = Warehouse(spark, tmp_path).unused_folders()
+    tables = [folder.split("/")[-2] for folder in abandoned]
+    assert tables == ["fact_sales", "batches", "customer_history", "sales"]
 
 
 def test_the_run_report(spark, sample_tables, steps, tmp_path):
@@ -108,7 +109,8 @@ def test_fingerprints_are_equal_exactly_for_equal_content(spark, request, tables
         return [headers[delivery], *rows]
 
     def first_like(delivery, first_column):
-        return min(d for d in headers if content(d, first_column) == content(delivery, first_column))
+        own = content(delivery, first_column)
+        return min(other for other in headers if content(other, first_column) == own)
 
     result = intake.delivery_fingerprint(spark, data_dir)
     assert bag(result.drop("fingerprint")) == bag(

@@ -36,16 +36,18 @@ def test_active_customers(spark, data_dir):
         """SELECT region, date_trunc('month', order_date)::DATE AS month, count(*),
                   count(DISTINCT customer_id) FROM sales GROUP BY region, ROLLUP (month)""",
     )
-    found = {row[:3]: row[3] for row in estimates.approx_active_customers(spark, data_dir).collect()}
+    estimated = estimates.approx_active_customers(spark, data_dir).collect()
+    found = {row[:3]: row.customers for row in estimated}
     assert set(found) == {row[:3] for row in truth}
     assert all(abs(found[row[:3]] - row[3]) <= max(0.05 * row[3], 2) for row in truth)
 
 
 def test_order_value_quantiles(spark, data_dir):
-    values = dict(exact(data_dir, "SELECT region, list_sort(list(revenue_cents)) FROM sales GROUP BY 1"))
+    sorted_values = "SELECT region, list_sort(list(revenue_cents)) FROM sales GROUP BY region"
+    values = dict(exact(data_dir, sorted_values))
     found = estimates.approx_order_value_quantiles(spark, data_dir).collect()
     assert bag(row[:3] for row in found) == bag(
-        (region, percentile, len(values[region])) for region in values for percentile in (50, 90, 99)
+        (region, rank, len(values[region])) for region in values for rank in (50, 90, 99)
     )
     for region, percentile, orders, cents in found:
         first, last = bisect_left(values[region], cents) + 1, bisect_right(values[region], cents)
@@ -57,7 +59,8 @@ def test_heavy_keys(spark, data_dir):
     truth = exact(
         data_dir,
         """SELECT name, value, count(*) FROM order_versions
-           UNPIVOT (value FOR name IN (order_id, customer_id, product_id, store_id)) GROUP BY ALL""",
+           UNPIVOT (value FOR name IN (order_id, customer_id, product_id, store_id))
+           GROUP BY ALL""",
     )
     counts = {row[:2]: row[2] for row in truth}
     total = sum(counts.values()) // 4
@@ -96,7 +99,8 @@ def test_correction_risk(spark, data_dir):
     truth = exact(
         data_dir,
         """SELECT order_id, bool_or(updated_at > first AND updated_at <= first + INTERVAL 30 DAY)
-           FROM (SELECT *, min(updated_at) OVER (PARTITION BY order_id) AS first FROM order_versions)
+           FROM (SELECT *, min(updated_at) OVER (PARTITION BY order_id) AS first
+                 FROM order_versions)
            WHERE first >= TIMESTAMP '2025-07-01' GROUP BY order_id""",
     )
     result = estimates.correction_risk_model(spark, data_dir)

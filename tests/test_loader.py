@@ -147,7 +147,7 @@ def test_reordered_rows_load_again_without_double_counting(warehouse, tmp_path):
     assert Loader(warehouse).load_csv(*files(tmp_path, SECOND[::-1])).rows == 4
     difference = compare_snapshots(before, warehouse.snapshot())
     assert difference.facts.isEmpty() and not difference.equal()
-    assert ("raw_sales_rows", 8, 12) in bag(difference.counts)
+    assert difference.counts["raw_sales_rows"] == (8, 12)
 
 
 def test_changes_alone_restate_only_their_customers(warehouse, tmp_path, either_size):
@@ -200,7 +200,10 @@ def test_a_refused_batch_leaves_nothing_behind(warehouse, tmp_path, case):
             {"missing_customer": 1, "fact_count": 1, "revenue_reconciliation": 100},
         ),
         (sale("N1", 5, "K9", 2, 100), {"missing_customer": 1}),
-        (sale("N6", 5, "K1", 1, 1, product="?", store="?"), {"missing_product": 1, "missing_store": 1}),
+        (
+            sale("N6", 5, "K1", 1, 1, product="?", store="?"),
+            {"missing_product": 1, "missing_store": 1},
+        ),
     ],
 )
 def test_the_gate_names_every_failing_check(warehouse, tmp_path, audit_all, row, failures):
@@ -241,9 +244,10 @@ def test_a_crash_shows_the_old_state_and_a_retry_succeeds(warehouse, tmp_path, m
 
 def test_folders_make_one_batch(warehouse, tmp_path, either_size):
     write(tmp_path / "sales" / "a [1].csv", [HEADER, sale('"N""6,\n"', 5, "K4", 1, 7), ""])
-    write(tmp_path / "sales" / "more" / "b.csv", [HEADER + "\r", sale("N7", 5, "K5", 1, 9) + ",x\r"])
+    with_surplus = sale("N7", 5, "K5", 1, 9) + ",x"
+    write(tmp_path / "sales" / "more" / "b.csv", [f"{HEADER}\r", f"{with_surplus}\r"])
     write(tmp_path / "changes" / "a.csv", [CHANGES_HEADER, "K4,Beta,2030-01-02"])
-    write(tmp_path / "changes" / "b.csv", ["valid_from,note,region,customer_id", "20300102,,Beta,K5"])
+    write(tmp_path / "changes" / "b.csv", ["valid_from,n,region,customer_id", "20300102,,Beta,K5"])
     loader = Loader(warehouse)
     for status in ("loaded", "replayed"):
         assert loader.load_csv(tmp_path / "sales", tmp_path / "changes").status == status
@@ -251,7 +255,9 @@ def test_folders_make_one_batch(warehouse, tmp_path, either_size):
     assert bag(added) == bag([('N"6,\n',), ("N7",)])
 
 
-@pytest.mark.parametrize("header", [[], [""], [HEADER.upper()], ["﻿" + HEADER], [HEADER + ",x"]])
+@pytest.mark.parametrize(
+    "header", [[], [""], [HEADER.upper()], ["\ufeff" + HEADER], [HEADER + ",x"]]
+)
 def test_every_file_of_a_folder_needs_the_exact_header(spark, tmp_path, either_size, header):
     write(tmp_path / "good.csv", [HEADER, *FIRST])
     write(tmp_path / "bad.csv", header)

@@ -80,10 +80,12 @@ def test_as_of_join_with_a_long_and_uneven_history(spark):
         "start",
         "left",
     )
-    assert bag(joined.select("key", "day", "start", "value")) == bag(
-        (key, day, *max((r[1:] for r in records if r[0] == key and r[1] <= day), default=[None] * 2))
-        for key, day in events
-    )
+
+    def in_force(key, day):
+        return max((r[1:] for r in records if r[0] == key and r[1] <= day), default=(None, None))
+
+    expected = [(*event, *in_force(*event)) for event in events]
+    assert bag(joined.select("key", "day", "start", "value")) == bag(expected)
     assert "_cell" in final_plan(joined)
 
 

@@ -27,15 +27,16 @@ def test_parsers_agree_with_python_on_near_misses(spark):
         text = draw.choice(SOUND)
         for _ in range(draw.randint(1, 2)):
             cut = draw.randint(0, len(text))
-            text = text[:cut] + draw.choice(["", *"0123469-:.,+ TZt\n\t٣"]) + text[cut + draw.randint(0, 1) :]
+            inserted = draw.choice(["", *"0123469-:.,+ TZt\n\t٣"])
+            text = text[:cut] + inserted + text[cut + draw.randint(0, 1) :]
         texts.add(text)
     parsers = [parsing.parse_date, parsing.parse_timestamp, parsing.parse_integer]
     parsed = frame(spark, "text string", [(text,) for text in texts]).select(
         "text", *[parse(F.col("text")).alias(parse.__name__) for parse in parsers]
     )
     assert bag(row.values() for row in parsed.toArrow().to_pylist()) == bag(
-        (text, brute_force.to_date(text), brute_force.to_timestamp(text), brute_force.to_integer(text))
-        for text in texts
+        (t, brute_force.to_date(t), brute_force.to_timestamp(t), brute_force.to_integer(t))
+        for t in texts
     )
 
 
@@ -44,7 +45,8 @@ def test_csv_text_survives_a_round_trip(spark):
 
     def record():
         pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\\", "\U0001f30d"]
-        return ["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(draw.randint(1, 4))]
+        lengths = draw.choices(range(5), k=draw.randint(1, 4))
+        return ["".join(draw.choices(pieces, k=length)) for length in lengths]
 
     contents = [[record() for _ in range(draw.randint(1, 5))] for _ in range(2000)]
     files = [(awkward.csv_text(c[0], c[1:], draw.choice(["\n", "\r\n"])),) for c in contents]

@@ -22,12 +22,14 @@ SAME_NAME = [
     intake.change_validation,
     intake.feed_column_profile,
     intake.raw_sales_append,
+    intake.history_append,
     checks.in_batch_conflicts,
     checks.cross_batch_conflicts,
     checks.stored_versions,
     checks.duplicate_history,
     checks.quality_report,
     checks.expectation_report,
+    checks.table_counts,
     checks.quality_gate,
     checks.unresolved_references,
     checks.daily_reconciliation,
@@ -59,6 +61,7 @@ SAME_NAME = [
 STATEMENTS = {query: query.__name__ for query in SAME_NAME} | {
     model.star_schema_rebuild: "sales_facts",
     loads.quarantine_load: "row_dispositions",
+    loads.table_query: "quarterly_revenue",
 }
 SORTED = [model.fact_snapshot_export, checks.expectation_report, revenue.regional_report]
 

@@ -105,7 +105,8 @@ def test_a_merged_dimension_equals_a_rebuilt_one(spark, awkward_tables, tmp_path
     stored = marts.CustomerDimension(spark, tmp_path)
     with pytest.raises(Exception, match="Two history records for STEADY"):
         stored.merge(frame(spark, HISTORY, [("STEADY", "North", date(2025, 3, 1))]))
-    assert_matches_sql(dates_as_text(stored.dimension(), "valid_to"), "scd2_dimension", awkward_tables)
+    dimension = dates_as_text(stored.dimension(), "valid_to")
+    assert_matches_sql(dimension, "scd2_dimension", awkward_tables)
     records = table_rows(awkward_tables, "customer_history")
     assert bag(stored.read(layers.HISTORY)) == bag(row[:3] for row in records)
 
@@ -153,7 +154,7 @@ def test_a_trial_of_the_gate_can_fail_a_delivery(spark, awkward_tables):
 
 def test_one_order_can_be_looked_up(spark, awkward_tables):
     listed = model.order_lookup(spark, awkward_tables).where("order_id IN ('HOT', 'unknown')")
-    singly = [model.order_lookup(spark, awkward_tables, name).first() for name in ("HOT", "unknown")]
+    singly = [model.order_lookup(spark, awkward_tables, n).first() for n in ("HOT", "unknown")]
     assert bag(singly) == bag(listed)
 
 
@@ -163,9 +164,8 @@ def test_quarantine_accounts_for_every_row_once(spark, awkward_tables, tmp_path)
     state = Warehouse(spark, tmp_path).snapshot()
     feed = read_table(spark, awkward_tables, "order_feed")
     set_aside = first.where("disposition IN ('invalid', 'conflict', 'unknown_reference')")
-    assert bag(state.read(layers.QUARANTINE).where("reason IS NOT NULL").select(feed.columns)) == bag(
-        feed.join(set_aside, ["delivery_id", "line_no"], "left_semi")
-    )
+    quarantined = state.read(layers.QUARANTINE).where("reason IS NOT NULL").select(feed.columns)
+    assert bag(quarantined) == bag(feed.join(set_aside, ["delivery_id", "line_no"], "left_semi"))
     raw = state.read(layers.RAW_SALES)
     stored_before = len(table_rows(awkward_tables, "order_versions"))
     assert raw.count() == stored_before + feed.count() - set_aside.count()

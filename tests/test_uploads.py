@@ -83,7 +83,7 @@ def test_admission_equals_loading_one_by_one(spark, data_dir, either_size):
         header, sales, _ = brute_force.upload_content(upload)
         if brute_force.own_fault(header, sales, []):
             continue
-        rivals = (name for name, held in admitted.items() if brute_force.contradictory(held + sales))
+        rivals = (n for n, held in admitted.items() if brute_force.contradictory(held + sales))
         blocked_by = next(rivals, None)
         expected.append((upload.upload_id, blocked_by is None, blocked_by))
         if blocked_by is None:
