@@ -118,12 +118,35 @@ def over_key(
     return skew.per_key(
         rows,
         key,
-        lambda ordinary: collapse(ordinary).withColumns(plain),
+        lambda few: collapse(few).withColumns(plain),
         like=like,
         hot_plan=lambda many, hot: _over_slices(collapse(many), key, order_by, measures, hot),
     )
 
 
+def with_key_totals(
+    rows: DataFrame,
+    key: Key,
+    totals: Mapping[str, Column],
+    *,
+    collapse: Plan = lambda rows: rows,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add aggregates over all the rows of each ``key``. As ``over_key``, but without an order."""
+    key = as_list(key)
+    windowed = {name: total.over(Window.partitionBy(*key)) for name, total in totals.items()}
+
+    def joined_back(many: DataFrame, _hot: HotKeys) -> DataFrame:
+        # Hot keys are few by definition, so their totals can be broadcast.
+        many = collapse(many)
+        summary = many.groupBy(*key).agg(*[total.alias(name) for name, total in totals.items()])
+        return many.join(F.broadcast(summary), key)
+
+    return skew.per_key(
+        rows, key, lambda few: collapse(few).withColumns(windowed), like=like, hot_plan=joined_back
+    )
+
+
 def _over_slices(
     rows: DataFrame,
     key: list[str],
@@ -133,7 +156,7 @@ def _over_slices(
 ) -> DataFrame:
     # The rows are read three times: to choose the cuts, to summarise and to answer.
     rows, count = behind_results.keep_counted(rows)
-    sliced = rows.withColumn("_slice", _slice_number(rows, count, key, order_by, sum(hot.values())))
+    sliced = _with_slice(rows, count, key, order_by, sum(hot.values()))
     place = F.struct(*order_by)
     slices = Window.partitionBy(*key).orderBy("_slice")
     carries = (
@@ -160,10 +183,10 @@ def _over_slices(
     )
 
 
-def _slice_number(
+def _with_slice(
     rows: DataFrame, count: int, key: list[str], order_by: Sequence[str], slices: int
-) -> Column:
-    """A number that never falls along a key's ordering and parts the ``count`` rows evenly.
+) -> DataFrame:
+    """Add ``_slice``, which never falls along a key's ordering and parts the ``count`` rows evenly.
 
     It is found by binary search among cuts that are chosen once and written into the plan, so
     retried tasks see the same ones.
@@ -180,9 +203,10 @@ def _slice_number(
     chosen = [text for _, text in sorted(firsts.collect())]
     cuts_type = ArrayType(points.schema["point"].dataType)
     cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), cuts_type, _EXACT_JSON)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
-
-    halving = F.lit([1 << bit for bit in range(len(chosen).bit_length(), -1, -1)])
-    return F.aggregate(halving, F.lit(0), advance)
+    sliced = rows.withColumns({"_point": point, "_slice": F.lit(0)})
+    passed = F.col("_slice")
+    for bit in reversed(range(len(chosen).bit_length())):
+        further = passed + (1 << bit)
+        reached = F.get(cuts, further - 1) <= F.col("_point")
+        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
+    return sliced.drop("_point")

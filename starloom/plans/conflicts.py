@@ -11,7 +11,7 @@ from starloom.functions.measures import names_where, revenue_cents
 from starloom.functions.parsing import parse_date, parse_timestamp
 from starloom.operators.admission import refused_claimants
 from starloom.operators.skew import lookup_join, per_key
-from starloom.operators.windows import over_key, overall
+from starloom.operators.windows import with_key_totals
 from starloom.plans.uploads import ARRIVAL, has_sales_header, sales_records
 from starloom.plans.validation import parse_sales, valid_changes, valid_sales
 from starloom.schemas import PAYLOAD, RAW_SALES, VERSION_KEY, VERSION_ORDER
@@ -57,11 +57,10 @@ def _beside_stored(feed: DataFrame, stored: DataFrame) -> DataFrame:
     each stored version shrinks to one row, and no pairs of rows are formed.
     """
     bounds = [F.expr(f"{end}({n}) AS {end}_{n}") for n in PAYLOAD for end in ("min", "max")]
-    per_version = over_key(
+    per_version = with_key_totals(
         stored,
         "order_id",
-        ["updated_at"],
-        {"newest": overall(F.max, "updated_at")},
+        {"newest": F.max("updated_at")},
         collapse=lambda rows: rows.groupBy(*VERSION_KEY).agg(*bounds),
     )
     incoming = valid_sales(feed)

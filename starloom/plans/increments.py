@@ -1,17 +1,17 @@
 """The part of the model that an increment of order versions and customer records can change."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.digests import surrogate_key
 from starloom.functions.measures import OPEN_END, revenue_cents
+from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join
 from starloom.operators.windows import following, over_key
+from starloom.plans.conflicts import stored_versions
 from starloom.plans.star import as_facts, with_customer
-from starloom.schemas import CHANGE_FIELDS, PAYLOAD, RAW_SALES, VERSION_ORDER
-from starloom.sources.scratch import materialize
+from starloom.schemas import CHANGE_FIELDS, PAYLOAD, VERSION_ORDER
+from starloom.sources.scratch import Scratch, behind_results
 from starloom.sources.sizes import fits_broadcast, is_small
 
 
@@ -19,23 +19,19 @@ def touched_versions(
     stored: DataFrame,
     new_versions: DataFrame,
     new_history: DataFrame,
-    save: Callable[[DataFrame], DataFrame] = materialize,
+    scratch: Scratch = behind_results,
 ) -> DataFrame:
-    """All versions of the increment's orders and of the orders of its changed customers.
+    """The stored versions of the increment's orders and of the orders of its changed customers.
 
     Orders are chosen first and their versions second, as a correction may change the customer.
-    ``is_new`` marks the increment's own rows.
     """
     holders = stored.selectExpr("customer_id", "order_id")
     of_changed = lookup_join(holders, new_history, "customer_id", "left_semi")
     orders = new_versions.selectExpr("order_id").union(of_changed.selectExpr("order_id"))
     if not is_small(stored) and not fits_broadcast(orders, stored):
         # Once saved, their true size is known, and a small increment never shuffles the raw layer.
-        orders = save(orders.distinct())
-    old = lookup_join(stored.selectExpr(*RAW_SALES.names), orders, "order_id", "left_semi")
-    return old.selectExpr("*", "false AS is_new").unionByName(
-        new_versions.selectExpr(*RAW_SALES.names, "true AS is_new")
-    )
+        orders = scratch.keep(orders.distinct())
+    return stored_versions(stored, orders)
 
 
 def affected_facts(
@@ -46,8 +42,9 @@ def affected_facts(
     ``history`` includes ``new_history``. An order that does not resolve has no ``customer_key``.
     """
     versions = stored.unionByName(new_versions)
+    touched = touched_versions(stored, new_versions, new_history)
     orders = (
-        touched_versions(stored, new_versions, new_history)
+        union_by_name(touched, new_versions.selectExpr("*", "true AS is_new"))
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*VERSION_ORDER, *PAYLOAD)).alias("now"),

@@ -16,6 +16,7 @@ from starloom.operators.windows import (
     previous,
     running_max,
     running_min,
+    with_key_totals,
 )
 from starloom.schemas import PAYLOAD, VERSION_KEY, VERSION_ORDER
 from starloom.sources.scratch import materialize, reusable
@@ -168,16 +169,14 @@ def arrival_completeness(versions: DataFrame, horizons: Sequence[int]) -> DataFr
 def rebuild_groups(versions: DataFrame) -> DataFrame:
     """Customers grouped so that all the versions of any order lie within one group."""
     # An order links each of its customers to the least of them, who also counts the order.
-    holders = over_key(
+    holders = with_key_totals(
         versions,
         "order_id",
-        ["customer_id"],
-        {"hub": running_min("customer_id")},
+        {"hub": F.min("customer_id")},
         collapse=lambda rows: rows.select("order_id", "customer_id").distinct(),
     )
-    links = materialize(
-        holders.groupBy("customer_id", "hub").agg(F.expr("count_if(customer_id = hub) AS orders"))
-    )
+    counted = F.expr("count_if(customer_id = hub) AS orders")
+    links = materialize(holders.groupBy("customer_id", "hub").agg(counted))
     components = connected_components(links.select("customer_id", "hub"))
     customers = reusable(
         links.groupBy("customer_id")

@@ -80,10 +80,7 @@ def load_restart(spark: SparkSession, data_dir: str, root: str | None = None) ->
     knows nothing but the warehouse's folder.
     """
     loader, batches = _set_up(spark, data_dir, root)
-    written = (attempt for attempt in map(loader.attempt, batches) if attempt.draft)
-    if first := next(written, None):
-        first.commit()
-        next(written, None)
+    recovery.load_until_interrupted(loader, batches)
 
     resumed = Warehouse(spark, loader.warehouse.root)
     tables = read_tables(spark, data_dir, *DELIVERY_TABLES)

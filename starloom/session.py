@@ -29,7 +29,7 @@ TUNING_DEFAULTS = {
     # A hot key is never cut into slices of fewer rows than this.
     "minSliceRows": 50_000,
     # The largest lookup table that is broadcast.
-    "broadcastBytes": 16 << 20,
+    "broadcastBytes": 8 << 20,
     # A key with more dated records than this is indexed by calendar cell in as-of joins.
     "longHistoryRecords": 256,
     # A CSV file up to this size is read whole by one task; a larger one is streamed or split.

@@ -2,10 +2,10 @@
 
 import re
 import tempfile
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import run_together
 from starloom.sources.files import FreshFolder, exact_path
@@ -42,25 +42,33 @@ class Scratch:
         while self._folders:
             self._folders.pop().remove()
 
-    def keep(self, rows: DataFrame, by: str | None = None) -> DataFrame:
-        """Compute ``rows`` once and read them back, with a short lineage and a known size.
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back, with a short lineage and a known size."""
+        return _read_like(rows, self._write(rows))
 
-        A filter on the column ``by`` then reads only the files of the values that it wants.
-        """
-        folder = scratch_folder(rows.sparkSession)
-        self._folders.append(folder)
-        rows.write.parquet(folder.path, partitionBy=by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(exact_path(folder.path))
+    def keep_split(self, rows: DataFrame, by: str) -> tuple[DataFrame, Callable[[int], DataFrame]]:
+        """As ``keep``, with a function that reads only the rows with one value of ``by``."""
+        path = self._write(rows, by)
+        return _read_like(rows, path), lambda n: _read_like(rows.drop(by), f"{path}/{by}={n}")
 
     def keep_all(self, *frames: DataFrame) -> list[DataFrame]:
         """As ``keep``, for several frames side by side."""
         return run_together(frames[0].sparkSession, *[partial(self.keep, rows) for rows in frames])
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """As ``keep``, counting the rows while they are written."""
-        written = Observation()
-        kept = self.keep(rows.observe(written, F.count("*").alias("rows")))
-        return kept, written.get["rows"]
+        """As ``keep``, with the number of rows."""
+        kept = self.keep(rows)
+        return kept, kept.count()
+
+    def _write(self, rows: DataFrame, by: str | None = None) -> str:
+        folder = scratch_folder(rows.sparkSession)
+        self._folders.append(folder)
+        rows.write.parquet(folder.path, partitionBy=by)
+        return folder.path
+
+
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(exact_path(path))
 
 
 # The tables that results handed to the caller still read from. An application clears them once it

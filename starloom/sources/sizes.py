@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from starloom.session import shuffle_partitions, tuning
 
-_FAR_LARGER = 16
+_FAR_LARGER = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,7 +24,7 @@ def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
     limit is broadcast only if the rows are far larger still.
     """
     size, limit = estimated_bytes(lookup), tuning(lookup.sparkSession, "broadcastBytes")
-    if size * _FAR_LARGER < limit:
+    if size < limit / 8:
         return True
     return size < limit and size * _FAR_LARGER < estimated_bytes(rows)
 
@@ -32,4 +32,4 @@ def fits_broadcast(lookup: DataFrame, rows: DataFrame) -> bool:
 def fits_hash_join(lookup: DataFrame) -> bool:
     """Whether each partition of ``lookup`` fits a hash table, so that neither side is sorted."""
     spark = lookup.sparkSession
-    return estimated_bytes(lookup) / shuffle_partitions(spark) < tuning(spark, "broadcastBytes") / 4
+    return estimated_bytes(lookup) / shuffle_partitions(spark) < tuning(spark, "broadcastBytes") / 2

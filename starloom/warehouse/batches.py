@@ -45,12 +45,9 @@ class Batch:
 
 
 def _screened(findings: Row, sales: DataFrame, changes: DataFrame, **identity) -> Batch:
-    def typed(rows: DataFrame, count: int, columns) -> DataFrame:
-        return rows.selectExpr(*columns.names) if count else empty_frame(rows.sparkSession, columns)
-
     return Batch(
-        sales=typed(sales, findings.sales_rows, schemas.SALES),
-        changes=typed(changes, findings.change_rows, schemas.HISTORY),
+        sales=sales.selectExpr(*SALES_FIELDS),
+        changes=changes.selectExpr(*CHANGE_FIELDS),
         sales_rows=findings.sales_rows,
         change_rows=findings.change_rows,
         fault=findings.fault,
@@ -72,17 +69,19 @@ def delivery_batches(
     identities = delivery_digests(deliveries, order_feed, region_feed).selectExpr(
         "delivery_id", "source_name", "fingerprint", header_ok
     )
-    sales, changes, headers = run_together(
-        deliveries.sparkSession,
-        lambda: behind_results.keep(parse_sales(order_feed), by="delivery_id"),
-        lambda: behind_results.keep(parse_changes(region_feed), by="delivery_id"),
+    spark = deliveries.sparkSession
+    (sales, sales_of), (changes, changes_of), headers = run_together(
+        spark,
+        lambda: behind_results.keep_split(parse_sales(order_feed), "delivery_id"),
+        lambda: behind_results.keep_split(parse_changes(region_feed), "delivery_id"),
         lambda: behind_results.keep(identities),
     )
+    no_sales, no_changes = empty_frame(spark, schemas.SALES), empty_frame(spark, schemas.HISTORY)
     return [
         _screened(
             findings,
-            sales.where(f"delivery_id = {findings.delivery_id}"),
-            changes.where(f"delivery_id = {findings.delivery_id}"),
+            sales_of(findings.delivery_id) if findings.sales_rows else no_sales,
+            changes_of(findings.delivery_id) if findings.change_rows else no_changes,
             source_name=findings.source_name,
             batch_hash=findings.fingerprint,
             delivery_id=findings.delivery_id,

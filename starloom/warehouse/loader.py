@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join, narrow_to
 from starloom.operators.versions import repeated_keys
 from starloom.plans import quality, star
@@ -32,7 +33,6 @@ from starloom.warehouse.layers import (
     RAW_SALES,
     STORES,
     Warehouse,
-    staged_entries,
 )
 
 log = logging.getLogger(__name__)
@@ -125,13 +125,14 @@ class Loader:
         if draft.read(LEDGER).where(F.col("batch_hash") == batch.batch_hash).collect():
             return Attempt(result(REPLAYED))
         try:
-            run_together(
-                draft.spark,
-                lambda: _refuse_stored_conflicts(draft, batch),
-                lambda: _refuse_duplicate_history(draft, batch),
-            )
             with Scratch() as scratch:
-                _pass_gate(self._write(draft, batch, scratch))
+                stored, history = _within_reach(draft, batch, scratch)
+                run_together(
+                    draft.spark,
+                    lambda: _refuse_stored_conflicts(stored, batch),
+                    lambda: _refuse_duplicate_history(history, batch),
+                )
+                _pass_gate(self._write(draft, batch, stored, history))
         except BatchRefused as refusal:
             draft.discard()
             return Attempt(result(refusal.status, detail=refusal.detail))
@@ -140,41 +141,34 @@ class Loader:
             raise
         return Attempt(result(LOADED, batch.sales_rows), draft)
 
-    def _write(self, draft: Draft, batch: Batch, scratch: Scratch) -> DataFrame:
+    def _write(
+        self, draft: Draft, batch: Batch, stored: DataFrame, history: DataFrame
+    ) -> DataFrame:
         """Write a batch's share of the four tables; return the entries that audit the result."""
         sales = batch.sales.withColumn("batch_hash", F.lit(batch.batch_hash))
         changes = batch.changes.withColumn("batch_hash", F.lit(batch.batch_hash))
-        stored = draft.read(RAW_SALES)
-        history = draft.read(HISTORY).union(changes)
-
-        def write_raw_layer() -> DataFrame | None:
-            run_together(
-                draft.spark,
-                lambda: batch.sales_rows and draft.append(RAW_SALES, sales),
-                lambda: batch.change_rows and draft.append(HISTORY, changes),
-                lambda: register_batch(
-                    draft, batch.batch_hash, batch.source_name, batch.sales_rows, batch.delivery_id
-                ),
-            )
-            return quality.condensed(staged_entries(draft)) if self.audit_all else None
+        versions, history = stored.union(sales), history.union(changes)
+
+        def write_raw_layer() -> DataFrame:
+            entry = (batch.batch_hash, batch.source_name, batch.sales_rows, batch.delivery_id)
+            writes = [lambda: register_batch(draft, *entry)]
+            if batch.sales_rows:
+                writes.append(lambda: draft.append(RAW_SALES, sales))
+            if batch.change_rows:
+                writes.append(lambda: draft.append(HISTORY, changes))
+            run_together(draft.spark, *writes)
+            # The staged side of the audit does not wait for the facts.
+            raw = map(draft.read, (RAW_SALES, HISTORY)) if self.audit_all else (versions, history)
+            members = map(draft.read, (PRODUCTS, STORES))
+            return quality.condensed(quality.staged_entries(*raw, *members))
 
         def write_facts() -> DataFrame:
-            orders = star.current_orders(touched_versions(stored, sales, changes, scratch.keep))
-            if is_small(stored):
-                attributed = star.with_customer(orders, history, like=sales)
-            else:
-                orders = scratch.keep(orders)
-                attributed = star.with_customer(orders, narrow_to(history, orders, "customer_id"))
-            draft.upsert(FACTS, star.as_facts(attributed))
-            return orders
-
-        staged, orders = run_together(draft.spark, write_raw_layer, write_facts)
-        facts = draft.read(FACTS)
-        if not self.audit_all:
-            dated = quality.with_customer_since(orders, narrow_to(history, orders, "customer_id"))
-            staged = quality.flag_references(dated, draft.read(PRODUCTS), draft.read(STORES))
-            facts = lookup_join(facts, orders, "order_id", "left_semi")
-        return quality.against_table(staged, facts)
+            draft.upsert(FACTS, star.sales_facts(versions, history))
+            if self.audit_all:
+                return draft.read(FACTS)
+            return lookup_join(draft.read(FACTS), versions, "order_id", "left_semi")
+
+        return quality.against_table(*run_together(draft.spark, write_raw_layer, write_facts))
 
 
 def register_batch(
@@ -187,19 +181,30 @@ def register_batch(
         draft.compact(LEDGER)
 
 
-def _refuse_stored_conflicts(state: Snapshot, batch: Batch) -> None:
-    contradicted = contradicted_rows(state.read(RAW_SALES), batch.sales)
+def _within_reach(state: Snapshot, batch: Batch, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The stored versions that a batch can contradict or affect, and the history that they need.
+
+    They are saved if the raw layer is large, so that it is scanned once for all later steps.
+    """
+    raw = state.read(RAW_SALES)
+    stored = touched_versions(raw, batch.sales, batch.changes, scratch)
+    if not is_small(raw):
+        stored = scratch.keep(stored)
+    customers = union_by_name(stored, batch.sales, batch.changes)
+    return stored, narrow_to(state.read(HISTORY), customers, "customer_id")
+
+
+def _refuse_stored_conflicts(stored: DataFrame, batch: Batch) -> None:
+    contradicted = contradicted_rows(stored, batch.sales)
     rows, example = contradicted.selectExpr("count(*)", "min(order_id)").first()
     if rows:
         raise BatchRefused("stored_conflict", f"{rows} stored rows differ, as for order {example}")
 
 
-def _refuse_duplicate_history(state: Snapshot, batch: Batch) -> None:
+def _refuse_duplicate_history(history: DataFrame, batch: Batch) -> None:
     if not batch.change_rows:
         return
-    day = ["customer_id", "valid_from"]
-    stored = narrow_to(state.read(HISTORY), batch.changes, day)
-    repeated = repeated_keys(stored.selectExpr(*day).union(batch.changes.selectExpr(*day)), day)
+    repeated = repeated_keys(union_by_name(history, batch.changes), ["customer_id", "valid_from"])
     days, example = repeated.selectExpr("count(*)", "min(customer_id)").first()
     if days:
         raise BatchRefused("duplicate_history", f"{days} days repeat, as for customer {example}")

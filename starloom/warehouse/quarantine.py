@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.digests import rows_digest
 from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join, narrow_to
-from starloom.operators.windows import over_key, overall
+from starloom.operators.windows import with_key_totals
 from starloom.plans import quality, star
 from starloom.plans.validation import first_broken_rule, judge_sales, typed_sales
 from starloom.schemas import FEED_POSITION, PAYLOAD, SALES_FIELDS, VERSION_KEY
@@ -112,11 +112,10 @@ def _version_verdicts(offered: DataFrame, state: Snapshot) -> DataFrame:
         F.expr("min(place) AS first_place"),
     ]
     accepted = F.expr("if(is_stored OR NOT (conflicted OR unresolved), updated_at, NULL)")
-    return over_key(
+    return with_key_totals(
         rows,
         "order_id",
-        ["updated_at"],
-        {"newest": overall(F.max, accepted)},
+        {"newest": F.max(accepted)},
         collapse=lambda part: part.groupBy(*VERSION_KEY).agg(*findings),
         like=union_by_name(offered, state.read(RAW_SALES)),
     ).where("first_place IS NOT NULL")

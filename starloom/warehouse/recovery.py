@@ -1,13 +1,40 @@
 """Picking up a series of deliveries after a stop, and accounting for what each one left."""
 
+import logging
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.merge import union_by_name
 from starloom.schemas import VERSION_KEY
+from starloom.session import run_together
 from starloom.sources.published import Snapshot
 from starloom.warehouse.batches import Batch, delivery_batches
-from starloom.warehouse.layers import FACTS, HISTORY, LEDGER, RAW_SALES, Warehouse
+from starloom.warehouse.layers import FACTS, HISTORY, LEDGER, RAW_SALES, Warehouse, totals
+from starloom.warehouse.loader import Loader
+
+log = logging.getLogger(__name__)
+
+
+def load_until_interrupted(loader: Loader, batches: Iterable[Batch]) -> None:
+    """For drills: commit one batch, write and audit the next, and stop before its commit.
+
+    Raises ``RuntimeError`` if a reader can see anything of the unfinished attempt.
+    """
+    passing = (attempt for attempt in map(loader.attempt, batches) if attempt.draft)
+    first = next(passing, None)
+    if first is None:
+        return
+    first.commit()
+    before = loader.warehouse.snapshot()
+    if stopped := next(passing, None):
+        expected, seen = run_together(
+            before.spark, totals(before).first, totals(loader.warehouse.snapshot()).first
+        )
+        if seen != expected:
+            raise RuntimeError(f"Readers see {seen} instead of {expected}")
+        log.info("Stopped before committing %s; readers see %s", stopped.result.source, seen)
 
 
 def outstanding_deliveries(

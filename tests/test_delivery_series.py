@@ -21,7 +21,7 @@ def outcomes(steps):
     return bag((*step[:3], len(step.sales) * (step.outcome == "loaded")) for step in steps)
 
 
-def test_every_outcome_and_the_final_facts_of_an_awkward_series(spark, awkward_tables, tmp_path):
+def test_every_outcome_of_an_awkward_series(spark, awkward_tables, either_size, tmp_path):
     steps = load_deliveries(awkward_tables)
     assert len({step.outcome for step in steps}) == 9
     assert bag(loads.incremental_load(spark, awkward_tables, str(tmp_path))) == outcomes(steps)
