@@ -9,7 +9,7 @@ _FAR_LARGER = 32
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It takes filters to keep everything."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -20,7 +20,7 @@ from starloom.plans.conflicts import contradicted_rows
 from starloom.plans.increments import touched_versions
 from starloom.session import run_together
 from starloom.sources.literals import literal_frame
-from starloom.sources.published import Draft, Snapshot
+from starloom.sources.published import Draft
 from starloom.sources.scratch import Scratch
 from starloom.sources.sizes import is_small
 from starloom.warehouse.batches import Batch, csv_batch
@@ -124,12 +124,13 @@ class Loader:
         draft = self.warehouse.draft()
         if draft.read(LEDGER).where(F.col("batch_hash") == batch.batch_hash).collect():
             return Attempt(result(REPLAYED))
+        raw = draft.read(RAW_SALES)
         try:
             with Scratch() as scratch:
-                stored, history = _within_reach(draft, batch, scratch)
+                stored, history = _within_reach(raw, draft.read(HISTORY), batch, scratch)
                 run_together(
                     draft.spark,
-                    lambda: _refuse_stored_conflicts(stored, batch),
+                    lambda: _refuse_stored_conflicts(raw if is_small(raw) else stored, batch),
                     lambda: _refuse_duplicate_history(history, batch),
                 )
                 _pass_gate(self._write(draft, batch, stored, history))
@@ -181,17 +182,18 @@ def register_batch(
         draft.compact(LEDGER)
 
 
-def _within_reach(state: Snapshot, batch: Batch, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _within_reach(
+    raw: DataFrame, history: DataFrame, batch: Batch, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """The stored versions that a batch can contradict or affect, and the history that they need.
 
     They are saved if the raw layer is large, so that it is scanned once for all later steps.
     """
-    raw = state.read(RAW_SALES)
     stored = touched_versions(raw, batch.sales, batch.changes, scratch)
     if not is_small(raw):
         stored = scratch.keep(stored)
     customers = union_by_name(stored, batch.sales, batch.changes)
-    return stored, narrow_to(state.read(HISTORY), customers, "customer_id")
+    return stored, narrow_to(history, customers, "customer_id")
 
 
 def _refuse_stored_conflicts(stored: DataFrame, batch: Batch) -> None:
