@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -30,7 +30,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_HEADER_BYTES = 1 << 16
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
 
@@ -131,19 +130,24 @@ class CsvFiles:
     @cached_property
     def large_by_header(self) -> dict[tuple[str, ...], list[str]]:
         """The large files, grouped by their headers. Only the start of each file is read."""
-
-        def header(path: str) -> tuple[str, ...]:
-            start = Location(self._spark, path).read_bytes(_HEADER_BYTES).decode(errors="replace")
-            return tuple(next(csv.reader(io.StringIO(start, newline=""))))
-
         groups = {}
         with ThreadPoolExecutor(16) as pool:
-            for path, names in zip(self.large, pool.map(header, self.large)):
+            for path, names in zip(self.large, pool.map(self._header, self.large)):
                 groups.setdefault(names, []).append(path)
         return groups
 
+    def _header(self, path: str) -> tuple[str, ...]:
+        wanted = 1 << 12
+        while True:
+            start = Location(self._spark, path).read_bytes(wanted)
+            text = io.StringIO(start.decode(errors="replace"), newline="")
+            names = next(csv.reader(text))
+            if text.read(1) or len(start) < wanted:
+                return tuple(names)
+            wanted *= 4
+
     @cached_property
-    def _lines(self):
+    def _lines(self) -> Row:
         unbalanced = F.expr("""bool_or(regexp_count(value, '"') % 2 = 1) AS quoted_line_ends""")
         lines = self._spark.read.text([exact_path(path) for path in self.large], lineSep="\n")
         return lines.agg(rows_digest(["value"]).alias("digest"), unbalanced).first()

@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from starloom.schemas import FLAG, INT, schema
 from starloom.sources.files import FreshFolder, Location, exact_path
 from starloom.sources.literals import empty_frame
+from starloom.sources.sizes import estimated_bytes
 
-# A keyed table is rewritten in full once it has this many change sets.
+# Once a keyed table has this many change sets they are merged: with each other while they are
+# small beside the base, and otherwise into the base.
 _MAX_CHANGE_SETS = 16
 _CHANGE_MARKS = schema(_change_set=INT, _deleted=FLAG)
 
@@ -27,6 +29,12 @@ def _home(table_name: str) -> str:
     return table_name.replace(".", "/")
 
 
+def _in_force(changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    # With ``rank`` a key that was written twice stays doubled, for the audit to find.
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("_change_set"))
+    return changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's declared columns and, if it takes upserts, its key."""
@@ -103,19 +111,17 @@ class Snapshot:
         folders = self.folders.get(name, [])
         if not table.key:
             return self._scan(table.schema, folders)
-        # A keyed table is a base followed by change sets. Only the change sets are sorted.
-        columns, marked = table.schema.names, schema(table.schema, _CHANGE_MARKS)
-        base = self._scan(marked, folders[:1]).where("_deleted IS NOT TRUE").selectExpr(*columns)
-        if len(folders) < 2:
-            return base
-        changes = self._scan(marked, folders[1:])
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_change_set"))
-        in_force = changes.withColumn("_age", F.rank().over(newest_first))
-        return (
-            base.join(changes.selectExpr(*table.key), list(table.key), "left_anti")
-            .selectExpr(*columns)
-            .union(in_force.where("_age = 1 AND NOT _deleted").selectExpr(*columns))
-        )
+        base, changes = self._base_and_changes(name)
+        if len(folders) > 1:
+            unchanged = base.join(changes.selectExpr(*table.key), list(table.key), "left_anti")
+            base = unchanged.unionByName(_in_force(changes, table.key))
+        return base.where("_deleted IS NOT TRUE").selectExpr(*table.schema.names)
+
+    def _base_and_changes(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """A keyed table's first folder, and the change sets that have been laid over it."""
+        marked = schema(self.table_set.tables[name].schema, _CHANGE_MARKS)
+        folders = self.folders.get(name, [])
+        return self._scan(marked, folders[:1]), self._scan(marked, folders[1:])
 
     def _scan(self, columns: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -176,7 +182,7 @@ class Draft(Snapshot):
         folder = self._write(name, changes, schema(table.schema, notes, _CHANGE_MARKS))
         self.folders[name] = [*folders, folder]
         if len(folders) >= _MAX_CHANGE_SETS:
-            self.compact(name)
+            self._merge_change_sets(name)
         return self._scan(schema(table.schema, notes), [folder])
 
     def compact(self, name: str) -> None:
@@ -194,6 +200,15 @@ class Draft(Snapshot):
         while self._written:
             self._written.pop().remove()
 
+    def _merge_change_sets(self, name: str) -> None:
+        base, changes = self._base_and_changes(name)
+        if estimated_bytes(changes) > estimated_bytes(base) / 10:
+            self.compact(name)
+            return
+        merged = _in_force(changes, self.table_set.tables[name].key)
+        folder = self._write(name, merged.withColumn("_change_set", F.lit(1)), changes.schema)
+        self.folders[name] = [self.folders[name][0], folder]
+
     def _write(self, name: str, rows: DataFrame, columns: StructType) -> str:
         missing = set(columns.names) - set(rows.columns)
         if missing:

@@ -247,7 +247,8 @@ def test_folders_make_one_batch(warehouse, tmp_path, either_size):
     with_surplus = sale("N7", 5, "K5", 1, 9) + ",x"
     write(tmp_path / "sales" / "more" / "b.csv", [f"{HEADER}\r", f"{with_surplus}\r"])
     write(tmp_path / "changes" / "a.csv", [CHANGES_HEADER, "K4,Beta,2030-01-02"])
-    write(tmp_path / "changes" / "b.csv", ["valid_from,n,region,customer_id", "20300102,,Beta,K5"])
+    long_header = f"valid_from,{'note' * 5000},region,customer_id"
+    write(tmp_path / "changes" / "b.csv", [long_header, "20300102,,Beta,K5"])
     loader = Loader(warehouse)
     for status in ("loaded", "replayed"):
         assert loader.load_csv(tmp_path / "sales", tmp_path / "changes").status == status

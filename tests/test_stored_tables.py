@@ -48,7 +48,11 @@ def test_rows_must_have_the_declared_columns(spark, tables):
         draft.upsert("keyed", spark.range(1))
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary_across_compaction(spark, tables):
+@pytest.mark.parametrize("base_rows", [0, 1_000_000])
+def test_upserts_and_deletes_behave_like_a_dictionary_across_merges(spark, tables, base_rows):
+    with tables.draft() as draft:
+        draft.replace("keyed", spark.range(-base_rows, 0).selectExpr("id", "id AS n"))
+    (base,) = draft.folders["keyed"]
     expected = {}
     for step in range(20):
         rows = [((step * 3 + n) % 11, step, n == 0) for n in range(4)]
@@ -56,8 +60,10 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compaction(spark, t
             draft.upsert("keyed", frame(spark, "id long, n long, gone boolean", rows), "gone")
         expected |= {key: value for key, value, _ in rows}
         del expected[rows[0][0]]
-        assert bag(tables.read("keyed")) == bag(expected.items())
-    assert len(tables.snapshot().folders["keyed"]) < 5
+        assert bag(tables.read("keyed").where("id >= 0")) == bag(expected.items())
+    assert tables.read("keyed").where("id < 0").count() == base_rows
+    folders = tables.snapshot().folders["keyed"]
+    assert len(folders) <= 6 and (folders[0] == base) == (base_rows > 0)
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
