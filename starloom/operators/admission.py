@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
 from starloom.operators.skew import lookup_join
-from starloom.operators.windows import over_key, position
+from starloom.operators.windows import over_key, position, with_key_totals
 from starloom.schemas import schema
 from starloom.session import tuning
 from starloom.sources.scratch import Scratch, materialize
@@ -53,8 +53,8 @@ def refused_claimants(claims: DataFrame, claimant: str, turn: Sequence[str]) ->
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    slots = claims.groupBy("slot").agg(F.expr("min(value) != max(value) AS contested"))
-    return lookup_join(claims, slots.where("contested"), "slot", "left_semi")
+    bounds = {"least": F.min("value"), "greatest": F.max("value")}
+    return with_key_totals(claims, "slot", bounds).where("least != greatest").drop(*bounds)
 
 
 def _with_group(claims: DataFrame, claimant: str) -> DataFrame:

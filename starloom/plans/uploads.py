@@ -10,6 +10,7 @@ from starloom.functions.digests import file_pair_digest
 from starloom.operators.windows import over_key, running_min
 from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
 from starloom.sources.scratch import reusable
+from starloom.sources.sizes import may_leave_cores_idle
 
 # Uploads are taken in this order.
 ARRIVAL = ["received_at", "upload_id"]
@@ -25,10 +26,15 @@ def _header(file: str) -> Column:
 
 def has_sales_header(file: str = "sales_csv") -> Column:
     """Whether a file starts with exactly the sales fields, in order."""
-    return _header(file) == F.lit(SALES_FIELDS)
+    # The usual spellings are recognised without splitting anything.
+    usual = [F.startswith(file, F.lit(",".join(SALES_FIELDS) + end)) for end in ("\n", "\r\n")]
+    return usual[0] | usual[1] | (_header(file) == F.lit(SALES_FIELDS))
 
 
 def _split_records(uploads: DataFrame, file: str, *keep: str) -> DataFrame:
+    if may_leave_cores_idle(uploads):
+        # Parsing costs far more than moving text, and one row group can hold a lot of files.
+        uploads = uploads.repartition(uploads.sparkSession.sparkContext.defaultParallelism)
     records = uploads.select(*keep, F.explode(data_records(F.col(file))).alias("record"))
     return records.select(*keep, split_fields(F.col("record")).alias("fields"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from starloom.session import shuffle_partitions, tuning
 
 _FAR_LARGER = 32
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -33,3 +34,10 @@ def fits_hash_join(lookup: DataFrame) -> bool:
     """Whether each partition of ``lookup`` fits a hash table, so that neither side is sorted."""
     spark = lookup.sparkSession
     return estimated_bytes(lookup) / shuffle_partitions(spark) < tuning(spark, "broadcastBytes") / 2
+
+
+def may_leave_cores_idle(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too many for one task, yet may lie in fewer row groups than cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    least = tuning(rows.sparkSession, "smallInputBytes") / 4
+    return least <= estimated_bytes(rows) < cores * _ROW_GROUP_BYTES / 2
