@@ -77,6 +77,12 @@ def first_broken_rule() -> Column:
     )
 
 
+def explained_sales(text: DataFrame) -> DataFrame:
+    """As ``parse_sales``, with the ``reason`` of each invalid row."""
+    reason = F.when(~F.col("is_valid"), first_broken_rule())
+    return typed_sales(judge_sales(text).withColumn("reason", reason))
+
+
 def invalid_sales(text: DataFrame) -> DataFrame:
     """The invalid rows, still as text, each with its ``reason``."""
     invalid = judge_sales(text).where("NOT is_valid")

@@ -11,7 +11,7 @@ from starloom.functions.digests import file_pair_digest, rows_digest
 from starloom.operators.merge import union_by_name
 from starloom.plans.screening import SALES_HEADER, delivery_digests, screen_batches
 from starloom.plans.uploads import change_records, has_sales_header, sales_records
-from starloom.plans.validation import parse_changes, parse_sales
+from starloom.plans.validation import explained_sales, parse_changes
 from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
 from starloom.session import run_together
 from starloom.sources.csv_files import CsvFiles
@@ -20,7 +20,7 @@ from starloom.sources.scratch import behind_results
 
 _FAULT_DETAILS = {
     "bad_header": f"the sales header must be {SALES_HEADER}",
-    "invalid_sales": "{invalid_sales} of {sales_rows} sales rows are invalid",
+    "invalid_sales": "{invalid_sales} of {sales_rows} sales rows are invalid: {reasons}",
     "batch_conflict": "{batch_conflict} order versions are sent with differing values",
     "invalid_changes": "{invalid_changes} of {change_rows} customer changes are invalid",
 }
@@ -44,6 +44,19 @@ class Batch:
     delivery_id: int | None = None
 
 
+def _findings(headers: DataFrame, sales: DataFrame, changes: DataFrame, batch: str) -> list[Row]:
+    """The screening of each batch, in order, with its count of invalid rows for each rule."""
+    reasons = (
+        sales.where("NOT is_valid")
+        .groupBy(batch, "reason")
+        .agg(F.expr("concat(reason, ' in ', string(count(*))) AS text"))
+        .groupBy(batch)
+        .agg(F.expr("array_join(sort_array(collect_list(text)), ', ') AS reasons"))
+    )
+    screened = screen_batches(headers, sales, changes, batch)
+    return sorted(screened.join(reasons, batch, "left").collect())
+
+
 def _screened(findings: Row, sales: DataFrame, changes: DataFrame, **identity) -> Batch:
     return Batch(
         sales=sales.selectExpr(*SALES_FIELDS),
@@ -72,7 +85,7 @@ def delivery_batches(
     spark = deliveries.sparkSession
     (sales, sales_of), (changes, changes_of), headers = run_together(
         spark,
-        lambda: behind_results.keep_split(parse_sales(order_feed), "delivery_id"),
+        lambda: behind_results.keep_split(explained_sales(order_feed), "delivery_id"),
         lambda: behind_results.keep_split(parse_changes(region_feed), "delivery_id"),
         lambda: behind_results.keep(identities),
     )
@@ -86,7 +99,7 @@ def delivery_batches(
             batch_hash=findings.fingerprint,
             delivery_id=findings.delivery_id,
         )
-        for findings in sorted(screen_batches(headers, sales, changes, "delivery_id").collect())
+        for findings in _findings(headers, sales, changes, "delivery_id")
     ]
 
 
@@ -101,13 +114,15 @@ def csv_batch(spark: SparkSession, sales_path: str, changes_path: str | None = N
     changes_text = union_by_name(
         change_records(whole_changes), *change_files.large_records(CHANGE_FIELDS)
     )
-    sales, changes = behind_results.keep_all(parse_sales(sales_text), parse_changes(changes_text))
+    sales, changes = behind_results.keep_all(
+        explained_sales(sales_text), parse_changes(changes_text)
+    )
 
     large_ok = set(sales_files.large_by_header) <= {tuple(SALES_FIELDS)}
     header = whole_sales.agg(((F.count_if(~has_sales_header()) == 0) & large_ok).alias("header_ok"))
     parts = [part.withColumn("batch", F.lit(0)) for part in (header, sales, changes)]
     return _screened(
-        screen_batches(*parts, "batch").first(),
+        _findings(*parts, "batch")[0],
         sales,
         changes,
         source_name=str(sales_path).rstrip("/").rpartition("/")[2],

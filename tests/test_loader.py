@@ -191,6 +191,13 @@ def test_a_refused_batch_leaves_nothing_behind(warehouse, tmp_path, case):
     assert sorted((tmp_path / "warehouse").rglob("*")) == stored
 
 
+def test_a_refusal_counts_the_rows_that_break_each_rule(spark, tmp_path):
+    rows = [sale("N6", 5, "K1", quantity, 1) for quantity in (1, 0, -1, "", "2.0")]
+    assert csv_batch(spark, *files(tmp_path, rows)).fault_detail == (
+        "4 of 5 sales rows are invalid: bad_integer in 1, missing_field in 1, out_of_range in 2"
+    )
+
+
 @pytest.mark.parametrize("audit_all", [True, False])
 @pytest.mark.parametrize(
     ("row", "failures"),
