@@ -1 +1 @@
-"""Models learnt from the warehouse. Each comes with a way to judge it on held-out data."""
+"""Models learnt from the warehouse. Each comes with a way to test it on held-out data."""

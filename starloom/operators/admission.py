@@ -11,14 +11,16 @@ sequential, and a chain of refusals can be of any length. It is made parallel in
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.operators.components import connected_components
+from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join
 from starloom.operators.windows import over_key, position, with_key_totals
 from starloom.schemas import schema
@@ -49,7 +51,7 @@ def refused_claimants(claims: DataFrame, claimant: str, turn: Sequence[str]) ->
             still_open = scratch.keep(lookup_join(later, refusals[-1], claimant, "left_anti"))
             pending, count = scratch.keep_counted(_contested(still_open))
         refusals.append(materialize(_decide_in_turn(pending, claimant, turn)))
-    return reduce(DataFrame.unionByName, refusals)
+    return union_by_name(*refusals)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -86,33 +88,31 @@ def _contradicting(
 
 def _decide_in_turn(claims: DataFrame, claimant: str, turn: Sequence[str]) -> DataFrame:
     """Apply the rule to groups of bounded size, each streamed in order through one task."""
+    kind = claims.schema[claimant].dataType
+    columns = schema(**{claimant: kind, "blocked_by": kind})
+    arrow_columns = to_arrow_schema(columns)
 
     def refusals_in(group):
-        holders = {}
-        for place, (name, own) in enumerate(groupby(group, lambda claim: claim.claimant)):
-            wanted = {claim.slot: claim.value for claim in own}
-            rivals = [holders[s] for s in wanted if s in holders and holders[s][2] != wanted[s]]
+        held, holder = {}, {}
+        for place, (name, own) in enumerate(groupby(group, itemgetter(claimant))):
+            wanted = {claim["slot"]: claim["value"] for claim in own}
+            rivals = [holder[slot] for slot, v in wanted.items() if held.get(slot, v) != v]
             if rivals:
-                yield name, min(rivals)[1]
-            else:
-                for slot, value in wanted.items():
-                    holders.setdefault(slot, (place, name, value))
+                yield {claimant: name, "blocked_by": min(rivals)[1]}
+                continue
+            holder.update((slot, (place, name)) for slot in wanted if slot not in held)
+            held.update(wanted)
 
     def decide(batches):
-        rows = (claim for batch in batches for claim in batch.itertuples(index=False))
-        found = []
-        for _, group in groupby(rows, lambda claim: claim.group):
-            found.extend(refusals_in(group))
-            if len(found) >= 10_000:
-                yield pd.DataFrame(found)
-                found = []
-        if found:
-            yield pd.DataFrame(found)
+        rows = (claim for batch in batches for claim in batch.to_pylist())
+        groups = groupby(rows, itemgetter("group"))
+        refusals = (refusal for _, group in groups for refusal in refusals_in(group))
+        while some := list(islice(refusals, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, arrow_columns)
 
-    kind = claims.schema[claimant].dataType
     return (
         claims.repartition("group")
         .sortWithinPartitions("group", *turn)
-        .selectExpr("group", f"{claimant} AS claimant", "slot", "value")
-        .mapInPandas(decide, schema(**{claimant: kind, "blocked_by": kind}))
+        .select("group", claimant, "slot", "value")
+        .mapInArrow(decide, columns)
     )

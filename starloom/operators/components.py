@@ -6,9 +6,10 @@ a long chain as well as a star, by a constant factor in expectation. Passes cont
 edges are few enough for one task, whatever the size of the input.
 """
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.operators.skew import lookup_join
 from starloom.schemas import schema
@@ -63,6 +64,9 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
     """Union-find over a graph whose edges have been counted and found few."""
+    kind = edges.schema["a"].dataType
+    columns = schema(node=kind, component=kind)
+    arrow_columns = to_arrow_schema(columns)
 
     def label(batches):
         parent = {}
@@ -74,10 +78,8 @@ def _label_in_one_task(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 parent[root(b)] = root(a)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(n) for n in parent]})
+        yield pa.record_batch([list(parent), [root(node) for node in parent]], arrow_columns)
 
-    kind = edges.schema["a"].dataType
-    return edges.coalesce(1).mapInPandas(label, schema(node=kind, component=kind))
+    return edges.coalesce(1).mapInArrow(label, columns)

@@ -120,6 +120,21 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     return table.join(F.broadcast(keys), as_list(key), "left_semi")
 
 
+def within_range(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """Filter a large ``table`` to the range that a small ``batch`` has in the text column ``name``.
+
+    The filter reaches the scan. Where ids rise with time, most of a long history is never read.
+    """
+    keys = batch.select(name)
+    if is_small(table) or not fits_broadcast(keys, table):
+        return table
+    ends = [F.try_validate_utf8(end(name)) for end in (F.min, F.max)]
+    least, greatest = keys.agg(*ends).first()
+    if least is None or greatest is None:
+        return table
+    return table.where(F.col(name).between(least, greatest))
+
+
 def per_key(
     rows: DataFrame,
     key: Key,

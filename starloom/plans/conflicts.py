@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import names_where, revenue_cents
 from starloom.functions.parsing import parse_date, parse_timestamp
 from starloom.operators.admission import refused_claimants
-from starloom.operators.skew import lookup_join, per_key
+from starloom.operators.skew import lookup_join, per_key, within_range
 from starloom.operators.windows import with_key_totals
 from starloom.plans.uploads import ARRIVAL, has_sales_header, sales_records
 from starloom.plans.validation import parse_sales, valid_changes, valid_sales
@@ -20,7 +20,8 @@ from starloom.sources.scratch import materialize, reusable
 
 def stored_versions(versions: DataFrame, mentioning: DataFrame) -> DataFrame:
     """Every stored row of the orders whose ``order_id`` occurs in ``mentioning``."""
-    return lookup_join(versions.selectExpr(*RAW_SALES.names), mentioning, "order_id", "left_semi")
+    versions = within_range(versions.selectExpr(*RAW_SALES.names), mentioning, "order_id")
+    return lookup_join(versions, mentioning, "order_id", "left_semi")
 
 
 def _stamped(feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starloom.queries import checks, intake, late_data, model, revenue
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 
 def shuffles(plan: str) -> int:
@@ -48,3 +48,11 @@ def test_a_lookup_of_one_order_reaches_the_scan(spark, sample_tables):
 
 def test_beyond_the_size_check_nothing_is_broadcast(spark, sample_tables, as_if_large):
     assert "Broadcast" not in final_plan(checks.unresolved_references(spark, sample_tables))
+
+
+def test_the_id_range_of_a_small_batch_reaches_the_scan_of_a_large_table(spark, sample_tables):
+    session = spark.newSession()
+    session.conf.set("spark.starloom.smallInputBytes", 0)
+    stored = checks.stored_versions(session, sample_tables)
+    assert "GreaterThanOrEqual(order_id," in final_plan(stored)
+    assert_matches_sql(stored, "stored_versions", sample_tables)

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.queries import streams
 from starloom.sources.published import Draft
+from starloom.sources.tables import stream_table
+from starloom.streaming.orders import LiveStoreRevenue
 from starloom.warehouse import Warehouse
 from starloom.warehouse.layers import LEDGER, REFUSALS
 from tests import awkward
@@ -79,6 +81,21 @@ def test_in_shuffled_pieces_with_crashes(
     assert_matches_sql(result, statement, awkward_tables)
 
 
+def test_a_running_query_commits_each_micro_batch(spark, awkward_tables, tmp_path):
+    rows = table_rows(awkward_tables, "order_versions")
+    for piece in range(3):
+        land(tmp_path, "order_versions", piece, rows[piece::3])
+    live = LiveStoreRevenue(spark, tmp_path / "state")
+    versions = stream_table(spark, tmp_path, "order_versions", files_per_batch=1)
+    query = live.follow(versions, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert live.snapshot().number == 3
+    assert_matches_sql(live.totals(), "daily_store_revenue", awkward_tables)
+
+
 @pytest.mark.parametrize("first", ["order_versions", "customer_history"])
 def test_facts_whichever_side_comes_first(spark, awkward_tables, tmp_path, first):
     names = sorted(["order_versions", "customer_history"], key=lambda name: name != first)
