@@ -36,7 +36,7 @@ def _ranked(totals: DataFrame, *within: str) -> DataFrame:
 
 
 def regional_ranking(sales: DataFrame) -> DataFrame:
-    """Regions ranked by revenue, sorted by rank and then by name."""
+    """Regions ranked by revenue, sorted by rank and name. The window holds a row per region."""
     return _ranked(sales.groupBy("region").agg(*_totals())).orderBy("revenue_rank", "region")
 
 

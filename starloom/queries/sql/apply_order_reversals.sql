@@ -5,7 +5,8 @@ remaining AS (
                WHERE e.order_id = o.order_id AND kind = 'return' AND e.quantity > 0))) AS returned
     FROM current_orders o
     WHERE NOT EXISTS (
-        FROM reversals e WHERE e.order_id = o.order_id AND kind = 'delete' AND occurred_at >= updated_at)
+        FROM reversals e
+        WHERE e.order_id = o.order_id AND kind = 'delete' AND occurred_at >= updated_at)
 )
 SELECT order_id, quantity, returned::INT AS returned_quantity,
        ((quantity - returned) * unit_price_cents)::BIGINT AS net_revenue_cents

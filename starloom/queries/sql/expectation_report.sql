@@ -11,10 +11,12 @@ FROM (VALUES
     ('raw_sales_rows', (SELECT count(*) FROM order_versions), 1255),
     ('committed_batches', (SELECT count(*) FROM batch_ledger), 2),
     ('missing_customer', (SELECT count(*) FROM current_orders ANTI JOIN facts USING (order_id)), 0),
-    ('missing_product', (SELECT count(*) FROM current_orders ANTI JOIN products USING (product_id)), 0),
+    ('missing_product',
+        (SELECT count(*) FROM current_orders ANTI JOIN products USING (product_id)), 0),
     ('missing_store', (SELECT count(*) FROM current_orders ANTI JOIN stores USING (store_id)), 0),
     ('fact_count', (SELECT abs(coalesce(sum(sign), 0)) FROM balance), 0),
-    ('revenue_reconciliation', (SELECT abs(coalesce(sum(sign * revenue_cents), 0)) FROM balance), 0),
+    ('revenue_reconciliation',
+        (SELECT abs(coalesce(sum(sign * revenue_cents), 0)) FROM balance), 0),
     ('duplicate_fact', (SELECT count(DISTINCT order_id) FROM (
         FROM facts QUALIFY count(*) OVER (PARTITION BY order_id) > 1)), 0)
 ) checks(check_name, actual, expected)

@@ -16,8 +16,10 @@ amounts(delivery_id, check_name, amount) AS (
     SELECT delivery_id, unnest(['missing_customer', 'fact_count', 'revenue_reconciliation']),
            unnest([1, 1, quantity::BIGINT * unit_price_cents])
     FROM unresolved
-    UNION ALL SELECT delivery_id, 'missing_product', 1 FROM offered ANTI JOIN products USING (product_id)
-    UNION ALL SELECT delivery_id, 'missing_store', 1 FROM offered ANTI JOIN stores USING (store_id)
+    UNION ALL
+    SELECT delivery_id, 'missing_product', 1 FROM offered ANTI JOIN products USING (product_id)
+    UNION ALL
+    SELECT delivery_id, 'missing_store', 1 FROM offered ANTI JOIN stores USING (store_id)
 )
 SELECT delivery_id, check_name, sum(amount)::BIGINT AS failures
 FROM amounts GROUP BY delivery_id, check_name HAVING failures <> 0

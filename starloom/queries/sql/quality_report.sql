@@ -5,7 +5,8 @@ balance AS (
 )
 SELECT check_name, failures::BIGINT AS failures FROM (VALUES
     ('missing_customer', (SELECT count(*) FROM current_orders ANTI JOIN facts USING (order_id))),
-    ('missing_product', (SELECT count(*) FROM current_orders ANTI JOIN products USING (product_id))),
+    ('missing_product',
+        (SELECT count(*) FROM current_orders ANTI JOIN products USING (product_id))),
     ('missing_store', (SELECT count(*) FROM current_orders ANTI JOIN stores USING (store_id))),
     ('fact_count', (SELECT abs(coalesce(sum(sign), 0)) FROM balance)),
     ('revenue_reconciliation', (SELECT abs(coalesce(sum(sign * revenue_cents), 0)) FROM balance)),

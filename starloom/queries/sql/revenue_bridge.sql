@@ -6,7 +6,8 @@ steps(region, step, cents) AS (
     SELECT region, 'opening', revenue_cents FROM old_sales
     UNION ALL SELECT region, 'closing', revenue_cents FROM sales
     UNION ALL SELECT region, 'added', revenue_cents FROM sales ANTI JOIN old_sales USING (order_id)
-    UNION ALL SELECT region, 'dropped', revenue_cents FROM old_sales ANTI JOIN sales USING (order_id)
+    UNION ALL
+    SELECT region, 'dropped', revenue_cents FROM old_sales ANTI JOIN sales USING (order_id)
     UNION ALL SELECT is_in, 'corrected', now - was FROM kept
     UNION ALL SELECT is_in, 'moved_in', was FROM kept WHERE was_in <> is_in
     UNION ALL SELECT was_in, 'moved_out', was FROM kept WHERE was_in <> is_in

@@ -124,16 +124,9 @@ class Loader:
         draft = self.warehouse.draft()
         if draft.read(LEDGER).where(F.col("batch_hash") == batch.batch_hash).collect():
             return Attempt(result(REPLAYED))
-        raw = draft.read(RAW_SALES)
         try:
             with Scratch() as scratch:
-                stored, history = _within_reach(raw, draft.read(HISTORY), batch, scratch)
-                run_together(
-                    draft.spark,
-                    lambda: _refuse_stored_conflicts(raw if is_small(raw) else stored, batch),
-                    lambda: _refuse_duplicate_history(history, batch),
-                )
-                _pass_gate(self._write(draft, batch, stored, history))
+                self._check_write_and_audit(draft, batch, scratch)
         except BatchRefused as refusal:
             draft.discard()
             return Attempt(result(refusal.status, detail=refusal.detail))
@@ -142,6 +135,21 @@ class Loader:
             raise
         return Attempt(result(LOADED, batch.sales_rows), draft)
 
+    def _check_write_and_audit(self, draft: Draft, batch: Batch, scratch: Scratch) -> None:
+        rivals = draft.read(RAW_SALES)
+        stored = touched_versions(rivals, batch.sales, batch.changes, scratch)
+        if not is_small(rivals):
+            # Saved, the versions within the batch's reach spare every later step the raw layer.
+            stored = rivals = scratch.keep(stored)
+        customers = union_by_name(stored, batch.sales, batch.changes)
+        history = narrow_to(draft.read(HISTORY), customers, "customer_id")
+        run_together(
+            draft.spark,
+            lambda: _refuse_stored_conflicts(rivals, batch),
+            lambda: _refuse_duplicate_history(history, batch),
+        )
+        _pass_gate(self._write(draft, batch, stored, history))
+
     def _write(
         self, draft: Draft, batch: Batch, stored: DataFrame, history: DataFrame
     ) -> DataFrame:
@@ -182,20 +190,6 @@ def register_batch(
         draft.compact(LEDGER)
 
 
-def _within_reach(
-    raw: DataFrame, history: DataFrame, batch: Batch, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The stored versions that a batch can contradict or affect, and the history that they need.
-
-    They are saved if the raw layer is large, so that it is scanned once for all later steps.
-    """
-    stored = touched_versions(raw, batch.sales, batch.changes, scratch)
-    if not is_small(raw):
-        stored = scratch.keep(stored)
-    customers = union_by_name(stored, batch.sales, batch.changes)
-    return stored, narrow_to(history, customers, "customer_id")
-
-
 def _refuse_stored_conflicts(stored: DataFrame, batch: Batch) -> None:
     contradicted = contradicted_rows(stored, batch.sales)
     rows, example = contradicted.selectExpr("count(*)", "min(order_id)").first()
