@@ -1,5 +1,8 @@
 """Loading the waiting deliveries into a warehouse, seen from several sides."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.merge import union_by_name
@@ -8,6 +11,7 @@ from starloom.queries.common import output_root
 from starloom.schemas import FLAG, INT, LONG, TEXT, schema
 from starloom.session import run_together
 from starloom.sources.literals import literal_frame
+from starloom.sources.scratch import Scratch
 from starloom.sources.tables import read_table, read_tables, table_path
 from starloom.warehouse import Batch, Loader, Warehouse, delivery_batches, recovery, run_reports
 from starloom.warehouse.layers import FACTS, totals
@@ -27,23 +31,28 @@ _REVENUE_BY_PERIOD = """
 """
 
 
-def _set_up(spark: SparkSession, data_dir: str, root: str | None) -> tuple[Loader, list[Batch]]:
+@contextmanager
+def _loading(
+    spark: SparkSession, data_dir: str, root: str | None
+) -> Iterator[tuple[Loader, list[Batch]]]:
     """A loader for the warehouse at ``root``, seeded if it is new, and the deliveries to offer."""
     warehouse = Warehouse(spark, output_root(spark, root))
-    _, batches = run_together(
-        spark,
-        lambda: warehouse.seed(*read_tables(spark, data_dir, *SEED_TABLES)),
-        lambda: delivery_batches(*read_tables(spark, data_dir, *DELIVERY_TABLES)),
-    )
-    return Loader(warehouse), batches
+    with Scratch() as scratch:
+        _, batches = run_together(
+            spark,
+            lambda: warehouse.seed(*read_tables(spark, data_dir, *SEED_TABLES)),
+            lambda: delivery_batches(*read_tables(spark, data_dir, *DELIVERY_TABLES), scratch),
+        )
+        yield Loader(warehouse), batches
 
 
 def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Offer every delivery, each all or nothing, and say what became of it."""
-    loader, batches = _set_up(spark, data_dir, root)
+    with _loading(spark, data_dir, root) as (loader, batches):
+        results = loader.offer_all(batches)
     outcomes = [
         (batch.delivery_id, result.source, result.status, result.rows)
-        for batch, result in zip(batches, loader.offer_all(batches))
+        for batch, result in zip(batches, results)
     ]
     columns = schema(delivery_id=LONG, source_name=TEXT, outcome=TEXT, rows_loaded=LONG)
     return literal_frame(spark, outcomes, columns)
@@ -51,19 +60,19 @@ def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None
 
 def load_fact_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Offer every delivery, and return the published fact table."""
-    loader, batches = _set_up(spark, data_dir, root)
-    loader.offer_all(batches)
+    with _loading(spark, data_dir, root) as (loader, batches):
+        loader.offer_all(batches)
     return loader.warehouse.read(FACTS)
 
 
 def audited_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Offer every delivery, and give the table counts and revenue that readers see after each."""
-    loader, batches = _set_up(spark, data_dir, root)
-    warehouse = loader.warehouse
-    attempts = [
-        (batch.delivery_id, loader.offer(batch).status == LOADED, warehouse.snapshot().number)
-        for batch in batches
-    ]
+    with _loading(spark, data_dir, root) as (loader, batches):
+        warehouse = loader.warehouse
+        attempts = [
+            (batch.delivery_id, loader.offer(batch).status == LOADED, warehouse.snapshot().number)
+            for batch in batches
+        ]
     seen = {number for *_, number in attempts} or {0}
     figures = [totals(warehouse.snapshot(n)).selectExpr("*", f"{n} AS commit") for n in seen]
     return (
@@ -79,19 +88,20 @@ def load_restart(spark: SparkSession, data_dir: str, root: str | None = None) ->
     The stop comes after the first commit, so that there is earlier work to keep. The resumed run
     knows nothing but the warehouse's folder.
     """
-    loader, batches = _set_up(spark, data_dir, root)
-    recovery.load_until_interrupted(loader, batches)
+    with _loading(spark, data_dir, root) as (loader, batches):
+        recovery.load_until_interrupted(loader, batches)
 
     resumed = Warehouse(spark, loader.warehouse.root)
     tables = read_tables(spark, data_dir, *DELIVERY_TABLES)
-    Loader(resumed).offer_all(recovery.outstanding_deliveries(resumed, *tables))
+    with Scratch() as scratch:
+        Loader(resumed).offer_all(recovery.outstanding_deliveries(resumed, *tables, scratch))
     return recovery.delivery_accounts(resumed.snapshot())
 
 
 def load_run_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Offer every delivery, write the run's JSON report, and return its regions and total."""
-    loader, batches = _set_up(spark, data_dir, root)
-    results = loader.offer_all(batches)
+    with _loading(spark, data_dir, root) as (loader, batches):
+        results = loader.offer_all(batches)
     report = run_reports.build_report(loader.warehouse.snapshot(), results)
     path = run_reports.write_report(loader.warehouse, report)
     return run_reports.regional_lines(run_reports.read_report(spark, path))
@@ -99,8 +109,8 @@ def load_run_report(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def verified_run_evidence(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load, prove that replays change nothing, and return this run's row of the audit table."""
-    loader, batches = _set_up(spark, data_dir, root)
-    run_reports.verified_run(loader, batches)
+    with _loading(spark, data_dir, root) as (loader, batches):
+        run_reports.verified_run(loader, batches)
     runs = run_reports.evidence_figures(loader.warehouse)
     return runs.orderBy("verified_at", ascending=False).limit(1)
 

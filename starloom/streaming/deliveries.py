@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.plans.reports import daily_totals
 from starloom.sources.literals import literal_frame
 from starloom.sources.published import Draft
+from starloom.sources.scratch import Scratch
 from starloom.streaming.runner import start
 from starloom.warehouse.batches import Batch, delivery_batches
 from starloom.warehouse.layers import REFUSALS, REGION_DAYS, SIDE_TABLES, regional_sales
@@ -36,11 +37,12 @@ def follow_deliveries(
         if done and done[0] == number:
             landed = landed.where(f"delivery_id > {done[1]}")
         first, last = landed.selectExpr("min(delivery_id)", "max(delivery_id)").first()
-        batches = []
-        if first is not None:
-            wanted = f"delivery_id BETWEEN {first} AND {last}"
-            batches = delivery_batches(landed, *[feed.where(wanted) for feed in read_feeds()])
-        _load_micro_batch(loader, batches, number)
+        if first is None:
+            _load_micro_batch(loader, [], number)
+            return
+        feeds = [feed.where(f"delivery_id BETWEEN {first} AND {last}") for feed in read_feeds()]
+        with Scratch() as scratch:
+            _load_micro_batch(loader, delivery_batches(landed, *feeds, scratch), number)
 
     return start(loader.warehouse, deliveries, on_batch, every)
 

@@ -16,7 +16,7 @@ from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
 from starloom.session import run_together
 from starloom.sources.csv_files import CsvFiles
 from starloom.sources.literals import empty_frame
-from starloom.sources.scratch import behind_results
+from starloom.sources.scratch import Scratch, behind_results
 
 _FAULT_DETAILS = {
     "bad_header": f"the sales header must be {SALES_HEADER}",
@@ -70,9 +70,12 @@ def _screened(findings: Row, sales: DataFrame, changes: DataFrame, **identity) -
 
 
 def delivery_batches(
-    deliveries: DataFrame, order_feed: DataFrame, region_feed: DataFrame
+    deliveries: DataFrame,
+    order_feed: DataFrame,
+    region_feed: DataFrame,
+    scratch: Scratch = behind_results,
 ) -> list[Batch]:
-    """The deliveries in order of arrival.
+    """The deliveries in order of arrival, readable for as long as ``scratch`` is kept.
 
     The feeds are parsed once and saved by delivery, so a load reads only its own rows however
     many deliveries there are. One row of findings per delivery is collected, since each delivery
@@ -85,9 +88,9 @@ def delivery_batches(
     spark = deliveries.sparkSession
     (sales, sales_of), (changes, changes_of), headers = run_together(
         spark,
-        lambda: behind_results.keep_split(explained_sales(order_feed), "delivery_id"),
-        lambda: behind_results.keep_split(parse_changes(region_feed), "delivery_id"),
-        lambda: behind_results.keep(identities),
+        lambda: scratch.keep_split(explained_sales(order_feed), "delivery_id"),
+        lambda: scratch.keep_split(parse_changes(region_feed), "delivery_id"),
+        lambda: scratch.keep(identities),
     )
     no_sales, no_changes = empty_frame(spark, schemas.SALES), empty_frame(spark, schemas.HISTORY)
     return [

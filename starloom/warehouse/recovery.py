@@ -10,6 +10,7 @@ from starloom.operators.merge import union_by_name
 from starloom.schemas import VERSION_KEY
 from starloom.session import run_together
 from starloom.sources.published import Snapshot
+from starloom.sources.scratch import Scratch, behind_results
 from starloom.warehouse.batches import Batch, delivery_batches
 from starloom.warehouse.layers import FACTS, HISTORY, LEDGER, RAW_SALES, Warehouse, totals
 from starloom.warehouse.loader import Loader
@@ -38,7 +39,11 @@ def load_until_interrupted(loader: Loader, batches: Iterable[Batch]) -> None:
 
 
 def outstanding_deliveries(
-    warehouse: Warehouse, deliveries: DataFrame, order_feed: DataFrame, region_feed: DataFrame
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    order_feed: DataFrame,
+    region_feed: DataFrame,
+    scratch: Scratch = behind_results,
 ) -> list[Batch]:
     """The deliveries after the last one in the ledger, which is all that a restart has to know.
 
@@ -46,7 +51,8 @@ def outstanding_deliveries(
     """
     last = warehouse.read(LEDGER).agg(F.max("delivery_id")).first()[0]
     later = "true" if last is None else f"delivery_id > {last}"
-    return delivery_batches(*(rows.where(later) for rows in (deliveries, order_feed, region_feed)))
+    tables = [rows.where(later) for rows in (deliveries, order_feed, region_feed)]
+    return delivery_batches(*tables, scratch)
 
 
 def delivery_accounts(state: Snapshot) -> DataFrame:

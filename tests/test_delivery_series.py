@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 import pytest
 
 from starloom.queries import intake, loads, streams
+from starloom.sources.files import Location
+from starloom.sources.scratch import scratch_folder
 from starloom.warehouse import Warehouse
 from starloom.warehouse.layers import FACTS, REFUSALS
 from tests.brute_force import load_deliveries
@@ -28,8 +30,12 @@ def test_every_outcome_of_an_awkward_series(spark, awkward_tables, either_size,
     assert bag(Warehouse(spark, tmp_path).read(FACTS)) == bag(steps[-1].state.facts())
 
 
-def test_published_facts_equal_a_rebuild(spark, sample_tables, steps):
-    assert bag(loads.load_fact_table(spark, sample_tables)) == bag(steps[-1].state.facts())
+def test_facts_equal_a_rebuild_and_no_scratch_is_left(spark, sample_tables, steps, tmp_path):
+    scratch = Location(spark, scratch_folder(spark).path.rpartition("/")[0])
+    before = set(scratch.child_names())
+    facts = loads.load_fact_table(spark, sample_tables, str(tmp_path))
+    assert bag(facts) == bag(steps[-1].state.facts())
+    assert set(scratch.child_names()) == before
 
 
 def test_readers_see_only_published_attempts(spark, sample_tables, steps):
