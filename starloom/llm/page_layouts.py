@@ -109,7 +109,8 @@ class _Designer:
         """An article without a box of its own."""
         tags = ["h1", "p", *self.draw.choices(["p", "p", "p", "h2"], k=self.draw.randint(1, 6))]
         texts = [self.prose() if tag == "p" else self.words(1, 8) for tag in tags]
-        return "".join(f'<{t} {LABEL_ATTRIBUTE}="main">{text}</{t}>' for t, text in zip(tags, texts))
+        blocks = zip(tags, texts)
+        return "".join(f'<{tag} {LABEL_ATTRIBUTE}="main">{text}</{tag}>' for tag, text in blocks)
 
     def page(self) -> str:
         [article] = self.draw.choices([self.article(), self.loose_article(), ""], [85, 10, 5])

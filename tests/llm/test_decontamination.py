@@ -64,7 +64,7 @@ def test_matches_equal_those_of_scanning_every_place(spark, block_bytes):
         expected = matches_by_scanning(words_of(text), items, 5)
         assert [tuple(match) for match in row.matches] == expected
         assert row.n_words == len(words_of(text))
-        assert row.n_hit == len({start + n for start, length, *_ in expected for n in range(length)})
+        assert row.n_hit == len({at + n for at, length, *_ in expected for n in range(length)})
         assert row.longest_match == max((match[1] for match in expected), default=0)
 
 

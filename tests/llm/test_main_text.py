@@ -16,7 +16,7 @@ from tests.support import bag, frame
 # The pages here are made up for the tests.
 PROSE = "The harbour was quiet that morning, and the boats lay still on the grey water."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">About</a><li><a href="/c">Contact</a></ul>'
-STORY = f'<h1>A &amp; B</h1><p>{PROSE}<p>Yes.<h2>More</h2><p>See <a href="/">this</a>,\n  {PROSE}</p>'
+STORY = f"<h1>A &amp; B</h1><p>{PROSE}<p>Yes.<h2>More</h2><p>See <a href=x>this</a>,\n {PROSE}</p>"
 STORY_TEXT = f"A & B\n{PROSE}\nYes.\nMore\nSee this, {PROSE}"
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>"

@@ -1,5 +1,4 @@
 import random
-import string
 
 import pytest
 
@@ -16,7 +15,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
     def prose(words):
         """Made-up words."""
-        return " ".join("".join(draw.choices(string.ascii_lowercase[:8], k=4)) for _ in range(words))
+        return " ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(words))
 
     item = prose(15)
     benchmark = frame(spark, "item_id long, text string", [(1, item)])
