@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from starloom.operators.skew import Key, as_list, lookup_join
 from starloom.operators.windows import following, over_key, overall, position, previous
 from starloom.session import tuning
-from starloom.sources.literals import literal_frame
+from starloom.sources.scratch import materialize
 
 _RECORDS_PER_CELL = 8
 # A history counts as long if a sample that should hold this many of its records holds more.
 _SAMPLED_RECORDS = 32
-# Bounds the broadcast of the calendar grids. Keys beyond it are matched without cells.
-_MAX_GRIDS = 50_000
 
 
 def with_interval_end(records: DataFrame, key: Key, start: str, end: str) -> DataFrame:
@@ -88,13 +86,14 @@ def interval_join(
         inside = f"greatest(least({day}, _last_day), _first_day)"
         return f"coalesce(datediff({inside}, _first_day) div _cell_days, 0)"
 
-    def with_cells(rows: DataFrame, cells: str) -> DataFrame:
-        return rows.join(grids, key, "left").selectExpr(*rows.columns, f"{cells} AS _cell")
+    def with_cells(rows: DataFrame, cells: str, like: DataFrame | None = None) -> DataFrame:
+        gridded = lookup_join(rows, grids, key, "left", like=like)
+        return gridded.selectExpr(*rows.columns, f"{cells} AS _cell")
 
     covered = f"explode(sequence({cell(start)}, {cell(f'date_sub({end}, 1)')}))"
     return lookup_join(
-        with_cells(events, cell(at)),
-        with_cells(intervals, covered),
+        with_cells(events, cell(at), like),
+        with_cells(intervals, covered, starts),
         [*key, "_cell"],
         how,
         like=with_cells(events if like is None else like, cell(at)),
@@ -120,8 +119,6 @@ def _calendar_grids(records: DataFrame, key: list[str], start: str) -> DataFrame
             F.expr(f"max({start}) AS _last_day"),
         )
         .where(f"sampled > {threshold * share}")
-        .orderBy(F.desc("sampled"))
         .selectExpr(*key, "_first_day", "_last_day", f"ceil({cell_days}) AS _cell_days")
     )
-    grids = longest.take(_MAX_GRIDS)
-    return F.broadcast(literal_frame(spark, grids, longest.schema)) if grids else None
+    return None if longest.isEmpty() else materialize(longest)

@@ -22,6 +22,8 @@ Plan = Callable[[DataFrame], DataFrame]
 SAMPLED_ROWS_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
+_REMEMBERED_SEARCHES = 256
+_searched: dict[tuple, HotKeys] = {}
 
 
 def as_list(key: Key) -> list[str]:
@@ -34,15 +36,29 @@ def find_hot_keys(rows: DataFrame, key: Key) -> HotKeys:
     This scans the key columns of ``rows`` once, so pass a stored table rather than the result of
     a shuffle. A key that is hot after deduplication is at least as large before it. All slices
     together number at most ``_MAX_SLICES``, which bounds the result.
+
+    The answer is remembered, so a table is searched once per key however many joins ask. One that
+    has gone stale costs balance and never a row.
     """
     spark = rows.sparkSession
     if is_small(rows):
         return {}
-    min_slice_rows = tuning(spark, "minSliceRows")
+    hashes = rows.select(F.xxhash64(*as_list(key)).alias("key_hash"))
+    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    settings = (tuning(spark, "minSliceRows"), partitions)
+    scan = hashes._jdf.queryExecution().optimizedPlan()
+    question = (scan.semanticHash(), str(scan.stats().sizeInBytes()), settings)
+    if (hot := _searched.get(question)) is None:
+        if len(_searched) >= _REMEMBERED_SEARCHES:
+            _searched.clear()
+        hot = _searched[question] = _search(hashes, *settings)
+    return hot
+
+
+def _search(hashes: DataFrame, min_slice_rows: int, partitions: int) -> HotKeys:
     min_slice = min(SAMPLED_ROWS_PER_SLICE, min_slice_rows)
     counts = dict(
-        rows.select(F.xxhash64(*as_list(key)).alias("key_hash"))
-        .sample(min_slice / min_slice_rows, seed=0)
+        hashes.sample(min_slice / min_slice_rows, seed=0)
         .rollup("key_hash")
         .count()
         .where(F.col("count") >= 2 * min_slice)
@@ -50,7 +66,6 @@ def find_hot_keys(rows: DataFrame, key: Key) -> HotKeys:
         .take(_MAX_SLICES // 2 + 1)
     )
     total = counts.pop(None, 0)
-    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     per_slice = max(min_slice, total / min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
     return {
         key_hash: math.floor(count / per_slice)
@@ -113,11 +128,8 @@ def lookup_join(
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
-    """Drop the rows of a large ``table`` whose key is not in ``batch``, if a broadcast can."""
-    keys = batch.selectExpr(*as_list(key))
-    if is_small(table) or not fits_broadcast(keys, table):
-        return table
-    return table.join(F.broadcast(keys), as_list(key), "left_semi")
+    """Drop the rows of a large ``table`` whose key is not in ``batch``, to spare later steps."""
+    return table if is_small(table) else lookup_join(table, batch, key, "left_semi")
 
 
 def within_range(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -32,8 +33,10 @@ TUNING_DEFAULTS = {
     "broadcastBytes": 8 << 20,
     # A key with more dated records than this is indexed by calendar cell in as-of joins.
     "longHistoryRecords": 256,
-    # A CSV file up to this size is read whole by one task; a larger one is streamed or split.
-    "wholeFileBytes": 16 << 20,
+    # CSV files are parsed in pieces of about this size.
+    "csvPieceBytes": 8 << 20,
+    # A table that is written anew gets a bucket per shuffle partition, up to this many.
+    "maxBuckets": 16_384,
     # The most rows that one task works through in sequence in a graph algorithm.
     "taskGraphRows": 250_000,
 }
@@ -67,5 +70,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Waits for all of them, then returns their results in order or raises the first one's error.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

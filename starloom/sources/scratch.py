@@ -2,7 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +64,8 @@ class Scratch:
 
     def _write(self, rows: DataFrame, by: str | None = None) -> str:
         folder = scratch_folder(rows.sparkSession)
-        self._folders.append(folder)
+        owner = _result_owner.get(self) if self is behind_results else self
+        owner._folders.append(folder)
         rows.write.parquet(folder.path, partitionBy=by)
         return folder.path
 
@@ -74,6 +77,21 @@ def _read_like(rows: DataFrame, path: str) -> DataFrame:
 # The tables that results handed to the caller still read from. An application clears them once it
 # is done with those results; otherwise they stay behind, like Spark's own checkpoints.
 behind_results = Scratch()
+_result_owner: ContextVar[Scratch] = ContextVar("result_owner")
+
+
+@contextmanager
+def unit_of_work() -> Iterator[Scratch]:
+    """Scratch space for a job that hands out no DataFrame, such as a load or a micro-batch.
+
+    It also takes over whatever operators keep behind their results meanwhile, so nothing piles up.
+    """
+    with Scratch() as scratch:
+        outer = _result_owner.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _result_owner.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

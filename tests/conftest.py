@@ -13,7 +13,8 @@ LARGE_DATA_SETTINGS = {
     "spark.starloom.minSliceRows": 2,
     "spark.starloom.broadcastBytes": 0,
     "spark.starloom.longHistoryRecords": 3,
-    "spark.starloom.wholeFileBytes": 0,
+    "spark.starloom.csvPieceBytes": 64,
+    "spark.starloom.maxBuckets": 5,
     "spark.starloom.taskGraphRows": 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

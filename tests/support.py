@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from starloom.queries.sql import statement
 from starloom.schemas import INPUT_TABLES
 from starloom.sources.literals import literal_frame
+from starloom.sources.scratch import scratch_folder
 
 
 def arrow_table(name: str, rows) -> pa.Table:
@@ -46,8 +47,8 @@ def bag(rows) -> Counter:
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     db = duckdb.connect()
-    for name in INPUT_TABLES:
-        db.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        db.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return db
 
 
@@ -73,3 +74,8 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that produced a result."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scratch_tables(spark) -> set[Path]:
+    """The folders that this application has in its scratch space."""
+    return set(Path(scratch_folder(spark).path.removeprefix("file:")).parent.glob("*"))
