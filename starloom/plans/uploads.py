@@ -1,4 +1,8 @@
-"""Uploads: small batches, one per row, with whole files in ``sales_csv`` and ``changes_csv``."""
+"""Uploads: batches whose files are held as text in ``sales_csv`` and ``changes_csv``.
+
+In a table of uploads a row holds both files whole. Files from folders come in pieces instead, each
+with its file's header, so that every row can be parsed on its own.
+"""
 
 from collections.abc import Sequence
 
@@ -35,7 +39,9 @@ def _split_records(uploads: DataFrame, file: str, *keep: str) -> DataFrame:
     if may_leave_cores_idle(uploads):
         # Parsing costs far more than moving text, and one row group can hold a lot of files.
         uploads = uploads.repartition(uploads.sparkSession.sparkContext.defaultParallelism)
-    records = uploads.select(*keep, F.explode(data_records(F.col(file))).alias("record"))
+    records = uploads.select("*", F.posexplode(data_records(F.col(file))).alias("nth", "record"))
+    if "line_no" in keep:
+        records = records.withColumn("line_no", F.expr("records_before + nth + 2"))
     return records.select(*keep, split_fields(F.col("record")).alias("fields"))
 
 
@@ -81,6 +87,17 @@ def with_batch_hash(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("batch_hash", file_pair_digest("sales_csv", "changes_csv"))
 
 
+def as_pieces(uploads: DataFrame) -> DataFrame:
+    """A table of uploads as pieces: one for each upload, with its fingerprint and its ``path``."""
+    whole = ["source_name AS path", "0L AS piece", "0L AS records_before"]
+    return with_batch_hash(uploads).selectExpr("*", *whole)
+
+
+def first_pieces(pieces: DataFrame) -> DataFrame:
+    """One row per sales file: the piece that it starts with."""
+    return pieces.where("piece = 0 AND sales_csv IS NOT NULL")
+
+
 def with_first_upload(hashed: DataFrame) -> DataFrame:
     """Add ``first_upload_id``, the earliest upload with this ``batch_hash``, and ``is_replay``."""
     earliest = {"earliest": running_min(F.struct(*ARRIVAL))}
@@ -97,19 +114,22 @@ def replays(uploads: DataFrame) -> DataFrame:
     return with_first_upload(hashed).drop("received_at")
 
 
-def upload_files(uploads: DataFrame) -> DataFrame:
-    """The files held in uploads, as ``path``, ``name`` and ``content``."""
+def upload_files(
+    uploads: DataFrame, *keep: str, folder: str = "concat(string(upload_id), '/', kind)"
+) -> DataFrame:
+    """The files held in a table of uploads, as ``path``, ``name``, ``size_bytes`` and ``sha256``.
+
+    ``folder`` is the SQL for where a file lies; its ``kind`` is ``sales`` or ``changes``.
+    """
     return (
-        uploads.selectExpr(
-            "upload_id",
-            "source_name AS name",
-            "stack(2, 'sales', sales_csv, 'changes', changes_csv) AS (kind, text)",
-        )
+        uploads.selectExpr("*", "stack(2, 'sales', sales_csv, 'changes', changes_csv) (kind, text)")
         .where("text IS NOT NULL")
         .selectExpr(
-            "concat(string(upload_id), '/', kind, '/', name) AS path",
-            "name",
-            "binary(text) AS content",
+            *keep,
+            f"concat({folder}, '/', source_name) AS path",
+            "source_name AS name",
+            "bigint(octet_length(text)) AS size_bytes",
+            "sha2(text, 256) AS sha256",
         )
     )
 
@@ -126,6 +146,4 @@ def manifest(
         wanted |= name.endswith(suffix)
     for word in excluded_words:
         wanted &= ~name.contains(word)
-    return files.where(wanted).selectExpr(
-        "path", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
-    )
+    return files.where(wanted).select("path", "size_bytes", "sha256")

@@ -1,14 +1,18 @@
 """Defaults and presentation that the queries share."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.star import attributed_orders
+from starloom.sources.published import Table, TableSet
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 # Rows loaded before this day make up the stored state, and later ones the increment.
 CUTOFF = date(2025, 10, 1)
 
@@ -17,6 +21,16 @@ def output_root(spark: SparkSession, root: str | None) -> str:
     return root or scratch_folder(spark).path
 
 
+def store_report(rows: DataFrame, root: str | None) -> DataFrame:
+    """Publish ``rows`` as the table ``report`` under ``root``, and return them as read back."""
+    spark = rows.sparkSession
+    tables = TableSet(spark, output_root(spark, root), {"report": Table(rows.schema)})
+    with tables.draft() as draft:
+        stored = draft.replace("report", rows)
+    log.info("The report is in %s", tables.root)
+    return stored
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The order versions and the customer history."""
     return read_tables(spark, data_dir, "order_versions", "customer_history")

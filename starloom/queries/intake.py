@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
-from starloom.plans import screening, uploads, validation
-from starloom.queries.common import output_root
+from starloom.plans import refusals, screening, uploads, validation
+from starloom.queries.common import output_root, store_report
 from starloom.schemas import FEED_POSITION, LONG, TEXT, schema
-from starloom.sources.csv_files import read_files, read_uploads
+from starloom.sources.csv_files import read_uploads
+from starloom.sources.folders import list_files, with_sha256
 from starloom.sources.published import Table, TableSet
+from starloom.sources.scratch import unit_of_work
 from starloom.sources.tables import read_table, read_tables
 from starloom.warehouse.intake import UploadIntake
 
@@ -29,7 +31,7 @@ def _uploads(spark: SparkSession, data_dir: str, **folders: str | None) -> DataF
     """The files in the given folders or, if none is given, the table of uploads."""
     if any(folders.values()):
         return read_uploads(spark, **folders)
-    return read_table(spark, data_dir, "store_uploads")
+    return uploads.as_pieces(read_table(spark, data_dir, "store_uploads"))
 
 
 def sales_csv_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ def replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_manifest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The size and SHA-256 of every input file, uploaded or below a folder."""
     if folder:
-        return uploads.manifest(read_files(spark, folder))
+        return uploads.manifest(with_sha256(list_files(spark, folder)))
     return uploads.manifest(uploads.upload_files(read_table(spark, data_dir, "store_uploads")))
 
 
@@ -73,6 +75,19 @@ def csv_upload_intake(
     return UploadIntake(spark, output_root(spark, root)).take_in(files)
 
 
+def upload_refusal_report(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    sales_dir: str | None = None,
+    changes_dir: str | None = None,
+) -> DataFrame:
+    """Store and return every faulty header and record of the uploads, with its file and line."""
+    with unit_of_work() as scratch:
+        files = _uploads(spark, data_dir, sales_dir=sales_dir, changes_dir=changes_dir)
+        return store_report(refusals.record_faults(files, scratch), root)
+
+
 def delivery_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of large deliveries, telling exact resends from reordered ones."""
     tables = read_tables(spark, data_dir, "deliveries", "order_feed", "region_feed")

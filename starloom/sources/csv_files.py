@@ -1,168 +1,176 @@
-"""Reading files and folders of files.
+"""Reading CSV files of any size in pieces, each of which is a small CSV file of its own.
 
-Folders are searched at every depth. As everywhere in Spark, names that start with a dot or an
-underscore are taken for bookkeeping and skipped.
+A piece holds its file's header and the records that start in one range of bytes. All pieces are
+then parsed by the expressions in ``functions.csv_text``, so there is one grammar at every size.
+
+A line end inside quotes ends no record, and a task cannot see whether its range begins inside
+quotes. So each range first says how it would end in either case, and these answers are chained
+along the file. That lets any file be split.
 """
 
-import csv
 import io
 import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property, reduce
-from urllib.parse import unquote, urlsplit
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from starloom.functions.digests import rows_digest
-from starloom.schemas import TEXT, schema
+from starloom.functions.csv_text import data_records, split_fields
+from starloom.operators.merge import union_by_name
 from starloom.session import tuning
-from starloom.sources.files import Location, exact_path
-from starloom.sources.literals import empty_frame, literal_frame
+from starloom.sources.folders import list_files, open_file, sha256_of, spread
+from starloom.sources.scratch import materialize
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Quotes are escaped by doubling them, and nothing is trimmed.
+# For Spark's writer: quotes are escaped by doubling them, and nothing is trimmed.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A quote that is still open after this many bytes fails the job, naming the file.
+MAX_QUOTED_BYTES = 256 << 20
 
-_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+# Whole lines in which every quoted field is closed. A quote opens one only at a field's start.
+_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 
 
-def _binary_files(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.load(exact_path(root), format="binaryFile", recursiveFileLookup=True)
+def read_pieces(files: DataFrame, name: str) -> DataFrame:
+    """Listed ``files`` with their text in the column ``name``, in rows numbered by ``piece``.
 
+    ``records_before`` counts the data records in the file's earlier pieces. Every file has a
+    piece 0, which is empty if the file is empty or its ``location`` is null.
+    """
+    step = tuning(files.sparkSession, "csvPieceBytes")
+    last_piece = F.expr(f"greatest(size_bytes - 1, 0) div {step}")
+    pieces = files.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+    start = F.col("piece") * step
+    own = F.struct("location", start.alias("start"), (start + step).alias("end"))
+    unless_last = F.when(F.col("piece") < last_piece, own)
+    before = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+
+    # A range either ends the same way however it began, or keeps or flips the state.
+    flips = F.coalesce(F.sum(F.expr("int(ends[0] > ends[1])")).over(before), F.lit(0))
+    settled = F.last(F.expr("if(ends[0] = ends[1], ends[0] + flips, NULL)"), True).over(before)
+    ranged = (
+        spread(pieces, "path", "piece")
+        .withColumn("ends", _for_each_range(_possible_ends, pa.list_(pa.int32()), unless_last))
+        .withColumn("flips", flips)
+        .withColumn("quoted", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+    )
 
-def read_files(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
-    """Every file at or below ``root``, whole: ``path``, ``name``, ``modified_at`` and ``content``.
+    def text(span: Column) -> Column:
+        return _for_each_range(_piece, pa.binary(), span.withField("quoted", F.col("quoted")))
 
-    ``path`` is relative to ``root``. Files larger than ``max_bytes`` are left to the caller.
-    """
-    root = Location(spark, str(root)).qualified()
-    files = _binary_files(spark, root)
-    # Spark lists empty files but gives them no row, so the names come from its listing.
-    listed = [(unquote(urlsplit(uri).path),) for uri in files.inputFiles()]
-    root_length = len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/"))
-    wanted = files if max_bytes is None else files.where(F.col("length") <= max_bytes)
-    location = F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("location")
-    empty = (
-        literal_frame(spark, listed, schema(location=TEXT))
-        .join(files.select(location), "location", "left_anti")
-        .selectExpr("location", "0L AS modified_micros", "X'' AS content")
+    counted = (
+        spread(ranged, "path", "piece")
+        .withColumn("records", F.size(data_records(text(unless_last).cast("string"))))
+        .withColumn("records_before", F.coalesce(F.sum("records").over(before), F.lit(0)))
     )
-    modified = F.unix_micros("modificationTime").alias("modified_micros")
-    return (
-        wanted.select(location, modified, "content")
-        .unionByName(empty)
-        .selectExpr(
-            f"substr(location, {root_length + 2}) AS path",
-            "substring_index(location, '/', -1) AS name",
-            "TIMESTAMP_NTZ '1970-01-01' + modified_micros * INTERVAL 1 MICROSECOND AS modified_at",
-            "content",
-        )
+    # Coming out of a generator, the text is read once however it is filtered later.
+    once = F.explode(F.array(text(own).cast("string"))).alias(name)
+    return spread(counted, "path", "piece").select(*pieces.columns, "records_before", once)
+
+
+def read_by_position(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Listed, headed files as text columns called ``names``, whatever the headers say."""
+    records = read_pieces(files, "text").select(F.explode(data_records(F.col("text"))))
+    return records.select(split_fields(F.col("col")).alias("fields")).selectExpr(
+        *[f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(names)]
     )
 
 
 def read_uploads(
     spark: SparkSession, sales_dir: str | None = None, changes_dir: str | None = None
 ) -> DataFrame:
-    """Folders of small files as a table of uploads, received when the sales file was last written.
+    """Folders of files as pieces of uploads, in the layout of ``plans.uploads.as_pieces``.
 
-    A changes file belongs to the sales file with the same relative path. Without such a sales file
-    it makes an upload whose sales file is empty, so that it is refused and not overlooked.
+    An upload is received when its sales file was last written. A changes file belongs to the sales
+    file with the same relative path. Without such a sales file it makes an upload whose sales file
+    is empty, so that it is refused and not overlooked.
     """
-    sides = [
-        read_files(spark, folder).selectExpr("path", "name", *columns)
-        for folder, columns in (
-            (sales_dir, ["string(content) AS sales_csv", "modified_at"]),
-            (changes_dir, ["string(content) AS changes_csv"]),
-        )
-        if folder
-    ]
-    if not sides:
+    folders = {"sales": sales_dir, "changes": changes_dir}
+    if not any(folders.values()):
         raise ValueError("Name a folder of sales files, a folder of changes files, or both")
-    paired = reduce(lambda a, b: a.join(b, ["path", "name"], "full"), sides)
-    sales, received = ("sales_csv", "modified_at") if sales_dir else ("NULL", "NULL")
-    return paired.selectExpr(
-        "xxhash64(path) AS upload_id",
-        "name AS source_name",
-        f"coalesce({received}, TIMESTAMP_NTZ '1970-01-01') AS received_at",
-        f"coalesce({sales}, '') AS sales_csv",
-        "changes_csv" if changes_dir else "string(NULL) AS changes_csv",
+    listed = union_by_name(
+        *[list_files(spark, at).withColumn("kind", F.lit(k)) for k, at in folders.items() if at]
+    )
+    file = "struct(location, size_bytes, modified_at)"
+    paired = listed.groupBy("path", "name").agg(
+        *[F.expr(f"max(if(kind = '{kind}', {file}, NULL)) AS {kind}") for kind in folders]
+    )
+    uploads = materialize(
+        spread(paired, "name", "path").select(
+            F.xxhash64("path").alias("upload_id"),
+            F.col("name").alias("source_name"),
+            F.expr("coalesce(sales.modified_at, TIMESTAMP_NTZ '1970-01-01') AS received_at"),
+            sha256_of("sales.location", "changes.location").alias("batch_hash"),
+            "path",
+            *folders,
+        )
     )
+    pieces = [read_pieces(uploads.select("*", f"{kind}.*"), f"{kind}_csv") for kind in folders]
+    return union_by_name(*pieces).drop(*folders, "location", "size_bytes", "modified_at")
 
 
-def read_by_position(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[str], quoted_line_ends: bool = True
-) -> DataFrame:
-    """Headed CSV files as text columns called ``names``, whatever the headers say.
+def _for_each_range(read, kind: pa.DataType, span: Column) -> Column:
+    """Call ``read`` with the fields of each ``span``, holding one result at a time."""
 
-    Spark can split a file between tasks only if no field holds a line end.
-    """
-    columns = schema(**dict.fromkeys(names, TEXT))
-    reader = spark.read.schema(columns).options(**CSV_DIALECT, multiLine=quoted_line_ends)
-    return reader.csv([exact_path(str(path)) for path in paths])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for fields in batch.to_pylist():
+                yield pa.array([fields and read(**fields)], kind)
 
+    return F.arrow_udf(run, "binary" if kind == pa.binary() else "array<int>")(span)
 
-class CsvFiles:
-    """The CSV files at or below a path, or none if the path is None.
 
-    ``small`` holds the files that one task can take whole. The ``large`` ones are read in pieces.
-    """
+def _ends_quoted(lines: bytes, quoted: bool) -> bool:
+    return not _CLOSED.fullmatch(b'"' * quoted + lines)
+
+
+def _lines(file: io.BufferedReader, start: int, end: int) -> bytes:
+    """The whole lines that begin at or after ``start`` and before ``end``."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline(end - start + 1)
+    lines = file.read(end - file.tell())
+    return lines + file.readline() if lines and not lines.endswith(b"\n") else lines
+
+
+def _rest_of_record(file: io.BufferedIOBase, location: str) -> bytes:
+    """From a line that begins inside quotes, the lines up to the end of its record."""
+    rest = bytearray()
+    for line in iter(file.readline, b""):
+        rest += line
+        if not _ends_quoted(line, True):
+            break
+        if len(rest) > MAX_QUOTED_BYTES:
+            raise ValueError(f"A quote in {location} is never closed")
+    return bytes(rest)
+
+
+def _possible_ends(location: str, start: int, end: int) -> list[int]:
+    """Whether a range's lines end inside quotes, if they begin outside and if they begin inside."""
+    with io.BufferedReader(open_file(location)) as file:
+        lines = _lines(file, start, end)
+    return [int(_ends_quoted(lines, quoted)) for quoted in (False, True)]
+
+
+def _piece(location: str | None, start: int, end: int, quoted: bool) -> bytes:
+    if location is None:
+        return b""
+
+    def records(start: int, end: int, quoted: bool) -> bytes:
+        lines = _lines(file, start, end)
+        if quoted:
+            lines = lines[len(_rest_of_record(io.BytesIO(lines), location)) :]
+        return lines + _rest_of_record(file, location) if _ends_quoted(lines, False) else lines
 
-    def __init__(self, spark: SparkSession, path: str | None):
-        self._spark = spark
-        self.count = 0
-        self.small = empty_frame(spark, schema(content=BinaryType()))
-        self.large: list[str] = []
-        if path is not None:
-            limit = tuning(spark, "wholeFileBytes")
-            files = _binary_files(spark, str(path))
-            self.count = len(files.inputFiles())
-            self.small = read_files(spark, path, limit).select("content")
-            large = files.where(F.col("length") > limit).select("path")
-            self.large = [row.path for row in large.collect()]
-
-    @cached_property
-    def large_by_header(self) -> dict[tuple[str, ...], list[str]]:
-        """The large files, grouped by their headers. Only the start of each file is read."""
-        groups = {}
-        with ThreadPoolExecutor(16) as pool:
-            for path, names in zip(self.large, pool.map(self._header, self.large)):
-                groups.setdefault(names, []).append(path)
-        return groups
-
-    def _header(self, path: str) -> tuple[str, ...]:
-        wanted = 1 << 12
-        while True:
-            start = Location(self._spark, path).read_bytes(wanted)
-            text = io.StringIO(start.decode(errors="replace"), newline="")
-            names = next(csv.reader(text))
-            if text.read(1) or len(start) < wanted:
-                return tuple(names)
-            wanted *= 4
-
-    @cached_property
-    def _lines(self) -> Row:
-        unbalanced = F.expr("""bool_or(regexp_count(value, '"') % 2 = 1) AS quoted_line_ends""")
-        lines = self._spark.read.text([exact_path(path) for path in self.large], lineSep="\n")
-        return lines.agg(rows_digest(["value"]).alias("digest"), unbalanced).first()
-
-    def large_digest(self) -> str:
-        """A digest of the large files' lines, computed in parallel, that ignores their order."""
-        return self._lines.digest if self.large else ""
-
-    def large_records(self, names: Sequence[str]) -> list[DataFrame]:
-        """The columns called ``names`` in each large file's own header; a frame per header."""
-        frames = []
-        for header, paths in self.large_by_header.items():
-            slots = [f"field_{index}" for index in range(max(len(header), 1))]
-            slot_of = dict(zip(header, slots))
-            fields = read_by_position(self._spark, paths, slots, self._lines.quoted_line_ends)
-            named = [f"{slot_of.get(name, 'string(NULL)')} AS {name}" for name in names]
-            frames.append(fields.selectExpr(*named))
-        return frames
+    with io.BufferedReader(open_file(location)) as file:
+        own = records(start, end, quoted)
+        return records(0, 1, False) + own if start and own else own

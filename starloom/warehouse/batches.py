@@ -1,20 +1,21 @@
 """Batches as the loader takes them: parsed, screened and fingerprinted, from feeds or CSV files."""
 
-import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.functions.digests import file_pair_digest, rows_digest
+from starloom.functions.digests import rows_digest
 from starloom.operators.merge import union_by_name
+from starloom.plans.refusals import record_faults
 from starloom.plans.screening import SALES_HEADER, delivery_digests, screen_batches
-from starloom.plans.uploads import change_records, has_sales_header, sales_records
+from starloom.plans.uploads import change_records, first_pieces, has_sales_header, sales_records
 from starloom.plans.validation import explained_sales, parse_changes
 from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
 from starloom.session import run_together
-from starloom.sources.csv_files import CsvFiles
+from starloom.sources.csv_files import read_pieces
+from starloom.sources.folders import list_files, sha256_of, with_sha256
 from starloom.sources.literals import empty_frame
 from starloom.sources.scratch import Scratch, behind_results
 
@@ -24,13 +25,22 @@ _FAULT_DETAILS = {
     "batch_conflict": "{batch_conflict} order versions are sent with differing values",
     "invalid_changes": "{invalid_changes} of {change_rows} customer changes are invalid",
 }
+_SHOWN_CHARS = 500
+# The faulty records that can stand as an example of each fault.
+_EXAMPLES = {
+    "bad_header": "reason = 'bad_header'",
+    "invalid_sales": "file_kind = 'sales' AND reason != 'batch_conflict'",
+    "batch_conflict": "reason = 'batch_conflict'",
+    "invalid_changes": "file_kind = 'changes'",
+}
 
 
 @dataclass(frozen=True)
 class Batch:
     """Typed sales rows and customer changes that load together or not at all.
 
-    ``fault`` names what is wrong with the batch on its own, if anything.
+    ``fault`` names what is wrong with the batch on its own, if anything. A batch from CSV has the
+    ``path`` and ``sha256`` of its ``files``, and a ``fault_place`` that shows a faulty record.
     """
 
     source_name: str
@@ -41,7 +51,9 @@ class Batch:
     change_rows: int
     fault: str | None = None
     fault_detail: str = ""
+    fault_place: str = ""
     delivery_id: int | None = None
+    files: DataFrame | None = None
 
 
 def _findings(headers: DataFrame, sales: DataFrame, changes: DataFrame, batch: str) -> list[Row]:
@@ -106,46 +118,65 @@ def delivery_batches(
     ]
 
 
-def csv_batch(spark: SparkSession, sales_path: str, changes_path: str | None = None) -> Batch:
-    """One batch from a sales CSV file or folder, and optionally a changes file or folder."""
-    sales_files, change_files = CsvFiles(spark, sales_path), CsvFiles(spark, changes_path)
-    if not sales_files.count:
-        raise FileNotFoundError(f"There is no sales file at {sales_path}")
-    whole_sales = sales_files.small.selectExpr("string(content) AS sales_csv")
-    whole_changes = change_files.small.selectExpr("string(content) AS changes_csv")
-    sales_text = union_by_name(sales_records(whole_sales), *sales_files.large_records(SALES_FIELDS))
-    changes_text = union_by_name(
-        change_records(whole_changes), *change_files.large_records(CHANGE_FIELDS)
+def csv_batch(
+    spark: SparkSession,
+    sales_path: str,
+    changes_path: str | None = None,
+    scratch: Scratch = behind_results,
+) -> Batch:
+    """One batch from a sales CSV file or folder, and optionally a changes file or folder.
+
+    Its rows, fault and fingerprint depend on the files' bytes, and not on their names or sizes.
+    """
+    sales_files = list_files(spark, sales_path, scratch)
+    no_files = empty_frame(spark, sales_files.schema)
+    change_files = list_files(spark, changes_path, scratch) if changes_path else no_files
+    listed = union_by_name(
+        sales_files.selectExpr("*", "true AS is_sales"),
+        change_files.selectExpr("*", "false AS is_sales"),
     )
-    sales, changes = behind_results.keep_all(
-        explained_sales(sales_text), parse_changes(changes_text)
+    sales_text = read_pieces(sales_files, "sales_csv")
+    changes_text = read_pieces(change_files, "changes_csv")
+    sales, changes, files = scratch.keep_all(
+        explained_sales(sales_records(sales_text)),
+        parse_changes(change_records(changes_text)),
+        with_sha256(listed),
     )
-
-    large_ok = set(sales_files.large_by_header) <= {tuple(SALES_FIELDS)}
-    header = whole_sales.agg(((F.count_if(~has_sales_header()) == 0) & large_ok).alias("header_ok"))
+    header = first_pieces(sales_text).agg((F.count_if(~has_sales_header()) == 0).alias("header_ok"))
     parts = [part.withColumn("batch", F.lit(0)) for part in (header, sales, changes)]
-    return _screened(
-        _findings(*parts, "batch")[0],
+    (findings,), batch_hash = run_together(
+        spark, lambda: _findings(*parts, "batch"), lambda: _fingerprint(files, sales_path)
+    )
+    batch = _screened(
+        findings,
         sales,
         changes,
         source_name=str(sales_path).rstrip("/").rpartition("/")[2],
-        batch_hash=_fingerprint(sales_files, change_files),
+        batch_hash=batch_hash,
+        files=files.selectExpr("location AS path", "sha256", f"'{batch_hash}' AS batch_hash"),
     )
-
-
-def _fingerprint(sales: CsvFiles, changes: CsvFiles) -> str:
-    """The SHA-256 of a modest pair of files, as for an upload.
-
-    That hash is sequential, so anything larger is identified by digests of its files or lines.
-    """
-    if sales.count == 1 and changes.count <= 1 and not (sales.large or changes.large):
-        pair = union_by_name(
-            sales.small.selectExpr("content AS sales"),
-            changes.small.selectExpr("content AS changes"),
-        )
-        return pair.agg(file_pair_digest("max(sales)", "max(changes)")).first()[0]
-    digests = [
-        (files.small.agg(rows_digest(["sha2(content, 256)"])).first()[0], files.large_digest())
-        for files in (sales, changes)
-    ]
-    return hashlib.sha256(repr(digests).encode()).hexdigest()
+    if not batch.fault:
+        return batch
+    pieces = union_by_name(sales_text, changes_text).withColumn("upload_id", F.lit(0))
+    faults = record_faults(pieces, scratch).where(_EXAMPLES[batch.fault])
+    first = faults.orderBy("source_name", "line_no").first()
+    place = f"line {first.line_no} of {first.source_name} ({first.reason})"
+    record = f": {first.record_text[:_SHOWN_CHARS]}" if first.record_text else ""
+    return replace(batch, fault_place=place + record)
+
+
+def _fingerprint(files: DataFrame, sales_path: str) -> str:
+    """The SHA-256 of a pair of files, as for an upload, or else a digest of the files' digests."""
+    found = files.where("is_sales OR size_bytes > 0").agg(
+        F.expr("count_if(is_sales) AS sales_files"),
+        F.expr("count(*) AS files"),
+        F.expr("max(if(is_sales, location, NULL)) AS sales"),
+        F.expr("max(if(is_sales, NULL, location)) AS changes"),
+        F.sha2(rows_digest(["is_sales", "sha256"]), 256).alias("of_digests"),
+    )
+    figures = found.first()
+    if not figures.sales_files:
+        raise FileNotFoundError(f"There is no sales file at {sales_path}")
+    if figures.sales_files > 1 or figures.files > 2:
+        return figures.of_digests
+    return found.select(sha256_of("sales", "changes")).first()[0]

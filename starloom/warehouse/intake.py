@@ -1,4 +1,4 @@
-"""Taking in many small CSV batches in one run, instead of one commit for each."""
+"""Taking in many CSV batches in one run, instead of one commit for each."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from starloom.plans.screening import screen_batches
 from starloom.plans.uploads import (
     ARRIVAL,
     change_records,
+    first_pieces,
     has_sales_header,
     sales_records,
-    with_batch_hash,
     with_first_upload,
 )
 from starloom.plans.validation import parse_changes, parse_sales
@@ -42,11 +42,11 @@ class UploadIntake(TableSet):
     def take_in(self, uploads: DataFrame) -> DataFrame:
         """Stage the sound uploads whose content is new, and return the outcome of every upload.
 
-        ``csv_files.read_uploads`` makes ``uploads`` from folders of files.
+        ``uploads`` come from ``csv_files.read_uploads`` or from ``uploads.as_pieces``.
         """
         with Scratch() as scratch, self.draft() as draft:
             files, sales, changes = scratch.keep_all(
-                with_batch_hash(uploads).select(
+                first_pieces(uploads).select(
                     *ARRIVAL, "source_name", "batch_hash", has_sales_header().alias("header_ok")
                 ),
                 parse_sales(sales_records(uploads, "upload_id")),

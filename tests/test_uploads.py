@@ -8,7 +8,8 @@ import pytest
 from starloom.plans.uploads import change_records, manifest, sales_records
 from starloom.queries import checks, intake
 from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
-from starloom.sources.csv_files import read_files, read_uploads
+from starloom.sources.csv_files import read_uploads
+from starloom.sources.folders import list_files, with_sha256
 from starloom.warehouse.intake import CHANGES, LEDGER, SALES, UploadIntake
 from tests import brute_force
 from tests.awkward import HEADER
@@ -112,7 +113,7 @@ def landing(tmp_path):
 
 
 def test_manifest_of_a_folder_has_deep_and_empty_files(spark, landing):
-    assert bag(manifest(read_files(spark, f"{landing}/"))) == bag(
+    assert bag(manifest(with_sha256(list_files(spark, f"{landing}/")))) == bag(
         (name, len(text.encode()), hashlib.sha256(text.encode()).hexdigest())
         for name, text in FILES.items()
         if name.endswith(".csv") and "probe" not in name
