@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import Key, as_list
-from starloom.sources.scratch import materialize
+from starloom.operators.versions import repeated_keys
 
 
 class AmbiguousMerge(ValueError):
@@ -57,29 +57,18 @@ def differing_rows(pairs: DataFrame, key: Key, columns: Sequence[str]) -> DataFr
     )
 
 
-def merge_rows(target: DataFrame, source: DataFrame, key: Key) -> DataFrame:
-    """Overwrite the matches in ``target``, insert the rest of ``source`` and delete nothing.
-
-    ``action`` is ``inserted``, ``updated``, ``unchanged``, or ``kept`` for a row that only the
-    target has. The merge is computed at once, and refused if the source has a key twice.
-    """
+def with_merge_action(source: DataFrame, target: DataFrame, key: Key) -> DataFrame:
+    """Add to each source row the ``action`` of merging it: inserted, updated or unchanged."""
     key = as_list(key)
-    columns = [name for name in target.columns if name not in key]
-    counted = source.groupBy(*key).agg(
-        F.expr("count(*) AS copies"), *[F.first(name).alias(name) for name in columns]
-    )
-    merged = materialize(
-        pair_states(target, counted, key).selectExpr(
-            *key,
-            *[f"if(new_present, new_{name}, old_{name}) AS {name}" for name in columns],
-            f"""CASE WHEN NOT old_present THEN 'inserted'
-                     WHEN NOT new_present THEN 'kept'
-                     WHEN {_unchanged(columns)} THEN 'unchanged'
-                     ELSE 'updated' END AS action""",
-            "new_copies",
-        )
+    values = f"struct({', '.join(name for name in target.columns if name not in key)})"
+    return source.join(target.selectExpr(*key, f"{values} AS _old"), key, "left").selectExpr(
+        *target.columns,
+        f"if(_old IS NULL, 'inserted', if(_old = {values}, 'unchanged', 'updated')) AS action",
     )
-    repeated = merged.where("new_copies > 1").agg(F.min(F.struct(*key))).first()[0]
+
+
+def require_unambiguous(source: DataFrame, key: Key) -> None:
+    """Raise ``AmbiguousMerge`` if the source of a merge has a key twice."""
+    repeated = repeated_keys(source, key).agg(F.min(F.struct(*as_list(key)))).first()[0]
     if repeated is not None:
         raise AmbiguousMerge(f"The source has more than one row for {repeated.asDict()}")
-    return merged.drop("new_copies")

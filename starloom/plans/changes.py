@@ -14,7 +14,7 @@ from starloom.functions.measures import loaded_before, names_where, revenue_cent
 from starloom.operators.intervals import as_of_join
 from starloom.operators.merge import with_prefix
 from starloom.operators.skew import lookup_join
-from starloom.plans.quality import flag_references, resolves, with_customer_since
+from starloom.plans.quality import flag_references, resolves, with_customer_since, with_fact
 from starloom.plans.star import current_orders, with_customer
 from starloom.schemas import PAYLOAD, VERSION_ORDER
 from starloom.sources.scratch import reusable
@@ -75,9 +75,8 @@ def entries_after_upsert(
         "order_id", "published_cents", *[f"new_{name} AS {name}" for name in PAYLOAD]
     )
     orders = with_customer_since(orders, history, like=versions)
-    return flag_references(orders, products, stores).selectExpr(
-        "*", "if(missing_customer, published_cents, staged_cents) AS fact_cents"
-    )
+    staged = flag_references(orders, products, stores)
+    return with_fact(staged, "if(missing_customer, published_cents, staged_cents)")
 
 
 def corrections(versions: DataFrame, cutoff: date) -> DataFrame:

@@ -1,8 +1,8 @@
 """The six checks that guard every publication, and the reports that explain them.
 
 The checks read *entries*. An entry has a staged side (``staged_orders``, ``staged_cents`` and the
-three ``missing_*`` flags), a fact side (``order_id`` and ``fact_cents``), or both. So one pass over
-entries audits stored tables, an upsert that was never written, or many batches.
+three ``missing_*`` flags), a fact side (one order's ``facts`` and ``fact_cents``), or both. So one
+pass over entries audits stored tables, an upsert that was never written, or many batches.
 """
 
 import json
@@ -84,35 +84,43 @@ def condensed(staged: DataFrame) -> DataFrame:
 
 
 def against_table(staged: DataFrame, facts: DataFrame) -> DataFrame:
-    """Entries that compare staged orders with a stored fact table."""
-    return union_by_name(staged, facts.selectExpr("order_id", "revenue_cents AS fact_cents"))
+    """Entries that compare staged orders with a stored fact table, counted in its own buckets."""
+    per_order = facts.groupBy("order_id").agg(
+        F.expr("count(*) AS facts"), wide_sum(F.expr("revenue_cents")).alias("fact_cents")
+    )
+    return union_by_name(staged, per_order)
+
+
+def with_fact(staged: DataFrame, cents: str) -> DataFrame:
+    """Give each staged order the one fact worth the SQL ``cents``, or none where that is null."""
+    return staged.selectExpr("*", f"{cents} AS fact_cents", f"int({cents} IS NOT NULL) AS facts")
 
 
 def against_rebuild(staged: DataFrame) -> DataFrame:
     """Entries that compare staged orders with the facts that a rebuild makes of them."""
-    return staged.withColumn("fact_cents", F.expr("if(missing_customer, NULL, staged_cents)"))
+    return with_fact(staged, "if(missing_customer, NULL, staged_cents)")
 
 
 def measure(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The six checks, ``fact_rows`` and ``revenue_cents`` as columns, in one row per ``by``."""
-    # Only facts are counted per order. Other entries share a null key and merge before the shuffle.
-    per_order = entries.groupBy(*by, F.expr("if(fact_cents IS NULL, NULL, order_id)")).agg(
+    sums = entries.groupBy(*by).agg(
         *[F.expr(f"sum(if({name}, staged_orders, 0)) AS {name}") for name in REFERENCE_CHECKS],
         F.expr("sum(coalesce(staged_orders, 0)) AS staged"),
-        F.expr("count(fact_cents) AS facts"),
+        F.expr("sum(coalesce(facts, 0)) AS fact_rows"),
+        F.expr("count_if(facts > 1) AS doubled"),
         wide_sum(F.expr("coalesce(staged_cents, 0)")).alias("staged_cents"),
         wide_sum(F.expr("coalesce(fact_cents, 0)")).alias("fact_cents"),
     )
     figures = {
-        **{name: f"sum({name})" for name in REFERENCE_CHECKS},
-        "fact_count": "abs(sum(staged) - sum(facts))",
-        "revenue_reconciliation": "abs(sum(staged_cents) - sum(fact_cents))",
-        "duplicate_fact": "count_if(facts > 1)",
-        "fact_rows": "sum(facts)",
-        "revenue_cents": "sum(fact_cents)",
+        **{name: name for name in REFERENCE_CHECKS},
+        "fact_count": "abs(staged - fact_rows)",
+        "revenue_reconciliation": "abs(staged_cents - fact_cents)",
+        "duplicate_fact": "doubled",
+        "fact_rows": "fact_rows",
+        "revenue_cents": "fact_cents",
     }
-    return per_order.groupBy(*by).agg(
-        *[F.expr(f"bigint(coalesce({value}, 0)) AS {name}") for name, value in figures.items()]
+    return sums.selectExpr(
+        *by, *[f"bigint(coalesce({value}, 0)) AS {name}" for name, value in figures.items()]
     )
 
 

@@ -4,6 +4,8 @@ Parquet tables have no transactions, so jobs follow a convention instead. Every
 folder, and a numbered JSON file in ``_commits`` lists the folders that make up each table. Readers
 use the highest number, so creating that one file publishes everything at once, and whatever a
 failed job left behind is never seen. One writer at a time is assumed.
+
+Tables with a key are stored in Spark's buckets, so that reading them by that key needs no shuffle.
 """
 
 import json
@@ -14,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.merge import union_by_name
+from starloom.operators.skew import find_hot_keys
 from starloom.schemas import FLAG, INT, schema
+from starloom.session import shuffle_partitions, tuning
+from starloom.sources.catalog import Buckets, read_buckets, write_buckets
 from starloom.sources.files import FreshFolder, Location, exact_path
 from starloom.sources.literals import empty_frame
 from starloom.sources.sizes import estimated_bytes
 
-# Once a keyed table has this many change sets they are merged: with each other while they are
-# small beside the base, and otherwise into the base.
-_MAX_CHANGE_SETS = 16
+# A keyed table is rewritten once its change sets amount to a tenth of its base and to this size.
+# Each counts for at least the cost of opening it.
+_MIN_REWRITE_BYTES = 64 << 20
+_OPENING_BYTES = 4 << 20
 _CHANGE_MARKS = schema(_change_set=INT, _deleted=FLAG)
 
 
@@ -37,10 +44,15 @@ def _in_force(changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declared columns and, if it takes upserts, its key."""
+    """A table's declared columns, its ``key`` if it takes upserts, and else any bucket columns."""
 
     schema: StructType
     key: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+
+    @property
+    def stored_schema(self) -> StructType:
+        return schema(self.schema, _CHANGE_MARKS) if self.key else self.schema
 
 
 class TableSet:
@@ -110,24 +122,36 @@ class Snapshot:
         table = self.table_set.tables[name]
         folders = self.folders.get(name, [])
         if not table.key:
-            return self._scan(table.schema, folders)
+            return self._scan(name, table.schema, folders)
         base, changes = self._base_and_changes(name)
         if len(folders) > 1:
             unchanged = base.join(changes.selectExpr(*table.key), list(table.key), "left_anti")
             base = unchanged.unionByName(_in_force(changes, table.key))
         return base.where("_deleted IS NOT TRUE").selectExpr(*table.schema.names)
 
+    def file_groups(self, name: str, folders: list[str]) -> list[tuple[list[str], Buckets | None]]:
+        """The paths of some of a table's folders, in groups that can be read as one."""
+        own = [f"{self.table_set.root}/{folder}" for folder in folders if ":" not in folder]
+        adopted = [([folder], None) for folder in folders if ":" in folder]
+        return adopted + [(own, self._buckets(name))] * bool(own)
+
+    def _buckets(self, name: str) -> Buckets | None:
+        table, count = self.table_set.tables[name], self.marks.get(f"buckets of {name}")
+        return Buckets(count, table.key or table.bucket_by) if count else None
+
     def _base_and_changes(self, name: str) -> tuple[DataFrame, DataFrame]:
         """A keyed table's first folder, and the change sets that have been laid over it."""
-        marked = schema(self.table_set.tables[name].schema, _CHANGE_MARKS)
-        folders = self.folders.get(name, [])
-        return self._scan(marked, folders[:1]), self._scan(marked, folders[1:])
+        marked, folders = self.table_set.tables[name].stored_schema, self.folders.get(name, [])
+        return self._scan(name, marked, folders[:1]), self._scan(name, marked, folders[1:])
 
-    def _scan(self, columns: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, columns)
-        paths = [name if ":" in name else f"{self.table_set.root}/{name}" for name in folders]
-        return self.spark.read.schema(columns).parquet(*map(exact_path, paths))
+    def _scan(self, name: str, columns: StructType, folders: list[str]) -> DataFrame:
+        groups = [
+            read_buckets(self.spark, columns, paths, buckets)
+            if buckets
+            else self.spark.read.schema(columns).parquet(*map(exact_path, paths))
+            for paths, buckets in self.file_groups(name, folders)
+        ]
+        return union_by_name(*groups) if groups else empty_frame(self.spark, columns)
 
 
 class Draft(Snapshot):
@@ -154,18 +178,16 @@ class Draft(Snapshot):
         table = self.table_set.tables[name]
         if table.key:
             raise ValueError(f"{name} has a key, so it takes upserts and not appends")
-        folder = self._write(name, rows, table.schema)
-        self.folders[name] = [*self.folders.get(name, []), folder]
-        return self._scan(table.schema, [folder])
+        return self._write(name, rows, table.schema, self.folders.get(name, []))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self.folders[name] = [self._write(name, rows, self.table_set.tables[name].schema)]
-        return self.read(name)
+        return self._write(name, rows, self.table_set.tables[name].schema, [])
 
     def adopt(self, name: str, path: str) -> None:
         """Make existing Parquet files the whole table, where they are and without copying."""
         self.folders[name] = [Location(self.spark, path).qualified()]
+        self.marks.pop(f"buckets of {name}", None)
 
     def upsert(self, name: str, rows: DataFrame, delete_where: str = "false") -> DataFrame:
         """Overwrite or insert ``rows``, one per key; delete the keys of those in ``delete_where``.
@@ -173,17 +195,16 @@ class Draft(Snapshot):
         Only these rows are written, so the cost follows the change and not the table. They are
         returned as read back, with any columns that they have beyond the table's.
         """
+        if self._is_due_for_rewrite(name):
+            self.compact(name)
         table = self.table_set.tables[name]
         folders = self.folders.get(name, [])
         notes = StructType([field for field in rows.schema if field.name not in table.schema.names])
         changes = rows.selectExpr(
             "*", f"{len(folders)} AS _change_set", f"{delete_where} AS _deleted"
         )
-        folder = self._write(name, changes, schema(table.schema, notes, _CHANGE_MARKS))
-        self.folders[name] = [*folders, folder]
-        if len(folders) >= _MAX_CHANGE_SETS:
-            self._merge_change_sets(name)
-        return self._scan(schema(table.schema, notes), [folder])
+        written = self._write(name, changes, schema(table.stored_schema, notes), folders)
+        return written.drop(*_CHANGE_MARKS.names)
 
     def compact(self, name: str) -> None:
         """Rewrite a table's folders as one, in files of even size."""
@@ -200,20 +221,29 @@ class Draft(Snapshot):
         while self._written:
             self._written.pop().remove()
 
-    def _merge_change_sets(self, name: str) -> None:
-        base, changes = self._base_and_changes(name)
-        if estimated_bytes(changes) > estimated_bytes(base) / 10:
-            self.compact(name)
-            return
-        merged = _in_force(changes, self.table_set.tables[name].key)
-        folder = self._write(name, merged.withColumn("_change_set", F.lit(1)), changes.schema)
-        self.folders[name] = [self.folders[name][0], folder]
+    def _is_due_for_rewrite(self, name: str) -> bool:
+        change_sets = len(self.folders.get(name, [])) - 1
+        if change_sets < 1:
+            return False
+        base, changes = map(estimated_bytes, self._base_and_changes(name))
+        return changes + change_sets * _OPENING_BYTES > max(base / 10, _MIN_REWRITE_BYTES)
 
-    def _write(self, name: str, rows: DataFrame, columns: StructType) -> str:
+    def _write(self, name: str, rows: DataFrame, columns: StructType, kept: list[str]) -> DataFrame:
+        """Make the table consist of the folders ``kept`` and a new one with ``rows``."""
         missing = set(columns.names) - set(rows.columns)
         if missing:
             raise ValueError(f"The rows for {name} lack {sorted(missing)}")
+        table, mark = self.table_set.tables[name], f"buckets of {name}"
+        if table.bucket_by and find_hot_keys(rows, table.bucket_by):
+            # A bucket is read by one task, so a table with a hot key is better off being shuffled.
+            self.marks.pop(mark, None)
+        elif (table.key or table.bucket_by) and not kept:
+            self.marks[mark] = min(shuffle_partitions(self.spark), tuning(self.spark, "maxBuckets"))
         folder = FreshFolder(self.spark, f"{self.table_set.root}/{_home(name)}")
         self._written.append(folder)
-        rows.to(columns).write.parquet(folder.path)
-        return folder.path.removeprefix(f"{self.table_set.root}/")
+        if buckets := self._buckets(name):
+            write_buckets(rows.to(columns), folder.path, buckets)
+        else:
+            rows.to(columns).write.parquet(folder.path)
+        self.folders[name] = [*kept, folder.path.removeprefix(f"{self.table_set.root}/")]
+        return self._scan(name, columns, self.folders[name][-1:])

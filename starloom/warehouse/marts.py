@@ -1,9 +1,10 @@
 """Marts that are built from a raw layer kept elsewhere, in full or increment by increment."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.operators.merge import merge_rows
+from starloom.operators.merge import require_unambiguous, with_merge_action
 from starloom.plans import quality, star
 from starloom.plans.increments import affected_facts, dimension_changes
 from starloom.schemas import LONG, TEXT, schema
@@ -69,12 +70,15 @@ class FactTable(TableSet):
     def merge(self, source: DataFrame) -> DataFrame:
         """Merge facts on ``order_id``, and return the merged table with each row's ``action``.
 
-        Raises ``AmbiguousMerge``, and changes nothing, if the source has an order twice.
+        Only the source is shuffled and written, once. Raises ``AmbiguousMerge``, and changes
+        nothing, if it has an order twice.
         """
         with self.draft() as draft:
-            merged = merge_rows(draft.read(FACTS), source, "order_id")
-            draft.upsert(FACTS, merged.where("action IN ('inserted', 'updated')").drop("action"))
-        return merged
+            target = draft.read(FACTS)
+            written = draft.upsert(FACTS, with_merge_action(source, target, "order_id"))
+            require_unambiguous(written, "order_id")
+        kept = target.join(written, "order_id", "left_anti").withColumn("action", F.lit("kept"))
+        return written.unionByName(kept)
 
     def refresh(
         self, stored: DataFrame, history: DataFrame, new_versions: DataFrame, new_history: DataFrame
