@@ -1,9 +1,7 @@
 """The warehouse: its raw, staging and marts layers, their first filling, and SQL over them."""
 
-import itertools
-import re
-import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from starloom import schemas
+from starloom.functions.measures import OPEN_END, utc_now
 from starloom.functions.parsing import parse_date
 from starloom.operators.merge import union_by_name
 from starloom.plans import quality, star
 from starloom.schemas import DATE, LONG, TEXT, TIME, schema
 from starloom.session import run_together
 from starloom.sources.csv_files import read_by_position
-from starloom.sources.published import Snapshot, Table, TableSet
+from starloom.sources.folders import list_files, with_sha256
+from starloom.sources.published import Draft, Snapshot, Table, TableSet
+from starloom.sources.scratch import unit_of_work
+from starloom.warehouse.sql_names import named
 
 LEDGER = "raw.batches"
 RAW_SALES = "raw.sales"
@@ -33,20 +35,34 @@ REFUSALS = "raw.refused_deliveries"
 QUARANTINE = "raw.quarantine"
 DISPOSITIONS = "raw.row_dispositions"
 EVIDENCE = "marts.run_evidence"
+INPUT_FILES = "marts.input_files"
 REGION_DAYS = "marts.region_days"
 
 MODEL_TABLES = {
     LEDGER: Table(schema(schemas.LEDGER, delivery_id=LONG)),
-    RAW_SALES: Table(schemas.RAW_SALES),
+    RAW_SALES: Table(schemas.RAW_SALES, bucket_by=("order_id",)),
     HISTORY: Table(schema(schemas.HISTORY, batch_hash=TEXT)),
     PRODUCTS: Table(schemas.PRODUCTS),
     STORES: Table(schemas.STORES),
     FACTS: Table(schemas.FACTS, key=("order_id",)),
 }
 VIEWS = {
-    STAGING: lambda state: star.current_orders(state.read(RAW_SALES)),
-    CUSTOMERS: lambda state: star.customer_dimension(state.read(HISTORY)),
-    DATES: lambda state: star.date_dimension(star.current_orders(state.read(RAW_SALES))),
+    STAGING: f"""
+        SELECT {", ".join(schemas.SALES_FIELDS)}
+        FROM (SELECT *, row_number() OVER (
+                  PARTITION BY order_id ORDER BY updated_at DESC, batch_hash DESC) AS age
+              FROM {RAW_SALES})
+        WHERE age = 1""",
+    CUSTOMERS: f"""
+        SELECT md5(concat(customer_id, '|', string(valid_from))) AS customer_key,
+               customer_id, region, valid_from,
+               lead(valid_from, 1, DATE '{OPEN_END}') OVER (
+                   PARTITION BY customer_id ORDER BY valid_from) AS valid_to
+        FROM {HISTORY}""",
+    DATES: f"""
+        SELECT date_key, year(date_key) AS calendar_year, month(date_key) AS calendar_month,
+               day(date_key) AS day_of_month
+        FROM (SELECT DISTINCT order_date AS date_key FROM {STAGING})""",
 }
 # What particular jobs keep beside the model.
 SIDE_TABLES = {
@@ -60,19 +76,20 @@ SIDE_TABLES = {
         schema(schemas.FEED_POSITION, order_id=TEXT, disposition=TEXT, batch_hash=TEXT)
     ),
     EVIDENCE: Table(schema(verified_at=TIME, report=VariantType())),
+    INPUT_FILES: Table(
+        schema(read_at=TIME, upload_id=LONG, batch_hash=TEXT, path=TEXT, sha256=TEXT)
+    ),
     REGION_DAYS: Table(schema(region=TEXT, order_date=DATE, orders=LONG, revenue_cents=LONG)),
 }
 
 # Columns that trace a stored row to its load. SQL users see the tables without them.
 _LINEAGE = {LEDGER: ["delivery_id"], HISTORY: ["batch_hash"]}
-_NAMES = "|".join(map(re.escape, [*MODEL_TABLES, *VIEWS, *SIDE_TABLES]))
-_TEXT_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
-_MENTION = re.compile(rf"(?is){_TEXT_OR_COMMENT}|\b(?P<relation>{_NAMES})\b|(?P<marker>\?)")
 
 
-def relation(state: Snapshot, name: str) -> DataFrame:
-    """A table or view of one state of the warehouse, by its qualified name."""
-    return VIEWS[name](state) if name in VIEWS else state.read(name).drop(*_LINEAGE.get(name, []))
+def record_inputs(draft: Draft, files: DataFrame) -> None:
+    """Note the ``path`` and ``sha256`` of files read, with any ``batch_hash`` and ``upload_id``."""
+    no_rows = draft.read(INPUT_FILES).limit(0)
+    draft.append(INPUT_FILES, union_by_name(no_rows, files.withColumn("read_at", utc_now())))
 
 
 def staged_entries(state: Snapshot) -> DataFrame:
@@ -100,48 +117,51 @@ class Warehouse(TableSet):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, MODEL_TABLES | SIDE_TABLES)
 
+    def sql_names(self) -> AbstractContextManager:
+        """A block in which ``spark.sql`` knows the latest state by names like ``raw.sales``."""
+        columns = {
+            name: [column for column in table.schema.names if column not in _LINEAGE.get(name, [])]
+            for name, table in self.tables.items()
+        }
+        return named(self.snapshot(), columns, VIEWS)
+
     def sql(self, query: str, args: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
         """Run Spark SQL that names relations such as ``marts.fact_sales``, all in one state.
 
-        ``args`` are bound to ``:name`` or ``?`` markers. The session's catalog is not touched, so
-        any number of warehouses can be queried side by side.
+        ``args`` are bound to ``:name`` or ``?`` markers. The names last only until Spark has
+        resolved them, so any number of warehouses can be queried side by side.
         """
-        state = self.snapshot()
-        views = {}
-        places = itertools.count()
-        if not isinstance(args, Mapping):
-            # Spark 4.1 mixes up long lists of positional arguments, so they are bound by name.
-            args = {f"_{place}": value for place, value in enumerate(args or ())}
-
-        def bind(mention: re.Match) -> str:
-            if mention["marker"]:
-                return f":_{next(places)}"
-            if not mention["relation"]:
-                return mention[0]
-            name = mention[0].lower()
-            if name not in views:
-                views[name] = f"starloom_{uuid.uuid4().hex}"
-                relation(state, name).createTempView(views[name])
-            return views[name]
-
-        try:
-            return self.spark.sql(_MENTION.sub(bind, query), dict(args))
-        finally:
-            for view in views.values():
-                self.spark.catalog.dropTempView(view)
+        if args and not isinstance(args, Mapping):
+            # Given directly, long lists of values get mixed up by Spark 4.1.
+            values = {f"value_{place}": value for place, value in enumerate(args)}
+            args = {"query": query, **values}
+            query = f"EXECUTE IMMEDIATE :query USING {', '.join(f':{name}' for name in values)}"
+        with self.sql_names():
+            return self.spark.sql(query, dict(args or {}))
 
     def inventory(self) -> DataFrame:
         """Each relation of the model, whether it is a table or a view, and its number of rows."""
         kinds = dict.fromkeys(MODEL_TABLES, "table") | dict.fromkeys(VIEWS, "view")
-        count = "SELECT ? AS relation, ? AS kind, count(*) AS row_count FROM"
-        query = " UNION ALL ".join(f"{count} {name}" for name in kinds)
-        return self.sql(query, [value for pair in kinds.items() for value in pair])
+        counts = [
+            f"SELECT '{name}' AS relation, '{kind}' AS kind, count(*) AS row_count FROM {name}"
+            for name, kind in kinds.items()
+        ]
+        return self.sql(" UNION ALL ".join(counts))
 
     def is_seeded(self) -> bool:
         return not self.read(PRODUCTS).isEmpty()
 
-    def seed(self, products: DataFrame, stores: DataFrame, customers: DataFrame) -> bool:
-        """Publish the starting dimensions together. Returns False if there are products already."""
+    def seed(
+        self,
+        products: DataFrame,
+        stores: DataFrame,
+        customers: DataFrame,
+        files: DataFrame | None = None,
+    ) -> bool:
+        """Publish the starting dimensions together, and a record of any ``files`` they came from.
+
+        Returns False, and changes nothing, if there are products already.
+        """
         if self.is_seeded():
             return False
         customers = customers.selectExpr(*schemas.CHANGE_FIELDS, "string(NULL) AS batch_hash")
@@ -153,22 +173,31 @@ class Warehouse(TableSet):
                 lambda: draft.replace(HISTORY, customers.union(_loaded_history(draft))),
             )
             _require_sound_keys(draft)
+            if files is not None:
+                record_inputs(draft, files)
         return True
 
     def seed_from_csv(self, products: str, stores: str, customers: str) -> bool:
         """As ``seed``, from headed CSV files or folders whose columns are taken by position."""
 
-        def read(path: str, names: list[str], *never_null: str) -> DataFrame:
-            return read_by_position(self.spark, [path], names).fillna("", list(never_null))
+        def read(files: DataFrame, names: list[str], *never_null: str) -> DataFrame:
+            return read_by_position(files, names).fillna("", list(never_null))
 
-        history = read(customers, schemas.CHANGE_FIELDS, "customer_id", "region")
-        return self.seed(
-            read(products, schemas.PRODUCTS.names, "product_id"),
-            read(stores, schemas.STORES.names, "store_id"),
-            history.withColumn("valid_from", parse_date(F.col("valid_from"))),
-        )
+        if self.is_seeded():
+            return False
+        with unit_of_work():
+            files = [list_files(self.spark, path) for path in (products, stores, customers)]
+            history = read(files[2], schemas.CHANGE_FIELDS, "customer_id", "region")
+            return self.seed(
+                read(files[0], schemas.PRODUCTS.names, "product_id"),
+                read(files[1], schemas.STORES.names, "store_id"),
+                history.withColumn("valid_from", parse_date(F.col("valid_from"))),
+                with_sha256(union_by_name(*files)).selectExpr("location AS path", "sha256"),
+            )
 
-    def take_over(self, versions: str, history: str, products: str, stores: str) -> None:
+    def take_over(
+        self, versions: str, history: str, products: str, stores: str, ledger: str | None = None
+    ) -> None:
         """Start from an existing raw layer in Parquet, leaving its files where and as they are.
 
         The facts are built from it without the gate, since its references were never checked.
@@ -177,7 +206,7 @@ class Warehouse(TableSet):
             if draft.folders:
                 raise ValueError("Only a new warehouse can take over a raw layer")
             paths = {RAW_SALES: versions, HISTORY: history, PRODUCTS: products, STORES: stores}
-            for name, path in paths.items():
+            for name, path in (paths | {LEDGER: ledger} if ledger else paths).items():
                 draft.adopt(name, path)
             draft.replace(FACTS, star.sales_facts(draft.read(RAW_SALES), draft.read(HISTORY)))
 

@@ -21,7 +21,7 @@ from starloom.plans.increments import touched_versions
 from starloom.session import run_together
 from starloom.sources.literals import literal_frame
 from starloom.sources.published import Draft
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import Scratch, unit_of_work
 from starloom.sources.sizes import is_small
 from starloom.warehouse.batches import Batch, csv_batch
 from starloom.warehouse.layers import (
@@ -33,6 +33,7 @@ from starloom.warehouse.layers import (
     RAW_SALES,
     STORES,
     Warehouse,
+    record_inputs,
 )
 
 log = logging.getLogger(__name__)
@@ -70,10 +71,14 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class Attempt:
-    """A batch that has been judged and, if it passed, written. Readers see nothing of it yet."""
+    """A batch that has been judged and, if it passed, written. Readers see nothing of it yet.
+
+    ``facts`` are those that the batch wrote.
+    """
 
     result: LoadResult
     draft: Draft | None = None
+    facts: DataFrame | None = None
 
     def commit(self) -> LoadResult:
         if self.draft:
@@ -96,7 +101,8 @@ class Loader:
 
     def load_csv(self, sales: str, changes: str | None = None) -> LoadResult:
         """``load`` a sales CSV file or folder, with an optional changes file or folder."""
-        return self.load(csv_batch(self.warehouse.spark, sales, changes))
+        with unit_of_work() as scratch:
+            return self.load(csv_batch(self.warehouse.spark, sales, changes, scratch))
 
     def load(self, batch: Batch) -> LoadResult:
         """Load a batch or skip it as a replay; otherwise raise ``BatchRefused``."""
@@ -110,8 +116,19 @@ class Loader:
         return self.attempt(batch).commit()
 
     def offer_all(self, batches: Iterable[Batch]) -> list[LoadResult]:
-        """Offer batches in order. Each commits separately, so a refusal keeps the earlier ones."""
-        return [self.offer(batch) for batch in batches]
+        """Offer batches in order. Each commits separately, so a refusal keeps the earlier ones.
+
+        A loaded batch's files are recorded with it, and those of all others when the run ends.
+        """
+        results, unrecorded = [], []
+        for batch in batches:
+            results.append(self.offer(batch))
+            if results[-1].status != LOADED and batch.files is not None:
+                unrecorded.append(batch.files)
+        if unrecorded:
+            with self.warehouse.draft() as draft:
+                record_inputs(draft, union_by_name(*unrecorded))
+        return results
 
     def attempt(self, batch: Batch) -> Attempt:
         """Do everything but the commit."""
@@ -120,22 +137,23 @@ class Loader:
             return LoadResult(batch.source_name, status, rows, batch.batch_hash, detail)
 
         if batch.fault:
-            return Attempt(result(batch.fault, detail=batch.fault_detail))
+            place = batch.fault_place and f"; see {batch.fault_place}"
+            return Attempt(result(batch.fault, detail=batch.fault_detail + place))
         draft = self.warehouse.draft()
         if draft.read(LEDGER).where(F.col("batch_hash") == batch.batch_hash).collect():
             return Attempt(result(REPLAYED))
         try:
-            with Scratch() as scratch:
-                self._check_write_and_audit(draft, batch, scratch)
+            with unit_of_work() as scratch:
+                facts = self._check_write_and_audit(draft, batch, scratch)
         except BatchRefused as refusal:
             draft.discard()
             return Attempt(result(refusal.status, detail=refusal.detail))
         except Exception:
             draft.discard()
             raise
-        return Attempt(result(LOADED, batch.sales_rows), draft)
+        return Attempt(result(LOADED, batch.sales_rows), draft, facts)
 
-    def _check_write_and_audit(self, draft: Draft, batch: Batch, scratch: Scratch) -> None:
+    def _check_write_and_audit(self, draft: Draft, batch: Batch, scratch: Scratch) -> DataFrame:
         rivals = draft.read(RAW_SALES)
         stored = touched_versions(rivals, batch.sales, batch.changes, scratch)
         if not is_small(rivals):
@@ -148,12 +166,14 @@ class Loader:
             lambda: _refuse_stored_conflicts(rivals, batch),
             lambda: _refuse_duplicate_history(history, batch),
         )
-        _pass_gate(self._write(draft, batch, stored, history))
+        facts, entries = self._write(draft, batch, stored, history)
+        _pass_gate(entries)
+        return facts
 
     def _write(
         self, draft: Draft, batch: Batch, stored: DataFrame, history: DataFrame
-    ) -> DataFrame:
-        """Write a batch's share of the four tables; return the entries that audit the result."""
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write a batch's share of the tables; return its facts and the entries to audit."""
         sales = batch.sales.withColumn("batch_hash", F.lit(batch.batch_hash))
         changes = batch.changes.withColumn("batch_hash", F.lit(batch.batch_hash))
         versions, history = stored.union(sales), history.union(changes)
@@ -165,19 +185,22 @@ class Loader:
                 writes.append(lambda: draft.append(RAW_SALES, sales))
             if batch.change_rows:
                 writes.append(lambda: draft.append(HISTORY, changes))
+            if batch.files is not None:
+                writes.append(lambda: record_inputs(draft, batch.files))
             run_together(draft.spark, *writes)
             # The staged side of the audit does not wait for the facts.
             raw = map(draft.read, (RAW_SALES, HISTORY)) if self.audit_all else (versions, history)
             members = map(draft.read, (PRODUCTS, STORES))
             return quality.condensed(quality.staged_entries(*raw, *members))
 
-        def write_facts() -> DataFrame:
-            draft.upsert(FACTS, star.sales_facts(versions, history))
+        def write_facts() -> tuple[DataFrame, DataFrame]:
+            written = draft.upsert(FACTS, star.sales_facts(versions, history))
             if self.audit_all:
-                return draft.read(FACTS)
-            return lookup_join(draft.read(FACTS), versions, "order_id", "left_semi")
+                return written, draft.read(FACTS)
+            return written, lookup_join(draft.read(FACTS), versions, "order_id", "left_semi")
 
-        return quality.against_table(*run_together(draft.spark, write_raw_layer, write_facts))
+        staged, (written, audited) = run_together(draft.spark, write_raw_layer, write_facts)
+        return written, quality.against_table(staged, audited)
 
 
 def register_batch(
