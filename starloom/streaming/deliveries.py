@@ -3,18 +3,31 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.digests import surrogate_key
+from starloom.operators.merge import union_by_name
+from starloom.operators.skew import lookup_join, narrow_to
 from starloom.plans.reports import daily_totals
 from starloom.sources.literals import literal_frame
-from starloom.sources.published import Draft
-from starloom.sources.scratch import Scratch
+from starloom.sources.published import Draft, Snapshot
+from starloom.sources.scratch import Scratch, materialize
 from starloom.streaming.runner import start
 from starloom.warehouse.batches import Batch, delivery_batches
-from starloom.warehouse.layers import REFUSALS, REGION_DAYS, SIDE_TABLES, regional_sales
+from starloom.warehouse.layers import (
+    FACTS,
+    HISTORY,
+    REFUSALS,
+    REGION_DAYS,
+    SIDE_TABLES,
+    regional_sales,
+)
 from starloom.warehouse.loader import Loader
 
 _MARK = "stream_position"
+# The newest folder of the facts that the totals were last brought up to.
+_TOTALS_MARK = "totals_of"
 
 
 def follow_deliveries(
@@ -48,7 +61,8 @@ def follow_deliveries(
 
 
 def _load_micro_batch(loader: Loader, batches: list[Batch], number: int) -> None:
-    refusals = []
+    refusals, written = [], []
+    before = loader.warehouse.snapshot()
 
     def record_progress(draft: Draft, last: Batch) -> None:
         if refusals:
@@ -61,6 +75,7 @@ def _load_micro_batch(loader: Loader, batches: list[Batch], number: int) -> None
         attempt = loader.attempt(batch)
         if attempt.draft:
             record_progress(attempt.draft, batch)
+            written.append(attempt.facts)
         result = attempt.commit()
         if result.refused:
             identity = (batch.delivery_id, batch.source_name, batch.batch_hash)
@@ -68,4 +83,31 @@ def _load_micro_batch(loader: Loader, batches: list[Batch], number: int) -> None
     with loader.warehouse.draft() as draft:
         if batches:
             record_progress(draft, batches[-1])
-        draft.replace(REGION_DAYS, daily_totals(regional_sales(draft), "region"))
+        if draft.marks.get(_TOTALS_MARK, []) != before.folders.get(FACTS, [])[-1:]:
+            # Facts were loaded without their totals, by another job or just before a crash.
+            draft.replace(REGION_DAYS, daily_totals(regional_sales(draft), "region"))
+        elif written:
+            draft.replace(REGION_DAYS, _adjusted_totals(before, draft, union_by_name(*written)))
+        draft.marks[_TOTALS_MARK] = draft.folders.get(FACTS, [])[-1:]
+
+
+def _adjusted_totals(before: Snapshot, after: Snapshot, touched: DataFrame) -> DataFrame:
+    """The stored totals less the old facts of the ``touched`` orders, plus their new ones."""
+    old, new = (
+        lookup_join(state.read(FACTS), touched, "order_id", "left_semi").selectExpr(
+            "customer_key",
+            "date_key AS order_date",
+            f"{sign}L AS orders",
+            f"{sign} * revenue_cents AS revenue_cents",
+        )
+        for state, sign in ((before, -1), (after, 1))
+    )
+    signed = materialize(old.union(new))
+    key = surrogate_key("customer_id", "valid_from").alias("customer_key")
+    regions = narrow_to(after.read(HISTORY).select(key, "region"), signed, "customer_key")
+    return (
+        union_by_name(after.read(REGION_DAYS), lookup_join(signed, regions, "customer_key"))
+        .groupBy("region", "order_date")
+        .agg(F.expr("sum(orders) AS orders"), F.expr("sum(revenue_cents) AS revenue_cents"))
+        .where("orders > 0")
+    )

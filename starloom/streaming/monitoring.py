@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.skew import narrow_to
+from starloom.operators.skew import lookup_join, within_range
 from starloom.plans.validation import valid_sales
 from starloom.schemas import DATE, FLAG, LONG, SALES, SALES_FIELDS, TEXT, TIME, VERSION_KEY, schema
 from starloom.sources.published import Draft, Table, TableSet
@@ -28,7 +28,7 @@ class ConflictAlerts(TableSet):
             order_id=TEXT, updated_at=TIME, payloads=LONG, feed_rows=LONG, is_stored=FLAG
         )
         tables = {
-            PAYLOADS: Table(schema(SALES, feed_rows=LONG)),
+            PAYLOADS: Table(schema(SALES, feed_rows=LONG), bucket_by=tuple(VERSION_KEY)),
             ALERTS: Table(alert, key=tuple(VERSION_KEY)),
         }
         super().__init__(spark, root, tables)
@@ -47,9 +47,13 @@ class ConflictAlerts(TableSet):
     def _apply(stored: DataFrame, draft: Draft, rows: DataFrame) -> None:
         counted = rows.groupBy(*SALES_FIELDS).agg(F.expr("count(*) AS feed_rows"))
         arrived = draft.append(PAYLOADS, counted)
-        known = draft.read(PAYLOADS).union(stored.selectExpr(*SALES_FIELDS, "0L"))
+        stored = within_range(stored, arrived, "order_id")
+        streamed, stored = (
+            lookup_join(known, arrived, VERSION_KEY, "left_semi")
+            for known in (draft.read(PAYLOADS), stored.selectExpr(*SALES_FIELDS, "0L AS feed_rows"))
+        )
         alerts = (
-            narrow_to(known, arrived, VERSION_KEY)
+            streamed.unionByName(stored)
             .groupBy(*SALES_FIELDS)
             .agg(F.expr("sum(feed_rows) AS feed_rows"), F.expr("min(feed_rows) = 0 AS is_stored"))
             .groupBy(*VERSION_KEY)

@@ -26,9 +26,9 @@ def _advance_orders(draft: Draft, versions: DataFrame, *remembered: str) -> Data
     """Store the versions that beat the current ones, and return them.
 
     ``was`` holds the ``remembered`` columns of the version replaced, and is null for a new order.
+    Staging is joined in its own buckets, so only the micro-batch is shuffled.
     """
-    stored = narrow_to(draft.read(STAGING), versions, "order_id")
-    was = stored.select("order_id", F.struct(*VERSION_ORDER, *remembered).alias("was"))
+    was = draft.read(STAGING).select("order_id", F.struct(*VERSION_ORDER, *remembered).alias("was"))
     offered = latest_rows(versions.select(*schemas.RAW_SALES.names), "order_id", VERSION_ORDER)
     newer = "was IS NULL OR (updated_at, batch_hash) > (was.updated_at, was.batch_hash)"
     return draft.upsert(STAGING, offered.join(was, "order_id", "left").where(newer))

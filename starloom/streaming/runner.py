@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.published import Draft, TableSet
+from starloom.sources.scratch import unit_of_work
 
 _MARK = "micro_batch"
 
@@ -26,9 +27,14 @@ def start(
     With ``every``, such as ``"5 minutes"``, it runs until stopped. Otherwise it ends once it has
     caught up, and the next start carries on from there.
     """
+
+    def without_leftovers(rows: DataFrame, number: int) -> None:
+        with unit_of_work():
+            on_batch(rows, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(without_leftovers)
         .outputMode("update")
         .option("checkpointLocation", f"{tables.root}/_stream")
         .trigger(**trigger)

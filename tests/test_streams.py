@@ -9,12 +9,20 @@ from pyspark.errors import StreamingQueryException
 from starloom.queries import streams
 from starloom.sources.published import Draft
 from starloom.sources.tables import stream_table
+from starloom.streaming.monitoring import ALERTS, ConflictAlerts
 from starloom.streaming.orders import LiveStoreRevenue
 from starloom.warehouse import Warehouse
 from starloom.warehouse.layers import LEDGER, REFUSALS
 from tests import awkward
 from tests.brute_force import load_deliveries
-from tests.support import arrow_table, assert_matches_sql, bag, table_rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    scratch_tables,
+    table_rows,
+    write_tables,
+)
 
 # For each job: the statement of its final result, and the tables that it reads as streams.
 JOBS = {
@@ -70,6 +78,7 @@ def test_in_shuffled_pieces_with_crashes(
     def run():
         return job(spark, str(landing), str(tmp_path / "state"))
 
+    before = scratch_tables(spark)
     for piece in range(3):
         for name in streamed:
             rows = table_rows(awkward_tables, name)
@@ -79,6 +88,34 @@ def test_in_shuffled_pieces_with_crashes(
             run_until_crash(monkeypatch, run, 0, publish_last=piece == 1)
         result = run()
     assert_matches_sql(result, statement, awkward_tables)
+    assert scratch_tables(spark) == before
+
+
+def test_a_micro_batch_rewrites_only_its_own_alerts(spark, tmp_path, either_size):
+    land(tmp_path, "order_versions", "nothing", [])
+    for piece, order in enumerate("ABC"):
+        sale = (order, "20300105", "K", "G", "T", "1")
+        rows = [(piece, price, *sale, str(price), "20300201") for price in (1, 2)]
+        land(tmp_path, "order_feed", piece, rows)
+        alerts = streams.stream_conflict_alerts(spark, str(tmp_path), str(tmp_path / "state"))
+    newest = ConflictAlerts(spark, tmp_path / "state").snapshot().folders[ALERTS][-1]
+    written = spark.read.parquet(str(tmp_path / "state" / newest))
+    assert alerts.count() == 3 and bag(written.select("order_id")) == {("C",): 1}
+
+
+def test_regional_totals_follow_deliveries_by_their_differences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.streaming.deliveries.regional_sales", None)
+    tables = awkward.tables(seed=7)
+    for name in ("order_feed", "region_feed", *streams.SEED_TABLES):
+        land(tmp_path / "landing", name, "all", tables[name])
+    steps = load_deliveries(write_tables(tmp_path, tables))
+    loaded = {step.delivery_id for step in steps if step.outcome == "loaded"}
+    deliveries = sorted(row for row in tables["deliveries"] if row[0] in loaded)
+    for piece, rows in enumerate([deliveries[:1], deliveries[1:3], deliveries[3:]]):
+        land(tmp_path / "landing", "deliveries", piece, rows)
+        totals = streams.stream_delivery_load(spark, tmp_path / "landing", tmp_path / "warehouse")
+    expected = steps[-1].state.revenue_by(lambda sale, record: (record.region, sale.order_date))
+    assert bag(totals) == bag(expected)
 
 
 def test_a_running_query_commits_each_micro_batch(spark, awkward_tables, tmp_path):
