@@ -6,11 +6,16 @@ sequential, and a chain of refusals can be of any length. It is made parallel in
 
 1. Slots on which everyone agrees cannot refuse anyone, and are dropped.
 2. The rest falls into groups that share no slot, and these are decided side by side.
-3. A task decides only a bounded number of a group's earliest claims. A join then refuses the later
-   claimants whom those contradict, and the steps repeat on what is still open.
+3. A large group is cut, in turn order, into stages of bounded size. Each stage is decided with the
+   holders of its own slots, which earlier stages hand on, so it reads nothing else.
+
+After 1, 2, 4, ... stages, a join refuses all later claimants whom the admitted ones contradict, and
+what is left is grouped anew. That soon ends a crowd around one slot, and rewrites the rest of a
+long chain only a logarithmic number of times.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -22,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starloom.operators.components import connected_components
 from starloom.operators.merge import union_by_name
 from starloom.operators.skew import lookup_join
-from starloom.operators.windows import over_key, position, with_key_totals
+from starloom.operators.windows import following, over_key, position, with_key_totals
 from starloom.schemas import schema
 from starloom.session import tuning
 from starloom.sources.scratch import Scratch, materialize
@@ -34,24 +39,24 @@ def refused_claimants(claims: DataFrame, claimant: str, turn: Sequence[str]) ->
     ``turn`` lists the columns that order the claimants, and includes ``claimant``.
     """
     limit = tuning(claims.sparkSession, "taskGraphRows")
-    refusals = []
+    refusals, stages = [], 1
     with Scratch() as scratch:
-        pending, count = scratch.keep_counted(_contested(claims.select(*turn, "slot", "value")))
-        if count > limit:
-            pending = scratch.keep(_with_group(pending, claimant))
-        else:
-            pending = pending.withColumn("group", F.lit(0))
-        while count > limit:
-            front = scratch.keep(_earliest_claimants(pending, claimant, turn, limit))
-            decided = scratch.keep(lookup_join(pending, front, claimant, "left_semi"))
-            later = scratch.keep(lookup_join(pending, front, claimant, "left_anti"))
-            refusals.append(materialize(_decide_in_turn(decided, claimant, turn)))
-            admitted = lookup_join(decided, refusals[-1], claimant, "left_anti")
+        pending = claims.select(*turn, "slot", "value")
+        while True:
+            grouped = _with_group(scratch.keep(_contested(pending)), claimant)
+            staged, stage = scratch.keep_split(_with_stage(grouped, claimant, turn, limit), "stage")
+            last = staged.agg(F.max("stage")).first()[0] or 0
+            if last == 0:
+                refusals.append(materialize(_decide_in_turn(staged, claimant, turn)))
+                return union_by_name(*refusals)
+            front, later = staged.where(f"stage < {stages}"), staged.where(f"stage >= {stages}")
+            refusals.append(materialize(_decide_stages(front, stage, claimant, turn, scratch)))
+            if last < stages:
+                return union_by_name(*refusals)
+            admitted = lookup_join(front, refusals[-1], claimant, "left_anti")
             refusals.append(materialize(_contradicting(later, admitted, claimant, turn)))
-            still_open = scratch.keep(lookup_join(later, refusals[-1], claimant, "left_anti"))
-            pending, count = scratch.keep_counted(_contested(still_open))
-        refusals.append(materialize(_decide_in_turn(pending, claimant, turn)))
-    return union_by_name(*refusals)
+            pending = lookup_join(later, refusals[-1], claimant, "left_anti").drop("group", "stage")
+            stages *= 2
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -66,12 +71,41 @@ def _with_group(claims: DataFrame, claimant: str) -> DataFrame:
     return lookup_join(claims, connected_components(links).toDF(claimant, "group"), claimant)
 
 
-def _earliest_claimants(
-    claims: DataFrame, claimant: str, turn: Sequence[str], limit: int
+def _with_stage(claims: DataFrame, claimant: str, turn: Sequence[str], limit: int) -> DataFrame:
+    """Cut each group into stages of ``limit`` claims; a claimant's first claim decides for all."""
+    numbered = over_key(claims, "group", turn, {"stage": position()})
+    stage = {"first_place": F.min("stage")}
+    return with_key_totals(numbered, claimant, stage, like=claims).selectExpr(
+        *claims.columns, f"(first_place - 1) div {limit} AS stage"
+    )
+
+
+def _decide_stages(
+    claims: DataFrame,
+    stage: Callable[[int], DataFrame],
+    claimant: str,
+    turn: Sequence[str],
+    scratch: Scratch,
 ) -> DataFrame:
-    """The claimants who make the first ``limit`` claims of their group."""
-    numbered = over_key(claims.select("group", *turn), "group", turn, {"place": position()})
-    return numbered.where(F.col("place") <= limit).select(claimant).distinct()
+    """Decide stage after stage. Each sends a slot's holder to the next stage that has the slot."""
+    uses = claims.select("slot", "stage").distinct()
+    onward = over_key(uses, "slot", ["stage"], {"next_stage": following("stage")}, like=claims)
+    onward, onward_from = scratch.keep_split(onward, "stage")
+    routes = onward.groupBy("stage").agg(F.collect_set("next_stage")).collect()
+    refusals, handed_on = [], defaultdict(list)
+    for number, next_stages in sorted(routes):
+        # Holders come first in turn and agree with each other, so they are simply admitted again.
+        own = union_by_name(stage(number), *handed_on.pop(number, []))
+        refusals.append(scratch.keep(_decide_in_turn(own, claimant, turn)))
+        if next_stages:
+            admitted = lookup_join(own, refusals[-1], claimant, "left_anti")
+            first = F.min(F.struct(*turn, "value", "group")).alias("holder")
+            holders = admitted.groupBy("slot").agg(first).select("slot", "holder.*")
+            addressed = holders.join(onward_from(number).dropna(), "slot")
+            _, sent_to = scratch.keep_split(addressed, "next_stage")
+            for next_stage in next_stages:
+                handed_on[next_stage].append(sent_to(next_stage))
+    return union_by_name(*refusals)
 
 
 def _contradicting(

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import windows
+from starloom.operators import admission, skew, windows
 from starloom.operators.admission import refused_claimants
 from starloom.operators.components import connected_components
 from starloom.operators.intervals import as_of_join
@@ -108,6 +108,24 @@ def test_refusals_alternate_along_a_chain_of_any_length(spark):
     assert bag(refused) == bag((n, n - 1) for n in range(1, 20_000, 2))
 
 
+def test_the_rest_of_a_long_chain_is_not_rewritten_for_every_stage(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.starloom.taskGraphRows", 100)
+    groupings, with_group = [], admission._with_group
+    monkeypatch.setattr(admission, "_with_group", lambda *a: groupings.append(1) or with_group(*a))
+    claims = session.range(700).selectExpr(
+        "id", "stack(2, string(id), 'a', string(id + 1), 'b') AS (slot, value)"
+    )
+    assert bag(refused_claimants(claims, "id", ["id"])) == bag((n, n - 1) for n in range(1, 700, 2))
+    assert len(groupings) == 4
+
+
+def test_a_table_is_searched_for_hot_keys_once(skewed, as_if_large, monkeypatch):
+    first = find_hot_keys(skewed, "key")
+    monkeypatch.setattr(skew, "_search", None)
+    assert find_hot_keys(skewed.selectExpr("key AS renamed", "x"), "renamed") == first
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 def test_customer_rebuild_groups(spark, request, either_size, tables):
     data_dir = request.getfixturevalue(tables)
