@@ -1,18 +1,17 @@
 """Conflicts, quality checks and audits."""
 
-import logging
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import changes, conflicts, order_history, quality, repairs, star
-from starloom.queries.common import CUTOFF, read_model_inputs, read_raw
+from starloom.queries.common import CUTOFF, read_model_inputs, read_raw, store_report
+from starloom.schemas import FLAG, LONG, TEXT, schema
+from starloom.sources.literals import literal_frame
 from starloom.sources.tables import read_table, read_tables
 from starloom.warehouse.comparison import compare_since
 
-log = logging.getLogger(__name__)
-
 # The acceptance totals that a warehouse is held to unless others are given.
 EXPECTED_TOTALS = {
     "fact_rows": 1220,
@@ -93,10 +92,18 @@ def daily_reconciliation(spark: SparkSession, data_dir: str, cutoff: date = CUTO
     return changes.daily_reconciliation(*read_raw(spark, data_dir), cutoff)
 
 
-def state_diff(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The facts that differ between the state at ``cutoff`` and today's."""
+def state_diff(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, root: str | None = None
+) -> DataFrame:
+    """The facts that differ between the state at ``cutoff`` and today's.
+
+    The table counts of both states, and whether the states are equal, are stored under ``root``.
+    """
     difference = compare_since(*read_raw(spark, data_dir), cutoff)
-    log.info("Equal to %s: %s; counts: %s", cutoff, difference.equal(), difference.counts)
+    equal = difference.equal()
+    counts = [(name, *pair, equal) for name, pair in difference.counts.items()]
+    columns = schema(table_count=TEXT, before=LONG, after=LONG, states_equal=FLAG)
+    store_report(literal_frame(spark, counts, columns), root)
     return difference.facts
 
 

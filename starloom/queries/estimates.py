@@ -1,6 +1,5 @@
-"""Approximate answers and learnt models."""
+"""Approximate answers and learnt models. A model stores how well it did under its ``root``."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,11 @@ from starloom.models import anomalies, correction_risk, demand, segments
 from starloom.plans import estimates
 from starloom.plans.star import current_orders
 from starloom.plans.validation import valid_sales
-from starloom.queries.common import CUTOFF, output_root, read_sales
+from starloom.queries.common import CUTOFF, output_root, read_sales, store_report
 from starloom.sources.scratch import Scratch, materialize
 from starloom.sources.tables import read_table, read_tables
 from starloom.warehouse.known_orders import KnownOrders
 
-log = logging.getLogger(__name__)
-
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct buyers in each region, by month and overall."""
@@ -43,7 +40,7 @@ def approx_known_order_screen(
 
 
 def correction_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1), root: str | None = None
 ) -> DataFrame:
     """The chance of a correction for orders from ``cutoff`` on, learnt from earlier ones."""
     learn_before = cutoff - timedelta(correction_risk.CORRECTION_WINDOW_DAYS)
@@ -51,16 +48,20 @@ def correction_risk_model(
     orders = materialize(correction_risk.first_versions(versions))
     model = correction_risk.Scorecard.fit(orders.where(f"date(updated_at) < DATE '{learn_before}'"))
     scored = model.score(orders.where(f"date(updated_at) >= DATE '{cutoff}'"))
-    log.info("On the held-out orders: %s", correction_risk.evaluate(scored).first().asDict())
+    store_report(correction_risk.evaluate(scored), root)
     return scored.select("order_id", "corrected", "risk")
 
 
 def regional_demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    days: int = 28,
+    root: str | None = None,
 ) -> DataFrame:
     """Each region's forecast of daily orders from ``cutoff`` on, beside what really happened."""
     forecast = demand.forecast_regions(read_sales(spark, data_dir), cutoff, days)
-    log.info("Summed absolute errors: %s", demand.forecast_errors(forecast).first().asDict())
+    store_report(demand.forecast_errors(forecast), root)
     return forecast.drop("baseline_orders")
 
 
@@ -71,12 +72,11 @@ def late_order_nowcast(
     return demand.nowcast_stores(read_table(spark, data_dir, "order_versions"), month)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Five segments of customers, by how recently, how often and how much they buy."""
     orders = current_orders(read_table(spark, data_dir, "order_versions"))
     segmented = segments.segment(segments.buying_habits(orders))
-    for summary in sorted(segments.describe(segmented).collect()):
-        log.info("Size and centre: %s", summary.asDict())
+    store_report(segments.describe(segmented), root)
     return segmented
 
 

@@ -12,7 +12,7 @@ from starloom.plans.validation import first_broken_rule, judge_sales, typed_sale
 from starloom.schemas import FEED_POSITION, PAYLOAD, SALES_FIELDS, VERSION_KEY
 from starloom.session import run_together
 from starloom.sources.published import Draft, Snapshot
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import Scratch, unit_of_work
 from starloom.sources.sizes import is_small
 from starloom.warehouse.layers import (
     DISPOSITIONS,
@@ -34,20 +34,21 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame, source_name: str
     """Load a feed of sales text as one batch, and return the ``disposition`` of each row.
 
     Rows that are ``invalid``, in ``conflict`` or have an ``unknown_reference`` go to the
-    quarantine with their text. The rest are appended to the raw layer, and those that are neither
-    a ``repeat`` nor ``stale`` are ``applied`` to the facts. A feed that was loaded before changes
-    nothing, and gets the dispositions of that first time.
+    quarantine with their text. The rest are appended to the raw layer and counted in the ledger,
+    and those that are neither a ``repeat`` nor ``stale`` are ``applied`` to the facts. A feed that
+    was loaded before changes nothing, and gets the dispositions of that first time.
     """
     digest = F.sha2(rows_digest([*FEED_POSITION.names, *SALES_FIELDS]), 256)
-    batch_hash, row_count = feed.agg(digest, F.count("*")).first()
+    (batch_hash,) = feed.agg(digest).first()
     this_batch = F.col("batch_hash") == batch_hash
     if warehouse.read(LEDGER).where(this_batch).isEmpty():
-        with Scratch() as scratch, warehouse.draft() as draft:
+        with unit_of_work() as scratch, warehouse.draft() as draft:
             rows = scratch.keep(_with_disposition(feed, draft, scratch))
+            appended = rows.where(f"NOT {_SET_ASIDE}")
             run_together(
                 warehouse.spark,
                 lambda: _store(draft, rows.withColumn("batch_hash", F.lit(batch_hash))),
-                lambda: register_batch(draft, batch_hash, source_name, row_count),
+                lambda: register_batch(draft, batch_hash, source_name, appended.count()),
             )
     return warehouse.read(DISPOSITIONS).where(this_batch).drop("batch_hash")
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +14,33 @@ from starloom.sources.published import Snapshot
 from starloom.sources.scratch import Scratch, behind_results
 from starloom.warehouse.batches import Batch, delivery_batches
 from starloom.warehouse.layers import FACTS, HISTORY, LEDGER, RAW_SALES, Warehouse, totals
-from starloom.warehouse.loader import Loader
+from starloom.warehouse.loader import Loader, LoadResult
 
 log = logging.getLogger(__name__)
 
 
-def load_until_interrupted(loader: Loader, batches: Iterable[Batch]) -> None:
-    """For drills: commit one batch, write and audit the next, and stop before its commit.
+def load_until_interrupted(
+    loader: Loader, batches: Iterable[Batch], commits: int = 0
+) -> LoadResult | None:
+    """For drills: commit ``commits`` batches, write and audit the next, and stop before its commit.
 
-    Raises ``RuntimeError`` if a reader can see anything of the unfinished attempt.
+    Returns what the stopped attempt would have reported, or None if no batch got that far. Raises
+    ``RuntimeError`` if a reader can see anything of it.
     """
     passing = (attempt for attempt in map(loader.attempt, batches) if attempt.draft)
-    first = next(passing, None)
-    if first is None:
-        return
-    first.commit()
+    for attempt in islice(passing, commits):
+        attempt.commit()
     before = loader.warehouse.snapshot()
-    if stopped := next(passing, None):
-        expected, seen = run_together(
-            before.spark, totals(before).first, totals(loader.warehouse.snapshot()).first
-        )
-        if seen != expected:
-            raise RuntimeError(f"Readers see {seen} instead of {expected}")
-        log.info("Stopped before committing %s; readers see %s", stopped.result.source, seen)
+    stopped = next(passing, None)
+    if stopped is None:
+        return None
+    expected, seen = run_together(
+        before.spark, totals(before).first, totals(loader.warehouse.snapshot()).first
+    )
+    if seen != expected:
+        raise RuntimeError(f"Readers see {seen} instead of {expected}")
+    log.info("Stopped before committing %s; readers see %s", stopped.result.source, seen)
+    return stopped.result
 
 
 def outstanding_deliveries(

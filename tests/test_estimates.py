@@ -115,6 +115,17 @@ def test_correction_risk(spark, data_dir):
         assert correction_risk.evaluate(result).first().area_under_roc == pytest.approx(area, 1e-3)
 
 
+def test_a_risk_knows_nothing_of_later_versions(spark, sample_tables, tmp_path):
+    versions = read_table(spark, sample_tables, "order_versions")
+    dated = versions.selectExpr("*", "min(updated_at) OVER (PARTITION BY order_id) AS first")
+    known = dated.where("updated_at = first OR date(updated_at) < DATE '2025-07-01'")
+    known.write.parquet(str(tmp_path / "order_versions.parquet"))
+    full, blind = (estimates.correction_risk_model(spark, at) for at in (sample_tables, tmp_path))
+    assert blind.where("corrected").isEmpty() and not full.where("corrected").isEmpty()
+    risks = [dict(scored.drop("corrected").collect()) for scored in (full, blind)]
+    assert risks[0] == pytest.approx(risks[1])
+
+
 def test_demand_forecast(spark, data_dir):
     truth = exact(
         data_dir,
