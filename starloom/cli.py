@@ -8,13 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import quality, uploads
+from starloom.plans import quality, refusals, snapshots, uploads
 from starloom.queries import checks, estimates, intake, late_data, loads, model, revenue, streams
+from starloom.schemas import TEXT, schema
 from starloom.session import build_session
-from starloom.sources.csv_files import read_files, read_uploads
+from starloom.sources.csv_files import read_uploads
+from starloom.sources.folders import list_files, with_sha256
+from starloom.sources.literals import literal_frame
 from starloom.sources.scratch import behind_results
 from starloom.sources.tables import read_tables
 from starloom.warehouse import Loader, Warehouse, csv_batch, delivery_batches, layers, run_reports
+from starloom.warehouse.backout import withdraw_batches
+from starloom.warehouse.evidence import audit_inputs
 from starloom.warehouse.intake import UploadIntake
 from starloom.warehouse.loader import LOADED, REPLAYED
 
@@ -81,14 +86,38 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def stage(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Take in a folder of many small sales files at once, and give each one's outcome."""
+    """Take in a folder of many sales files at once, and give each one's outcome."""
     files = read_uploads(spark, options.sales, options.changes)
     return _emit(UploadIntake(spark, options.area).take_in(files), options)
 
 
 def manifest(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the size and SHA-256 of the input files below a folder."""
-    return _emit(uploads.manifest(read_files(spark, options.folder)), options)
+    return _emit(uploads.manifest(with_sha256(list_files(spark, options.folder))), options)
+
+
+def faults(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List every faulty header and record in a folder of sales files, and in one of changes."""
+    files = read_uploads(spark, options.sales, options.changes)
+    return _emit(refusals.record_faults(files, behind_results), options)
+
+
+def inputs(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Say which of the files that the warehouse has read are still unchanged below a folder."""
+    return _emit(audit_inputs(Warehouse(spark, options.warehouse), options.folder), options)
+
+
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take batches back out of the warehouse, and list the orders that lose rows."""
+    batches = literal_frame(spark, zip(options.hashes), schema(batch_hash=TEXT))
+    return _emit(withdraw_batches(Warehouse(spark, options.warehouse), batches), options)
+
+
+def capture(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Turn a table of full customer snapshots into a new folder of changes files."""
+    changes = snapshots.capture_changes(spark.read.parquet(options.snapshots))
+    snapshots.write_changes(changes, options.changes)
+    return 0
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -153,6 +182,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command(manifest, showing).add_argument("folder")
 
+    own = command(faults, showing)
+    own.add_argument("sales")
+    own.add_argument("changes", nargs="?")
+
+    command(inputs, located, showing).add_argument("folder")
+    command(withdraw, located, showing).add_argument("hashes", nargs="+", metavar="BATCH_HASH")
+
+    own = command(capture)
+    own.add_argument("snapshots", help="Parquet with snapshot_date, customer_id and region")
+    own.add_argument("changes")
+
     names = command(query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
         summary = function.__doc__.splitlines()[0].replace("%", "%%")

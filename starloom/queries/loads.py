@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.merge import union_by_name
-from starloom.plans.quality import TOTALS
+from starloom.plans.quality import TOTALS, ledger_problems
 from starloom.queries.common import output_root
 from starloom.schemas import FLAG, INT, LONG, TEXT, schema
 from starloom.session import run_together
@@ -14,7 +14,8 @@ from starloom.sources.literals import literal_frame
 from starloom.sources.scratch import Scratch
 from starloom.sources.tables import read_table, read_tables, table_path
 from starloom.warehouse import Batch, Loader, Warehouse, delivery_batches, recovery, run_reports
-from starloom.warehouse.layers import FACTS, totals
+from starloom.warehouse.backout import withdraw_batches
+from starloom.warehouse.layers import FACTS, LEDGER, RAW_SALES, totals
 from starloom.warehouse.loader import LOADED
 from starloom.warehouse.quarantine import load_with_quarantine
 
@@ -82,14 +83,16 @@ def audited_publish(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
-def load_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def load_restart(
+    spark: SparkSession, data_dir: str, root: str | None = None, commits: int = 0
+) -> DataFrame:
     """A recovery drill: stop between a delivery's writes and its commit, resume, and account.
 
-    The stop comes after the first commit, so that there is earlier work to keep. The resumed run
-    knows nothing but the warehouse's folder.
+    The stop comes at the first delivery that would load, or after ``commits`` of them if there is
+    to be earlier work to keep. The resumed run knows nothing but the warehouse's folder.
     """
     with _loading(spark, data_dir, root) as (loader, batches):
-        recovery.load_until_interrupted(loader, batches)
+        recovery.load_until_interrupted(loader, batches, commits)
 
     resumed = Warehouse(spark, loader.warehouse.root)
     tables = read_tables(spark, data_dir, *DELIVERY_TABLES)
@@ -119,7 +122,7 @@ def _on_stored_orders(spark: SparkSession, data_dir: str, root: str | None) -> W
     """The warehouse at ``root``, which starts from the stored raw layer if it is new."""
     warehouse = Warehouse(spark, output_root(spark, root))
     if not warehouse.snapshot().number:
-        names = ["order_versions", "customer_history", "products", "stores"]
+        names = ["order_versions", "customer_history", "products", "stores", "batch_ledger"]
         warehouse.take_over(*[table_path(data_dir, name) for name in names])
     return warehouse
 
@@ -130,6 +133,12 @@ def quarantine_load(spark: SparkSession, data_dir: str, root: str | None = None)
     return load_with_quarantine(_on_stored_orders(spark, data_dir, root), feed, "order_feed")
 
 
+def batch_backout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Withdraw the batches that the ledger lacks or miscounts; show the orders that lose rows."""
+    warehouse = _on_stored_orders(spark, data_dir, root)
+    return withdraw_batches(warehouse, ledger_problems(*map(warehouse.read, (LEDGER, RAW_SALES))))
+
+
 def table_query(
     spark: SparkSession, data_dir: str, root: str | None = None, period: str = "quarter"
 ) -> DataFrame:

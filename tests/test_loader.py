@@ -1,18 +1,23 @@
 """The load rules, on a scenario small enough to work out by hand."""
 
 import hashlib
+import re
 import shutil
+from datetime import date
 
 import pytest
 
-from starloom.plans import quality
+from starloom.plans import quality, snapshots, star
 from starloom.plans.reports import regional_ranking
 from starloom.sources.published import Draft
 from starloom.warehouse import BatchRefused, Loader, Warehouse, csv_batch, layers, run_reports
+from starloom.warehouse.backout import withdraw_batches
 from starloom.warehouse.comparison import compare_snapshots
+from starloom.warehouse.evidence import audit_inputs
+from starloom.warehouse.recovery import load_until_interrupted
 from tests.awkward import HEADER
 from tests.brute_force import upload_hash
-from tests.support import bag
+from tests.support import bag, final_plan, frame, scratch_tables
 
 CHANGES_HEADER = "customer_id,region,valid_from"
 
@@ -103,6 +108,39 @@ def test_sql_names_relations_and_binds_parameters(warehouse):
     assert warehouse.sql(lookup, {"id": "N2' OR '1' = '1"}).isEmpty()
     stores = warehouse.sql("SELECT * FROM marts.dim_store WHERE store_id = ?", ["T1"])
     assert bag(stores) == bag([("T1", 'Depot, "North"\nside')])
+    assert "EqualTo(store_id,T1)" in final_plan(stores) and not stores.isLocal()
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT fact_sales.order_id FROM marts.fact_sales",
+        "SELECT order_id FROM `marts`.`fact_sales`",
+        "SELECT raw.sales FROM (SELECT order_id AS sales FROM staging.sales) raw",
+    ],
+)
+def test_spark_resolves_the_names(warehouse, statement):
+    assert bag(warehouse.sql(statement)) == bag((f"N{n}",) for n in range(1, 6))
+
+
+def test_the_sql_relations_equal_the_model(warehouse):
+    orders = star.current_orders(warehouse.read(layers.RAW_SALES))
+    expected = {
+        layers.STAGING: orders,
+        layers.DATES: star.date_dimension(orders),
+        layers.CUSTOMERS: star.customer_dimension(warehouse.read(layers.HISTORY)),
+        layers.FACTS: warehouse.read(layers.FACTS),
+    }
+    with warehouse.sql_names():
+        named = {name: warehouse.spark.table(name) for name in expected}
+    for name, rows in expected.items():
+        assert (named[name].dtypes, bag(named[name])) == (rows.dtypes, bag(rows))
+    assert not warehouse.spark.catalog.listTables("marts")
+
+
+def test_the_audit_shuffles_nothing_by_order(warehouse):
+    plan = final_plan(quality.quality_report(layers.audit_entries(warehouse.snapshot())))
+    assert "Bucketed: true" in plan and not re.search(r"Exchange hashpartitioning\(order_id", plan)
 
 
 def test_many_positional_parameters_keep_their_order(warehouse):
@@ -279,3 +317,71 @@ def test_evidence_accumulates_and_a_failed_assertion_adds_none(warehouse):
         run_reports.verified_run(Loader(warehouse), [], {"revenue_cents": 1})
     figures = run_reports.evidence_figures(warehouse).drop("verified_at")
     assert bag(figures) == {(5, 1100, 8, 4, 2, 0, True): 2}
+
+
+@pytest.mark.parametrize(
+    ("case", "place"),
+    [
+        ("no customer", "line 2 of sales.csv (missing_field): N6|2030-01-05||G1|T1|1|1|2030-02-02"),
+        ("two payloads", "line 3 of sales.csv (batch_conflict): N6|2030-01-05|K1|G1|T1|2|1|"),
+        ("no region", "line 2 of changes.csv (empty_attribute): K1||2030-01-20"),
+    ],
+)
+def test_a_refusal_shows_where_the_batch_is_wrong(warehouse, tmp_path, case, place):
+    before = scratch_tables(warehouse.spark)
+    with pytest.raises(BatchRefused, match=re.escape(place)):
+        Loader(warehouse).load_csv(*files(tmp_path, *REFUSED[case][1:]))
+    assert scratch_tables(warehouse.spark) == before
+
+
+def test_every_file_read_is_evidence_that_can_be_audited(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
+    warehouse.seed_from_csv(*seed_files(landing))
+    batches = [files(landing / "good", FIRST, MOVE), files(landing / "bad", ["too,short"])]
+    Loader(warehouse).offer_all(csv_batch(spark, *paths) for paths in batches)
+    shutil.copy(landing / "stores.csv", landing / "_copy.csv")
+    for name in ("stores.csv", "good/changes.csv"):
+        write(landing / name, ["overwritten"])
+    audit = audit_inputs(warehouse, str(landing)).collect()
+    assert {row.path.partition("landing/")[2]: row.status for row in audit} == {
+        "products.csv": "intact",
+        "stores.csv": "elsewhere",
+        "customers.csv": "intact",
+        "good/sales.csv": "intact",
+        "good/changes.csv": "lost",
+        "bad/sales.csv": "intact",
+    }
+
+
+def test_a_withdrawn_batch_can_be_offered_again(warehouse, tmp_path):
+    loader, before = Loader(warehouse), warehouse.snapshot()
+    paths = files(tmp_path, [sale("N1", 5, "K2", 7, 100, "2030-03-01"), sale("N6", 5, "K1", 1, 1)])
+    batches = frame(warehouse.spark, "batch_hash string", [(loader.load_csv(*paths).batch_hash,)])
+    withdrawn = withdraw_batches(warehouse, batches).select("order_id", "action")
+    assert bag(withdrawn) == bag([("N1", "reverted"), ("N6", "deleted")])
+    assert compare_snapshots(before, after := warehouse.snapshot()).equal()
+    assert withdraw_batches(warehouse, batches).isEmpty()
+    assert warehouse.snapshot().number == after.number
+    assert loader.load_csv(*paths).status == "loaded"
+
+
+def test_changes_captured_from_snapshots_load(warehouse, tmp_path):
+    listed = [(1, "K8", 'A, "b"'), (2, "K8", 'A, "b"'), (2, "K9", "C"), (4, "K8", " C")]
+    rows = [(date(2030, month, 1), *rest) for month, *rest in listed]
+    table = frame(warehouse.spark, "snapshot_date date, customer_id string, region string", rows)
+    snapshots.write_changes(snapshots.capture_changes(table), tmp_path / "changes")
+    Loader(warehouse).load_csv(files(tmp_path, [])[0], tmp_path / "changes")
+    history = warehouse.read(layers.HISTORY).where("customer_id > 'K7'")
+    assert bag(history.select("valid_from", "customer_id", "region")) == bag([rows[0], *rows[2:]])
+    with pytest.raises(ValueError, match="'K9' twice"):
+        snapshots.capture_changes(table.union(table.where("customer_id = 'K9'")))
+
+
+@pytest.mark.parametrize("commits", [0, 1])
+def test_a_drill_stops_once_even_at_the_only_batch_that_passes(warehouse, tmp_path, commits):
+    sales = [[sale(f"M{n}", 5, "K1", 1, 1)] for n in range(commits + 1)]
+    batches = [csv_batch(warehouse.spark, *files(tmp_path, rows)) for rows in sales]
+    stopped = load_until_interrupted(Loader(warehouse), batches, commits)
+    assert stopped.batch_hash == batches[-1].batch_hash and totals(warehouse)[2] == 2 + commits
+    resumed = Loader(warehouse).offer_all(batches)
+    assert [result.status for result in resumed] == ["replayed"] * commits + ["loaded"]

@@ -61,6 +61,7 @@ SAME_NAME = [
 STATEMENTS = {query: query.__name__ for query in SAME_NAME} | {
     model.star_schema_rebuild: "sales_facts",
     loads.quarantine_load: "row_dispositions",
+    loads.batch_backout: "withdrawn_orders",
     loads.table_query: "quarterly_revenue",
 }
 SORTED = [model.fact_snapshot_export, checks.expectation_report, revenue.regional_report]

@@ -2,13 +2,15 @@
 
 from datetime import date
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.functions.measures import loaded_before
+from starloom.models.segments import HABITS
 from starloom.operators.merge import AmbiguousMerge
 from starloom.plans import quality, star
-from starloom.queries import checks, intake, late_data, loads, model
+from starloom.queries import checks, estimates, intake, late_data, loads, model
 from starloom.queries.common import CUTOFF, dates_as_text, read_raw
 from starloom.schemas import HISTORY, LONG, schema
 from starloom.sources import scratch
@@ -16,7 +18,7 @@ from starloom.sources.published import Table, TableSet
 from starloom.sources.tables import read_table, read_tables
 from starloom.warehouse import Warehouse, layers, marts
 from starloom.warehouse.net_sales import NetSales
-from tests.support import assert_matches_sql, bag, frame, table_rows
+from tests.support import assert_matches_sql, bag, final_plan, frame, scratch_tables, table_rows
 
 
 @pytest.fixture
@@ -49,7 +51,7 @@ def test_rows_must_have_the_declared_columns(spark, tables):
 
 
 @pytest.mark.parametrize("base_rows", [0, 1_000_000])
-def test_upserts_and_deletes_behave_like_a_dictionary_across_merges(spark, tables, base_rows):
+def test_upserts_and_deletes_behave_like_a_dictionary_across_a_rewrite(spark, tables, base_rows):
     with tables.draft() as draft:
         draft.replace("keyed", spark.range(-base_rows, 0).selectExpr("id", "id AS n"))
     (base,) = draft.folders["keyed"]
@@ -63,7 +65,17 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_merges(spark, table
         assert bag(tables.read("keyed").where("id >= 0")) == bag(expected.items())
     assert tables.read("keyed").where("id < 0").count() == base_rows
     folders = tables.snapshot().folders["keyed"]
-    assert len(folders) <= 6 and (folders[0] == base) == (base_rows > 0)
+    assert len(folders) <= 6 and folders[0] != base
+
+
+def test_a_table_with_a_hot_key_is_not_read_in_buckets(spark, tmp_path, as_if_large):
+    tables = TableSet(spark, tmp_path, {"log": Table(schema(id=LONG), bucket_by=("id",))})
+    for key, shuffles in (("id", False), ("id % 2", True)):
+        with tables.draft() as draft:
+            draft.append("log", spark.range(300).selectExpr(f"{key} AS id"))
+        counts = tables.read("log").groupBy("id").count()
+        assert ("Exchange" in final_plan(counts)) == shuffles
+    assert bag(counts.select("count")) == {(1,): 298, (151,): 2}
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
@@ -94,7 +106,9 @@ def test_a_merge_is_stored_repeatable_and_refuses_a_doubled_source(spark, awkwar
     merged = bag(model.fact_upsert(spark, awkward_tables, str(tmp_path)).drop("action"))
     table = marts.FactTable(spark, tmp_path)
     source = star.sales_facts(*read_raw(spark, awkward_tables))
+    before = scratch_tables(spark)
     assert set(bag(table.merge(source).select("action"))) == {("unchanged",), ("kept",)}
+    assert scratch_tables(spark) == before
     with pytest.raises(AmbiguousMerge):
         table.merge(source.union(source.limit(1)))
     assert bag(table.facts()) == merged
@@ -176,3 +190,36 @@ def test_quarantine_accounts_for_every_row_once(spark, awkward_tables, tmp_path)
     stored_before = len(table_rows(awkward_tables, "order_versions"))
     assert raw.count() == stored_before + feed.count() - set_aside.count()
     assert bag(state.read(layers.FACTS)) == bag(star.sales_facts(raw, state.read(layers.HISTORY)))
+    problems = quality.ledger_problems(state.read(layers.LEDGER), raw)
+    assert problems.where("source_name = 'order_feed'").isEmpty()
+
+
+def test_a_backout_leaves_ledger_raw_layer_and_facts_in_agreement(spark, awkward_tables, tmp_path):
+    first, second = (loads.batch_backout(spark, awkward_tables, str(tmp_path)) for _ in "12")
+    state = Warehouse(spark, tmp_path).snapshot()
+    assert not first.isEmpty() and second.isEmpty() and state.number == 2
+    raw = state.read(layers.RAW_SALES)
+    assert quality.ledger_problems(state.read(layers.LEDGER), raw).isEmpty()
+    assert bag(state.read(layers.FACTS)) == bag(star.sales_facts(raw, state.read(layers.HISTORY)))
+
+
+@pytest.mark.parametrize(
+    ("query", "holds", "rows"),
+    [
+        (checks.state_diff, "before < after AND NOT states_equal", 3),
+        (estimates.correction_risk_model, "area_under_roc BETWEEN 0 AND 1", 1),
+        (estimates.regional_demand_forecast, "forecast_error > 0 AND baseline_error > 0", 1),
+    ],
+)
+def test_a_job_stores_its_figures(spark, sample_tables, tmp_path, query, holds, rows):
+    query(spark, sample_tables, root=str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/report/*").where(holds).count() == rows
+
+
+def test_segment_sizes_and_centres_are_stored(spark, sample_tables, tmp_path):
+    customers = estimates.customer_segments(spark, sample_tables, str(tmp_path)).collect()
+    stored = spark.read.parquet(f"{tmp_path}/report/*").collect()
+    assert sum(row.customers for row in stored) == len(customers)
+    for row in stored:
+        members = [[one[h] for h in HABITS] for one in customers if one.segment == row.segment]
+        assert row[1:] == pytest.approx((len(members), *np.expm1(np.log1p(members).mean(axis=0))))
