@@ -83,16 +83,14 @@ def audited_publish(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
-def load_restart(
-    spark: SparkSession, data_dir: str, root: str | None = None, commits: int = 0
-) -> DataFrame:
+def load_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A recovery drill: stop between a delivery's writes and its commit, resume, and account.
 
-    The stop comes at the first delivery that would load, or after ``commits`` of them if there is
-    to be earlier work to keep. The resumed run knows nothing but the warehouse's folder.
+    Where several deliveries load, the stop comes after the first commit, so that there is earlier
+    work to keep. The resumed run knows nothing but the warehouse's folder.
     """
     with _loading(spark, data_dir, root) as (loader, batches):
-        recovery.load_until_interrupted(loader, batches, commits)
+        recovery.load_until_interrupted(loader, batches)
 
     resumed = Warehouse(spark, loader.warehouse.root)
     tables = read_tables(spark, data_dir, *DELIVERY_TABLES)

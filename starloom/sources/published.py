@@ -76,10 +76,10 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
-    def draft(self) -> "Draft":
-        """Start the next commit."""
-        latest = self.snapshot()
-        return Draft(self, latest.number + 1, latest.folders, latest.marks)
+    def draft(self, after: "Snapshot | None" = None) -> "Draft":
+        """Start the commit that follows the state ``after``, by default the latest."""
+        after = after or self.snapshot()
+        return Draft(self, after.number + 1, dict(after.folders), dict(after.marks))
 
     def unused_folders(self) -> list[str]:
         """The folders that the latest commit does not need: superseded, or left by a crash.

@@ -20,7 +20,7 @@ from starloom.plans.conflicts import contradicted_rows
 from starloom.plans.increments import touched_versions
 from starloom.session import run_together
 from starloom.sources.literals import literal_frame
-from starloom.sources.published import Draft
+from starloom.sources.published import Draft, Snapshot
 from starloom.sources.scratch import Scratch, unit_of_work
 from starloom.sources.sizes import is_small
 from starloom.warehouse.batches import Batch, csv_batch
@@ -130,8 +130,8 @@ class Loader:
                 record_inputs(draft, union_by_name(*unrecorded))
         return results
 
-    def attempt(self, batch: Batch) -> Attempt:
-        """Do everything but the commit."""
+    def attempt(self, batch: Batch, after: Snapshot | None = None) -> Attempt:
+        """Do everything but the commit, on top of the state ``after`` or else the latest."""
 
         def result(status: str, rows: int = 0, detail: str = "") -> LoadResult:
             return LoadResult(batch.source_name, status, rows, batch.batch_hash, detail)
@@ -139,7 +139,7 @@ class Loader:
         if batch.fault:
             place = batch.fault_place and f"; see {batch.fault_place}"
             return Attempt(result(batch.fault, detail=batch.fault_detail + place))
-        draft = self.warehouse.draft()
+        draft = self.warehouse.draft(after)
         if draft.read(LEDGER).where(F.col("batch_hash") == batch.batch_hash).collect():
             return Attempt(result(REPLAYED))
         try:

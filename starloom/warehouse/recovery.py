@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Iterable
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +13,30 @@ from starloom.sources.published import Snapshot
 from starloom.sources.scratch import Scratch, behind_results
 from starloom.warehouse.batches import Batch, delivery_batches
 from starloom.warehouse.layers import FACTS, HISTORY, LEDGER, RAW_SALES, Warehouse, totals
-from starloom.warehouse.loader import Loader, LoadResult
+from starloom.warehouse.loader import Attempt, Loader, LoadResult
 
 log = logging.getLogger(__name__)
 
 
-def load_until_interrupted(
-    loader: Loader, batches: Iterable[Batch], commits: int = 0
-) -> LoadResult | None:
-    """For drills: commit ``commits`` batches, write and audit the next, and stop before its commit.
+def load_until_interrupted(loader: Loader, batches: Iterable[Batch]) -> LoadResult | None:
+    """For drills: commit one batch, write and audit the next, and stop before its commit.
 
-    Returns what the stopped attempt would have reported, or None if no batch got that far. Raises
-    ``RuntimeError`` if a reader can see anything of it.
+    If only one batch passes, the stop comes at that one. Returns what the stopped attempt would
+    have reported, and raises ``RuntimeError`` if a reader can see anything of it.
     """
-    passing = (attempt for attempt in map(loader.attempt, batches) if attempt.draft)
-    for attempt in islice(passing, commits):
-        attempt.commit()
+    waiting = iter(batches)
+
+    def next_passing(after: Snapshot) -> Attempt | None:
+        attempts = (loader.attempt(batch, after) for batch in waiting)
+        return next((attempt for attempt in attempts if attempt.draft), None)
+
     before = loader.warehouse.snapshot()
-    stopped = next(passing, None)
+    stopped = next_passing(before)
     if stopped is None:
         return None
+    if second := next_passing(stopped.draft):
+        stopped.commit()
+        before, stopped = stopped.draft, second
     expected, seen = run_together(
         before.spark, totals(before).first, totals(loader.warehouse.snapshot()).first
     )

@@ -381,7 +381,7 @@ def test_changes_captured_from_snapshots_load(warehouse, tmp_path):
 def test_a_drill_stops_once_even_at_the_only_batch_that_passes(warehouse, tmp_path, commits):
     sales = [[sale(f"M{n}", 5, "K1", 1, 1)] for n in range(commits + 1)]
     batches = [csv_batch(warehouse.spark, *files(tmp_path, rows)) for rows in sales]
-    stopped = load_until_interrupted(Loader(warehouse), batches, commits)
+    stopped = load_until_interrupted(Loader(warehouse), batches)
     assert stopped.batch_hash == batches[-1].batch_hash and totals(warehouse)[2] == 2 + commits
     resumed = Loader(warehouse).offer_all(batches)
     assert [result.status for result in resumed] == ["replayed"] * commits + ["loaded"]
