@@ -57,7 +57,7 @@ class _TreeBuilder(HTMLParser):
         self._in_link, self._link_chars = False, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _UNREAD:
+        if tag in _UNREAD or (self._unread and tag in _BLOCKS):
             self._unread.append(tag)
         elif self._unread:
             return
@@ -79,9 +79,10 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS and not self._unread:
+        elif tag in _BLOCKS:
+            # The end of a block also ends any link or control that was left open inside it.
             self.end_block()
-            self._in_link = False
+            self._in_link, self._unread = False, []
             while self._open_tags[tag] and self._close() != tag:
                 pass
 

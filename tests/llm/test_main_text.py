@@ -101,6 +101,7 @@ def test_odd_pages_have_defined_results(spark, model):
         "": "",
         f"<nav>{MENU}</nav>": "",
         "<script>never closed": "",
+        f"<nav><button><div>Open</div> menu</nav><article>{STORY}": STORY_TEXT,
         f"</div></p><![odd[x]]><article>{STORY}": STORY_TEXT,
         f"<article><p>{PROSE}&#{'9' * 5000};&#065;</article>": f"{PROSE}�A",
         f"<article>{STORY * 3000}</article>": "\n".join([STORY_TEXT] * 3000),
