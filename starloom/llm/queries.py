@@ -15,13 +15,18 @@ from starloom.llm.main_text import extract_main_text, fit_content_model, label_b
 from starloom.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
 from starloom.llm.sharding import assign_shards, record_size
 from starloom.llm.tokens import count_tokens, vocabulary_path
+from starloom.sources.sizes import may_leave_cores_idle
 from starloom.sources.tables import table_path
 
 SHARDS = 24
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table. A single file may be one row group and so one task, and is dealt out first."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    if may_leave_cores_idle(rows) and len(rows.inputFiles()) == 1:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows
 
 
 LINES_WITHOUT_BOILERPLATE_SQL = f"""
