@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.digests import surrogate_key
 from starloom.functions.measures import OPEN_END, revenue_cents
-from starloom.operators.intervals import as_of_join, unbroken_runs, with_interval_end
+from starloom.operators.intervals import as_of_join, interval_join, unbroken_runs, with_interval_end
 from starloom.operators.merge import with_prefix
 from starloom.operators.skew import lookup_join
 from starloom.operators.versions import latest_rows
@@ -102,6 +102,13 @@ def sales_facts(versions: DataFrame, history: DataFrame) -> DataFrame:
     return as_facts(attributed_orders(versions, history))
 
 
+def facts_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The fact table, from stored current orders and the stored customer dimension."""
+    bounds = ("valid_from", "valid_to")
+    attributed = interval_join(orders, customers, "customer_id", "order_date", bounds)
+    return as_facts(attributed.withColumn("revenue_cents", revenue_cents()))
+
+
 def facts_with_region(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Stored facts joined back to their customer version, in the layout of attributed orders."""
     customers = customer_dimension(history).drop("valid_to")

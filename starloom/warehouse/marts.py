@@ -36,7 +36,7 @@ class StarSchema(TableSet):
     ) -> None:
         """Replace every table at once. Failing checks are recorded, and stop nothing."""
         with self.draft() as draft:
-            orders, *_ = run_together(
+            orders, customers, *_ = run_together(
                 self.spark,
                 lambda: draft.replace(STAGING, star.current_orders(versions)),
                 lambda: draft.replace(CUSTOMERS, star.customer_dimension(history)),
@@ -45,7 +45,7 @@ class StarSchema(TableSet):
             )
 
             def write_facts() -> None:
-                facts = draft.replace(FACTS, star.as_facts(star.with_customer(orders, history)))
+                facts = draft.replace(FACTS, star.facts_of(orders, customers))
                 since = quality.with_customer_since(orders, history)
                 staged = quality.flag_references(since, products, stores)
                 draft.replace(CHECKS, quality.quality_report(quality.against_table(staged, facts)))
