@@ -27,6 +27,17 @@ def test_load_check_query_and_compact(spark, tmp_path, capsys):
     assert run("check", root, "--expect", "fact_rows=6")[0] == 1
     lookup = "SELECT revenue_cents FROM marts.fact_sales WHERE order_id = ?"
     assert "|300 " in run("sql", root, lookup, "N3")[1]
+    assert "|intact|" in run("inputs", root, tmp_path / "first")[1]
+    assert "|missing_field|" in run("faults", tmp_path / "bad")[1]
+    assert "|reverted " in run("withdraw", root, report["batches"][1]["batch_hash"])[1]
+
+
+def test_capture_writes_a_changes_file(spark, tmp_path):
+    listed = "SELECT DATE '2030-01-01' AS snapshot_date, 'K1' AS customer_id, 'Alpha' AS region"
+    spark.sql(listed).write.parquet(str(tmp_path / "snapshots"))
+    assert cli.main(["capture", str(tmp_path / "snapshots"), str(tmp_path / "changes")]) == 0
+    (written,) = (tmp_path / "changes").glob("*.csv")
+    assert written.read_text().splitlines()[1:] == ['"K1","Alpha","2030-01-01"']
 
 
 def test_stage_and_manifest(spark, tmp_path, capsys):
