@@ -1,20 +1,46 @@
 """Working on columns of text inside tasks, in Arrow batches of a bounded number of bytes."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Spark's default of 64 MB is held several times over, outside the heap and again in Python.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def with_bounded_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function of Arrow batches that gets small ones and gives its memory back when it ends.
+
+    Workers are reused, and would otherwise each keep the peak of every job before. The batch size
+    is a setting of the session, which is made here unless the session has its own.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
+
 
 def balanced_ranges(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
-    """Consecutive index ranges that each cost at most ``budget`` besides their first element."""
-    firsts = np.flatnonzero(np.diff(np.cumsum(costs) // budget, prepend=-1))
+    """Consecutive index ranges of equal cost near ``budget``, apart from their first elements."""
+    total = int(costs.sum())
+    share = total // max(round(total / budget), 1) + 1
+    firsts = np.flatnonzero(np.diff(np.cumsum(costs) // share, prepend=-1))
     return pairwise([*firsts.tolist(), len(costs)])
 
 
@@ -41,7 +67,7 @@ def over_texts(
             for _, texts in by_bytes(batch, budget, row_bytes):
                 yield pa.record_batch(list(compute(texts)), layout).to_struct_array()
 
-    return F.arrow_udf(run, kind)(text)
+    return F.arrow_udf(with_bounded_memory(run), kind)(text)
 
 
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> pa.Array:

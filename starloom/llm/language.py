@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import as_strings, by_bytes, offsets_of, over_texts
+from starloom.llm.batches import as_strings, by_bytes, offsets_of, over_texts, with_bounded_memory
 from starloom.llm.columns import with_fields
 
 UNDETERMINED = "und"
@@ -58,9 +58,9 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Proto
     sums = (
         labelled.select(F.col("lang").cast("string"), "text")
         .dropna()
-        .mapInArrow(_count_trigrams, "lang string, trigram long, occurrences long")
+        .mapInArrow(with_bounded_memory(_count_trigrams), "lang string, trigram long, times long")
         .groupBy("lang", "trigram")
-        .agg(F.round(F.sqrt(F.sum("occurrences"))).alias("weight"))
+        .agg(F.round(F.sqrt(F.sum("times"))).alias("weight"))
         .mapInArrow(add_up, "lang string, sums array<double>")
         .select("lang", F.posexplode("sums").alias("axis", "value"))
         .groupBy("lang", "axis")
@@ -165,7 +165,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 for trigrams, _ in _trigrams(as_strings(texts)):
                     values, counts = pc.value_counts(trigrams).flatten()
                     columns = [pa.repeat(lang, len(values)), values, counts]
-                    yield pa.record_batch(columns, ["lang", "trigram", "occurrences"])
+                    yield pa.record_batch(columns, ["lang", "trigram", "times"])
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
-from starloom.llm.batches import by_bytes, expand, offsets_of, pack
+from starloom.llm.batches import by_bytes, expand, offsets_of, pack, with_bounded_memory
 from starloom.llm.bins import Fill, best_fit_decreasing, place, size_histogram
 from starloom.llm.columns import unused_name
 from starloom.llm.tokens import BATCH_BYTES, shared_encoder
@@ -56,7 +56,7 @@ def cut_pieces(
                 token_ids = pack(ids, offsets_of(length))
                 yield pa.record_batch([doc_id, piece, start, length, token_ids], layout)
 
-    return docs.select("doc_id", "text").mapInArrow(cut, columns)
+    return docs.select("doc_id", "text").mapInArrow(with_bounded_memory(cut), columns)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
