@@ -20,9 +20,9 @@ from starloom.llm.batches import as_bytes, as_strings, offsets_of, over_texts, p
 from starloom.llm.columns import with_fields
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-BATCH_BYTES = 2 << 20
-# A worker forgets the spans that it has encoded once they take this much memory.
-REMEMBERED_BYTES = 64 << 20
+BATCH_BYTES = 4 << 20
+# Beyond this much memory a worker forgets the later, and so rarer, half of the spans it has met.
+REMEMBERED_BYTES = 48 << 20
 
 # The last byte but one of every white space character outside ASCII, and of the word mark U+2581.
 _SPACE_TAILS = [0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2]
@@ -48,7 +48,8 @@ class Encoder:
             self._library = tokenizers.Tokenizer.from_buffer(content)
             self._library.no_truncation()
             self._library.no_padding()
-        self._forget()
+        self._spans = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
         probe = as_bytes(pa.array([_PROBE]))
         self._splits = False
         whole, _ = self.ids(probe)
@@ -66,16 +67,13 @@ class Encoder:
         ids = self._ids.take(spans)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds]
 
-    def _forget(self) -> None:
-        self._spans = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The place of each span among the remembered ones, and the bounds of each text's spans."""
         if self._spans.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+            half = len(self._spans) // 2
+            self._spans, self._ids = self._spans[:half], self._ids[:half]
         spans, bounds = self._split(texts)
-        spans = spans.dictionary_encode()
+        spans = spans.cast(pa.binary()).dictionary_encode()
         wanted = pc.index_in(self._spans, spans.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(spans.dictionary), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
@@ -83,10 +81,8 @@ class Encoder:
         places[missing] = len(self._spans) + np.arange(len(missing))
         new = spans.dictionary.take(missing)
         encoded = [self._encode(as_strings(new[at : at + 4096])) for at in range(0, len(new), 4096)]
-        self._spans, self._ids = (
-            pa.concat_arrays([self._spans, new]),
-            pa.concat_arrays([self._ids, *encoded]),
-        )
+        self._spans = pa.concat_arrays([self._spans, new])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return places[spans.indices.to_numpy()], bounds
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
