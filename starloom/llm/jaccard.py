@@ -18,6 +18,7 @@ from starloom.llm.columns import count_at_most, unused_name
 from starloom.llm.shingles import BLOCK_BYTES, SIGNATURE_WORDS, ranked_sets
 from starloom.operators.components import connected_components
 from starloom.operators.skew import lookup_join
+from starloom.session import run_together
 from starloom.sources.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -108,17 +109,21 @@ def _classes(
 
 def _link(nodes: DataFrame, percent: int, fragments: int, scratch: Scratch) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another."""
-    pivots = _pivots(nodes, fragments)
+    entries = _prefix_entries(nodes, percent).withColumn("component", F.col("node"))
+    pivots, signatures, (members, _, open_pairs) = run_together(
+        nodes.sparkSession,
+        lambda: _pivots(nodes, fragments),
+        lambda: scratch.keep(nodes.select("node", "signature")),
+        lambda: _unsettled(entries, scratch),
+    )
 
     def similar(pairs: DataFrame) -> DataFrame:
         overlaps = _overlaps(scratch.keep(pairs), nodes, pivots)
         return scratch.keep(overlaps.where(_suffices("overlap", percent)).select("a", "b"))
 
-    entries = _prefix_entries(nodes, percent).withColumn("component", F.col("node"))
-    members, _, open_pairs = _unsettled(entries, scratch)
     links = nodes.selectExpr("node AS a", "node AS b").limit(0)
     while True:
-        links = links.union(similar(_leader_pairs(members, percent)))
+        links = links.union(similar(_leader_pairs(members, signatures, percent)))
         components = connected_components(links)
         followers = members.where("node != leader.node").drop("component")
         followers = _with_component(followers, components).select(entries.columns)
@@ -128,7 +133,6 @@ def _link(nodes: DataFrame, percent: int, fragments: int, scratch: Scratch) -> D
             return components
         if open_pairs <= _PAIRS_PER_ENTRY * count or open_pairs > before / 2:
             break
-    signatures = scratch.keep(nodes.select("node", "signature"))
     pairs = _remaining_pairs(lookup_join(members, signatures, "node"), percent)
     return connected_components(links.union(similar(pairs)))
 
@@ -138,10 +142,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _suffices(overlap: Column | str, percent: int) -> Column:
-    """Whether two sets that have ``sizes`` shingles between them link at this overlap."""
-    overlap = F.col(overlap) if isinstance(overlap, str) else overlap
-    return (100 + percent) * overlap >= percent * F.col("sizes")
+def _suffices(overlap: str, percent: int) -> Column:
+    """Whether two sets that have ``sizes`` shingles between them link at this SQL ``overlap``."""
+    return F.expr(f"{100 + percent} * ({overlap}) >= {percent} * sizes")
 
 
 def _prefix_entries(nodes: DataFrame, percent: int) -> DataFrame:
@@ -180,21 +183,28 @@ def _unsettled(entries: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, fl
     return scratch.keep(members) if count else members.limit(0), count or 0, pairs or 0
 
 
-def _leader_pairs(members: DataFrame, percent: int) -> DataFrame:
-    pairs = members.where("node != leader.node").selectExpr(
+def _signatures_allow(first: str, second: str, percent: int) -> Column:
+    """Every bit in which two signatures differ stands for a shingle that only one set has."""
+    bit_counts = [f"bit_count({first}[{n}] ^ {second}[{n}])" for n in range(SIGNATURE_WORDS)]
+    return _suffices(f"(sizes - ({' + '.join(bit_counts)})) div 2", percent)
+
+
+def _leader_pairs(members: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Each member with its list's leader, unless their places or signatures rule a link out."""
+    listed = members.where("node != leader.node").selectExpr(
         "node AS a",
         "leader.node AS b",
         "n_shingles + leader.n_shingles AS sizes",
         "least(rest, leader.rest) AS at_most",
     )
-    return pairs.where(_suffices("at_most", percent)).drop("at_most").distinct()
+    pairs = listed.where(_suffices("at_most", percent)).drop("at_most").distinct()
+    for side in ("a", "b"):
+        pairs = lookup_join(pairs, signatures.toDF(side, f"of_{side}"), side, like=listed)
+    return pairs.where(_signatures_allow("of_a", "of_b", percent)).select("a", "b", "sizes")
 
 
 def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different classes in a list that neither their places nor their signatures rule out.
-
-    Every bit in which two signatures differ stands for a shingle that only one of the sets has.
-    """
+    """The pairs of different classes in a list, unless places or signatures rule a link out."""
     slices = F.ceil(F.col("listed") / _SLICE_MEMBERS)
     member = F.struct("node", "component", "n_shingles", "rest", "signature")
     is_outside = F.col("component") != F.col("largest")
@@ -207,14 +217,12 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
         member.alias("y"),
         is_outside.alias("both_outside"),
     )
-    bit_counts = [f"bit_count(x.signature[{n}] ^ y.signature[{n}])" for n in range(SIGNATURE_WORDS)]
-    differing = F.expr(" + ".join(bit_counts))
     return (
         everyone.join(outsiders, ["shingle", "slice"])
         .where("x.component != y.component AND (x.node < y.node OR NOT both_outside)")
         .withColumn("sizes", F.expr("x.n_shingles + y.n_shingles"))
-        .where(_suffices(F.least("x.rest", "y.rest"), percent))
-        .where(_suffices(F.shiftright(F.col("sizes") - differing, 1), percent))
+        .where(_suffices("least(x.rest, y.rest)", percent))
+        .where(_signatures_allow("x.signature", "y.signature", percent))
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b", "sizes")
         .distinct()
     )
