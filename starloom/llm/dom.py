@@ -8,6 +8,26 @@ from html.parser import HTMLParser
 # In a labelled page this attribute is "main" or "other", and holds for all that is inside.
 LABEL_ATTRIBUTE = "data-label"
 
+# Class names and ids that sites commonly give to each part of a page.
+PART_NAMES = {
+    "article": "article article-body content entry entry-content main post post-body story text",
+    "wrapper": "container layout main page row site wrap wrapper",
+    "nav": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination",
+    "header": "banner header masthead site-header top topbar",
+    "footer": "bottom colophon contentinfo copyright foot footer legal site-footer",
+    "aside": "complementary popular rail recommended related side sidebar widget",
+    "notice": "alert consent cookie cookie-banner cookies gdpr hidden modal notice popup",
+    "advert": "ad ad-slot ads advert advertisement promo sponsor sponsored",
+    "form": "login newsletter search signup subscribe",
+    "share": "share sharing social tags toolbar",
+    "comments": "comment comment-list comments discussion replies reply responses",
+}
+_ROLES = {
+    name: "holder" if part in ("article", "wrapper") else "clutter"
+    for part, names in PART_NAMES.items()
+    for name in names.split()
+}
+
 # HTML elements that start a block, that only break one, and whose text is never prose.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset"
@@ -147,6 +167,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     features = []
     for node in nodes:
         own = [f"tag {node.tag}", *(f"name {name}" for name in node.names)]
+        own += sorted({f"named as {_ROLES[name]}" for name in node.names if name in _ROLES})
         kind = "text" if node.text else "paragraph" if node.tag == "p" else "box"
         own.append(f"{kind} length {min(node.chars.bit_length() // 2, 6)}")
         own.append(f"{kind} links {4 * node.link_chars // (node.chars + 1)}")

@@ -1,9 +1,10 @@
 """Extracting the main text of web pages with a conditional random field on their trees.
 
-Every node is clutter, a wrapper around the article, or part of the article. A node's features give
-it a potential for each state, and a table of potentials ties it to its parent. Sum-product passes
-messages up from the leaves and down again, which yields exact marginals. So a long paragraph inside
-a comment box is dropped, and a one-word paragraph inside the article is kept.
+Every node is clutter, a wrapper around the article, or content, and the topmost node of a stretch
+of clutter or content has a state of its own. A node's features give it a potential for each state,
+and a table of potentials ties it to its parent. Sum-product passes messages up from the leaves and
+down again, which yields exact marginals. So a long paragraph inside a comment box is dropped, and a
+one-word paragraph inside the article is kept.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from starloom.llm.columns import with_fields
 from starloom.llm.dom import LABEL_ATTRIBUTE, Node, node_features, parse_page
 from starloom.llm.page_layouts import labelled_layouts
 
-STATES = CLUTTER, WRAPPER, CONTENT = range(3)
+STATES = CLUTTER, CLUTTER_TOP, WRAPPER, CONTENT_TOP, CONTENT = range(5)
 MAX_PAGES = 100
 MAX_PAGE_BYTES = 256 << 10
 
@@ -137,7 +138,8 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
         forest = Forest(trees, model.features)
         beliefs, _ = forest.marginals(model.weights, model.ties)
         texts, confidences = [], []
-        for nodes, chances in zip(trees, np.split(beliefs[:, CONTENT], forest.roots[1:])):
+        content = beliefs[:, CONTENT] + beliefs[:, CONTENT_TOP]
+        for nodes, chances in zip(trees, np.split(content, forest.roots[1:])):
             kept = [at for at in np.flatnonzero(chances > 0.5).tolist() if nodes[at].text]
             texts.append("\n".join(nodes[at].text for at in kept))
             confidences.append(round(chances[kept].mean(), 9) if kept else None)
@@ -148,12 +150,16 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
 
 
 def _states(nodes: list[Node]) -> list[int]:
-    """The true states of a labelled page: wrappers are the unmarked nodes that lead to content."""
-    states = [CONTENT if node.labelled_main else CLUTTER for node in nodes]
+    """The true states of a labelled page: the root and all that leads to content are wrappers."""
+    states = [WRAPPER, *(CONTENT if node.labelled_main else CLUTTER for node in nodes[1:])]
     for at in range(len(nodes) - 1, 0, -1):
         if states[at] != CLUTTER and states[nodes[at].parent] == CLUTTER:
             states[nodes[at].parent] = WRAPPER
-    return states
+    tops = {CLUTTER: CLUTTER_TOP, WRAPPER: WRAPPER, CONTENT: CONTENT_TOP}
+    return [
+        state if node.depth and state == states[node.parent] else tops[state]
+        for node, state in zip(nodes, states)
+    ]
 
 
 def _normalised(log_potentials: np.ndarray) -> np.ndarray:

@@ -2,22 +2,8 @@
 
 import random
 
-from starloom.llm.dom import LABEL_ATTRIBUTE
-
-# Class names and ids that sites commonly give to each part of a page.
-_NAMES = {
-    "article": "article article-body content entry entry-content main post post-body story text",
-    "wrapper": "container layout main page row site wrap wrapper",
-    "nav": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination",
-    "header": "banner header masthead site-header top topbar",
-    "footer": "bottom colophon contentinfo copyright foot footer legal site-footer",
-    "aside": "complementary popular rail recommended related side sidebar widget",
-    "notice": "alert consent cookie cookie-banner cookies gdpr hidden modal notice popup",
-    "advert": "ad ad-slot ads advert advertisement promo sponsor sponsored",
-    "form": "login newsletter search signup subscribe",
-    "share": "share sharing social tags toolbar",
-    "comments": "comment comment-list comments discussion replies reply responses",
-}
+from starloom.llm.dom import LABEL_ATTRIBUTE, PART_NAMES
+
 _FILLER = "river stone market window garden letter morning engine paper harbour of the and".split()
 
 
@@ -28,6 +14,7 @@ class _Designer:
         self.draw = random.Random(seed)
         self.semantic = self.draw.random() < 0.5
         self.named = self.draw.random() < (0.5 if self.semantic else 0.8)
+        self.paragraph = "div" if self.named and self.draw.random() < 0.2 else "p"
 
     def words(self, least: int, most: int) -> str:
         return " ".join(self.draw.choices(_FILLER, k=self.draw.randint(least, most)))
@@ -41,33 +28,37 @@ class _Designer:
             return " | ".join(links)
         return f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
 
-    def box(self, part: str, inner: str, label: str = "other") -> str:
+    def box(self, part: str, inner: str, label: str = "other", tag: str | None = None) -> str:
         has_element = part in ("article", "nav", "header", "footer", "aside")
-        tag = part if (self.semantic and has_element) or part == "form" else "div"
+        tag = tag or (part if (self.semantic and has_element) or part == "form" else "div")
         if tag == "div" and self.semantic and self.draw.random() < 0.3:
             tag = "section"
+        elif tag == "div" and self.named and "<" not in inner and self.draw.random() < 0.5:
+            tag = "p"
         needs_name = part in ("notice", "advert", "comments") and self.semantic
-        name = self.draw.choice(_NAMES[part].split()) if self.named or needs_name else ""
+        name = self.draw.choice(PART_NAMES[part].split()) if self.named or needs_name else ""
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
 
-    def clutter(self, *parts: str, chance: float = 0.6) -> str:
+    def clutter(self, *parts: str, chance: float = 0.6, tag: str | None = None) -> str:
         chosen = [part for part in parts if self.draw.random() < chance]
-        return "".join(self.box(part, self._filling(part)) for part in chosen)
+        return "".join(self.box(part, self._filling(part), tag=tag) for part in chosen)
 
     def _filling(self, part: str) -> str:
         if part in ("nav", "share"):
             return self.links()
         text = self.prose() if self.named or self.semantic else self.words(2, 15)
         if part == "comments":
-            comment = self.draw.choice(["<div><b>name</b><p>{}</p></div>", "<p>{}</p>"])
-            return f"<h3>{self.words(1, 2)}</h3>" + comment.format(text) * self.draw.randint(1, 5)
+            signed = f"<b>name</b><p>{text}</p>"
+            boxed = self.box(part, signed, tag="article" if self.semantic else "div")
+            comment = self.draw.choice([boxed, f"<div>{signed}</div>", f"<p>{text}</p>"])
+            return f"<h3>{self.words(1, 2)}</h3>" + comment * self.draw.randint(1, 5)
         listed = f"<h3>{self.words(1, 3)}</h3>{self.links()}"
         titled = f"<h1>{self.words(1, 3)}</h1>" if part == "header" else text
         return self.draw.choice([text, titled, f"<p>{text}</p>", listed, f"{listed}<p>{text}</p>"])
 
     def passage(self) -> str:
         if self.draw.random() < 0.6:
-            return f"<p>{self.prose()}</p>"
+            return f"<{self.paragraph}>{self.prose()}</{self.paragraph}>"
         short, long = self.words(1, 8), self.prose()
         heading = self.draw.choice(["h2", "h3", "h4"])
         listing = self.draw.choice(["ul", "ol"])
@@ -99,11 +90,12 @@ class _Designer:
         if title and self.semantic and self.draw.random() < 0.15:
             title = f"<header>{title}</header>"
         after = self.clutter("share", "comments", "footer", "nav", chance=3 * inserts)
-        if self.draw.random() < 0.8:
-            return self.box("article", title + body + after, "main")
-        tag = "main" if self.semantic else "td"
-        marked = f'<{tag} {LABEL_ATTRIBUTE}="main">{title}{body}{after}</{tag}>'
-        return marked if self.semantic else f"<table><tr><td>{self.links()}</td>{marked}</table>"
+        tag = self.draw.choice([None] * 6 + (["main", "section"] if self.semantic else ["td"] * 2))
+        article = self.box("article", title + body + after, "main", tag)
+        if tag != "td":
+            return article
+        left, right = (self.clutter(part, tag="td") for part in ("nav", "aside"))
+        return f"<table><tr>{left}{article}{right}</tr></table>"
 
     def loose_article(self) -> str:
         """An article without a box of its own."""

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from starloom.llm import queries
 from starloom.llm.dom import parse_page
-from starloom.llm.main_text import Forest, extract_main_text, fit_content_model
+from starloom.llm.main_text import (
+    CONTENT,
+    CONTENT_TOP,
+    STATES,
+    Forest,
+    extract_main_text,
+    fit_content_model,
+)
 from starloom.llm.page_layouts import labelled_layouts
 from tests.llm.corpus import by_id, stored_rows
 from tests.support import bag, frame
@@ -30,6 +37,8 @@ LAYOUTS = [
     f"<nav>{MENU}</nav><main>{STORY}</main><footer>Small print</footer>",
     f"<body><nav>{MENU}</nav>{STORY}<footer>Small print</footer></body>",
     f"<table><tr><td>{MENU}<td>{STORY}</table>",
+    f'<table><tr><td class="main">{STORY}<td class="side">{PROSE}</table>',
+    f'<article>{STORY}</article><div id="comments"><article><p>{PROSE * 9}</p></article></div>',
 ]
 
 
@@ -66,18 +75,19 @@ def test_blocks_of_held_out_pages_are_labelled_right(model):
     pages = [parse_page(source) for source in labelled_layouts(200, first_seed=10_000)]
     beliefs, _ = Forest(pages, model.features).marginals(model.weights, model.ties)
     nodes = [node for page in pages for node in page]
-    right = [(b[-1] > 0.5) == node.labelled_main for node, b in zip(nodes, beliefs) if node.text]
+    kept = beliefs[:, [CONTENT_TOP, CONTENT]].sum(axis=1) > 0.5
+    right = [is_kept == node.labelled_main for node, is_kept in zip(nodes, kept) if node.text]
     assert np.mean(right) > 0.97
 
 
 def test_messages_give_the_marginals_of_enumerating_all_states(model):
     nodes = parse_page("<div><p>one</p>two</div><nav>three</nav>")
     draw = np.random.default_rng(0)
-    weights, ties = draw.normal(size=model.weights.shape), draw.normal(size=(3, 3))
+    weights, ties = draw.normal(size=model.weights.shape), draw.normal(size=model.ties.shape)
     forest = Forest([nodes], model.features)
     own = forest.potentials(weights)
     beliefs, pairs = np.zeros_like(own), np.zeros_like(ties)
-    for states in map(np.array, product(range(3), repeat=len(nodes))):
+    for states in map(np.array, product(STATES, repeat=len(nodes))):
         at_nodes, at_edges = (range(len(nodes)), states), (states[forest.parents[1:]], states[1:])
         chance = np.exp(own[at_nodes].sum() + ties[at_edges].sum())
         np.add.at(beliefs, at_nodes, chance)
