@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_partitions, tuning
+from starloom.sources.scratch import materialize
 from starloom.sources.sizes import fits_broadcast, fits_hash_join, is_small
 
 Key = str | Sequence[str]
@@ -128,8 +129,15 @@ def lookup_join(
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
-    """Drop the rows of a large ``table`` whose key is not in ``batch``, to spare later steps."""
-    return table if is_small(table) else lookup_join(table, batch, key, "left_semi")
+    """Drop the rows of a large ``table`` whose key is not in ``batch``, to spare later steps.
+
+    If that takes a shuffle, the rows that remain are saved, so that it takes only one.
+    """
+    if is_small(table):
+        return table
+    narrowed = lookup_join(table, batch, key, "left_semi")
+    broadcasts = fits_broadcast(batch.selectExpr(*as_list(key)), table)
+    return narrowed if broadcasts else materialize(narrowed)
 
 
 def within_range(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
