@@ -27,6 +27,7 @@ def named(
             if not spark.catalog.databaseExists(layer):
                 empty_folder = sql_text(scratch_folder(spark).path)
                 spark.sql(f"CREATE DATABASE {layer} LOCATION {empty_folder}")
+                undo.callback(spark.sql, f"DROP DATABASE {layer} RESTRICT")
         stored = {name: _rows_in_force(state, name, own, undo) for name, own in tables.items()}
         for name, query in {**stored, **views}.items():
             spark.sql(f"CREATE VIEW {name} AS {query}")

@@ -135,7 +135,7 @@ def test_the_sql_relations_equal_the_model(warehouse):
         named = {name: warehouse.spark.table(name) for name in expected}
     for name, rows in expected.items():
         assert (named[name].dtypes, bag(named[name])) == (rows.dtypes, bag(rows))
-    assert not warehouse.spark.catalog.listTables("marts")
+    assert not warehouse.spark.catalog.databaseExists("marts")
 
 
 def test_the_audit_shuffles_nothing_by_order(warehouse):
