@@ -17,16 +17,20 @@ PART_NAMES = {
     "footer": "bottom colophon contentinfo copyright foot footer legal site-footer",
     "aside": "complementary popular rail recommended related side sidebar widget",
     "notice": "alert consent cookie cookie-banner cookies gdpr hidden modal notice popup",
-    "advert": "ad ad-slot ads advert advertisement promo sponsor sponsored",
+    "advert": "ad ad-slot ads adsbygoogle advert advertisement promo sponsor sponsored",
     "form": "login newsletter search signup subscribe",
     "share": "share sharing social tags toolbar",
-    "comments": "comment comment-list comments discussion replies reply responses",
+    "comments": "comment comment-list comments discussion disqus replies reply responses",
 }
 _ROLES = {
     name: "holder" if part in ("article", "wrapper") else "clutter"
     for part, names in PART_NAMES.items()
     for name in names.split()
 }
+# Words that sites run together with those names, as in "commentlist" or "rightsidebar".
+AFFIXES = "area bar block box item left links list panel right section slot thread unit".split()
+_NAME_WORD = f"({'|'.join([*_ROLES, *AFFIXES])})"
+_RUN_TOGETHER = re.compile(f"{_NAME_WORD * 3}?")
 
 # HTML elements that start a block, that only break one, and whose text is never prose.
 _BLOCKS = frozenset(
@@ -39,6 +43,12 @@ _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
+# Elements that have no end tag or that span the whole page, and so enclose no part of it.
+_UNBOUNDED = frozenset(
+    "area base body col embed head html img input link meta param source track wbr".split()
+)
+# Blocks in which every inline element is part of the running text.
+_RUNNING_TEXT = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # The open elements that a start tag ends, because their end tags are optional.
 _ENDS = {
     "li": ("li",),
@@ -72,12 +82,14 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", -1, 0)]
         self._open, self._open_tags = [0], Counter()
+        # Inline elements that are open inside a box with the same tag.
+        self._nested = Counter()
         self._unread: list[str] = []
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _UNREAD or (self._unread and tag in _BLOCKS):
+        if tag in _UNREAD or (self._unread and (tag in _BLOCKS or tag == self._unread[0])):
             self._unread.append(tag)
         elif self._unread:
             return
@@ -85,29 +97,41 @@ class _TreeBuilder(HTMLParser):
             self.end_block()
             while self.nodes[self._open[-1]].tag in ("p", *_ENDS.get(tag, ())):
                 self._close()
-            self._describe(self._add(tag), {name: value or "" for name, value in attrs})
-            self._open.append(len(self.nodes) - 1)
-            self._open_tags[tag] += 1
+            self._open_box(tag, dict(attrs))
         elif tag in _BREAKS:
             self.end_block()
-        elif tag == "a":
-            self._in_link = True
+        elif tag not in _UNBOUNDED:
+            self._start_inline(tag, dict(attrs))
+
+    def _start_inline(self, tag: str, attributes: dict) -> None:
+        """Skip a hidden element. One named like clutter that stands outside a sentence is a box."""
+        if _is_hidden(attributes):
+            self._unread.append(tag)
+            return
+        stands_apart = not self._pieces and self.nodes[self._open[-1]].tag not in _RUNNING_TEXT
+        if self._open_tags[tag]:
+            self._nested[tag] += 1
+        elif stands_apart and "clutter" in map(_ROLES.get, _names(tag, attributes)):
+            self._open_box(tag, attributes)
+        self._in_link |= tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._unread:
             while self._unread.pop() != tag:
                 pass
-        elif tag == "a":
-            self._in_link = False
-        elif tag in _BLOCKS:
+        elif self._nested[tag] and not self._unread:
+            self._nested[tag] -= 1
+        elif tag in _BLOCKS or (self._open_tags[tag] and not self._unread):
             # The end of a block also ends any link or control that was left open inside it.
             self.end_block()
             self._in_link, self._unread = False, []
             while self._open_tags[tag] and self._close() != tag:
                 pass
+        elif tag == "a":
+            self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self._unread:
+        if not self._unread and (self._pieces or data.strip()):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * self._in_link
 
@@ -130,19 +154,33 @@ class _TreeBuilder(HTMLParser):
     def _close(self) -> str:
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
+        self._nested.pop(tag, None)
         return tag
 
-    @staticmethod
-    def _describe(node: Node, attributes: dict[str, str]) -> None:
-        node.has_title = node.tag == "h1"
-        if not attributes:
-            return
-        named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        node.names = sorted({part.lower() for part in _NAME_PARTS.findall(named)})
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+    def _open_box(self, tag: str, attributes: dict) -> None:
+        node = self._add(tag)
+        node.has_title, node.names = tag == "h1", _names(tag, attributes)
+        if _is_hidden(attributes) or attributes.get("aria-hidden") == "true":
             node.names.append("hidden")
         if LABEL_ATTRIBUTE in attributes:
             node.labelled_main = attributes[LABEL_ATTRIBUTE] == "main"
+        self._open.append(len(self.nodes) - 1)
+        self._open_tags[tag] += 1
+
+
+def _is_hidden(attributes: dict) -> bool:
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _INVISIBLE.search(style))
+
+
+def _names(tag: str, attributes: dict) -> list[str]:
+    """The words in an element's class, id and role, and in the tag of a custom element."""
+    given = [*map(attributes.get, ("class", "id", "role")), "-" in tag and tag]
+    names = set()
+    for part in map(str.lower, _NAME_PARTS.findall(" ".join(filter(None, given)))):
+        compound = part not in _ROLES and _RUN_TOGETHER.fullmatch(part)
+        names.update(filter(None, compound.groups()) if compound else [part])
+    return sorted(names)
 
 
 def parse_page(html: str) -> list[Node]:

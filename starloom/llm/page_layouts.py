@@ -2,7 +2,7 @@
 
 import random
 
-from starloom.llm.dom import LABEL_ATTRIBUTE, PART_NAMES
+from starloom.llm.dom import AFFIXES, LABEL_ATTRIBUTE, PART_NAMES
 
 _FILLER = "river stone market window garden letter morning engine paper harbour of the and".split()
 
@@ -28,15 +28,19 @@ class _Designer:
             return " | ".join(links)
         return f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
 
+    def name(self, part: str) -> str:
+        name = self.draw.choice(PART_NAMES[part].split())
+        return f"{name}-{self.draw.choice(AFFIXES)}" if self.draw.random() < 0.2 else name
+
     def box(self, part: str, inner: str, label: str = "other", tag: str | None = None) -> str:
         has_element = part in ("article", "nav", "header", "footer", "aside")
         tag = tag or (part if (self.semantic and has_element) or part == "form" else "div")
         if tag == "div" and self.semantic and self.draw.random() < 0.3:
             tag = "section"
         elif tag == "div" and self.named and "<" not in inner and self.draw.random() < 0.5:
-            tag = "p"
+            tag = self.draw.choice(["p", "p", "span"])
         needs_name = part in ("notice", "advert", "comments") and self.semantic
-        name = self.draw.choice(PART_NAMES[part].split()) if self.named or needs_name else ""
+        name = self.name(part) if self.named or needs_name else ""
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{label}">{inner}</{tag}>'
 
     def clutter(self, *parts: str, chance: float = 0.6, tag: str | None = None) -> str:
@@ -87,8 +91,10 @@ class _Designer:
         if self.draw.random() < 0.2:
             body = f"<div>{body}</div>"
         title = f"<h1>{self.words(1, 10)}</h1>" if self.draw.random() < 0.85 else ""
-        if title and self.semantic and self.draw.random() < 0.15:
-            title = f"<header>{title}</header>"
+        if title and self.draw.random() < 0.25:
+            tag = "header" if self.semantic else "div"
+            name = f"{self.name('article')}-header" if self.named else ""
+            title = f'<{tag} class="{name}">{title}</{tag}>'
         after = self.clutter("share", "comments", "footer", "nav", chance=3 * inserts)
         tag = self.draw.choice([None] * 6 + (["main", "section"] if self.semantic else ["td"] * 2))
         article = self.box("article", title + body + after, "main", tag)

@@ -39,6 +39,17 @@ LAYOUTS = [
     f"<table><tr><td>{MENU}<td>{STORY}</table>",
     f'<table><tr><td class="main">{STORY}<td class="side">{PROSE}</table>',
     f'<article>{STORY}</article><div id="comments"><article><p>{PROSE * 9}</p></article></div>',
+    f'<form id="page"><nav>{MENU}</nav><div class="content">{STORY}</div></form>',
+    f'<article>{STORY}<span class="ad"><span>Advert</span> {PROSE}</span></article>',
+    f'<article>{STORY} <ins class="adsbygoogle">{PROSE}</ins></article>',
+    f"<article><cookie-banner>{PROSE}</cookie-banner>{STORY}</article>",
+    f'<article>{STORY}<div aria-hidden="true"><p>{PROSE}</p></div></article>',
+    f'<div class="entry">{STORY}</div><ol class="commentlist">{("<li><p>" + PROSE * 2) * 4}</ol>',
+    f'<div class="topnav">{MENU}</div><div class="maincontent">{STORY}<div class="adbox">'
+    f'<p>{PROSE}</p></div></div><div class="rightsidebar"><p>{PROSE}</p><p>{PROSE}</p></div>',
+    f'<article><header class="entry-header">{STORY.replace("</h1>", "</h1></header>")}'
+    f'<footer class="entry-footer">{PROSE}</footer></article>',
+    f'<body class="sidebar" style="display: none"><input hidden><img class="ad"><article>{STORY}',
 ]
 
 
@@ -71,6 +82,17 @@ def test_other_layouts_give_the_same_article(spark, model):
     assert extracted(spark, LAYOUTS, model) == [STORY_TEXT] * len(LAYOUTS)
 
 
+def test_a_sentence_loses_hidden_words_and_keeps_named_ones(spark, model):
+    endings = [
+        "<p>One <span hidden>no <span>no</span> no</span>two</p>",
+        '<p>One <a href="/" style="display:none">no</a> two<i hidden>no</p>',
+        '<pre><span class="comment">One</span> two</pre>',
+        '<div>One <span class="tags">two</span></div>',
+    ]
+    sources = [f"<article>{STORY}{ending}<p>{PROSE}</article>" for ending in endings]
+    assert extracted(spark, sources, model) == [f"{STORY_TEXT}\nOne two\n{PROSE}"] * len(endings)
+
+
 def test_blocks_of_held_out_pages_are_labelled_right(model):
     pages = [parse_page(source) for source in labelled_layouts(200, first_seed=10_000)]
     beliefs, _ = Forest(pages, model.features).marginals(model.weights, model.ties)
