@@ -76,24 +76,72 @@ def drop_near_duplicates(
     return kept.drop(key)
 
 
+def similar_pairs(
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    fragments: int = FRAGMENTS,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the documents that have each set.
+
+    The second table gives each document the ``representative_id``, the least among those with an
+    equal set. The first has each linked pair of representatives once: ``doc_id``, the greater
+    ``other_id``, their ``overlap`` and their ``jaccard`` similarity. Sets, links and odd rows are
+    as in ``similarity_classes``.
+
+    Near copies that all resemble each other have quadratically many links. If their group is all
+    that matters, ``similarity_classes`` finds it at a linear cost.
+    """
+    with Scratch() as scratch:
+        sets, copies = _sets_and_copies(docs, words, percent, fragments, BLOCK_BYTES, scratch)
+        names = copies.selectExpr("set_id", "node", "least.document.doc_id AS name")
+        nodes = lookup_join(sets, copies, "node", "left_semi")
+        entries = _prefix_entries(nodes, percent).withColumn("component", F.col("node"))
+        members, _, _ = _unsettled(entries, scratch)
+        signed = lookup_join(members, scratch.keep(nodes.select("node", "signature")), "node")
+        candidates = scratch.keep(_remaining_pairs(signed, percent))
+        overlaps = _overlaps(candidates, nodes, _pivots(nodes, fragments))
+        named = links = scratch.keep(overlaps.where(_suffices("overlap", percent)))
+        for side in ("a", "b"):
+            of_side = names.selectExpr(f"node AS {side}", f"name AS name_{side}")
+            named = lookup_join(named, of_side, side, like=links)
+        pairs = named.withColumn("ids", F.array_sort(F.array("name_a", "name_b"))).selectExpr(
+            "ids[0] AS doc_id",
+            "ids[1] AS other_id",
+            "overlap",
+            "overlap / (sizes - overlap) AS jaccard",
+        )
+        membership = lookup_join(sets, names.drop("node"), "set_id", "left").selectExpr(
+            "doc_id", "coalesce(name, doc_id) AS representative_id"
+        )
+        return materialize(pairs), materialize(membership)
+
+
+def _sets_and_copies(
+    docs: DataFrame, words: int, percent: int, fragments: int, block_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's ranked set, and the one ``node`` of each distinct set that could link."""
+    if words < 1 or fragments < 1 or not 0 < percent <= 100:
+        raise ValueError("Words and fragments must be positive, and percent from 1 to 100")
+    sets = ranked_sets(docs, words, percent, block_bytes, scratch)
+    sets = scratch.keep(sets.withColumn("node", F.monotonically_increasing_id()))
+    sets = sets.withColumn("document", F.struct("doc_id", "text_hash"))
+    equal_sets = sets.where("set_id IS NOT NULL").groupBy("set_id")
+    copies = equal_sets.agg(
+        F.min("node").alias("node"),
+        F.expr("min(struct(doc_id IS NULL AS unnamed, document))").alias("least"),
+        F.count("*").alias("copies"),
+    )
+    return sets, scratch.keep(copies)
+
+
 def _classes(
     docs: DataFrame, words: int, percent: int, fragments: int, block_bytes: int
 ) -> DataFrame:
     """Each ``document``, as its id and the hash of its text, with the ``keeper`` of its class."""
-    if words < 1 or fragments < 1 or not 0 < percent <= 100:
-        raise ValueError("Words and fragments must be positive, and percent from 1 to 100")
     with Scratch() as scratch:
-        sets = ranked_sets(docs, words, percent, block_bytes)
-        sets = scratch.keep(sets.withColumn("node", F.monotonically_increasing_id()))
-        sets = sets.withColumn("document", F.struct("doc_id", "text_hash"))
+        sets, copies = _sets_and_copies(docs, words, percent, fragments, block_bytes, scratch)
         linkable = sets.where("set_id IS NOT NULL")
-        copies = scratch.keep(
-            linkable.groupBy("set_id").agg(
-                F.min("node").alias("node"),
-                F.expr("min(struct(doc_id IS NULL AS unnamed, document))").alias("least"),
-                F.count("*").alias("copies"),
-            )
-        )
         nodes = lookup_join(linkable, copies, "node", "left_semi")
         labelled = scratch.keep(_with_component(copies, _link(nodes, percent, fragments, scratch)))
         names = labelled.groupBy("component").agg(

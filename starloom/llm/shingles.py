@@ -21,7 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
 from starloom.llm.batches import as_bytes, expand, offsets_of, pack, split_words, unpack
+from starloom.operators.skew import lookup_join
 from starloom.schemas import LONG, schema
+from starloom.sources.scratch import Scratch
 
 BLOCK_BYTES = 2 << 20
 SIGNATURE_WORDS = 16
@@ -34,20 +36,38 @@ _MAX_LEVEL = 31
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def ranked_sets(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
+def ranked_sets(
+    docs: DataFrame, words: int, percent: int, block_bytes: int, scratch: Scratch
+) -> DataFrame:
     """One row per document, with its ``doc_id``, ``text_hash`` and ``n_shingles``.
 
     ``ranks`` are the ascending places in the global order of the shingles that occur elsewhere
     too. ``set_id`` is a digest of the whole set, and ``signature`` a bitmap in which each shingle
     flips one bit. All three are null if fewer than ``percent`` of the shingles occur elsewhere,
     because then no document can be that similar.
+
+    Rows with the same id and text share a block. Where they could overfill it, two of them stand
+    in for all, which still shows that their shingles occur elsewhere, and the rest look theirs up.
     """
     texts = docs.select("doc_id", "text")
-    total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    by_id = texts.groupBy("doc_id").agg(F.sum(size).alias("size"), F.max(size).alias("largest"))
+    total, repeated = by_id.selectExpr("sum(size)", "max(size - largest)").first()
     blocks = math.ceil((total or 1) / block_bytes)
+    if (repeated or 0) <= block_bytes:
+        return _rank_in_blocks(texts, words, percent, blocks)
+    twice_at_most = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
+    stand_ins = texts.groupBy(texts.columns).count().withColumn("count", twice_at_most)
+    sets = _rank_in_blocks(scratch.keep(stand_ins.drop("count")), words, percent, blocks)
+    sets = sets.withColumn("row", F.struct("doc_id", "text_hash")).dropDuplicates(["row"])
+    rows = texts.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"))
+    return lookup_join(*scratch.keep_all(rows, sets), "row").drop("row")
+
+
+def _rank_in_blocks(texts: DataFrame, words: int, percent: int, blocks: int) -> DataFrame:
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
     columns = schema(
-        doc_id=docs.schema["doc_id"].dataType,
+        doc_id=texts.schema["doc_id"].dataType,
         text_hash=LONG,
         n_shingles=LONG,
         set_id=BinaryType(),

@@ -3,18 +3,23 @@ from itertools import combinations
 
 import pytest
 
-from starloom.llm import queries
-from starloom.llm.jaccard import drop_near_duplicates, similarity_classes
+from starloom.llm import queries, shingles
+from starloom.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm.corpus import ODD_TEXTS, assert_equals_sql, documents, made_up_words
 from tests.support import bag, frame
 
 
-def all_pairs_classes(texts, size, percent):
+def shingled(texts, size):
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - size + 1, bool(words)))
         sets.append({tuple(words[at : at + size]) for at in starts})
+    return sets
+
+
+def all_pairs_classes(texts, size, percent):
+    sets = shingled(texts, size)
     labels = list(range(len(texts)))
     for (a, x), (b, y) in combinations(enumerate(sets), 2):
         if x and labels[a] != labels[b] and 100 * len(x & y) >= percent * len(x | y):
@@ -58,6 +63,37 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, words, percent, fragm
     assert bag(found) == bag(all_pairs_classes(texts, words, percent))
 
 
+def test_pairs_and_membership_equal_those_of_comparing_all_pairs(spark):
+    texts = near_copies(seed=1) + ODD_TEXTS * 2
+    sets = shingled(texts, 5)
+    leaders = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    distinct = [(n, own) for n, own in enumerate(sets) if own and leaders[n] == n]
+    pairs, membership = similar_pairs(documents(spark, texts))
+    assert bag(membership) == bag(enumerate(leaders))
+    assert bag(pairs) == bag(
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(distinct, 2)
+        if 100 * len(x & y) >= 80 * len(x | y)
+    )
+
+
+def test_a_row_that_is_a_third_of_the_table_overfills_no_block(spark, as_if_large, monkeypatch):
+    rank_in_blocks, dealt = shingles._rank_in_blocks, []
+
+    def counting(texts, *settings):
+        dealt.append(texts.count())
+        return rank_in_blocks(texts, *settings)
+
+    monkeypatch.setattr(shingles, "_rank_in_blocks", counting)
+    texts = [f"text {n}" for n in range(100)] + ["text 7"] * 50 + ["alone"] * 3
+    docs = documents(spark, texts, [*range(100), *[None] * 53])
+    others = [(n, 1, n, 1) for n in range(100) if n != 7]
+    assert bag(similarity_classes(docs, block_bytes=1000)) == bag(
+        [*others, (7, 1, 7, 51), *[(None, 1, 7, 51)] * 50, *[(None, 1, None, 3)] * 3]
+    )
+    assert dealt == [104]
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark, as_if_large):
     shapes = zip("aabb", (9, 10, 8, 9))
     texts = [" ".join(f"{tag}{n}" for n in range(count)) for tag, count in shapes]
@@ -74,5 +110,6 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     assert bag(kept) == bag((*row, 5, 6) for row in stay)
 
 
-def test_an_empty_table_has_no_classes(spark):
+def test_an_empty_table_has_no_classes_and_no_pairs(spark):
     assert similarity_classes(documents(spark, [])).count() == 0
+    assert [table.count() for table in similar_pairs(documents(spark, []))] == [0, 0]
