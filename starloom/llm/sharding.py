@@ -43,11 +43,14 @@ def assign_shards(
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
-    key, weight, first = (unused_name(rows, name) for name in ("group_key", "weight", "first_slot"))
+    names = ("group_key", "weight", "row_id", "first_slot")
+    key, weight, row, first = (unused_name(rows, name) for name in names)
     digest = F.unhex(F.md5(null_safe_key(group)))
     keyed = rows.withColumns({key: digest, weight: F.greatest(size, F.lit(0)).cast("long")})
     with Scratch() as scratch:
-        keyed = scratch.keep(keyed.drop("shard", "slot"))
+        # The row id breaks ties, so that a range of slots can end among rows that are all equal.
+        keyed = keyed.drop("shard", "slot").withColumn(row, F.monotonically_increasing_id())
+        keyed = scratch.keep(keyed)
         groups = scratch.keep(keyed.groupBy(key).agg(_rounded_up(F.sum(weight)).alias("size")))
         histogram = size_histogram(groups)
         capacity = capacity or even_share(histogram, shards)
@@ -55,10 +58,10 @@ def assign_shards(
         placed = place(groups, fills, [key], scratch)
         placed = scratch.keep(placed.select(key, F.col("bin").cast("int").alias("shard")))
         members = lookup_join(keyed, placed, key).drop(weight)
-        numbered = with_position(members, ["shard", order, key], "slot", behind_results).drop(key)
+        numbered = with_position(members, ["shard", order, key, row], "slot", behind_results)
     starts = materialize(numbered.groupBy("shard").agg(F.min("slot").alias(first)))
     slotted = lookup_join(numbered, starts, "shard")
-    return slotted.withColumn("slot", F.col("slot") - F.col(first)).drop(first)
+    return slotted.withColumn("slot", F.col("slot") - F.col(first)).drop(key, row, first)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
