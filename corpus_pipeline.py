@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the one before it kept, and the folder of tables.
 All but the last return the columns that they were given, extra ones included. An empty table passes
 through every stage as an empty one, and texts of any length are handled whole.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +17,12 @@ from starloom.llm.boilerplate import drop_boilerplate_lines
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.jaccard import drop_near_duplicates
 from starloom.llm.language import UNDETERMINED, identify_language, learn_prototypes
-from starloom.llm.packing import cut_pieces, pack_pieces
+from starloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starloom.llm.queries import read_corpus_table
 from starloom.llm.tokens import vocabulary_path
-from starloom.sources.scratch import Scratch
+from starloom.session import build_session
+from starloom.sources.files import Location
+from starloom.sources.scratch import Scratch, unit_of_work
 
 # The cosine of unrelated profiles has a standard deviation of 0.022, and this is three of them.
 MIN_LANGUAGE_SCORE = 0.066
@@ -102,3 +109,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.clear()
             earlier, later = later, earlier
         return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences to a new Parquet folder, and leave no scratch table behind."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args(argv)
+    spark = build_session()
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    with unit_of_work():
+        assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
