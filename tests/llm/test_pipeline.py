@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, stored_rows
 from tests.llm.test_packing import expected_pieces, sequence_lengths
-from tests.support import bag, frame
+from tests.support import bag, frame, scratch_tables
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score int, site int"
 
@@ -53,3 +53,13 @@ def test_a_run_packs_most_of_the_sample(spark, sample_tables):
     rows = corpus_pipeline.run(spark, sample_tables).collect()
     assert max(sequence_lengths(rows)) <= 1024
     assert 0.75 < len({row.doc_id for row in rows}) / len(stored_rows(sample_tables)) < 1
+
+
+def test_the_job_writes_full_sequences_and_overwrites_nothing(spark, sample_tables, tmp_path):
+    before, output = scratch_tables(spark), str(tmp_path / "sequences")
+    corpus_pipeline.main([sample_tables, output])
+    assert scratch_tables(spark) == before
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([sample_tables, output])
+    lengths = [len(row.token_ids) // 4 for row in spark.read.parquet(output).collect()]
+    assert max(lengths) <= 1024 and sum(lengths) > 0.95 * 1024 * len(lengths)
