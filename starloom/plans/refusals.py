@@ -1,4 +1,4 @@
-"""Where CSV batches are wrong: the file, the line, the rule and the record."""
+"""Where batches are wrong: the file, the line, the rule and the record."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,36 @@ def record_faults(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     return faults.withColumnRenamed("path", "source_name").select(FAULTS.names)
 
 
+def feed_faults(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """One example per ``delivery_id`` and ``fault`` in parsed feeds, whose lines are numbered.
+
+    Gives its ``line_no``, the ``reason`` and the ``subject``, which is its order or customer id.
+    """
+    conflicts = (
+        sales.where("is_valid")
+        .groupBy("delivery_id", *SALES_FIELDS)
+        .agg(F.expr("min(line_no) AS line_no"))
+        .groupBy("delivery_id", *VERSION_KEY)
+        .agg(F.expr("count(*) AS payloads"), F.expr("max(line_no) AS line_no"))
+        .where("payloads > 1")
+    )
+    kinds = {
+        "invalid_sales": (sales.where("NOT is_valid"), "reason", "order_id"),
+        "batch_conflict": (conflicts, "'batch_conflict'", "order_id"),
+        "invalid_changes": (changes.where("NOT is_valid"), "verdict", "customer_id"),
+    }
+    examples = [
+        rows.selectExpr(
+            "delivery_id",
+            f"'{fault}' AS fault",
+            f"struct(line_no, {reason} AS reason, {subject} AS subject) AS example",
+        )
+        for fault, (rows, reason, subject) in kinds.items()
+    ]
+    by_fault = union_by_name(*examples).groupBy("delivery_id", "fault")
+    return by_fault.agg(F.min("example").alias("least")).select("delivery_id", "fault", "least.*")
+
+
 def _joined(fields: list[str]) -> Column:
     return F.array_join(F.array(*fields), "|", "")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom import schemas
 from starloom.functions.digests import rows_digest
 from starloom.operators.merge import union_by_name
-from starloom.plans.refusals import record_faults
+from starloom.plans.refusals import feed_faults, record_faults
 from starloom.plans.screening import SALES_HEADER, delivery_digests, screen_batches
 from starloom.plans.uploads import change_records, first_pieces, has_sales_header, sales_records
 from starloom.plans.validation import explained_sales, parse_changes
@@ -39,8 +39,8 @@ _EXAMPLES = {
 class Batch:
     """Typed sales rows and customer changes that load together or not at all.
 
-    ``fault`` names what is wrong with the batch on its own, if anything. A batch from CSV has the
-    ``path`` and ``sha256`` of its ``files``, and a ``fault_place`` that shows a faulty record.
+    ``fault`` names what is wrong with the batch on its own, if anything, and ``fault_place`` shows
+    a faulty record. A batch from CSV has the ``path`` and ``sha256`` of its ``files``.
     """
 
     source_name: str
@@ -105,7 +105,7 @@ def delivery_batches(
         lambda: scratch.keep(identities),
     )
     no_sales, no_changes = empty_frame(spark, schemas.SALES), empty_frame(spark, schemas.HISTORY)
-    return [
+    batches = [
         _screened(
             findings,
             sales_of(findings.delivery_id) if findings.sales_rows else no_sales,
@@ -116,6 +116,28 @@ def delivery_batches(
         )
         for findings in _findings(headers, sales, changes, "delivery_id")
     ]
+    return _with_fault_places(batches, sales, changes)
+
+
+def _with_fault_places(batches: list[Batch], sales: DataFrame, changes: DataFrame) -> list[Batch]:
+    """Point each unsound delivery to a faulty line, in one job that reads only their rows."""
+    unsound = [batch.delivery_id for batch in batches if batch.fault not in (None, "bad_header")]
+    parts = (rows.where(F.col("delivery_id").isin(unsound)) for rows in (sales, changes))
+    found = feed_faults(*parts).collect() if unsound else []
+    examples = {(row.delivery_id, row.fault): row for row in found}
+
+    def placed(batch: Batch) -> Batch:
+        if not (row := examples.get((batch.delivery_id, batch.fault))):
+            return batch
+        part = "changes" if batch.fault == "invalid_changes" else "sales"
+        source = f"the {part} in {batch.source_name}"
+        return replace(batch, fault_place=_place(row.line_no, source, row.reason, row.subject))
+
+    return list(map(placed, batches))
+
+
+def _place(line_no: int, source: str, reason: str, text: str | None) -> str:
+    return f"line {line_no} of {source} ({reason})" + (f": {text[:_SHOWN_CHARS]}" if text else "")
 
 
 def csv_batch(
@@ -160,9 +182,8 @@ def csv_batch(
     pieces = union_by_name(sales_text, changes_text).withColumn("upload_id", F.lit(0))
     faults = record_faults(pieces, scratch).where(_EXAMPLES[batch.fault])
     first = faults.orderBy("source_name", "line_no").first()
-    place = f"line {first.line_no} of {first.source_name} ({first.reason})"
-    record = f": {first.record_text[:_SHOWN_CHARS]}" if first.record_text else ""
-    return replace(batch, fault_place=place + record)
+    place = _place(first.line_no, first.source_name, first.reason, first.record_text)
+    return replace(batch, fault_place=place)
 
 
 def _fingerprint(files: DataFrame, sales_path: str) -> str:

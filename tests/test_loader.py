@@ -9,9 +9,11 @@ import pytest
 
 from starloom.plans import quality, snapshots, star
 from starloom.plans.reports import regional_ranking
+from starloom.schemas import CHANGE_FIELDS, SALES_FIELDS
 from starloom.sources.published import Draft
 from starloom.warehouse import BatchRefused, Loader, Warehouse, csv_batch, layers, run_reports
 from starloom.warehouse.backout import withdraw_batches
+from starloom.warehouse.batches import delivery_batches
 from starloom.warehouse.comparison import compare_snapshots
 from starloom.warehouse.evidence import audit_inputs
 from starloom.warehouse.recovery import load_until_interrupted
@@ -334,6 +336,25 @@ def test_a_refusal_shows_where_the_batch_is_wrong(warehouse, tmp_path, case, pla
     assert scratch_tables(warehouse.spark) == before
 
 
+def test_an_unsound_delivery_points_to_a_faulty_line(spark):
+    def feed(fields, sent):
+        columns = ", ".join(["delivery_id long, line_no long", *(f"{f} string" for f in fields)])
+        rows = [(n, *line) for n, lines in enumerate(sent) for line in enumerate(lines or [], 2)]
+        return frame(spark, columns, [(n, at, *text.split(",")) for n, at, text in rows])
+
+    cases = [REFUSED[case][1:] for case in ("no customer", "two payloads", "no region")]
+    sales, changes = zip(*cases, (FIRST, MOVE))
+    columns = "delivery_id long, source_name string, header_line string"
+    deliveries = frame(spark, columns, [(n, f"day {n}", HEADER) for n in range(len(sales))])
+    batches = delivery_batches(deliveries, feed(SALES_FIELDS, sales), feed(CHANGE_FIELDS, changes))
+    assert [batch.fault_place for batch in batches] == [
+        "line 2 of the sales in day 0 (missing_field): N6",
+        "line 3 of the sales in day 1 (batch_conflict): N6",
+        "line 2 of the changes in day 2 (empty_attribute): K1",
+        "",
+    ]
+
+
 def test_every_file_read_is_evidence_that_can_be_audited(spark, tmp_path):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
     warehouse.seed_from_csv(*seed_files(landing))
