@@ -107,6 +107,9 @@ def lookup_join(
     if only_tests_keys:
         lookup = lookup.selectExpr(*on)
     like = rows if like is None else like
+    salt, taken = "_salt", {name.lower() for name in (*rows.columns, *lookup.columns)}
+    while salt in taken:
+        salt += "_"
     if fits_broadcast(lookup, like):
         lookup = F.broadcast(lookup)
     else:
@@ -116,16 +119,16 @@ def lookup_join(
             # Salting by input partition also spreads identical copies. Unlike a random salt it
             # survives a lost executor, since a partition is recomputed with the same rows.
             slices = _slice_count(on, hot)
-            rows = rows.withColumn("_salt", F.spark_partition_id() % slices)
-            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-            on = [*on, "_salt"]
+            rows = rows.withColumn(salt, F.spark_partition_id() % slices)
+            lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+            on = [*on, salt]
         lookup = lookup.hint("shuffle_hash") if hashed else lookup
     if not condition:
-        return rows.join(lookup, on, how).drop("_salt")
+        return rows.join(lookup, on, how).drop(salt)
     renamed = {name: f"_lookup_{name}" for name in on}
     matches = " AND ".join([*(f"{a} = {b}" for a, b in renamed.items()), f"({condition})"])
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how)
-    return joined.drop("_salt", *renamed.values())
+    return joined.drop(salt, *renamed.values())
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: Key) -> DataFrame:

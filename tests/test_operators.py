@@ -46,6 +46,12 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed, as_if_l
     assert largest_task_share(joined) < 0.35
 
 
+def test_a_join_keeps_columns_that_are_named_like_its_salt(spark, skewed, either_size):
+    rows = skewed.withColumnRenamed("x", "_salt")
+    lookup = spark.range(701).selectExpr("id AS key", "-id AS _SALT_")
+    assert bag(lookup_join(rows, lookup, "key")) == bag(rows.join(lookup, "key"))
+
+
 def test_sliced_windows_equal_plain_ones_and_are_balanced(skewed, request):
     measures = {
         "place": windows.position(),
