@@ -24,6 +24,12 @@ class Location:
         """The absolute name, with its scheme and without a trailing slash."""
         return self._files.makeQualified(self._path).toString()
 
+    def resolved(self) -> str:
+        """As ``qualified``, but in the store behind a mount table such as ``viewfs``."""
+        if not self.exists():
+            raise FileNotFoundError(self.qualified())
+        return self._files.resolvePath(self._files.makeQualified(self._path)).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

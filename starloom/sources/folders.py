@@ -2,7 +2,8 @@
 
 Spark's own readers hide every name that starts with a dot or an underscore, and list folders on the
 application's side. So input folders are read with PyArrow's file systems instead: local and mounted
-paths, HDFS, S3 and GCS. Only the markers that Spark's writers leave are passed over.
+paths, HDFS, S3 and GCS, also behind a Hadoop mount table. Only the markers that Spark's writers
+leave are passed over.
 """
 
 import hashlib
@@ -39,11 +40,9 @@ def list_files(spark: SparkSession, root: str, scratch: Scratch = behind_results
     Gives its ``location``, ``name``, ``size_bytes``, ``modified_at`` and ``path``, which is
     relative to ``root``, or the name if ``root`` is the file itself.
     """
-    root = Location(spark, str(root)).qualified()
+    root = Location(spark, str(root)).resolved()
     system, path = _resolve(root)
     found = system.get_file_info(path)
-    if found.type == fs.FileType.NotFound:
-        raise FileNotFoundError(root)
     level = spark.createDataFrame(pa.Table.from_pylist([_entry(root, found)], _ARROW_ENTRY), _ENTRY)
     if found.is_file:
         return level.withColumn("path", F.col("name")).drop("is_folder")

@@ -144,3 +144,17 @@ def test_the_manifest_has_every_name_and_opens_no_other_file(spark, tmp_path):
         (path, len(text), hashlib.sha256(text.encode()).hexdigest()) for path, text in texts.items()
     )
     assert "LocalTableScan" not in final_plan(manifest)
+
+
+def test_a_folder_behind_a_mount_table_is_read(spark, tmp_path):
+    texts = {"a b.csv": "x\n1\n", "_late/d.csv": "x\n2\n"}
+    land(tmp_path / "sales", texts)
+    link = "fs.viewfs.mounttable.landing.link./in"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    try:
+        files = list_files(spark, "viewfs://landing/in/sales")
+        assert dict(read_pieces(files, "text").select("path", "text").collect()) == texts
+        with pytest.raises(FileNotFoundError):
+            list_files(spark, "viewfs://landing/in/changes")
+    finally:
+        spark._jsc.hadoopConfiguration().unset(link)
