@@ -2,9 +2,9 @@
 
 Frequencies are counted over the whole corpus without a row per shingle. Documents are dealt into
 blocks. A block sends each of its distinct shingles once, with its count, to the bucket that owns
-that range of hashes, and gets back one byte for it: the order of magnitude of its frequency. Both
-blocks and buckets grow in number with the input and not in size, and a shingle that a third of
-all documents have still arrives only once per block.
+that range of hashes, and gets back one byte for it: the order of magnitude of its frequency. Blocks
+and buckets grow in number with the input, and a shingle that a third of all documents have still
+arrives only once per block.
 
 Shingles are compared by hashes of 58 bits, which two sets of a million shingles each confuse with
 a chance of four in a million.
@@ -53,7 +53,7 @@ def ranked_sets(
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     by_id = texts.groupBy("doc_id").agg(F.sum(size).alias("size"), F.max(size).alias("largest"))
     total, repeated = by_id.selectExpr("sum(size)", "max(size - largest)").first()
-    blocks = math.ceil((total or 1) / block_bytes)
+    blocks = block_count(total or 1, block_bytes)
     if (repeated or 0) <= block_bytes:
         return _rank_in_blocks(texts, words, percent, blocks)
     twice_at_most = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
@@ -64,6 +64,16 @@ def ranked_sets(
     return lookup_join(*scratch.keep_all(rows, sets), "row").drop("row")
 
 
+def block_count(total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """Into how many blocks to deal a corpus: those of ``block_bytes``, until they are too many.
+
+    The bucket of a very frequent shingle gets a row from every block. So from about a terabyte on,
+    the size of the blocks and their number both grow with the square root of the corpus. At 100 TB
+    a block has 20 MB, and that bucket five million short rows.
+    """
+    return math.ceil(total_bytes / max(block_bytes, 2 * math.isqrt(total_bytes)))
+
+
 def _rank_in_blocks(texts: DataFrame, words: int, percent: int, blocks: int) -> DataFrame:
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
     columns = schema(

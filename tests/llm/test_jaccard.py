@@ -94,6 +94,11 @@ def test_a_row_that_is_a_third_of_the_table_overfills_no_block(spark, as_if_larg
     assert dealt == [104]
 
 
+def test_neither_blocks_nor_their_number_outgrow_a_task():
+    assert [shingles.block_count(size) for size in (1, 1 << 30, 1 << 40)] == [1, 1 << 9, 1 << 19]
+    assert shingles.block_count(100 * 10**12) == 5_000_000
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark, as_if_large):
     shapes = zip("aabb", (9, 10, 8, 9))
     texts = [" ".join(f"{tag}{n}" for n in range(count)) for tag, count in shapes]
