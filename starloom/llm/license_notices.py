@@ -29,7 +29,11 @@ NAMES = {
 
 # Standard sentences from the licences' own texts and notices, and their SPDX tags.
 WORDINGS = {
-    "agpl": ["SPDX-License-Identifier: AGPL"],
+    "agpl": [
+        "SPDX-License-Identifier: AGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms"
+        " of the GNU Affero General Public License as published by the Free Software Foundation",
+    ],
     "apache": [
         "SPDX-License-Identifier: Apache",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
@@ -45,7 +49,11 @@ WORDINGS = {
         "This program is free software: you can redistribute it and/or modify it under the terms"
         " of the GNU General Public License as published by the Free Software Foundation",
     ],
-    "lgpl": ["SPDX-License-Identifier: LGPL"],
+    "lgpl": [
+        "SPDX-License-Identifier: LGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms"
+        " of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ],
     "mit": [
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"

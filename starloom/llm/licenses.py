@@ -27,6 +27,11 @@ MAX_EXAMPLE_CHARS = 5_000
 MAX_FEATURES = 10_000
 MIN_PROBABILITY = 0.5
 MIN_CONTAINMENT = 0.8
+# Source headers and licence files wrap their sentences. So a line feed ends a paragraph only after
+# the end of a sentence, beside a line too long to be wrapped, or before a line without a word.
+PARAGRAPH_BREAK = (
+    r"\n(?:(?<=[.!?][ \t\r]{0,4}\n)|(?<=[^\n]{121}\n)|(?=[^\n]{121})|(?![^\n]*?[\p{L}\p{N}]))"
+)
 
 _WORD = "[a-z0-9]+"
 _BUILT_IN_PER_FAMILY = 120
@@ -85,18 +90,19 @@ def scan_licenses(
     model: LicenseModel,
     min_probability: float = MIN_PROBABILITY,
     min_containment: float = MIN_CONTAINMENT,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """One row per ``doc_id`` with its likeliest ``license``, its ``probability`` and ``notices``.
 
     ``notices`` has an entry for each family found, in order of ``family``: the first ``paragraph``
     that has it (from 0), how many ``paragraphs`` do, and the best ``probability`` and
     ``containment``, which is the share of a template's word pairs that the paragraph holds.
-    Paragraphs end at the pattern ``paragraph_break``.
+    Paragraphs end at the pattern ``paragraph_break``, and one may offer several licences.
 
     A document without a confirmed notice, as with a null or empty text, is ``unknown`` with a null
     probability. Ties go to the family that sorts first. Rows with the same ``doc_id``, null too,
-    are scanned as one document, so repeats change nothing. Other columns are ignored.
+    are scanned as one document, so repeats change nothing. Texts of any length are scanned whole,
+    other columns are ignored, and an empty table gives an empty one.
     """
     paragraphs = docs.select(
         "doc_id", F.posexplode_outer(F.split("text", paragraph_break)).alias("paragraph", "text")
@@ -106,9 +112,7 @@ def scan_licenses(
     anchors = _anchors(model, min_containment)
     confirmable = paragraphs.where(F.exists("words", lambda word: word.isin(anchors))).distinct()
     notices = (
-        _classify(confirmable, model)
-        .where(F.col("probability") >= min_probability)
-        .where(F.col("containment") >= min_containment)
+        _confirm(_score(confirmable, model), model, min_probability, min_containment)
         .groupBy("doc_id", "family")
         .agg(
             F.min("paragraph").alias("paragraph"),
@@ -130,8 +134,8 @@ def scan_licenses(
     )
 
 
-def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The likeliest ``family`` of each paragraph, its ``probability`` and template containment."""
+def _score(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
+    """Each paragraph's known ``grams``, and the ``odds`` of every class against the likeliest."""
     nothing = [0.0] * len(model.families)
     compared = {pair: nothing for own in model.templates.values() for one in own for pair in one}
     table = _constant(compared | model.weights, "map<string, array<double>>")
@@ -147,23 +151,59 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     logits = F.aggregate(
         "features.weights", F.lit(model.bias), lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
     )
-    scored = with_fields(features, F.struct(logits.alias("logits")))
-    top = F.array_max("logits")
-    family = F.element_at(F.lit(model.families), F.array_position("logits", top).cast("int"))
-    odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-    shares = F.transform(
-        F.try_element_at(_constant(model.templates, "map<string, array<array<string>>>"), family),
-        lambda template: F.size(F.array_intersect(template, "features.gram")) / F.size(template),
+    known = F.struct(logits.alias("logits"), F.col("features.gram").alias("grams"))
+    odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
+    return with_fields(with_fields(features, known), F.struct(odds.alias("odds")))
+
+
+def _confirm(
+    scored: DataFrame, model: LicenseModel, min_probability: float, min_containment: float
+) -> DataFrame:
+    """A row per paragraph and confirmed ``family``, with its ``probability`` and ``containment``.
+
+    Families whose templates share a word pair are rival readings of one notice, such as CC BY and
+    CC BY-SA, and the likelier wins. Others are notices of their own, as in a dual licence, so each
+    is weighed only against the classes that are not confirmed.
+    """
+    by_family = [model.templates.get(family, []) for family in model.families]
+    templates_of = _constant(by_family, "array<array<array<string>>>")
+    unknown = F.col("odds")[model.families.index(UNKNOWN)]
+
+    def compared(template: Column) -> Column:
+        held = F.array_intersect(template, "grams")
+        return F.struct((F.size(held) / F.size(template)).alias("containment"), held.alias("pairs"))
+
+    def reading(odds: Column, at: Column) -> Column:
+        best = F.array_max(F.transform(templates_of[at], compared))
+        plausible = odds >= min_probability * (odds + unknown)
+        return F.struct(at.alias("at"), odds.alias("odds"), F.when(plausible, best).alias("match"))
+
+    def unrivalled(one: Column) -> Column:
+        def beats(other: Column) -> Column:
+            rivals = F.arrays_overlap(one["match"]["pairs"], other["match"]["pairs"])
+            ahead = F.array(other["odds"], -other["at"]) > F.array(one["odds"], -one["at"])
+            return rivals & ahead
+
+        return ~F.exists("readings", beats)
+
+    readings = F.filter(
+        F.transform("odds", reading), lambda one: one["match"]["containment"] >= min_containment
     )
-    verdict = F.struct(
-        family.alias("family"),
-        (1 / odds).alias("probability"),
-        F.array_max(shares).alias("containment"),
+    read = with_fields(scored, F.struct(readings.alias("readings")))
+    read = with_fields(read, F.struct(F.filter("readings", unrivalled).alias("readings")))
+    others = F.filter("odds", lambda _, at: ~F.array_contains("readings.at", at))
+    against = F.aggregate(others, F.lit(0.0), lambda total, odds: total + odds)
+    notices = read.withColumn("one", F.explode("readings")).select(
+        "doc_id",
+        "paragraph",
+        F.lit(model.families)[F.col("one.at")].alias("family"),
+        F.try_divide("one.odds", F.col("one.odds") + against).alias("probability"),
+        "one.match.containment",
     )
-    return with_fields(scored, verdict)
+    return notices.where(F.col("probability") >= min_probability)
 
 
-def _constant(value: dict, kind: str) -> Column:
+def _constant(value: dict | list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 

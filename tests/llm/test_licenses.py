@@ -28,6 +28,23 @@ UNSEEN = {
     "An Apache helicopter flew over MIT.": "unknown",
     "Licensed under the Imaginary Widget License.": "unknown",
 }
+# Made-up headers whose sentences run over several lines, or that offer a choice of licences.
+HEADERS = {
+    "/*\n * Permission is hereby granted, free of\n * charge, to any person obtaining a copy of\n"
+    " * this software and associated documentation\n * files, to deal in it\n */": ["mit"],
+    "# This program is free software: you can redistribute it and/or modify\r\n# it under the"
+    " terms of the GNU General\r\n# Public License as published by the Foundation": ["gpl"],
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of"
+    " the GNU Lesser General Public\nLicense as published by the Free Software"
+    " Foundation": ["lgpl"],
+    "Redistribution and use in source and binary forms, with or without\nmodification, are"
+    " permitted provided that the following conditions\nare met:": ["bsd"],
+    "Licensed under a Creative Commons\nAttribution-NonCommercial 4.0 License.": ["cc-by-nc"],
+    "Licensed under a Creative Commons Attribution\nShareAlike 4.0 License.": ["cc-by-sa"],
+    "Under the MIT License or the Apache License, Version 2.0, at your option.": ["apache", "mit"],
+    "Code is released under the BSD License, and text under CC BY-SA 4.0.": ["bsd", "cc-by-sa"],
+    "She studied at MIT\n\nLicense plates are sold here": [],
+}
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +68,11 @@ def test_unseen_wordings_are_classified(spark, model):
     assert dict(zip(UNSEEN, (row.license for row in found))) == UNSEEN
 
 
+def test_wrapped_notices_and_dual_licences_are_found(spark, model):
+    found = by_id(scan_licenses(documents(spark, list(HEADERS)), model))
+    assert dict(zip(HEADERS, ([one.family for one in row.notices] for row in found))) == HEADERS
+
+
 def test_held_out_accuracy_is_high_and_matches_the_probabilities(spark, model):
     texts, families = zip(*labelled_paragraphs(40, seed=1))
     found = list(zip(by_id(scan_licenses(documents(spark, texts), model)), families))
