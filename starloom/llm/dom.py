@@ -16,7 +16,7 @@ PART_NAMES = {
     "header": "banner header masthead site-header top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer legal site-footer",
     "aside": "complementary popular rail recommended related side sidebar widget",
-    "notice": "alert consent cookie cookie-banner cookies gdpr hidden modal notice popup",
+    "notice": "alert consent cookie cookie-banner cookies dialog gdpr hidden modal notice popup",
     "advert": "ad ad-slot ads adsbygoogle advert advertisement promo sponsor sponsored",
     "form": "login newsletter search signup subscribe",
     "share": "share sharing social tags toolbar",
@@ -31,13 +31,20 @@ _ROLES = {
 AFFIXES = "area bar block box item left links list panel right section slot thread unit".split()
 _NAME_WORD = f"({'|'.join([*_ROLES, *AFFIXES])})"
 _RUN_TOGETHER = re.compile(f"{_NAME_WORD * 3}?")
+_ARTICLE_NAMES, _THREAD_NAMES = (set(PART_NAMES[part].split()) for part in ("article", "comments"))
+# The usual headings of readers' comments in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?"
+    r"|\d+ (repl(y|ies)|responses?)|leave a (comment|reply)"
+)
 
 # HTML elements that start a block, that only break one, and whose text is never prose.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p"
-    " pre section summary table tbody td tfoot th thead tr ul".split()
+    " pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset(["br", "hr"])
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
@@ -75,6 +82,7 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     has_title: bool = False
+    in_thread: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -144,8 +152,22 @@ class _TreeBuilder(HTMLParser):
             node = self._add("#text")
             node.text, node.chars = text, len(text)
             node.link_chars = min(self._link_chars, len(text))
+            if self.nodes[node.parent].tag in _SUBHEADINGS:
+                self._name_by_heading(node.parent, text.lower())
         self._pieces, self._link_chars = [], 0
 
+    def _name_by_heading(self, at: int, text: str) -> None:
+        """A heading can mark the box that it opens as comments. Ids made from it mean nothing."""
+        heading = self.nodes[at]
+        box = self.nodes[heading.parent] if 0 < heading.parent == at - 1 else heading
+        words = set(_NAME_PARTS.findall(text))
+        if _THREAD_HEADING.fullmatch(text):
+            box.names = sorted({*box.names, "comments"})
+        elif words - _ROLES.keys():
+            for named in (heading, box):
+                if named.tag in (heading.tag, "section") and words.issubset(named.names):
+                    named.names = [name for name in named.names if name not in words]
+
     def _add(self, tag: str) -> Node:
         parent = self._open[-1]
         self.nodes.append(Node(tag, parent, len(self._open), self.nodes[parent].labelled_main))
@@ -174,9 +196,14 @@ def _is_hidden(attributes: dict) -> bool:
 
 
 def _names(tag: str, attributes: dict) -> list[str]:
-    """The words in an element's class, id and role, and in the tag of a custom element."""
-    given = [*map(attributes.get, ("class", "id", "role")), "-" in tag and tag]
-    names = set()
+    """The words in an element's class, id, role and one-word label, and in a telling tag."""
+    telling = "-" in tag or tag == "dialog"
+    if not attributes and not telling:
+        return []
+    label = attributes.get("aria-label") or ""
+    given = [*map(attributes.get, ("class", "id", "role", "itemprop"))]
+    given += [telling and tag, " " not in label and label]
+    names = {"ad" for name in attributes if f"{name}-".startswith("data-ad-")}
     for part in map(str.lower, _NAME_PARTS.findall(" ".join(filter(None, given)))):
         compound = part not in _ROLES and _RUN_TOGETHER.fullmatch(part)
         names.update(filter(None, compound.groups()) if compound else [part])
@@ -196,11 +223,20 @@ def parse_page(html: str) -> list[Node]:
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.has_title |= node.has_title
+    for node in nodes[1:]:
+        node.in_thread = nodes[node.parent].in_thread or _opens_thread(node)
     return nodes
 
 
+def _opens_thread(node: Node) -> bool:
+    """Whether a box is named for comments, and is not an article that merely allows them."""
+    if _THREAD_NAMES.isdisjoint(node.names):
+        return False
+    return not node.has_title and _ARTICLE_NAMES.isdisjoint(node.names)
+
+
 def node_features(nodes: list[Node]) -> list[list[str]]:
-    """What can be seen of each node on its own: its markup, its length and its share of links."""
+    """What can be seen of each node: its markup, its length and its share of links."""
     page_prose = nodes[0].chars - nodes[0].link_chars + 1
     features = []
     for node in nodes:
@@ -212,5 +248,8 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
         own.append(f"{kind} share {5 * (node.chars - node.link_chars) // page_prose}")
         if node.has_title:
             own.append("title")
+        if node.in_thread:
+            # Each comment reads like prose, so in a long thread they would outvote the box's name.
+            own.append("in thread")
         features.append(own)
     return features

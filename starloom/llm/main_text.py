@@ -130,7 +130,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by line feeds in page order. ``confidence`` is the mean marginal of the kept blocks. A
     page that is null, empty or all clutter gives an empty text and a null confidence. Each row is
-    read on its own, repeated or not, at any length or depth, and nothing is shuffled.
+    read on its own, repeated or not, at any length or depth, and nothing is shuffled. A block at
+    even odds goes. An empty table gives an empty one. Other columns stay, except those named like
+    the added ones, which are replaced.
     """
 
     def extract(sources: pa.Array) -> list[list]:

@@ -5,6 +5,8 @@ import random
 from starloom.llm.dom import AFFIXES, LABEL_ATTRIBUTE, PART_NAMES
 
 _FILLER = "river stone market window garden letter morning engine paper harbour of the and".split()
+# Rarer elements that HTML has for some parts of a page.
+_RARE_ELEMENTS = {"nav": "menu", "notice": "dialog", "form": "search"}
 
 
 class _Designer:
@@ -34,6 +36,8 @@ class _Designer:
 
     def box(self, part: str, inner: str, label: str = "other", tag: str | None = None) -> str:
         has_element = part in ("article", "nav", "header", "footer", "aside")
+        if not tag and self.semantic and part in _RARE_ELEMENTS and self.draw.random() < 0.3:
+            tag = _RARE_ELEMENTS[part]
         tag = tag or (part if (self.semantic and has_element) or part == "form" else "div")
         if tag == "div" and self.semantic and self.draw.random() < 0.3:
             tag = "section"

@@ -50,6 +50,12 @@ LAYOUTS = [
     f'<article><header class="entry-header">{STORY.replace("</h1>", "</h1></header>")}'
     f'<footer class="entry-footer">{PROSE}</footer></article>',
     f'<body class="sidebar" style="display: none"><input hidden><img class="ad"><article>{STORY}',
+    f"<main>{STORY}<dialog><p>{PROSE}</p></dialog><search><p>Search this site</p></search></main>",
+    f'<article>{STORY}<section aria-label="Comments"><p>{PROSE}</p></section></article>',
+    f'<article>{STORY}<div data-ad-slot="12">{PROSE}</div></article>',
+    f"<article>{STORY}<section><h2>3 Comments</h2>{f'<div><p>{PROSE}</div>' * 3}</section>",
+    f'<div class="post">{STORY}</div><div id="comments">{f"<div><p>{PROSE * 2}</div>" * 500}</div>',
+    f'<div class="layout has-comments"><article class="post comments-open">{STORY}</article></div>',
 ]
 
 
@@ -93,6 +99,15 @@ def test_a_sentence_loses_hidden_words_and_keeps_named_ones(spark, model):
     assert extracted(spark, sources, model) == [f"{STORY_TEXT}\nOne two\n{PROSE}"] * len(endings)
 
 
+def test_a_section_stays_whatever_id_was_made_from_its_heading(spark, model):
+    source = (
+        f'<article>{STORY}<h2 id="social-effects">Social effects</h2><p>{PROSE}</p>'
+        f'<section id="legal-questions"><h2>Legal questions</h2><p>{PROSE}</p></section></article>'
+    )
+    blocks = [STORY_TEXT, "Social effects", PROSE, "Legal questions", PROSE]
+    assert extracted(spark, [source], model) == ["\n".join(blocks)]
+
+
 def test_blocks_of_held_out_pages_are_labelled_right(model):
     pages = [parse_page(source) for source in labelled_layouts(200, first_seed=10_000)]
     beliefs, _ = Forest(pages, model.features).marginals(model.weights, model.ties)
