@@ -36,7 +36,8 @@ def drop_boilerplate_lines(
 
     Every row is a page, repeated or not, and counts once for a line however often it has it. Null
     is a host of its own. A null text has no lines and stays null; an empty one stays empty. Texts
-    of any length are handled whole, and an empty table gives an empty one.
+    of any length are handled whole, and an empty table gives an empty one. Other columns stay,
+    except those named like the added ones, which are replaced.
     """
     site, hashes, kept = (unused_name(pages, name) for name in ("site", "hashes", "kept"))
     keyed = pages.withColumn(site, null_safe_key(host))

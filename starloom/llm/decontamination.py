@@ -46,7 +46,9 @@ def find_benchmark_matches(
 
     Null and empty texts have no words, on either side, so an empty benchmark matches nothing.
     Items with a null id still match, and repeated items give one match. Each document row is
-    searched on its own and whole; one longer than ``shard_bytes`` makes its shard larger.
+    searched on its own and whole; one longer than ``shard_bytes`` makes its shard larger. Items
+    that tie for a passage each get a match. No documents give no rows. Other columns stay, except
+    those named like the added ones, which are replaced.
 
     At most ``block_bytes`` of the benchmark, or one item, are broadcast at a time. Each further
     block costs another pass over the corpus.

@@ -36,7 +36,8 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     """Add the digest of the whole ``text``, in hexadecimal, as the column ``name``.
 
     It depends on the text alone, so equal texts and repeated rows have equal digests. Null counts
-    as empty, and even an empty text has a digest. Nothing is shuffled.
+    as empty, and even an empty text has a digest. A long text is counted a megabyte at a time.
+    Nothing is shuffled, an empty table gives an empty one, and all columns but ``name`` stay.
     """
     digest = over_texts(text, "digest string", _digests, _BATCH_BYTES, row_bytes=BUCKETS)
     return with_fields(docs, F.struct(digest["digest"].alias(name)))

@@ -81,7 +81,9 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     A negative cosine scores 0, and a tie goes to the language that sorts first. A text that is
     null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-    Each row is judged by its text alone, repeated or not, and nothing is shuffled.
+    Each row is judged by its text alone, repeated or not and of any length, and nothing is
+    shuffled. An empty table gives an empty one. Other columns stay, except those named like the
+    added ones, which are replaced.
     """
     names = np.array([*prototypes.languages, UNDETERMINED], object)
     shared = docs.sparkSession.sparkContext.broadcast(prototypes.vectors)

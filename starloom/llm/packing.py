@@ -63,8 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and a gapless ``offset`` to pieces of ``length`` 1 to ``capacity``.
 
     Pieces of equal length are placed in the order of ``doc_id`` and ``piece``; repeated rows each
-    get a place. Other columns are carried along, and no pieces give no sequences. The plan is made
-    from at most ``capacity`` counts.
+    get a place. Other columns are carried along, except those named like the added ones, and no
+    pieces give no sequences. The plan is made from at most ``capacity`` counts.
     """
     row = unused_name(pieces, "piece_row")
     pieces = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())

@@ -39,7 +39,8 @@ def assign_shards(
 
     Null is a group like any other, and a null or negative ``size`` counts as 0. Groups of equal
     size go by their digest, and slots by the column ``order``, nulls first. Repeated rows each
-    get a slot. Fewer groups than shards, or none, leave the last shards empty.
+    get a slot. Fewer groups than shards, or none, leave the last shards empty. Other columns stay,
+    and an existing ``shard`` or ``slot`` is replaced.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")

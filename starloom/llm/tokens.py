@@ -133,7 +133,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, batch_bytes: int = BATCH_BYTE
     """Add ``n_tokens``, the length of the whole ``text`` without any added special tokens.
 
     Only lengths return from Python, and nothing is shuffled. A null or empty text has no tokens.
-    Every row is counted on its own, repeated or not, however long it is.
+    Every row is counted on its own, repeated or not, however long it is. An empty table gives an
+    empty one. Other columns stay, and an existing ``n_tokens`` is replaced.
     """
     encoder = shared_encoder(docs.sparkSession, vocabulary)
 
