@@ -6,6 +6,7 @@ met before. So no call sees a long text, and most words are never encoded twice.
 """
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -23,9 +24,16 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 4 << 20
 # Beyond this much memory a worker forgets the later, and so rarer, half of the spans it has met.
 REMEMBERED_BYTES = 48 << 20
-
-# The last byte but one of every white space character outside ASCII, and of the word mark U+2581.
-_SPACE_TAILS = [0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2]
+# A batch with a longer stretch than this between white space is cut at punctuation too.
+LONG_SPAN_BYTES = 64 << 10
+
+# White space outside ASCII, what older Unicode counted as such, and the word mark U+2581.
+_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e", "\u2581"]
+_WIDE_SPACE_BYTES = [int.from_bytes(space.encode()) for space in _WIDE_SPACES]
+# Punctuation after an ASCII letter or digit, or after a common Chinese character.
+_WORD_END = re.compile(
+    rb'(?<=[0-9A-Za-z])[,.;/"]|(?<=[\xe5-\xe8][\x80-\xbf]{2})(?:' + "。|，".encode() + b")"
+)
 # Made-up text on which splitting must change nothing, or else the tokenizer gets whole texts.
 _PROBE = " It's  one of the 1,000 ways .\n\n In New York  café ΟΔΟΣ 你好 -\n\tx \n y  "
 
@@ -48,6 +56,7 @@ class Encoder:
             self._library = tokenizers.Tokenizer.from_buffer(content)
             self._library.no_truncation()
             self._library.no_padding()
+        self._splits_words = not self._marks_word_starts and _parts_punctuation(self._library)
         self._spans = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         probe = as_bytes(pa.array([_PROBE]))
@@ -86,7 +95,7 @@ class Encoder:
         return places[spans.indices.to_numpy()], bounds
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before white space that follows a character which is certainly not white space."""
+        """Cut before white space that follows another character, and at word ends if need be."""
         data, bounds = unpack(texts)
         if self._marks_word_starts:
             # The library puts a word mark before each span. It stands for the span's first space.
@@ -95,11 +104,12 @@ class Encoder:
         else:
             cuts = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
         cuts = cuts[cuts >= 2] if self._splits else cuts[:0]
-        last, last_but_one = data[cuts - 1], data[cuts - 2]
-        safe = (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _SPACE_TAILS))
         begins = np.zeros(len(data) + 1, bool)
-        begins[cuts[safe]] = begins[bounds] = True
+        begins[cuts[~_follows_space(data, cuts)]] = begins[bounds] = True
         offsets = np.flatnonzero(begins)
+        if self._splits and self._splits_words and (np.diff(offsets) > LONG_SPAN_BYTES).any():
+            begins[np.fromiter((end.start() for end in _WORD_END.finditer(data)), np.int64)] = True
+            offsets = np.flatnonzero(begins)
         return pack(data, offsets), np.searchsorted(offsets, bounds)
 
     def _encode(self, spans: list[str]) -> pa.Array:
@@ -111,6 +121,27 @@ class Encoder:
         return pa.array(ids, self._ids.type)
 
 
+def _follows_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the UTF-8 character before each place is white space or a control character."""
+    last = data[places - 1]
+    follows, wide = last <= ord(" "), np.flatnonzero(last >= 0x80)
+    tails = data[places[wide, None] - [1, 2, 3]] @ [1, 1 << 8, 1 << 16]
+    follows[wide] = np.isin(tails, _WIDE_SPACE_BYTES) | np.isin(tails & 0xFFFF, _WIDE_SPACE_BYTES)
+    return follows
+
+
+def _parts_punctuation(library: tokenizers.Tokenizer) -> bool:
+    """Whether a tokenizer's own pattern always parts a word from the punctuation after it."""
+    splitter, added = library.pre_tokenizer, library.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and library.normalizer is None
+        and not any(_WORD_END.search(token.content.encode()) for token in added)
+    )
+
+
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """Send a vocabulary file to the executors; the function returned gives a task its encoder."""
     file = Path(path)

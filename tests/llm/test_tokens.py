@@ -50,6 +50,28 @@ def test_splitting_and_forgetting_change_no_id(name, monkeypatch):
         assert encoded(encoder, texts) == library_ids(texts, name)
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_cuts_at_punctuation_and_after_wide_characters_change_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokens, "LONG_SPAN_BYTES", 0)
+    draw = random.Random(1)
+    # Made-up jumbles of word ends, and of white space and the characters whose bytes resemble it.
+    parts = [*"  \nat7,.;/\"'。，好语は”…à", "'ll", "<|endoftext|>"] * 4 + tokens._WIDE_SPACES
+    with open(vocabulary_path(name), "rb") as file:
+        encoder = Encoder(name[name.index(".") :], file.read())
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(8000)]
+    assert encoded(encoder, texts) == library_ids(texts, name)
+
+
+@pytest.mark.parametrize("unit", ["你好。\n", "语言，", '"key":1,'])
+def test_a_long_text_without_spaces_reaches_the_library_in_short_spans(unit, monkeypatch):
+    with open(vocabulary_path(), "rb") as file:
+        encoder = Encoder(".json", file.read())
+    encode, seen = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda spans: seen.extend(spans) or encode(spans))
+    assert encoded(encoder, [unit * 20_000]) == library_ids([unit * 20_000])
+    assert max(map(len, seen)) < 10
+
+
 def test_a_tokenizer_that_splitting_would_change_gets_whole_texts():
     tokenizer = tokenizers.Tokenizer.from_file(vocabulary_path())
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=True)
