@@ -67,6 +67,7 @@ _ENDS = {
 }
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MARKUP_START, _COMMENT_END = re.compile("<[A-Za-z/!?]"), re.compile(r"--(!|\s*)>")
 
 
 @dataclass
@@ -92,13 +93,13 @@ class _TreeBuilder(HTMLParser):
         self._open, self._open_tags = [0], Counter()
         # Inline elements that are open inside a box with the same tag.
         self._nested = Counter()
-        self._unread: list[str] = []
+        self._unread, self._unread_tags = [], Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _UNREAD or (self._unread and (tag in _BLOCKS or tag == self._unread[0])):
-            self._unread.append(tag)
+            self._skip(tag)
         elif self._unread:
             return
         elif tag in _BLOCKS:
@@ -114,7 +115,7 @@ class _TreeBuilder(HTMLParser):
     def _start_inline(self, tag: str, attributes: dict) -> None:
         """Skip a hidden element. One named like clutter that stands outside a sentence is a box."""
         if _is_hidden(attributes):
-            self._unread.append(tag)
+            self._skip(tag)
             return
         stands_apart = not self._pieces and self.nodes[self._open[-1]].tag not in _RUNNING_TEXT
         if self._open_tags[tag]:
@@ -123,16 +124,21 @@ class _TreeBuilder(HTMLParser):
             self._open_box(tag, attributes)
         self._in_link |= tag == "a"
 
+    def _skip(self, tag: str) -> None:
+        self._unread.append(tag)
+        self._unread_tags[tag] += 1
+
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._unread:
-            while self._unread.pop() != tag:
-                pass
+        if depth := self._unread_tags.get(tag):
+            while self._unread_tags[tag] == depth:
+                self._unread_tags[self._unread.pop()] -= 1
         elif self._nested[tag] and not self._unread:
             self._nested[tag] -= 1
         elif tag in _BLOCKS or (self._open_tags[tag] and not self._unread):
             # The end of a block also ends any link or control that was left open inside it.
             self.end_block()
             self._in_link, self._unread = False, []
+            self._unread_tags.clear()
             while self._open_tags[tag] and self._close() != tag:
                 pass
         elif tag == "a":
@@ -147,6 +153,20 @@ class _TreeBuilder(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on one that it does not know."""
         return self.parse_bogus_comment(start)
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """Skip a comment, also one with an odd end that browsers accept."""
+        end = _COMMENT_END.search(self.rawdata, start + 2)
+        return end.end() if end else -1
+
+    def close(self) -> None:
+        """End the page. As in browsers, a tag or comment that is never finished runs to its end.
+
+        The base class would try again at every later ``<``, which takes quadratic time.
+        """
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+        self.end_block()
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             node = self._add("#text")
@@ -216,7 +236,6 @@ def parse_page(html: str) -> list[Node]:
     # Python refuses to convert very long numbers, and no character has more than seven digits.
     builder.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     builder.close()
-    builder.end_block()
     nodes = builder.nodes
     for node in reversed(nodes[1:]):
         parent = nodes[node.parent]

@@ -1,5 +1,6 @@
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -142,6 +143,17 @@ def test_labelled_pages_teach_a_site_of_its_own(spark):
     assert extracted(spark, [page()], taught) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize(
+    "units", [["<a "], ['<a b="'], ["<!-- a>"], ["<svg>", "</b>"]], ids="".join
+)
+def test_a_megabyte_of_unfinished_markup_is_skipped_in_seconds(units):
+    # Deliberately broken pages, made up for the test.
+    source = f"<!--><!-- a --!><p>{PROSE}" + "".join(unit * 150_000 for unit in units)
+    started = time.process_time()
+    assert [node.text for node in parse_page(source) if node.text] == [PROSE]
+    assert time.process_time() - started < 30
+
+
 def test_odd_pages_have_defined_results(spark, model):
     cases = {
         None: "",
