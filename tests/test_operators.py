@@ -19,7 +19,8 @@ from tests.support import bag, final_plan, frame, table_rows
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have key 0, and the other keys have a few each."""
-    return spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id % 701) AS key", "id % 13 AS x")
+    rows = spark.range(6000, numPartitions=8)
+    return rows.selectExpr("id", "if(id % 2 = 0, 0, id % 701) AS key", "id % 13 AS x")
 
 
 def largest_task_share(rows) -> float:
