@@ -50,10 +50,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's boilerplate lines out of ``text`` and count ``n_chars`` anew.
 
-    A document that had nothing else goes. Null is a source, null and empty texts stay as they are,
-    and repeated rows count as pages of their own.
+    A document that had nothing else goes. The prose that exact or near copies share is no
+    boilerplate, so the next stage can keep one of them whole. Null is a source, null and empty
+    texts stay as they are, and a source's equal texts count as one page.
     """
-    cleaned = drop_boilerplate_lines(_beside_document(docs, "source", "text"))
+    cleaned = drop_boilerplate_lines(_beside_document(docs, "source", "text"), spare_copies=True)
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -15,6 +15,9 @@ from starloom.sources.scratch import Scratch, materialize
 MAX_RATIO = 0.01
 MIN_PAGES = 3
 
+# An edited line is still recognised by this many characters at either of its ends.
+_END_CHARS = 40
+
 
 def url_host(url: Column | str) -> Column:
     """The lower-case host of a URL, or null, for tables that have no column of sites."""
@@ -26,6 +29,7 @@ def drop_boilerplate_lines(
     host: Column | str = "source",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove from ``text`` every line that more than ``max_ratio`` of its host's pages contain.
 
@@ -38,15 +42,19 @@ def drop_boilerplate_lines(
     is a host of its own. A null text has no lines and stays null; an empty one stays empty. Texts
     of any length are handled whole, and an empty table gives an empty one. Other columns stay,
     except those named like the added ones, which are replaced.
+
+    By that rule a large group of copies loses all its prose. With ``spare_copies``, a host's pages
+    with equal lines count as one, and a frequent line goes only if it stands beside text that is
+    a page's own: on most of its pages, or on enough to be frequent by those alone.
     """
     site, hashes, kept = (unused_name(pages, name) for name in ("site", "hashes", "kept"))
     keyed = pages.withColumn(site, null_safe_key(host))
     texts = keyed.select(F.col(site).alias("site"), "text")
-    repeated = _boilerplate_by_site(texts, max_ratio, min_pages).toDF(site, hashes)
+    find = _boilerplate_beside_own_text if spare_copies else _boilerplate_by_site
+    repeated = find(texts, max_ratio, min_pages).toDF(site, hashes)
 
     def is_boilerplate(line_hash: Column) -> Column:
-        nearest = F.get(hashes, count_at_most(F.col(hashes), line_hash) - 1)
-        return nearest.eqNullSafe(line_hash)
+        return _is_among(hashes, line_hash)
 
     def stays(line: Column) -> Column:
         return ~F.exists(F.array(_line_hash(line)), is_boilerplate)
@@ -66,8 +74,16 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
+
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
+    return F.xxhash64(_bare(line))
+
+
+def _is_among(ascending: str, value: Column) -> Column:
+    return F.get(ascending, count_at_most(F.col(ascending), value) - 1).eqNullSafe(value)
 
 
 def _boilerplate_by_site(texts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
@@ -83,3 +99,56 @@ def _boilerplate_by_site(texts: DataFrame, max_ratio: float, min_pages: int) ->
         frequent = shares.where(F.col("pages") / F.col("site_pages") > max_ratio)
         hashes = F.sort_array(F.collect_list("line")).alias("hashes")
         return materialize(frequent.groupBy("site").agg(hashes))
+
+
+def _boilerplate_beside_own_text(texts: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """As ``_boilerplate_by_site``, without the lines that only copies of a page make frequent."""
+
+    def outline(line: Column) -> Column:
+        return F.struct(
+            F.xxhash64(line).alias("whole"),
+            F.xxhash64(F.left(line, F.lit(_END_CHARS))).alias("head"),
+            F.xxhash64(F.right(line, F.lit(_END_CHARS))).alias("tail"),
+            F.octet_length(line).alias("bytes"),
+        )
+
+    def is_frequent(count: str) -> Column:
+        return (F.col(count) >= min_pages) & (F.col(count) / F.col("site_pages") > max_ratio)
+
+    lines = F.transform(F.array_remove(F.transform(_lines(), _bare), ""), outline)
+    with Scratch() as scratch:
+        pages = scratch.keep(texts.select("site", lines.alias("lines")).distinct())
+        totals = scratch.keep(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
+        counts = scratch.keep(
+            _with_own_flag(pages, totals, max_ratio, scratch)
+            .select("site", "own", F.explode(F.array_distinct("lines.whole")).alias("line"))
+            .groupBy("site", "line")
+            .agg(F.count("*").alias("pages"), F.count_if("own").alias("own_pages"))
+            .where(F.col("pages") >= min_pages)
+        )
+        beside_own = is_frequent("own_pages") | (2 * F.col("own_pages") > F.col("pages"))
+        frequent = lookup_join(counts, totals, "site").where(is_frequent("pages") & beside_own)
+        hashes = F.sort_array(F.collect_list("line")).alias("hashes")
+        return materialize(frequent.groupBy("site").agg(hashes))
+
+
+def _with_own_flag(
+    pages: DataFrame, totals: DataFrame, max_ratio: float, scratch: Scratch
+) -> DataFrame:
+    """Add ``own``: at least half of the page is in lines of which neither end recurs on its site.
+
+    Ends recur from half the ratio on, so that edits do not hide a group that is just above it.
+    """
+    ends = pages.select("site", F.explode(F.array_union("lines.head", "lines.tail")).alias("end"))
+    counts = scratch.keep(ends.groupBy("site", "end").count().where("count > 1"))
+    shares = lookup_join(counts, totals, "site")
+    recurring = shares.where(F.col("count") / F.col("site_pages") > max_ratio / 2)
+    by_site = recurring.groupBy("site").agg(F.sort_array(F.collect_list("end")).alias("ends"))
+
+    def weigh(balance: Column, line: Column) -> Column:
+        recurs = _is_among("ends", line["head"]) | _is_among("ends", line["tail"])
+        return balance + F.when(recurs, -line["bytes"]).otherwise(line["bytes"])
+
+    own = F.aggregate("lines", F.lit(0).cast("long"), weigh) >= 0
+    joined = lookup_join(pages, scratch.keep(by_site), "site", "left")
+    return with_fields(joined, F.struct(own.alias("own"))).drop("ends")
