@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from starloom.llm.boilerplate import drop_boilerplate_lines
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.jaccard import drop_near_duplicates
-from starloom.llm.language import UNDETERMINED, identify_language, learn_prototypes
+from starloom.llm.known_languages import is_known_language, learn_thresholds, with_distinct_words
+from starloom.llm.language import identify_language, learn_prototypes
 from starloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starloom.llm.queries import read_corpus_table
 from starloom.llm.tokens import vocabulary_path
@@ -24,9 +25,6 @@ from starloom.session import build_session
 from starloom.sources.files import Location
 from starloom.sources.scratch import Scratch, unit_of_work
 
-# The cosine of unrelated profiles has a standard deviation of 0.022, and this is three of them.
-MIN_LANGUAGE_SCORE = 0.066
-
 
 def _beside_document(docs: DataFrame, *names: str) -> DataFrame:
     """Some columns, and the whole row as ``document``, where no added column can replace it."""
@@ -36,15 +34,15 @@ def _beside_document(docs: DataFrame, *names: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that resemble none of them.
 
+    A text must score half of what held-out texts of its language and length usually do.
     Null texts and texts without letters go. A document's own ``lang`` may be null or wrong, and
     repeated rows share one fate. If nothing is labelled, every text with a letter stays.
     """
     prototypes = learn_prototypes(docs)
     if not prototypes.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_language(_beside_document(docs, "text"), prototypes)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(known).select("document.*")
+    judged = identify_language(with_distinct_words(_beside_document(docs, "text")), prototypes)
+    return judged.where(is_known_language(learn_thresholds(docs))).select("document.*")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
